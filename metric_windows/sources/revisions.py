@@ -1,0 +1,123 @@
+"""A folder that changes by whole, numbered revisions, so that retried writes never double rows."""
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from metric_windows.sources.filesystem import SharedPath
+
+_REVISION = "revision"
+_ATTEMPT = "attempt"
+_NOTES = "_notes.json"
+
+
+class Revisions:
+    """Plain files under ``revision=N/attempt=X``, valid once the marker ``_committed/N-X`` exists.
+
+    Every attempt gets a new folder and nothing is overwritten, so a write that breaks off harms neither
+    readers nor the retry. How the revisions combine is up to the reader: ``appended`` for a log, ``current``
+    for full replacements and ``merged`` for upserts. A folder has one writer at a time; an instance sees the
+    revisions that were there when it first looked, and its own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: SharedPath | str,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.path = SharedPath(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.file_format = file_format
+        self.options = dict(options or {})
+
+    @cached_property
+    def _attempts(self) -> dict[int, str]:
+        markers = (marker.name.split("-") for marker in (self.path / "_committed").children())
+        return {int(number): attempt for number, attempt in markers}
+
+    def __contains__(self, number: int) -> bool:
+        return number in self._attempts
+
+    @property
+    def numbers(self) -> list[int]:
+        """The committed revisions, oldest first."""
+        return sorted(self._attempts)
+
+    def commit(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
+    ) -> None:
+        """Write revision ``number``, by default the next one. Committing a number again changes nothing."""
+        if number is None:
+            number = max(self._attempts, default=-1) + 1
+        if number in self:
+            return
+        attempt = uuid.uuid4().hex
+        folder = self._folder(number, attempt)
+        writer = rows.select(self.schema.names).write.format(self.file_format).options(**self.options)
+        writer.partitionBy(*partition_by).save(str(folder))
+        if notes:
+            (folder / _NOTES).create(json.dumps(notes))
+        (self.path / "_committed" / f"{number}-{attempt}").create()
+        self._attempts[number] = attempt
+
+    def folder(self, number: int) -> SharedPath:
+        """Where the files of a committed revision lie."""
+        return self._folder(number, self._attempts[number])
+
+    def notes(self, number: int) -> dict:
+        """What was committed along with a revision; empty if there is no such revision."""
+        if number in self and (notes := self.folder(number) / _NOTES).exists():
+            return json.loads(notes.read_text())
+        return {}
+
+    def appended(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given revisions, by default of all."""
+        return self._read(self.numbers if numbers is None else numbers).drop(_REVISION)
+
+    def current(self) -> DataFrame:
+        """The rows of the newest revision."""
+        return self.appended(self.numbers[-1:])
+
+    def merged(self, key: Sequence[str]) -> DataFrame:
+        """For each key, the row from the newest revision that has one.
+
+        The first revision is usually the bulk of the table, so it is only probed for replaced keys.
+        """
+        changes = self._read(self.numbers[1:])
+        untouched = self.appended(self.numbers[:1]).join(changes, list(key), "left_anti")
+        return _newest(changes, key).unionByName(untouched)
+
+    def find(self, keys: DataFrame, where: Column | bool = True) -> DataFrame:
+        """The ``merged`` rows that have one of ``keys``. ``where`` lets the scan skip partitions."""
+        candidates = self._read(self.numbers).where(F.lit(where))
+        return _newest(candidates.join(keys, keys.columns, "left_semi"), keys.columns)
+
+    def _folder(self, number: int, attempt: str) -> SharedPath:
+        return self.path / f"{_REVISION}={number}" / f"{_ATTEMPT}={attempt}"
+
+    def _read(self, numbers: Iterable[int]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_REVISION, "long").add(_ATTEMPT, "string")
+        folders = [str(self.folder(number)) for number in numbers]
+        if not folders:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*columns).limit(0).drop(_ATTEMPT)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
+        return reader.option("basePath", str(self.path)).load(folders).select(*self.schema.names, _REVISION)
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_REVISION)))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", _REVISION)

@@ -1,0 +1,64 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metric_windows.sources.filesystem import SharedPath
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> SharedPath:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return SharedPath(spark, configured)
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="metric-windows-"))
+    return SharedPath(spark, context.getCheckpointDir())
+
+
+def new_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A fresh location, not yet created, for output that has to outlive the call that writes it."""
+    return shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
+    """A folder that is created here and removed again when the block ends."""
+    folder = new_folder(spark, label).make_folder()
+    try:
+        yield folder
+    finally:
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Compute rows now and cut their lineage with a reliable checkpoint."""
+    context = rows.sparkSession.sparkContext
+    root = shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(str(root))
+    return rows.checkpoint()
+
+
+def store(rows: DataFrame, path: SharedPath | str) -> DataFrame:
+    """Write rows as a new Parquet table and return that table."""
+    rows.write.parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors until the block ends. Partitions that get lost are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
