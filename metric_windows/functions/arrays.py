@@ -4,14 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def align(layout: Column | str, entries: Column | str) -> Column:
-    """The values of (metric id, value) ``entries`` in the order of a layout; null for ids without an entry."""
+def align(layout: Column | str, metrics: Column, values: Column) -> Column:
+    """The ``values`` of some distinct ``metrics`` of a layout, in the layout's order; null for its other metrics.
 
-    def look_up(by_metric: Column) -> Column:
-        return F.transform(layout, lambda metric: by_metric[metric])
-
-    # Passing the map through a lambda builds it once per row instead of once per position.
-    return F.transform(F.array(F.map_from_entries(entries)), look_up)[0]
+    The absent metrics are appended and all are sorted, since a lookup per position would take quadratic time.
+    """
+    pairs = F.arrays_zip(F.array_union(metrics, layout).alias("metric"), values.alias("value"))
+    return F.sort_array(pairs)["value"]
 
 
 def total(numbers: Column) -> Column:

@@ -43,12 +43,10 @@ def decode_avro(payload: Column | str, schema: str) -> Column:
     record = json.loads(schema)
 
     @F.arrow_udf(spark_type(record))
-    def decode_avro_batch(payloads: pa.Array) -> pa.Array:
-        reader = _BatchReader(payloads)
-        records = reader.read(record, np.arange(len(payloads)))
-        return records.take(pa.array(np.arange(len(payloads)), mask=reader.failed))
+    def from_avro(payloads: pa.Array) -> pa.Array:
+        return decode_batch(payloads, record)
 
-    return decode_avro_batch(payload)
+    return from_avro(payload)
 
 
 def encode_avro(struct: Column, schema: str) -> Column:
@@ -56,11 +54,23 @@ def encode_avro(struct: Column, schema: str) -> Column:
     record = json.loads(schema)
 
     @F.arrow_udf(T.BinaryType())
-    def encode_avro_batch(structs: pa.Array) -> pa.Array:
-        present = structs.is_valid().to_numpy(zero_copy_only=False)
-        return _scatter(_write(record, structs.filter(present)), present)
+    def to_avro(structs: pa.Array) -> pa.Array:
+        return encode_batch(structs, record)
 
-    return encode_avro_batch(struct)
+    return to_avro(struct)
+
+
+def decode_batch(payloads: pa.Array, record: dict) -> pa.Array:
+    """``decode_avro`` for one Arrow batch and a parsed schema."""
+    reader, rows = _BatchReader(payloads), np.arange(len(payloads))
+    records = reader.read(record, rows)
+    return records.take(pa.array(rows, mask=reader.failed))
+
+
+def encode_batch(structs: pa.Array, record: dict) -> pa.Array:
+    """``encode_avro`` for one Arrow batch and a parsed schema."""
+    present = structs.is_valid().to_numpy(zero_copy_only=False)
+    return _scatter(_write(record, structs.filter(present)), present)
 
 
 def spark_type(avro) -> T.DataType:

@@ -70,9 +70,10 @@ def fill_placeholders(
 
 def _typical_vectors(cells: DataFrame, registry: Registry) -> DataFrame:
     medians = cells.groupBy(*SERIES).agg(F.percentile_approx(AVG, 0.5, 1_000).alias("median"))
-    entries = F.collect_list(F.when(is_listed(), F.struct(METRIC, "median")))
-    groups = registry.join_and_group(medians).agg(F.first(LAYOUT).alias(LAYOUT), entries.alias("entries"))
-    return groups.select(GROUP, LAYOUT, align(LAYOUT, "entries").alias("typical"))
+    entry = F.when(is_listed(), F.struct(METRIC, "median"))
+    groups = registry.summarize(medians, [], {"entries": F.collect_list("entry")}, {"entry": entry})
+    entries = F.col("entries")
+    return groups.select(GROUP, LAYOUT, align(LAYOUT, entries[METRIC], entries["median"]).alias("typical"))
 
 
 def _estimate(values: np.ndarray, window_numbers: np.ndarray) -> np.ndarray:

@@ -76,13 +76,13 @@ def _lloyd_pass(vectors: DataFrame, families: Lookup) -> DataFrame:
         F.avg("number").alias("number"), F.count("*").alias("members"), F.count_if("moved").alias("newcomers")
     )
     once_per_state = F.col("place") == 0
-    collected = families.join_and_group(coordinates).agg(
-        F.first("means").alias("centers"),
-        F.sort_array(F.collect_list(F.struct("state_no", "place", "number")))["number"].alias("flat"),
-        F.sum(F.when(once_per_state, F.col("members"))).alias("n"),
-        F.sum(F.when(once_per_state, F.col("newcomers"))).alias("n_moved"),
-    )
+    aggregates = {
+        "flat": F.sort_array(F.collect_list(F.struct("state_no", "place", "number")))["number"],
+        "n_members": F.sum(F.when(once_per_state, F.col("members"))),
+        "n_newcomers": F.sum(F.when(once_per_state, F.col("newcomers"))),
+    }
     # A state that has lost all its vectors has no coordinates and so drops out.
-    width = F.size(F.get("centers", 0))
+    width = F.size(F.get("means", 0))
     means = F.transform(F.sequence(F.lit(1), F.size("flat"), width), lambda first: F.slice("flat", first, width))
-    return collected.select(FAMILY, "centers", means.alias("means"), "n", "n_moved")
+    moved_on = families.summarize(coordinates, [], aggregates).select(FAMILY, "means", means, "n_members", "n_newcomers")
+    return moved_on.toDF(FAMILY, "centers", "means", "n", "n_moved")

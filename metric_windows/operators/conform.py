@@ -7,6 +7,8 @@ from metric_windows.columns import AVG, METRIC, VALUE
 from metric_windows.functions.values import finite, is_finite
 from metric_windows.operators.joins import Lookup
 
+RULES_SCHEMA = f"{METRIC} string, min_value double, max_value double, on_violation string"
+
 
 def conform(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Clamp, blank or drop the values outside their metric's inclusive bounds, and say so in ``outcome``.

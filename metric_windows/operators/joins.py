@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT = "spark.metricWindows.broadcastLimitBytes"
@@ -44,19 +45,32 @@ class Lookup:
         salted = rows.withColumn(_SALT, F.spark_partition_id() % self._salts)
         return self._join_salted(salted, how).drop(_SALT)
 
-    def join_and_group(self, rows: DataFrame, *by: str) -> GroupedData:
-        """Inner-join and group by the key and ``by``, in one shuffle that the table's columns stay out of."""
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(self.key, *by), F.lit(self._salts)).cast("int"))
-        grouping = (*by, self.key, _SALT)
-        if self.fits_broadcast:
-            return self.join(salted.repartition(*grouping)).groupBy(*grouping)
-        return self._join_salted(salted, "inner").groupBy(*grouping)
+    def summarize(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        inputs: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """One row per key of the table and ``by``, with the ``aggregates`` of ``rows`` and the table's columns.
+
+        ``inputs`` are further columns for the aggregates, and may read the table. The table is joined before and
+        after aggregating, so its wide columns are never sorted or kept as state. ``rows`` are shuffled once.
+        """
+        # The salt is part of the grouping with either join, so that a stream's checkpoint suits both.
+        grouping = [*by, self.key, _SALT]
+        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*by, self.key), F.lit(self._salts)).cast("int"))
+        rows, join = (rows.repartition(*grouping), self.join) if self.fits_broadcast else (rows, self._join_salted)
+        if inputs:
+            rows = join(rows).withColumns(dict(inputs))
+        summaries = rows.groupBy(*grouping).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        return join(summaries).drop(_SALT)
 
     @property
     def _salts(self) -> int:
         return int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS)))
 
-    def _join_salted(self, salted: DataFrame, how: str) -> DataFrame:
+    def _join_salted(self, salted: DataFrame, how: str = "inner") -> DataFrame:
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         # Spark's size estimate ignores the copies, so without the hint it might broadcast them after all.
         return salted.join(copies.hint("merge"), [self.key, _SALT], how)

@@ -17,7 +17,7 @@ from metric_windows.columns import (
 from metric_windows.functions.times import ceil_time
 from metric_windows.operators.registry import positions, with_settings
 from metric_windows.operators.timeline import BEFORE_ALL_TIME, BLOCK, as_of
-from metric_windows.operators.vectors import collect_slots
+from metric_windows.operators.vectors import listed_entry, with_slots
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS
 
 # Of two updates the later one wins, and of two simultaneous ones the one delivered last.
@@ -50,8 +50,9 @@ def gather_as_of(
     in_force = as_of(cells, F.unix_micros(START), versions, first_window, entry, "entry", keys=[GROUP])
     registered = in_force.select("*", "entry.*").where(F.col(LIST_LENGTH) > 0)
     # Grouping within the blocks of the lookup needs no further shuffle.
-    by_window = registered.groupBy(START, END, GROUP, BLOCK)
-    return collect_slots(by_window, extra={"update_id": F.first("update_id")})
+    settings = (F.first(name).alias(name) for name in (LAYOUT, LIST_LENGTH, "update_id"))
+    windows = registered.groupBy(START, END, GROUP, BLOCK).agg(F.collect_list(listed_entry()).alias("entries"), *settings)
+    return with_slots(windows, "update_id")
 
 
 def _versions(entries: DataFrame, updates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import (
@@ -40,7 +40,7 @@ class SumKind(StrEnum):
 
     ``PER_ENTRY`` counts each value once per entry of its group's list, as a join of messages with the
     registry's member table does. It is the default because deployed consumers expect it. ``PLAIN`` is the
-    true sum, which is also what ``fit_scaler`` is fitted on; prefer it for new models.
+    true sum, which doesn't jump when a group's list grows; prefer it for new models.
     """
 
     PER_ENTRY = "per-entry"
@@ -51,6 +51,11 @@ class SumKind(StrEnum):
         return F.col(LIST_LENGTH) if self is SumKind.PER_ENTRY else F.lit(1)
 
 
+def listed_features(cells: DataFrame, registry: Registry, sum_kind: SumKind = SumKind.PER_ENTRY) -> DataFrame:
+    """The cells that reach a vector, with their sums as the scaler gets them."""
+    return registry.keep_listed(cells).withColumn(SUM, F.col(SUM) * sum_kind.factor())
+
+
 def build_vectors(
     windowed: DataFrame,
     registry: Registry,
@@ -72,26 +77,24 @@ def gather(
 
     A window that holds only unlisted or valueless cells stays, with ``n_present`` 0.
     """
-    return collect_slots(registry.join_and_group(cells, *window_key(cells)), fields, extra)
+    extra = extra or {}
+    aggregates = {"entries": F.collect_list("entry"), **extra}
+    return with_slots(registry.summarize(cells, window_key(cells), aggregates, {"entry": listed_entry(fields)}), *extra)
 
 
-def collect_slots(
-    by_window: GroupedData, fields: Sequence[str] = (COUNT, SUM), extra: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The second half of ``gather``, for cells that carry their layout and are grouped by group and window.
+def listed_entry(fields: Sequence[str] = (COUNT, SUM)) -> Column:
+    """What a cell adds to its vector; null unless its metric is listed and has values.
 
-    Only listed metrics are collected, so a row is never longer than its layout, whatever the group sends.
+    The entries of a window are therefore never more than its layout is long, whatever the group sends.
     """
-    extra = extra or {}
-    entry = F.when((F.col(COUNT) > 0) & is_listed(), F.struct(METRIC, F.struct(*fields)))
-    collected = by_window.agg(
-        F.collect_list(entry).alias("entries"),
-        F.first(LAYOUT).alias(LAYOUT),
-        F.first(LIST_LENGTH).alias(LIST_LENGTH),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    slots = align(LAYOUT, "entries").alias(SLOTS)
-    return collected.select(*VECTOR_KEY, LAYOUT, LIST_LENGTH, slots, F.size("entries").alias(N_PRESENT), *extra)
+    return F.when((F.col(COUNT) > 0) & is_listed(), F.struct(METRIC, F.struct(*fields).alias("slot")))
+
+
+def with_slots(windows: DataFrame, *extra: str) -> DataFrame:
+    """The last step of ``gather``, for windows that have their group's settings and their collected ``entries``."""
+    entries = F.col("entries")
+    slots = align(LAYOUT, entries[METRIC], entries["slot"]).alias(SLOTS)
+    return windows.select(*VECTOR_KEY, LAYOUT, LIST_LENGTH, slots, F.size(entries).alias(N_PRESENT), *extra)
 
 
 def fill(feature: Callable[[Column], Column], placeholder: float | None = PLACEHOLDER) -> Column:
@@ -141,16 +144,15 @@ def reported_metrics(
     cells: DataFrame, registry: Registry, scaler: Scaler, sum_kind: SumKind = SumKind.PER_ENTRY
 ) -> DataFrame:
     """The debugging view: all that a window reported, listed or not, raw and scaled, without alignment."""
-    entry = F.struct(METRIC, (F.col(SUM) * sum_kind.factor()).alias(SUM), AVG)
-    entries = F.collect_list(F.when((F.col(COUNT) > 0) & F.isnotnull(METRIC), entry))
-    windows = registry.join_and_group(cells, *window_key(cells)).agg(F.sort_array(entries).alias("reported"))
+    entries = F.collect_list(F.when((F.col(COUNT) > 0) & F.isnotnull(METRIC), F.struct(METRIC, SUM, AVG)))
     reported = F.col("reported")
-    return windows.select(
+    sums = F.transform(reported[SUM], lambda plain_sum: plain_sum * sum_kind.factor())
+    return registry.summarize(cells, window_key(cells), {"reported": F.sort_array(entries)}).select(
         *VECTOR_KEY,
         reported[METRIC].alias("metric_ids"),
-        reported[SUM].alias("sum_metric_values"),
+        sums.alias("sum_metric_values"),
         reported[AVG].alias("avg_metric_values"),
-        F.transform(reported[SUM], scaler.scale_sum).alias("sum_scaled"),
+        F.transform(sums, scaler.scale_sum).alias("sum_scaled"),
         F.transform(reported[AVG], scaler.scale_avg).alias("avg_scaled"),
     )
 

@@ -71,8 +71,8 @@ def drop_resent(windowed: DataFrame) -> DataFrame:
     In a stream, an aggregation merges copies before the shuffle, which ``dropDuplicates`` doesn't, so a retry
     storm can't overload a task. A message is forgotten when its window closes.
     """
-    value = (finite(VALUE) + 0.0).alias(VALUE)
-    return windowed.groupBy(*window_key(windowed), *SERIES, EVENT_TIME, value).count().drop("count")
+    numbers = windowed.withColumn(VALUE, finite(VALUE) + 0.0)
+    return numbers.groupBy(*window_key(windowed), *SERIES, EVENT_TIME, VALUE).count().drop("count")
 
 
 def aggregate_cells(windowed: DataFrame, *extra: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from metric_windows.operators.scaling import (
     scale_cells,
     scale_cells_with_ml,
 )
-from metric_windows.operators.vectors import SumKind, build_vectors
+from metric_windows.operators.vectors import SumKind, build_vectors, listed_features
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS, aggregate_metrics, assign_windows, measured_cells
 from metric_windows.plans.common import DEFAULT_CUTOFF, active_cells
 from metric_windows.sources.archive import Archive
@@ -65,8 +65,7 @@ def fit_and_apply_vectors(spark: SparkSession, data_dir: str, cutoff: datetime =
 def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved scaler still centers and spreads the features that the main job would give it."""
     archive = Archive(spark, data_dir)
-    cells = archive.registry.keep_listed(measured_cells(archive.readings))
-    features = cells.withColumn(SUM, F.col(SUM) * SumKind.PER_ENTRY.factor())
+    features = listed_features(measured_cells(archive.readings), archive.registry)
     return drift_report(features, load_all_scalers(spark, archive.path("scaler_models")))
 
 

@@ -97,7 +97,7 @@ def topic_drain_and_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FolderSink(_output(spark), Encoding.AVRO)
     with _topic_job(spark, data_dir, "topic_records", destination=sink) as job:
         job.run(spark)
-        flushed = store(job.open_windows(spark), _output(spark))
+        flushed = store(job.open_windows(spark, job.checkpoint), _output(spark))
     closed = sink.read(spark).withColumn("was_open", F.lit(False))
     return closed.unionByName(flushed.withColumn("was_open", F.lit(True)))
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import EVENT_TIME, GROUP, METRIC, RECEIVED_AT, VALUE
+from metric_windows.operators.conform import RULES_SCHEMA
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.sources.feeds import stream_table
@@ -26,7 +27,7 @@ SCHEMAS = {
     "avro_records": _BROKER_RECORD,
     "group_registry": REGISTRY_SCHEMA,
     "registry_updates": UPDATES_SCHEMA,
-    "value_rules": f"{METRIC} string, min_value double, max_value double, on_violation string",
+    "value_rules": RULES_SCHEMA,
     "incident_labels": f"incident_id bigint, {GROUP} string, started_at timestamp, ended_at timestamp",
 }
 

@@ -54,13 +54,15 @@ class FolderFeed:
 class KafkaFeed:
     """One Kafka topic. Needs Spark's Kafka connector, to which ``options`` are passed on.
 
-    ``start`` matters only at a job's first start; after that, the checkpoint decides.
+    ``start`` matters only at a job's first start; after that, the checkpoint decides. ``connector`` takes the
+    class name where a repackaged jar has lost the short one.
     """
 
     brokers: str
     topic: str
     start: StartingPoint = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession, message_format: MessageFormat) -> DataFrame:
         return self._messages(spark.read, message_format)
@@ -75,7 +77,7 @@ class KafkaFeed:
             "maxRecordsPerPartition": KAFKA_RECORDS_PER_TASK,
             **self.options,
         }
-        return message_format.decode(reader.load(format="kafka", **options), "value").select(*MESSAGE)
+        return message_format.decode(reader.load(format=self.connector, **options), "value").select(*MESSAGE)
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,7 @@ class CellTable:
         stored = self._revisions.find(late_cells.select(*CELL_KEY))
         both = stored.unionByName(late_cells.withColumn("n_late", F.col(COUNT)).select(stored.columns))
         totals = (F.sum(name).alias(name) for name in (COUNT, SUM, "n_late"))
-        self._revisions.commit(both.groupBy(*CELL_KEY).agg(*totals), repair_no)
+        self._revisions.upsert(both.groupBy(*CELL_KEY).agg(*totals), repair_no, CELL_KEY)
 
     def read(self) -> DataFrame:
         """The cells, with how many of their values came late and what the repairs did to them."""
@@ -79,4 +79,5 @@ def write_sorted_out(
     marked = rows.select(*columns, F.when(is_accepted, "accepted").otherwise("rejected").alias("verdict"))
     marked.write.partitionBy("verdict").parquet(str(path))
     written = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
-    return written.where("verdict = 'accepted'").select(*accepted), written.where("verdict = 'rejected'").select(*rejected)
+    verdict = F.col("verdict")
+    return written.where(verdict == "accepted").select(*accepted), written.where(verdict == "rejected").select(*rejected)

@@ -14,6 +14,7 @@ from metric_windows.sources.filesystem import SharedPath
 _REVISION = "revision"
 _ATTEMPT = "attempt"
 _NOTES = "_notes.json"
+_BASE = "base_"
 
 
 class Revisions:
@@ -32,12 +33,14 @@ class Revisions:
         schema: StructType | str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        max_merged: int = 100,
     ):
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.options = dict(options or {})
+        self.max_merged = max_merged
 
     @cached_property
     def _attempts(self) -> dict[int, str]:
@@ -52,19 +55,27 @@ class Revisions:
         """The committed revisions, oldest first."""
         return sorted(self._attempts)
 
+    @property
+    def since_base(self) -> list[int]:
+        """The revisions that ``merged`` needs: the last one that holds the whole table, and those after it."""
+        bases = (number for number, attempt in self._attempts.items() if attempt.startswith(_BASE))
+        base = max(bases, default=0)
+        return [number for number in self.numbers if number >= base]
+
     def commit(
         self,
         rows: DataFrame,
         number: int | None = None,
         partition_by: Sequence[str] = (),
         notes: Mapping | None = None,
+        is_base: bool = False,
     ) -> None:
         """Write revision ``number``, by default the next one. Committing a number again changes nothing."""
         if number is None:
             number = max(self._attempts, default=-1) + 1
         if number in self:
             return
-        attempt = uuid.uuid4().hex
+        attempt = (_BASE if is_base else "") + uuid.uuid4().hex
         folder = self._folder(number, attempt)
         writer = rows.select(self.schema.names).write.format(self.file_format).options(**self.options)
         writer.partitionBy(*partition_by).save(str(folder))
@@ -94,17 +105,30 @@ class Revisions:
     def merged(self, key: Sequence[str]) -> DataFrame:
         """For each key, the row from the newest revision that has one.
 
-        The first revision is usually the bulk of the table, so it is only probed for replaced keys.
+        The base is usually the bulk of the table, so it is only probed for replaced keys.
         """
-        changes = self._read(self.numbers[1:])
-        untouched = self.appended(self.numbers[:1]).join(changes, list(key), "left_anti")
+        base, later = self.since_base[:1], self.since_base[1:]
+        changes = self._read(later)
+        untouched = self.appended(base).join(changes.select(*key), list(key), "left_anti")
         return _newest(changes, key).unionByName(untouched)
 
     def find(self, keys: DataFrame, where: Column | bool = True) -> DataFrame:
         """The ``merged`` rows that have one of ``keys``. ``where`` lets the scan skip partitions."""
-        candidates = self._read(self.numbers).where(F.lit(where))
+        candidates = self._read(self.since_base).where(F.lit(where))
         return _newest(candidates.join(keys, keys.columns, "left_semi"), keys.columns)
 
+    def upsert(self, rows: DataFrame, number: int, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """Commit rows that replace those with the same key.
+
+        Usually only they are written. Now and then the rest of the table is written with them, as a new base,
+        so that a read never has to merge more than ``max_merged`` revisions.
+        """
+        is_base = len(self.since_base) >= self.max_merged
+        if is_base:
+            rows = rows.select(self.schema.names)
+            rows = rows.unionByName(self.merged(key).join(rows, list(key), "left_anti"))
+        self.commit(rows, number, partition_by, is_base=is_base)
+
     def _folder(self, number: int, attempt: str) -> SharedPath:
         return self.path / f"{_REVISION}={number}" / f"{_ATTEMPT}={attempt}"
 

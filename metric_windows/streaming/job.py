@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metric_windows.columns import GROUP, INTERVAL_MS
-from metric_windows.operators.conform import conform
+from metric_windows.operators.conform import RULES_SCHEMA, conform
 from metric_windows.operators.decode import JsonMessages, MessageFormat
 from metric_windows.operators.records import nest_window
 from metric_windows.operators.registry import Registry, registered_groups
-from metric_windows.operators.scaling import Scaler
-from metric_windows.operators.vectors import PLACEHOLDER, SumKind, gather, reported_metrics, scale_vectors
+from metric_windows.operators.scaling import Scaler, fit_scaler
+from metric_windows.operators.vectors import (
+    PLACEHOLDER,
+    SumKind,
+    gather,
+    listed_features,
+    reported_metrics,
+    scale_vectors,
+)
 from metric_windows.operators.windows import (
     DEFAULT_DELAY_MS,
     DEFAULT_WIDTH_MS,
@@ -63,10 +70,23 @@ class VectorSpec:
         A batch gives every window. A stream gives a window when it closes, which is when the newest event time
         of any registered group is ``delay_ms`` past its end; later messages for it are dropped.
         """
-        spark = messages.sparkSession
-        registry = self._load_registry(spark, frozen=messages.isStreaming)
+        registry = self._load_registry(messages.sparkSession, frozen=messages.isStreaming)
+        return self._from_cells(self._cells(messages, registry, delay_ms), registry)
+
+    def fit(self, messages: DataFrame) -> Scaler:
+        """A scaler for the very features that these settings make of a batch of messages. ``model`` isn't read."""
+        registry = self._load_registry(messages.sparkSession, frozen=False)
+        return fit_scaler(listed_features(self._cells(messages, registry), registry, self.sum_kind))
+
+    def open_windows(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The vectors of the windows that a stream's checkpoint still holds open, without reading its source."""
+        cells = open_cells(spark, checkpoint, self.drop_resent)
+        return self._from_cells(cells, self._load_registry(spark, frozen=False))
+
+    def _cells(self, messages: DataFrame, registry: Registry, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
         if self.value_rules:
-            messages = conform(messages, spark.read.parquet(self.value_rules))
+            rules = messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules)
+            messages = conform(messages, snapshot(rules) if messages.isStreaming else rules)
         if self.width_ms is None:
             windowed = assign_windows(registry.join(messages), F.col(INTERVAL_MS))
         elif messages.isStreaming:
@@ -76,7 +96,7 @@ class VectorSpec:
             windowed = assign_windows(messages, self.width_ms)
         if messages.isStreaming:
             windowed = with_watermark(windowed, delay_ms)
-        return self._from_cells(aggregate_cells(drop_resent(windowed) if self.drop_resent else windowed), registry)
+        return aggregate_cells(drop_resent(windowed) if self.drop_resent else windowed)
 
     def _from_cells(self, cells: DataFrame, registry: Registry) -> DataFrame:
         scaler = self.model if isinstance(self.model, Scaler) else load_scaler(cells.sparkSession, self.model)
@@ -127,8 +147,3 @@ class VectorJob(VectorSpec):
     def run(self, spark: SparkSession) -> StreamingQuery:
         """Run the job to its end, and return the ended query for its progress reports."""
         return wait_for(self.start(spark))
-
-    def open_windows(self, spark: SparkSession) -> DataFrame:
-        """The vectors of the windows that the checkpoint still holds open, without reading the source again."""
-        cells = open_cells(spark, self.checkpoint)
-        return self._from_cells(cells, self._load_registry(spark, frozen=False))

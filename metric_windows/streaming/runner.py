@@ -20,17 +20,21 @@ _ROCKSDB = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk a plain rename is atomic, and Spark's default manager starts processes for every file.
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. Spark's default manager
+# would start several processes for every file.
 _MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 # Without this, every reading of a hot group would be shuffled to the one task that holds its sessions.
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# Compressed input bytes per step: what one state partition should take, and the most to keep on the heap.
-_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
+# Compressed input bytes per step. Every state partition commits files at every step, so it needs a least amount
+# of work to be worth that.
+_MIN_BYTES_PER_STATE_PARTITION = 128 * 1024
+_MAX_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
 _MAX_BYTES_ON_HEAP = 128 * 1024 * 1024
 
 _session_lock = threading.Lock()
@@ -50,10 +54,11 @@ class StreamSettings:
 
     @classmethod
     def for_steps_of(cls, spark: SparkSession, compressed_bytes: int) -> StreamSettings:
-        """Settings for draining input of known size, with at least one state partition per core."""
-        partitions = math.ceil(compressed_bytes / _BYTES_PER_STATE_PARTITION)
+        """Settings for draining input of known size: a state partition per core, as far as that size allows."""
+        fewest = math.ceil(compressed_bytes / _MAX_BYTES_PER_STATE_PARTITION)
+        most = math.ceil(compressed_bytes / _MIN_BYTES_PER_STATE_PARTITION)
         return cls(
-            state_partitions=max(partitions, spark.sparkContext.defaultParallelism),
+            state_partitions=max(1, fewest, min(most, spark.sparkContext.defaultParallelism)),
             rocksdb=compressed_bytes > _MAX_BYTES_ON_HEAP,
         )
 

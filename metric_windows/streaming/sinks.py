@@ -43,7 +43,7 @@ class FolderSink:
 
 @dataclass(frozen=True)
 class KafkaSink:
-    """One record per row on a Kafka topic. Needs Spark's Kafka connector, to which ``options`` are passed on.
+    """One record per row on a Kafka topic. ``options`` and ``connector`` are as for ``KafkaFeed``.
 
     The connector may repeat a step's records after a failure; group and window identify the repeats.
     """
@@ -52,11 +52,12 @@ class KafkaSink:
     topic: str
     encoding: Encoding = Encoding.JSON
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         _save_schema(rows, self.encoding, checkpoint)
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic, **self.options}
-        return to_records(rows, self.encoding).writeStream.format("kafka").options(**options)
+        return to_records(rows, self.encoding).writeStream.format(self.connector).options(**options)
 
 
 @dataclass(frozen=True)

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metric_windows.columns import CELL_KEY, COUNT, SUM
-from metric_windows.operators.windows import with_mean
+from metric_windows.columns import CLOSES_AT, COUNT, SUM
+from metric_windows.operators.windows import aggregate_cells, with_mean
 
-# Spark numbers stateful operators from the sink backwards: 0 gathers vectors and 1 aggregates cells.
+# Spark numbers stateful operators from the sink backwards; 0 gathers vectors. Only the one nearest the source
+# holds anything between steps, since the others get a window's rows in the step that closes it.
 _CELL_OPERATOR = 1
+_DISTINCT_MESSAGE_OPERATOR = 2
 
 
-def open_cells(spark: SparkSession, checkpoint: str) -> DataFrame:
+def open_cells(spark: SparkSession, checkpoint: str, drops_resent: bool = False) -> DataFrame:
     """The cells of the windows that were still open after the job's last step."""
-    state = spark.read.format("statestore").option("operatorId", _CELL_OPERATOR).load(checkpoint)
-    key = (F.col("key")[name].alias(name) for name in CELL_KEY)
-    return with_mean(state.select(*key, F.col("value.count").alias(COUNT), F.col("value.sum").alias(SUM)))
+    operator = _DISTINCT_MESSAGE_OPERATOR if drops_resent else _CELL_OPERATOR
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    if drops_resent:
+        return aggregate_cells(state.select("key.*").drop(CLOSES_AT))
+    totals = F.col("value.count").alias(COUNT), F.col("value.sum").alias(SUM)
+    return with_mean(state.select("key.*", *totals).drop(CLOSES_AT))

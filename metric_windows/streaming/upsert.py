@@ -48,32 +48,40 @@ class VectorTable:
         self._revisions = Revisions(spark, path, self._SCHEMA)
 
     def writer(self, windowed: DataFrame, registry: Registry, scaler: Scaler) -> DataStreamWriter:
-        """A writer that upserts a stream of windowed messages, each with the ``file_no`` that it came in."""
-        return once_per_step(windowed, self._revisions, lambda rows, step: self.upsert(rows, step, registry, scaler))
+        """A writer that upserts a stream of windowed messages, each with the ``file_no`` that it came in.
 
-    def upsert(self, windowed: DataFrame, step: int, registry: Registry, scaler: Scaler) -> None:
-        """Add one step's messages to their rows. Repeating a step changes nothing."""
-        cells = aggregate_cells(windowed, F.max("file_no").alias("file_no"))
+        Repeating a step changes nothing.
+        """
         bucket = F.pmod(F.floor(F.unix_millis(START) / HOUR_MS), F.lit(_HOUR_BUCKETS)).cast("int")
-        gathered = gather(cells, registry, extra={"last_file_no": F.max("file_no")})
-        with cached(gathered.withColumn("hour_bucket", bucket)) as new:
-            touched = new.agg(F.collect_set("hour_bucket")).collect()[0][0]
-            stored = self._revisions.find(new.select(*VECTOR_KEY), F.col("hour_bucket").isin(touched))
-            old = stored.select(*VECTOR_KEY, F.arrays_zip(LAYOUT, SLOTS).alias("old_entries"), "n_revisions")
-            revised = new.join(old, list(VECTOR_KEY), "left").withColumns(
-                {
-                    # Aligning by metric keeps the sums right if the layout has changed since.
-                    SLOTS: F.coalesce(F.zip_with(SLOTS, align(LAYOUT, "old_entries"), _add_slots), SLOTS),
-                    "n_revisions": F.coalesce("n_revisions", F.lit(0)) + 1,
-                }
-            )
-            self._revisions.commit(revised.withColumns(scaled_features(scaler)), step, partition_by=["hour_bucket"])
+        revision = {SLOTS: _combined_slots(), "n_revisions": F.coalesce("n_revisions", F.lit(0)) + 1}
+        features = scaled_features(scaler)
+
+        def upsert(messages: DataFrame, step: int) -> None:
+            cells = aggregate_cells(messages, F.max("file_no").alias("file_no"))
+            gathered = gather(cells, registry, extra={"last_file_no": F.max("file_no")})
+            with cached(gathered.withColumn("hour_bucket", bucket)) as new:
+                touched = new.agg(F.collect_set("hour_bucket")).collect()[0][0]
+                stored = self._revisions.find(new.select(*VECTOR_KEY), F.col("hour_bucket").isin(touched))
+                old = stored.select(*VECTOR_KEY, F.struct(LAYOUT, SLOTS).alias("old"), "n_revisions")
+                revised = new.join(old, list(VECTOR_KEY), "left").withColumns(revision).withColumns(features)
+                self._revisions.upsert(revised, step, VECTOR_KEY, partition_by=["hour_bucket"])
+
+        return once_per_step(windowed, self._revisions, upsert)
 
     def read(self) -> DataFrame:
         """The current vectors, with how many steps have touched each and the file that did so last."""
         return self._revisions.merged(VECTOR_KEY).drop(SLOTS, "hour_bucket")
 
 
+def _combined_slots() -> Column:
+    """A row's slots plus its ``old`` ones. Those are matched by metric, as the layout may have changed since."""
+    old = F.arrays_zip(F.col("old")[LAYOUT].alias("metric"), F.col("old")[SLOTS].alias("slot"))
+    still_listed = F.filter(old, lambda entry: F.array_contains(LAYOUT, entry["metric"]))
+    realigned = align(LAYOUT, still_listed["metric"], still_listed["slot"])
+    old_slots = F.when(F.col("old")[LAYOUT] == F.col(LAYOUT), F.col("old")[SLOTS]).otherwise(realigned)
+    return F.when(F.isnull("old"), F.col(SLOTS)).otherwise(F.zip_with(SLOTS, old_slots, _add_slots))
+
+
 def _add_slots(new: Column, old: Column) -> Column:
     both = F.struct((new[COUNT] + old[COUNT]).alias(COUNT), (new[SUM] + old[SUM]).alias(SUM))
     return F.when(new.isNull(), old).when(old.isNull(), new).otherwise(both)

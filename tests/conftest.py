@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from metric_windows.operators.joins import BROADCAST_LIMIT, SALTS
+from tests.odd_archive import write_archive, write_odd_archive
+
 pytest.register_assert_rewrite("tests.comparison")
 
 
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -26,7 +30,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unusual_spark(spark):
+    """A session that treats every table as too large to broadcast, in a time zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    session.conf.set(SALTS, "3")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 @pytest.fixture(scope="session")
 def archives() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark, tmp_path_factory) -> str:
+    return write_odd_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_archive(spark, tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_archive(request, archives, odd_archive) -> str:
+    return odd_archive if request.param == "odd" else str(archives / "sf0.01")

@@ -10,3 +10,8 @@ from tests.exact_jobs import EXPECTED_SQL
 def test_on_the_sample_archive(spark, archives, job):
     data_dir = str(archives / "sf0.001")
     assert assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED_SQL[job]) > 0
+
+
+@pytest.mark.parametrize("job", EXPECTED_SQL)
+def test_on_odd_rows_without_broadcasts(unusual_spark, odd_archive, job):
+    assert assert_matches_sql(job(unusual_spark, odd_archive), odd_archive, EXPECTED_SQL[job]) > 0
