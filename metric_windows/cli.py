@@ -31,6 +31,13 @@ from metric_windows.streaming.runner import StreamSettings
 from metric_windows.streaming.service import VectorService, request_stop
 from metric_windows.streaming.sinks import ConsoleSink, FolderSink, KafkaSink, Sink, TopicFolderSink
 
+# These cut the fixed cost of every step: no call site is recorded for each column expression, and generated code
+# isn't evicted before the next step needs it again.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _KAFKA = "kafka://"
 _TOPIC_FOLDER = "topic:"
 _PER_GROUP = "per-group"
@@ -38,7 +45,7 @@ _PER_GROUP = "per-group"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.command(SparkSession.builder.getOrCreate(), options)
+    options.command(SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate(), options)
 
 
 def archive_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -152,6 +159,7 @@ def _job(spark: SparkSession, options: argparse.Namespace, trigger_interval: str
         checkpoint=options.checkpoint,
         delay_ms=options.delay_ms,
         debug=options.debug,
+        hot_groups=options.hot_groups,
         settings=StreamSettings(trigger_interval, options.state_partitions),
         **_choices(options),
     )
@@ -211,6 +219,7 @@ def _stream_options(add: Callable) -> None:
     add("--files-per-step", type=int, default=1, help="from a landing folder; 0 takes all that are there")
     add("--start", choices=["earliest", "latest"], help="where a first run begins to read a topic")
     add("--state-partitions", type=int, help="fixed at the first run; by default the shuffle partitions")
+    add("--hot-groups", nargs="+", default=(), help="those that flood the feed, if the registry is very large")
     add("--debug", action="store_true", help="write each window's reported metrics instead of its vector")
 
 

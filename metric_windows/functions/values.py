@@ -27,3 +27,12 @@ def deviation(value: Column | str) -> Column:
 def z_score(value: Column, mean: Column, std: Column) -> Column:
     """The distance from the mean in deviations; null where the deviation is undefined or mere noise."""
     return F.when(std >= MIN_DEVIATION, (value - mean) / std)
+
+
+def most_frequent(value: str, min_share: float) -> Column:
+    """Aggregate: (value, count) pairs that include every value with at least ``min_share`` of the rows.
+
+    A frequent-items sketch finds them. It overestimates a count by less than an eighth of that share.
+    """
+    most = math.ceil(2 / min_share)
+    return F.call_function("approx_top_k", F.col(value), F.lit(most), F.lit(12 * most))

@@ -44,7 +44,8 @@ def fill_placeholders(
         values = measured.flatten().to_numpy(zero_copy_only=False).reshape(len(block), len(measured[0]))
         estimates = _estimate(values, block[START].to_numpy() // width_ms)
         offsets = np.arange(len(block) + 1) * values.shape[1]
-        return block.append_column("learned", pa.ListArray.from_arrays(offsets, pa.array(estimates.ravel(), from_pandas=True)))
+        learned = pa.ListArray.from_arrays(offsets, pa.array(estimates.ravel(), from_pandas=True))
+        return block.append_column("learned", learned)
 
     schema = f"{GROUP} string, {START} bigint, measured array<double>, {BLOCK} bigint, learned array<double>"
     estimated = blocks.groupBy(GROUP, BLOCK).applyInArrow(add_estimates, schema)

@@ -84,5 +84,6 @@ def _lloyd_pass(vectors: DataFrame, families: Lookup) -> DataFrame:
     # A state that has lost all its vectors has no coordinates and so drops out.
     width = F.size(F.get("means", 0))
     means = F.transform(F.sequence(F.lit(1), F.size("flat"), width), lambda first: F.slice("flat", first, width))
-    moved_on = families.summarize(coordinates, [], aggregates).select(FAMILY, "means", means, "n_members", "n_newcomers")
-    return moved_on.toDF(FAMILY, "centers", "means", "n", "n_moved")
+    averaged = families.summarize(coordinates, [], aggregates)
+    following = averaged.select(FAMILY, "means", means, "n_members", "n_newcomers")
+    return following.toDF(FAMILY, "centers", "means", "n", "n_moved")

@@ -1,9 +1,9 @@
 """The configured range of each metric: enforcing it on messages and normalizing by it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metric_windows.columns import AVG, METRIC, VALUE
+from metric_windows.columns import AVG, COUNT, METRIC, VALUE
 from metric_windows.functions.values import finite, is_finite
 from metric_windows.operators.joins import Lookup
 
@@ -17,7 +17,7 @@ def conform(messages: DataFrame, rules: DataFrame) -> DataFrame:
     tolerates the value. Values that aren't finite become null.
     """
     value, low, high, action = F.col(VALUE), F.col("min_value"), F.col("max_value"), F.col("on_violation")
-    valid_rules = rules.where(~(low > high).eqNullSafe(True)).withColumn("has_rule", F.lit(True))
+    valid_rules = rules.where(~_is_void()).withColumn("has_rule", F.lit(True))
     broken_bound = F.when(value < low, low).when(value > high, high)
     outcome = (
         F.when(~is_finite(VALUE), "missing")
@@ -34,9 +34,26 @@ def conform(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return checked.where(verdict != "dropped").withColumn(VALUE, conformed).select(*messages.columns, "outcome")
 
 
+def rule_violations(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """How many finite values each rule finds below and above its bounds, to try rules before enforcing them."""
+    value = F.col(VALUE)
+    ruled = Lookup.measured(rules, METRIC).join(messages.where(is_finite(VALUE)))
+    counts = ruled.groupBy(METRIC).agg(
+        F.count("*").alias(COUNT),
+        F.count_if(~_is_void() & (value < F.col("min_value"))).alias("n_below"),
+        F.count_if(~_is_void() & (value > F.col("max_value"))).alias("n_above"),
+    )
+    report = rules.select(METRIC, "on_violation", _is_void().alias("is_void")).join(counts, METRIC, "left").fillna(0)
+    return report.withColumn("violation_share", F.try_divide(F.col("n_below") + F.col("n_above"), COUNT))
+
+
 def normalize_by_range(cells: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``avg_normalized``: the mean's place from 0 to 1 between its metric's bounds, null without a range."""
     low, high = F.col("min_value"), F.col("max_value")
     ranges = Lookup.measured(rules.where(low < high).select(METRIC, low, high), METRIC)
     place = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col(AVG) - low) / (high - low)))
     return ranges.join(cells, "left").select(*cells.columns, F.when(low.isNotNull(), place).alias("avg_normalized"))
+
+
+def _is_void() -> Column:
+    return (F.col("min_value") > F.col("max_value")).eqNullSafe(True)

@@ -1,18 +1,23 @@
 """Joining a large, possibly skewed input with a table that has one row per key."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metric_windows.functions.values import most_frequent
+
 BROADCAST_LIMIT = "spark.metricWindows.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = "spark.metricWindows.joinSalts"
 DEFAULT_SALTS = 16
 
+# With these, no salt of any key gets much more than one row in 8,000, even if a key holds a third of them.
+_HOT_SHARE = 0.002
+_HOT_SALTS = 4_096
+
 _SALT = "join_salt"
 
 
@@ -21,21 +26,26 @@ class Lookup:
     """A table with a unique ``key``, and how to join it.
 
     A table that was measured to fit the broadcast limit is broadcast. A larger one is joined through a salted
-    shuffle, which spreads the rows of a hot key over several tasks even in a stateful stream, where adaptive
-    execution can't.
+    shuffle, which spreads every key over a few tasks. In a batch, adaptive execution splits those that are still
+    too large. In a stream it can't, so there the ``hot_keys`` are named and spread over thousands of tasks.
     """
 
     table: DataFrame
     key: str
     fits_broadcast: bool
+    hot_keys: tuple = ()
 
     @classmethod
-    def measured(cls, table: DataFrame, key: str):
+    def measured(cls, table: DataFrame, key: str) -> Self:
         """Scan the table once to choose the join. File sizes won't do, as compression hides the real size."""
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
         size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
         return cls(table, key, size < _broadcast_limit(table.sparkSession))
 
+    def spreading(self, hot_keys: Iterable) -> Self:
+        """This lookup with more hot keys. They change how the work is spread, never the result."""
+        return replace(self, hot_keys=(*self.hot_keys, *hot_keys))
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's columns. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits_broadcast:
@@ -59,7 +69,7 @@ class Lookup:
         """
         # The salt is part of the grouping with either join, so that a stream's checkpoint suits both.
         grouping = [*by, self.key, _SALT]
-        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*by, self.key), F.lit(self._salts)).cast("int"))
+        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*by, self.key), self._salts).cast("int"))
         rows, join = (rows.repartition(*grouping), self.join) if self.fits_broadcast else (rows, self._join_salted)
         if inputs:
             rows = join(rows).withColumns(dict(inputs))
@@ -67,15 +77,22 @@ class Lookup:
         return join(summaries).drop(_SALT)
 
     @property
-    def _salts(self) -> int:
-        return int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS)))
+    def _salts(self) -> Column:
+        usual = F.lit(int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS))))
+        return F.when(F.col(self.key).isin(*self.hot_keys), _HOT_SALTS).otherwise(usual) if self.hot_keys else usual
 
     def _join_salted(self, salted: DataFrame, how: str = "inner") -> DataFrame:
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
         # Spark's size estimate ignores the copies, so without the hint it might broadcast them after all.
         return salted.join(copies.hint("merge"), [self.key, _SALT], how)
 
 
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that a ``Lookup`` should spread: at most 500, found by a sketch in one pass without shuffling rows."""
+    top, n_rows = rows.where(F.isnotnull(key)).agg(most_frequent(key, _HOT_SHARE), F.count("*")).collect()[0]
+    return [value for value, count in top if count >= _HOT_SHARE * n_rows]
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

@@ -22,6 +22,7 @@ from metric_windows.columns import (
 from metric_windows.functions.times import SECOND_MS
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS
+from metric_windows.sources.scratch import snapshot
 
 
 class Registry(Lookup):
@@ -35,6 +36,11 @@ class Registry(Lookup):
     def of(cls, entries: DataFrame) -> Registry:
         return cls.measured(registered_groups(entries), GROUP)
 
+    @classmethod
+    def frozen(cls, entries: DataFrame) -> Registry:
+        """For a stream, which reads its static side anew at every step: a copy that can't change under it."""
+        return cls.measured(snapshot(registered_groups(entries)), GROUP)
+
     def keep_registered(self, rows: DataFrame) -> DataFrame:
         """The rows of registered groups."""
         return self.join(rows, "left_semi").select(rows.columns)

@@ -16,7 +16,7 @@ from metric_windows.columns import (
 )
 from metric_windows.functions.times import ceil_time
 from metric_windows.operators.registry import positions, with_settings
-from metric_windows.operators.timeline import BEFORE_ALL_TIME, BLOCK, as_of
+from metric_windows.operators.timeline import BEFORE_ALL_TIME, as_of
 from metric_windows.operators.vectors import listed_entry, with_slots
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS
 
@@ -43,16 +43,18 @@ def position_changes(old_entries: DataFrame, new_entries: DataFrame) -> DataFram
 def gather_as_of(
     cells: DataFrame, entries: DataFrame, updates: DataFrame, width_ms: int = DEFAULT_WIDTH_MS
 ) -> DataFrame:
-    """Like ``vectors.gather``, but by the entry in force at each window's start, named by ``update_id``."""
+    """Like ``vectors.gather``, but by the entry in force at each window's start, named by ``update_id``.
+
+    Entries are looked up once per window, not per cell. The cells are then shuffled once, by group and window.
+    """
     first_window = F.coalesce(F.unix_micros(ceil_time("changed_at", width_ms)), F.lit(BEFORE_ALL_TIME))
-    versions = with_settings(_versions(entries, updates))
-    entry = F.struct(*_PRECEDENCE, LAYOUT, LIST_LENGTH)
-    in_force = as_of(cells, F.unix_micros(START), versions, first_window, entry, "entry", keys=[GROUP])
-    registered = in_force.select("*", "entry.*").where(F.col(LIST_LENGTH) > 0)
-    # Grouping within the blocks of the lookup needs no further shuffle.
-    settings = (F.first(name).alias(name) for name in (LAYOUT, LIST_LENGTH, "update_id"))
-    windows = registered.groupBy(START, END, GROUP, BLOCK).agg(F.collect_list(listed_entry()).alias("entries"), *settings)
-    return with_slots(windows, "update_id")
+    versions, version = with_settings(_versions(entries, updates)), F.struct(*_PRECEDENCE, LAYOUT, LIST_LENGTH)
+    window = [START, GROUP]
+    found = as_of(cells.select(window).distinct(), F.unix_micros(START), versions, first_window, version, "v", [GROUP])
+    in_force = found.select(*window, "v.*").where(F.col(LIST_LENGTH) > 0).hint("merge")
+    listed = cells.join(in_force, window).withColumn("entry", listed_entry())
+    collected = listed.groupBy(*window, END).agg(F.collect_list("entry").alias("entries"))
+    return with_slots(collected.join(in_force, window), "update_id")
 
 
 def _versions(entries: DataFrame, updates: DataFrame) -> DataFrame:

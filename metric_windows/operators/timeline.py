@@ -36,7 +36,12 @@ def with_margins(rows: DataFrame, before_ms: int = 0, after_ms: int = 0) -> Data
 
 def in_time_order(*keys: str) -> WindowSpec:
     """The rows of one key and block, by window start."""
-    return Window.partitionBy(*keys, BLOCK).orderBy(F.unix_millis(START))
+    return partitioned_by(*keys, BLOCK).orderBy(F.unix_millis(START))
+
+
+def partitioned_by(*keys: str) -> WindowSpec:
+    """``Window.partitionBy``, but faster to sort: ids often begin alike, while their hashes differ at once."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 def as_of(

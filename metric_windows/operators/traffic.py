@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metric_windows.columns import END, EVENT_TIME, GROUP, INTERVAL_MS, METRIC, RECEIVED_AT, SERIES, START
+from metric_windows.columns import END, EVENT_TIME, GROUP, INTERVAL_MS, LIST_LENGTH, METRIC, RECEIVED_AT, SERIES, START
 from metric_windows.functions.times import MINUTE_MS, SECOND_MS, floor_time, micros_between, to_micros
+from metric_windows.functions.values import most_frequent
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.registry import Registry
-from metric_windows.operators.timeline import as_of
+from metric_windows.operators.timeline import as_of, partitioned_by
 from metric_windows.operators.windows import DEFAULT_DELAY_MS, DEFAULT_WIDTH_MS, assign_windows, keep_measurements
 from metric_windows.sources.scratch import snapshot
 
@@ -90,15 +91,31 @@ def _gaps(times: DataFrame) -> DataFrame:
 
     Times are sorted minute by minute. The gap before a minute's first time comes from the minutes' edges.
     """
-    by_minute = times.withColumn("minute", floor_time(EVENT_TIME, MINUTE_MS))
-    previous = F.lag(EVENT_TIME).over(Window.partitionBy("minute", *SERIES).orderBy(EVENT_TIME))
-    inside = by_minute.distinct().select(*SERIES, micros_between(previous, EVENT_TIME).alias("gap"))
-    edges = by_minute.groupBy("minute", *SERIES).agg(F.min(EVENT_TIME).alias("first"), F.max(EVENT_TIME).alias("last"))
+    by_minute, micros = _distinct_times(times), F.col("micros")
+    previous = F.lag(micros).over(partitioned_by("minute", *SERIES).orderBy(micros))
+    inside = by_minute.select(*SERIES, (micros - previous).alias("gap"))
+    edges = by_minute.groupBy("minute", *SERIES).agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
     previous_edge = F.lag("last").over(Window.partitionBy(*SERIES).orderBy("minute"))
-    between = edges.select(*SERIES, micros_between(previous_edge, "first").alias("gap"))
+    between = edges.select(*SERIES, (F.col("first") - previous_edge).alias("gap"))
     return inside.where(F.isnotnull("gap")).unionByName(between)
 
 
+def _distinct_times(times: DataFrame) -> DataFrame:
+    """The distinct times of each series as ``micros``, partitioned by series and ``minute``.
+
+    A minute's times that lie whole seconds apart, as most do, cross the shuffles as the bits of one number.
+    """
+    minute = floor_time(EVENT_TIME, MINUTE_MS)
+    second = (micros_between(minute, EVENT_TIME) / _MICROS_PER_SECOND).cast("int")
+    phase = F.unix_micros(EVENT_TIME) - second * _MICROS_PER_SECOND
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second))
+    packed = times.groupBy(minute.alias("minute"), *SERIES, phase.alias("phase")).agg(bits.alias("bits"))
+
+    seconds = packed.repartition("minute", *SERIES).withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(59))))
+    micros = F.col("phase") + F.col("second") * _MICROS_PER_SECOND
+    return seconds.where(F.bit_get("bits", "second") == 1).select("minute", *SERIES, micros.alias("micros"))
+
+
 def arrival_lag(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, rank_error: float = 0.0005) -> DataFrame:
     """Per minute of arrival, approximate percentiles of the lag in seconds, and how many exceed the delay."""
     lag = micros_between(EVENT_TIME, RECEIVED_AT) / _MICROS_PER_SECOND
@@ -131,11 +148,9 @@ def active_series(windowed: DataFrame, sketch_bits: int = 14) -> DataFrame:
 def heavy_groups(readings: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Per minute of arrival, every group that sends at least ``min_share`` of the readings.
 
-    A frequent-items sketch overestimates by less than an eighth of that share, so groups just below it may
-    appear too. Only the sketches are shuffled, however many groups there are.
+    Groups just below that share may appear too. Only sketches are shuffled, however many groups there are.
     """
-    most = math.ceil(2 / min_share)
-    top = F.call_function("approx_top_k", F.col(GROUP), F.lit(most), F.lit(12 * most))
+    top = most_frequent(GROUP, min_share)
     minutes = readings.where(F.isnotnull(GROUP)).groupBy(_arrival_minute())
     candidates = minutes.agg(F.count("*").alias("n_readings"), top.alias("top")).select(
         "minute_start", F.inline("top").alias(GROUP, "approx_count"), "n_readings"
@@ -143,5 +158,44 @@ def heavy_groups(readings: DataFrame, min_share: float = 0.02) -> DataFrame:
     return candidates.where(F.col("approx_count") / F.col("n_readings") >= min_share)
 
 
+def fast_clocks(readings: DataFrame, registry: Registry, min_lead_ms: int = SECOND_MS) -> DataFrame:
+    """The registered groups with readings timed at least ``min_lead_ms`` after their own arrival.
+
+    All groups share one watermark, so such a lead comes off the time that everyone's late messages have.
+    """
+    lead = micros_between(RECEIVED_AT, EVENT_TIME)
+    is_ahead = lead >= to_micros(min_lead_ms)
+    groups = readings.groupBy(GROUP).agg(
+        F.count(EVENT_TIME).alias("n_readings"),
+        F.count_if(is_ahead).alias("n_ahead"),
+        (F.max(lead) / _MICROS_PER_SECOND).alias("max_lead_seconds"),
+        F.min(F.when(is_ahead, F.col(RECEIVED_AT))).alias("ahead_since"),
+    )
+    return registry.keep_registered(groups.where(F.col("n_ahead") > 0))
+
+
+def partition_health(records: DataFrame, registry: Registry) -> DataFrame:
+    """Per partition of a topic, how many decoded records are unusable or wrongly keyed, and who fills it.
+
+    Records are counted per partition and group first, so the registry never meets single records.
+    """
+    n, is_registered = F.col("n"), F.isnotnull(LIST_LENGTH)
+    senders = records.groupBy("partition_no", GROUP).agg(
+        F.count("*").alias("n"),
+        F.count(EVENT_TIME).alias("n_timed"),
+        F.count_if(F.col("record_key") != F.col(GROUP)).alias("n_wrong_key"),
+        F.max(EVENT_TIME).alias("newest"),
+    )
+    partitions = registry.join(senders, "left").groupBy("partition_no")
+    return partitions.agg(
+        F.sum(n).alias("n_records"),
+        F.sum(F.when(is_registered, n - F.col("n_timed")).otherwise(n)).alias("n_unusable"),
+        F.sum("n_wrong_key").alias("n_wrong_key"),
+        F.count(GROUP).alias("n_groups"),
+        (F.max(F.when(F.isnotnull(GROUP), n)) / F.sum(n)).alias("top_group_share"),
+        F.max(F.when(is_registered, F.col("newest"))).alias("newest_event_time"),
+    )
+
+
 def _arrival_minute() -> Column:
     return floor_time(RECEIVED_AT, MINUTE_MS).alias("minute_start")

@@ -16,6 +16,7 @@ from metric_windows.columns import (
     GROUP,
     LAYOUT,
     LIST_LENGTH,
+    MESSAGE,
     METRIC,
     POSITION,
     SLOTS,
@@ -27,7 +28,8 @@ from metric_windows.functions.arrays import align
 from metric_windows.functions.times import shift_time
 from metric_windows.operators.registry import Registry, is_listed
 from metric_windows.operators.scaling import Scaler
-from metric_windows.operators.windows import DEFAULT_DELAY_MS, aggregate_cells, window_key
+from metric_windows.operators.windows import DEFAULT_DELAY_MS, aggregate_cells, assign_windows, window_key
+from metric_windows.sources.scratch import cached, snapshot
 
 # Stands in for a metric without values in a window. It is never scaled.
 PLACEHOLDER = -999999.0
@@ -158,13 +160,36 @@ def reported_metrics(
 
 
 def held_back_vectors(
-    windowed: DataFrame, registry: Registry, scaler: Scaler, delay_ms: int = DEFAULT_DELAY_MS
+    messages: DataFrame, registry: Registry, scaler: Scaler, delay_ms: int = DEFAULT_DELAY_MS
 ) -> DataFrame:
-    """The vectors that a stream still has open after these messages, with the ``watermark`` it has reached."""
-    newest_by_group = windowed.groupBy(GROUP).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
-    watermark = registry.keep_registered(newest_by_group).select(shift_time(F.max(EVENT_TIME), -delay_ms))
-    still_open = windowed.where(F.col(END) > watermark.scalar())
-    return build_vectors(still_open, registry, scaler).withColumn("watermark", watermark.scalar())
+    """The vectors that a stream still has open after these messages, with the ``watermark`` it has reached.
+
+    One pass finds the watermark and another takes the tail; the cache spares it decoding the messages again.
+    """
+    with cached(messages.select(*MESSAGE)) as decoded:
+        newest_by_group = decoded.groupBy(GROUP).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
+        newest = registry.keep_registered(newest_by_group).agg(F.unix_micros(F.max(EVENT_TIME))).collect()[0][0]
+        watermark = shift_time(F.timestamp_micros(F.lit(newest).cast("long")), -delay_ms)
+        tail = snapshot(build_vectors(assign_windows(decoded).where(F.col(END) > watermark), registry, scaler))
+    return tail.withColumn("watermark", watermark)
+
+
+def corrections(written: DataFrame, complete: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The ``complete`` vectors that are ``missing`` from the ``written`` ones or have to be ``revised``.
+
+    Sums differ in their last digits with the order of adding, so differences within ``tolerance`` don't count.
+    """
+
+    def differ(new: Column, old: Column) -> Column:
+        return F.abs(new - old) > tolerance * (1 + F.abs(new))
+
+    was = F.col("was")
+    sums_differ, means_differ = (F.array_max(F.zip_with(name, was[name], differ)) for name in (SUM_VECTOR, AVG_VECTOR))
+    is_revised = (was[LAYOUT] != F.col(LAYOUT)) | sums_differ | means_differ
+    correction = F.when(was.isNull(), "missing").when(is_revised, "revised")
+    earlier = written.select(*VECTOR_KEY, F.struct(LAYOUT, SUM_VECTOR, AVG_VECTOR).alias("was"))
+    compared = complete.join(earlier, list(VECTOR_KEY), "left").withColumn("correction", correction)
+    return compared.where(F.isnotnull("correction")).drop("was")
 
 
 def unpack_vectors(

@@ -65,14 +65,17 @@ def keep_measurements(messages: DataFrame) -> DataFrame:
     return messages.where(F.isnotnull(METRIC) & is_finite(VALUE))
 
 
-def drop_resent(windowed: DataFrame) -> DataFrame:
+def drop_resent(windowed: DataFrame, sent_value: str = VALUE) -> DataFrame:
     """Keep one of the messages with the same group, metric, instant and value.
 
+    ``sent_value`` names the value as it was sent, since range rules can make different values equal.
+
     In a stream, an aggregation merges copies before the shuffle, which ``dropDuplicates`` doesn't, so a retry
     storm can't overload a task. A message is forgotten when its window closes.
     """
-    numbers = windowed.withColumn(VALUE, finite(VALUE) + 0.0)
-    return numbers.groupBy(*window_key(windowed), *SERIES, EVENT_TIME, VALUE).count().drop("count")
+    numbers = {name: finite(name) + 0.0 for name in (VALUE, sent_value)}
+    distinct = windowed.withColumns(numbers).groupBy(*window_key(windowed), *SERIES, EVENT_TIME, *numbers)
+    return distinct.count().drop("count")
 
 
 def aggregate_cells(windowed: DataFrame, *extra: Column) -> DataFrame:
@@ -82,7 +85,8 @@ def aggregate_cells(windowed: DataFrame, *extra: Column) -> DataFrame:
     """
     value = finite(VALUE)
     cells = windowed.groupBy(*window_key(windowed), *SERIES)
-    return with_mean(cells.agg(F.count(value).alias(COUNT), F.sum(value).alias(SUM), *extra))
+    # In the order in which the mean uses them, so that branches of a plan with and without it share one shuffle.
+    return with_mean(cells.agg(F.sum(value).alias(SUM), F.count(value).alias(COUNT), *extra))
 
 
 def aggregate_metrics(windowed: DataFrame) -> DataFrame:
@@ -110,9 +114,10 @@ def slide(cells: DataFrame, width_ms: int, slide_ms: int = DEFAULT_WIDTH_MS) ->
     if width_ms % slide_ms:
         raise ValueError(f"the width of {width_ms} ms is no multiple of the slide of {slide_ms} ms")
     blocks = with_margins(cells.select(*CELL), after_ms=width_ms - slide_ms).repartition(*SERIES, BLOCK)
-    window = F.window(START, f"{width_ms} milliseconds", f"{slide_ms} milliseconds")
-    copies = blocks.withColumn("window", window).withColumns({START: F.col("window.start"), END: F.col("window.end")})
-    return _combine(copies.where(in_own_block()), [BLOCK]).select(*CELL)
+    earlier = F.col("earlier_ms")
+    copies = blocks.withColumn("earlier_ms", F.explode(F.lit(list(range(0, width_ms, slide_ms)))))
+    slid = copies.withColumns({START: shift_time(START, -earlier), END: shift_time(START, width_ms - earlier)})
+    return _combine(slid.where(in_own_block()), [BLOCK]).select(*CELL)
 
 
 def roll_up(cells: DataFrame, widths_seconds: Sequence[int]) -> DataFrame:

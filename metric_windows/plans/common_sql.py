@@ -96,7 +96,22 @@ def avro_messages(name: str = "messages") -> str:
 
 
 LINE_MESSAGES = json_messages("(SELECT *, dense_rank() OVER (ORDER BY file_no) AS step FROM file_lines)", "line")
-TOPIC_MESSAGES = json_messages("(SELECT *, epoch_us(received_at) AS received FROM topic_records)", "try(decode(payload))")
+TOPIC_MESSAGES = json_messages(
+    "(SELECT *, epoch_us(received_at) AS received FROM topic_records)", "try(decode(payload))"
+)
+
+
+def conformed(source: str) -> str:
+    """The ``messages`` that the range rules make of a query's rows."""
+    return f"""
+checked AS (
+    SELECT *, if((min_value > max_value) IS NOT TRUE AND (v < min_value OR v > max_value), on_violation, '') AS action
+    FROM ({source}) LEFT JOIN value_rules ON m = metric_uid
+), messages AS (
+    SELECT g, m, t, CASE action WHEN 'clamp' THEN least(greatest(v, min_value), max_value)
+                                WHEN 'blank' THEN NULL ELSE v END AS v
+    FROM checked WHERE action <> 'drop'
+)"""
 
 
 def kept(condition: str = "true", width: str | int = 5_000_000, name: str = "kept") -> str:

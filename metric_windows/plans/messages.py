@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import GROUP, MESSAGE
-from metric_windows.operators.conform import conform
-from metric_windows.operators.decode import AvroMessages, JsonMessages
+from metric_windows.operators.conform import conform, rule_violations
 from metric_windows.operators.quality import check_lines, find_resent, schema_census
 from metric_windows.operators.records import with_avro_payload
 from metric_windows.sources.archive import Archive
@@ -18,19 +17,17 @@ _LINE = ("line_id", "file_no", "line")
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the JSON topic as a typed message; what can't be read is null."""
-    records = Archive(spark, data_dir).read("topic_records")
-    return JsonMessages().decode(records, "payload").select(*_RECORD_ID, *MESSAGE)
+    return Archive(spark, data_dir).messages("topic_records").select(*_RECORD_ID, *MESSAGE)
 
 
 def decode_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the Avro topic as a typed message, with a flag on those that can't be read."""
-    records = Archive(spark, data_dir).read("avro_records")
-    return AvroMessages().decode(records, "payload").select(*_RECORD_ID, *MESSAGE, "is_malformed")
+    return Archive(spark, data_dir).messages("avro_records").select(*_RECORD_ID, *MESSAGE, "is_malformed")
 
 
 def transcode_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON lines as Avro records keyed by group, set aside those that lack a field, and show the records."""
-    messages = JsonMessages().decode(Archive(spark, data_dir).read("file_lines"), "line")
+    messages = Archive(spark, data_dir).messages("file_lines")
     records = with_avro_payload(messages).withColumnRenamed(GROUP, "record_key")
     written, _ = write_sorted_out(
         records,
@@ -66,6 +63,12 @@ def conform_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(archive.readings.select("reading_id", *MESSAGE), archive.read("value_rules"))
 
 
+def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each range rule would do to the readings, which shows rules that are too tight, void or unused."""
+    archive = Archive(spark, data_dir)
+    return rule_violations(archive.readings, archive.read("value_rules"))
+
+
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that reached the JSON topic more than once, and so inflate window sums."""
-    return find_resent(JsonMessages().decode(Archive(spark, data_dir).read("topic_records"), "payload"))
+    return find_resent(Archive(spark, data_dir).messages("topic_records"))

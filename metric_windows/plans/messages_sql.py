@@ -84,6 +84,17 @@ SELECT reading_id, g AS metric_group_uid, m AS metric_uid, make_timestamp(t) AS
 FROM checked WHERE outcome IS NOT NULL""",
 )
 
+RULE_VIOLATIONS = statement(
+    READINGS,
+    """
+SELECT metric_uid, on_violation, is_void, count(v) AS n_values,
+       count(*) FILTER (v < min_value AND NOT is_void) AS n_below,
+       count(*) FILTER (v > max_value AND NOT is_void) AS n_above,
+       (n_below + n_above) / nullif(n_values, 0) AS violation_share
+FROM (SELECT *, (min_value > max_value) IS TRUE AS is_void FROM value_rules) LEFT JOIN messages ON m = metric_uid
+GROUP BY metric_uid, on_violation, is_void""",
+)
+
 RESENT_MESSAGES = statement(
     TOPIC_MESSAGES,
     f"""

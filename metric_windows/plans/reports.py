@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from metric_windows.operators.correlation import correlate_metrics
 from metric_windows.operators.history import most_unusual_windows
 from metric_windows.operators.quality import coverage, unlisted_series
-from metric_windows.operators.traffic import active_series, arrival_lag, cadence, delay_losses, heavy_groups
+from metric_windows.operators.traffic import (
+    active_series,
+    arrival_lag,
+    cadence,
+    delay_losses,
+    fast_clocks,
+    heavy_groups,
+    partition_health,
+)
 from metric_windows.operators.windows import assign_windows, measured_cells
 from metric_windows.sources.archive import Archive
 
@@ -46,6 +54,18 @@ def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence(archive.readings, archive.registry)
 
 
+def fast_clock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups whose clocks run ahead, and so close the windows of all groups too early."""
+    archive = Archive(spark, data_dir)
+    return fast_clocks(archive.readings, archive.registry)
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions of the JSON topic are overloaded, stalled or fed by a faulty producer."""
+    archive = Archive(spark, data_dir)
+    return partition_health(archive.messages("topic_records"), archive.registry)
+
+
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the messages of registered groups arrive, minute by minute."""
     archive = Archive(spark, data_dir)

@@ -1,6 +1,14 @@
 """What the exact jobs in ``reports`` have to return, in DuckDB's SQL."""
 
-from metric_windows.plans.common_sql import ACTIVE_CELLS, READINGS, REGISTERED_CELLS, REGISTRY, statement, z_score
+from metric_windows.plans.common_sql import (
+    ACTIVE_CELLS,
+    READINGS,
+    REGISTERED_CELLS,
+    REGISTRY,
+    TOPIC_MESSAGES,
+    statement,
+    z_score,
+)
 
 MOST_UNUSUAL_WINDOWS = statement(
     ACTIVE_CELLS,
@@ -75,3 +83,23 @@ SELECT g AS metric_group_uid, m AS metric_uid, count(*) AS n_times, median(gap)
        max(gap) / 1e6 AS max_gap_seconds, median(gap) > interval_ms * 1e3 AS too_slow
 FROM gaps GROUP BY g, m, interval_ms""",
 )
+
+FAST_CLOCKS = statement(
+    REGISTERED_CELLS,
+    """
+SELECT g AS metric_group_uid, count(*) AS n_readings, count(*) FILTER (t - received >= 1000000) AS n_ahead,
+       max(t - received) / 1e6 AS max_lead_seconds,
+       make_timestamp(min(received) FILTER (t - received >= 1000000)) AS ahead_since
+FROM kept GROUP BY g HAVING n_ahead > 0""",
+)
+
+PARTITION_HEALTH = statement(
+    TOPIC_MESSAGES,
+    REGISTRY,
+    """
+SELECT partition_no, count(*) AS n_records, count(*) FILTER (k IS NULL OR t IS NULL) AS n_unusable,
+       count(*) FILTER (record_key <> g) AS n_wrong_key, count(DISTINCT g) AS n_groups,
+       list_max(map_values(histogram(g))) / n_records AS top_group_share,
+       make_timestamp(max(t) FILTER (k IS NOT NULL)) AS newest_event_time
+FROM messages LEFT JOIN registry USING (g) GROUP BY partition_no""",
+)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metric_windows.columns import CELL, COUNT, END, EVENT_TIME, MESSAGE, METRIC
-from metric_windows.operators.decode import JsonMessages
 from metric_windows.operators.metric_scalers import value_moments
+from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import (
     aggregate_cells,
     aggregate_metrics,
@@ -22,7 +22,7 @@ from metric_windows.operators.windows import (
     keep_measurements,
     with_watermark,
 )
-from metric_windows.sources.archive import SCHEMAS, Archive
+from metric_windows.sources.archive import SCHEMAS, Archive, decode_feed
 from metric_windows.sources.feeds import stream_table
 from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.revisions import Revisions
@@ -39,7 +39,7 @@ def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's true sum and mean from the typed stream, written once, when its window closes."""
     archive = Archive(spark, data_dir)
     with _backlog(archive, "metric_readings") as feed:
-        windowed = with_watermark(assign_windows(archive.registry.keep_registered(feed.rows)))
+        windowed = with_watermark(assign_windows(feed.registry.keep_registered(feed.messages)))
         return feed.append(aggregate_metrics(windowed).select(*CELL), new_folder(spark, "cells"))
 
 
@@ -47,7 +47,7 @@ def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON topic's closed cells with duplicate removal switched on, so that producer retries count once."""
     archive = Archive(spark, data_dir)
     with _backlog(archive, "topic_records") as feed:
-        messages = archive.registry.keep_registered(JsonMessages().decode(feed.rows, "payload"))
+        messages = feed.registry.keep_registered(feed.messages)
         cells = aggregate_metrics(drop_resent(with_watermark(assign_windows(messages))))
         return feed.append(cells.where(F.col(COUNT) > 0).select(*CELL), new_folder(spark, "cells"))
 
@@ -56,7 +56,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a registered group has been silent for over a minute."""
     archive = Archive(spark, data_dir)
     with _backlog(archive, "metric_readings") as feed:
-        return feed.append(silence_alerts(archive.registry.keep_registered(feed.rows)), new_folder(spark, "alerts"))
+        return feed.append(silence_alerts(feed.registry.keep_registered(feed.messages)), new_folder(spark, "alerts"))
 
 
 def stream_trailing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_trailing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     scores = ScoreTable(spark, new_folder(spark, "scores"))
     with _backlog(archive, "metric_readings") as feed:
-        listed = archive.registry.keep_listed(keep_measurements(feed.rows))
+        listed = feed.registry.keep_listed(keep_measurements(feed.messages))
         feed.run(scores.writer(aggregate_cells(with_watermark(assign_windows(listed)))))
     return scores.read()
 
@@ -74,7 +74,7 @@ def stream_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     table = VectorTable(spark, new_folder(spark, "vector-table"))
     with _file_by_file(archive) as feed:
-        feed.run(table.writer(assign_windows(feed.rows), archive.registry, archive.scaler))
+        feed.run(table.writer(assign_windows(feed.messages), feed.registry, archive.scaler))
     return table.read()
 
 
@@ -82,7 +82,7 @@ def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the folder job drops as late, with the watermark that each one missed."""
     archive = Archive(spark, data_dir)
     with _file_by_file(archive) as feed:
-        windowed = assign_windows(archive.registry.keep_registered(feed.rows)).select(*feed.rows.columns, END)
+        windowed = assign_windows(feed.registry.keep_registered(feed.messages)).select(*feed.messages.columns, END)
         return catch_late_messages(windowed, new_folder(spark, "late-lines"), feed.checkpoint, settings=feed.settings)
 
 
@@ -90,7 +90,7 @@ def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed metric's running mean and deviation, stored after every file that changes them."""
     archive = Archive(spark, data_dir)
     with _file_by_file(archive) as feed:
-        listed = archive.registry.keep_listed(keep_measurements(feed.rows).where(F.isnotnull(EVENT_TIME)))
+        listed = feed.registry.keep_listed(keep_measurements(feed.messages).where(F.isnotnull(EVENT_TIME)))
         moments = value_moments(listed, F.max("file_no").alias("file_no"))
         changed = moments.select("file_no", METRIC, COUNT, "value_mean", "value_std")
         history = Revisions(spark, new_folder(spark, "running-scaler"), changed.schema)
@@ -100,19 +100,20 @@ def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _ArchivedFeed:
-    """A stream of archived rows, with a checkpoint and settings that suit it."""
+    """A stream of archived messages, with a registry, checkpoint and settings that suit it."""
 
-    rows: DataFrame
+    messages: DataFrame
+    registry: Registry
     checkpoint: SharedPath
     settings: StreamSettings
 
     def run(self, writer: DataStreamWriter) -> None:
-        self.settings.run(self.rows.sparkSession, writer, self.checkpoint)
+        self.settings.run(self.messages.sparkSession, writer, self.checkpoint)
 
     def append(self, results: DataFrame, output: SharedPath) -> DataFrame:
         """Run a stream of results into a Parquet table, and return the table."""
         self.run(results.writeStream.format("parquet").option("path", str(output)))
-        return self.rows.sparkSession.read.schema(results.schema).parquet(str(output))
+        return self.messages.sparkSession.read.schema(results.schema).parquet(str(output))
 
 
 @contextmanager
@@ -120,7 +121,8 @@ def _backlog(archive: Archive, table: str) -> Iterator[_ArchivedFeed]:
     """All rows of a table in one step."""
     with temporary_folder(archive.spark, "checkpoint") as checkpoint:
         settings = StreamSettings.for_steps_of(archive.spark, archive.size(table))
-        yield _ArchivedFeed(archive.stream(table), checkpoint, settings)
+        messages = decode_feed(table, archive.stream(table))
+        yield _ArchivedFeed(messages, archive.stream_registry(table), checkpoint, settings)
 
 
 @contextmanager
@@ -131,6 +133,6 @@ def _file_by_file(archive: Archive) -> Iterator[_ArchivedFeed]:
         replay = Replay.of_rows(archive.read("file_lines"), F.col("file_no"), folder)
         replay.deliver()
         lines = stream_table(spark, str(replay.inbox), SCHEMAS["file_lines"], replay.files_per_step)
-        messages = JsonMessages().decode(lines, "line").select("line_id", "file_no", *MESSAGE)
+        messages = decode_feed("file_lines", lines).select("line_id", "file_no", *MESSAGE)
         settings = StreamSettings.for_steps_of(spark, archive.size("file_lines") // max(len(replay.numbers), 1))
-        yield _ArchivedFeed(messages, folder / "checkpoint", settings)
+        yield _ArchivedFeed(messages, archive.stream_registry("file_lines"), folder / "checkpoint", settings)

@@ -77,7 +77,8 @@ LATE_LINES = statement(
     f"""
 SELECT line_id, file_no, {MESSAGE}, make_timestamp(e) AS window_end,
        make_timestamp(reached) AS watermark
-FROM (SELECT *, (SELECT max(t) - 30000000 FROM kept AS earlier WHERE earlier.step <= kept.step - 2) AS reached FROM kept)
+FROM (SELECT *, (SELECT max(t) - 30000000 FROM kept AS earlier WHERE earlier.step <= kept.step - 2) AS reached
+      FROM kept)
 WHERE e <= reached""",
 )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metric_windows.columns import RECEIVED_AT
 from metric_windows.operators.decode import AvroMessages
 from metric_windows.operators.records import DEBUG_SCHEMA, VECTOR_SCHEMA, Encoding
-from metric_windows.operators.vectors import SumKind
+from metric_windows.operators.vectors import SumKind, corrections
 from metric_windows.plans.common import DEFAULT_CUTOFF
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import Feed, FolderFeed, TopicFolderFeed
@@ -58,6 +58,17 @@ def folder_restart_resume(spark: SparkSession, data_dir: str, last_file_of_first
     return sink.read(spark, f"{VECTOR_SCHEMA}, run_no int")
 
 
+def folder_vector_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the folder job against a batch over its files: the vectors that it never wrote, or wrote too soon."""
+    with temporary_folder(spark, "streamed") as streamed:
+        sink = FolderSink(str(streamed))
+        with _folder_job(spark, data_dir, destination=sink) as (job, replay):
+            replay.deliver()
+            job.run(spark)
+            complete = job.vectors(job.source.read(spark, job.message_format))
+            return store(corrections(sink.read(spark), complete), _output(spark))
+
+
 def topic_to_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the JSON topic's backlog and publish each vector as a JSON record keyed by its group."""
     sink = TopicFolderSink(_output(spark))
@@ -92,6 +103,15 @@ def group_interval_stream_vectors(spark: SparkSession, data_dir: str) -> DataFra
     return sink.read(spark)
 
 
+def topic_conformed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the JSON topic with all cleaning switched on: copies count once, and the range rules are enforced."""
+    sink = FolderSink(_output(spark))
+    choices = {"drop_resent": True, "value_rules": Archive(spark, data_dir).path("value_rules")}
+    with _topic_job(spark, data_dir, "topic_records", destination=sink, **choices) as job:
+        job.run(spark)
+    return sink.read(spark)
+
+
 def topic_drain_and_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire a feed: drain the JSON topic into Avro files, then take the open windows out of the checkpoint."""
     sink = FolderSink(_output(spark), Encoding.AVRO)
@@ -109,7 +129,7 @@ def topic_restart_new_model(spark: SparkSession, data_dir: str, cutoff: datetime
     with temporary_folder(spark, "replay") as folder:
         replay = Replay.of_rows(archive.read("topic_records"), (F.col(RECEIVED_AT) >= cutoff).cast("int"), folder)
         feed = TopicFolderFeed(str(replay.inbox), "payload")
-        job = _job(archive, folder, feed, archive.size("topic_records"), destination=sink)
+        job = _job(archive, "topic_records", 2, feed, folder, destination=sink)
         for delivery, oldest_or_newest in ((0, 0), (1, -1)):
             replay.deliver([delivery])
             scaler = load_all_scalers(spark, archive.path("scaler_models"))[oldest_or_newest]
@@ -125,7 +145,7 @@ def live_topic_service(spark: SparkSession, data_dir: str, n_periods: int = 3) -
         records = archive.read("topic_records")
         topic = Replay.of_rows(records, _Periods(records, n_periods).of(RECEIVED_AT), folder)
         feed = TopicFolderFeed(str(topic.inbox), "payload", start="latest")
-        job = _job(archive, folder, feed, archive.size("topic_records") // n_periods, destination=sink)
+        job = _job(archive, "topic_records", n_periods, feed, folder, destination=sink)
         with VectorService(spark, job) as service:
             for period in topic.numbers:
                 topic.deliver([period])
@@ -149,7 +169,8 @@ def stream_registry_refresh(spark: SparkSession, data_dir: str, n_periods: int =
         topic = Replay.of_rows(records, periods.of(RECEIVED_AT), folder / "topic")
         log = Replay.of_rows(archive.read("registry_updates"), periods.of("changed_at"), folder / "log")
         feed = TopicFolderFeed(str(topic.inbox), "payload")
-        job = _job(archive, folder, feed, archive.size("topic_records") // n_periods, destination=sink)
+        job = _job(archive, "topic_records", n_periods, feed, folder, destination=sink)
+        job = replace(job, registry=archive.path("group_registry"), hot_groups=job.registry.hot_keys)
         with VectorService(spark, job, registry_log=str(log.inbox)) as service:
             for period in range(n_periods):
                 log.deliver([period])
@@ -175,13 +196,14 @@ def _output(spark: SparkSession) -> str:
     return str(new_folder(spark, "vectors"))
 
 
-def _job(archive: Archive, folder: SharedPath, source: Feed, step_bytes: int, **choices) -> VectorJob:
+def _job(archive: Archive, table: str, n_steps: int, source: Feed, folder: SharedPath, **choices) -> VectorJob:
+    """A job whose source brings one of the archive's tables in about ``n_steps`` steps."""
     return VectorJob(
         source=source,
         checkpoint=str(folder / "checkpoint"),
-        registry=archive.path("group_registry"),
+        registry=archive.stream_registry(table),
         model=archive.path("scaler_models"),
-        settings=StreamSettings.for_steps_of(archive.spark, step_bytes),
+        settings=StreamSettings.for_steps_of(archive.spark, archive.size(table) // max(n_steps, 1)),
         **choices,
     )
 
@@ -192,8 +214,8 @@ def _folder_job(spark: SparkSession, data_dir: str, **choices) -> Iterator[tuple
     archive = Archive(spark, data_dir)
     with temporary_folder(spark, "replay") as folder:
         replay = Replay.of_text(archive.read("file_lines"), folder)
-        step_bytes = archive.size("file_lines") // max(len(replay.numbers), 1)
-        yield _job(archive, folder, FolderFeed(str(replay.inbox), replay.files_per_step), step_bytes, **choices), replay
+        feed = FolderFeed(str(replay.inbox), replay.files_per_step)
+        yield _job(archive, "file_lines", len(replay.numbers), feed, folder, **choices), replay
 
 
 @contextmanager
@@ -201,4 +223,4 @@ def _topic_job(spark: SparkSession, data_dir: str, table: str, **choices) -> Ite
     """A job that finds all of an archived topic waiting as one backlog."""
     archive = Archive(spark, data_dir)
     with temporary_folder(spark, "replay") as folder:
-        yield _job(archive, folder, TopicFolderFeed(archive.path(table), "payload"), archive.size(table), **choices)
+        yield _job(archive, table, 1, TopicFolderFeed(archive.path(table), "payload"), folder, **choices)

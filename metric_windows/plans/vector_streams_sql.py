@@ -12,7 +12,9 @@ from metric_windows.plans.common_sql import (
     TOPIC_MESSAGES,
     VECTOR_KEY,
     avro_messages,
+    conformed,
     floor_to,
+    json_messages,
     kept,
     layout_of,
     scaled,
@@ -42,10 +44,8 @@ def _reported(value: str) -> str:
 
 def _period(micros: str) -> str:
     """Which third of the topic's arrivals an instant lies in."""
-    starts = (
-        f"(SELECT min(r) + (max(r) - min(r)) * {number} // 3 FROM (SELECT epoch_us(received_at) AS r FROM topic_records))"
-        for number in (1, 2)
-    )
+    arrivals = "(SELECT epoch_us(received_at) AS r FROM topic_records)"
+    starts = (f"(SELECT min(r) + (max(r) - min(r)) * {number} // 3 FROM {arrivals})" for number in (1, 2))
     return " + ".join(f"({micros} >= {start})::INT" for start in starts)
 
 
@@ -82,6 +82,28 @@ FOLDER_VECTORS_OF_TWO_RUNS = statement(
     scaled_vectors(CLOSED, last=", run_no"),
 )
 
+FOLDER_CORRECTIONS = statement(
+    f"written AS ({FOLDER_VECTORS})",
+    f"complete AS ({statement(LINE_MESSAGES, REGISTRY, KEPT, _SLOTS_AND_MODEL, scaled_vectors())})",
+    """
+SELECT complete.*, if(written.window_end IS NULL, 'missing', 'revised') AS correction
+FROM complete LEFT JOIN written USING (metric_group_uid, window_start)
+WHERE correction = 'missing' OR list_bool_or([
+    abs(pair[1] - pair[2]) > 1e-9 * (1 + abs(pair[1]))
+    FOR pair IN list_zip(complete.sum_scaled_prepared || complete.avg_scaled_prepared,
+                         written.sum_scaled_prepared || written.avg_scaled_prepared)
+])""",
+)
+
+CONFORMED_TOPIC_VECTORS = statement(
+    json_messages("topic_records", "try(decode(payload))", "sent"),
+    conformed("SELECT DISTINCT g, m, t, v FROM sent"),
+    REGISTRY,
+    KEPT,
+    _SLOTS_AND_MODEL,
+    scaled_vectors(CLOSED),
+)
+
 TOPIC_VECTOR_RECORDS = statement(_TOPIC_BACKLOG, scaled_vectors(CLOSED, first="g AS record_key,"))
 
 TOPIC_VECTORS_OF_PLAIN_SUMS = statement(_TOPIC_BACKLOG, scaled_vectors(CLOSED, total="total", placeholder=-9999.0))
@@ -93,7 +115,9 @@ TOPIC_VECTORS_CLOSED_AND_OPEN = statement(
 
 AVRO_VECTORS = statement(avro_messages(), REGISTRY, KEPT, _SLOTS_AND_MODEL, scaled_vectors(CLOSED))
 
-TOPIC_VECTORS_BY_INTERVAL = statement(TOPIC_MESSAGES, REGISTRY, KEPT_BY_INTERVAL, _SLOTS_AND_MODEL, scaled_vectors(CLOSED))
+TOPIC_VECTORS_BY_INTERVAL = statement(
+    TOPIC_MESSAGES, REGISTRY, KEPT_BY_INTERVAL, _SLOTS_AND_MODEL, scaled_vectors(CLOSED)
+)
 
 TOPIC_VECTORS_OF_TWO_MODELS = statement(
     TOPIC_MESSAGES,

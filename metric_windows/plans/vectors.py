@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import MESSAGE
 from metric_windows.operators.conform import conform
-from metric_windows.operators.decode import AvroMessages, JsonMessages
+from metric_windows.operators.decode import JsonMessages
 from metric_windows.operators.history import forward_fill, series_scaled, stack_sequences
 from metric_windows.operators.registry_changes import gather_as_of
 from metric_windows.operators.vectors import (
@@ -48,12 +48,8 @@ def folder_backfill_vectors(spark: SparkSession, data_dir: str, output: str | No
 def all_feeds_conformed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of scaled vectors from the folder and both topics together, with the range rules enforced."""
     archive = Archive(spark, data_dir)
-    feeds = (
-        JsonMessages().decode(archive.read("file_lines"), "line"),
-        JsonMessages().decode(archive.read("topic_records"), "payload"),
-        AvroMessages().decode(archive.read("avro_records"), "payload"),
-    )
-    pooled = reduce(DataFrame.unionByName, (feed.select(*MESSAGE) for feed in feeds))
+    feeds = ("file_lines", "topic_records", "avro_records")
+    pooled = reduce(DataFrame.unionByName, (archive.messages(feed).select(*MESSAGE) for feed in feeds))
     windowed = assign_windows(conform(pooled, archive.read("value_rules")))
     return build_vectors(windowed, archive.registry, archive.scaler)
 
@@ -95,5 +91,4 @@ def unpack_written_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def unemitted_tail_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last windows of the JSON topic, which a streaming run holds back, to complete its output."""
     archive = Archive(spark, data_dir)
-    windowed = assign_windows(JsonMessages().decode(archive.read("topic_records"), "payload"))
-    return held_back_vectors(windowed, archive.registry, archive.scaler)
+    return held_back_vectors(archive.messages("topic_records"), archive.registry, archive.scaler)

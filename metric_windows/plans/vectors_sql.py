@@ -14,6 +14,7 @@ from metric_windows.plans.common_sql import (
     TOPIC_MESSAGES,
     VECTOR_KEY,
     avro_messages,
+    conformed,
     floor_to,
     json_messages,
     layout_of,
@@ -40,17 +41,7 @@ CONFORMED_VECTORS_OF_ALL_FEEDS = statement(
     json_messages("file_lines", "line", "from_folder"),
     json_messages("topic_records", "try(decode(payload))", "from_topic"),
     avro_messages("from_avro"),
-    """
-checked AS (
-    SELECT *, if((min_value > max_value) IS NOT TRUE AND (v < min_value OR v > max_value), on_violation, '') AS action
-    FROM (SELECT g, m, t, v FROM from_folder UNION ALL SELECT g, m, t, v FROM from_topic
-          UNION ALL SELECT g, m, t, v FROM from_avro)
-    LEFT JOIN value_rules ON m = metric_uid
-), messages AS (
-    SELECT g, m, t, CASE action WHEN 'clamp' THEN least(greatest(v, min_value), max_value)
-                                WHEN 'blank' THEN NULL ELSE v END AS v
-    FROM checked WHERE action <> 'drop'
-)""",
+    conformed(" UNION ALL ".join(f"SELECT g, m, t, v FROM from_{feed}" for feed in ("folder", "topic", "avro"))),
     REGISTRY,
     KEPT,
     CELLS,
@@ -135,5 +126,6 @@ HELD_BACK_VECTORS = statement(
     CELLS,
     slots(),
     CURRENT_MODEL,
-    f"SELECT *, (SELECT make_timestamp(max(t) - 30000000) FROM kept) AS watermark FROM ({scaled_vectors(f'NOT {CLOSED}')})",
+    f"tail AS ({scaled_vectors(f'NOT {CLOSED}')})",
+    "SELECT *, (SELECT make_timestamp(max(t) - 30000000) FROM kept) AS watermark FROM tail",
 )

@@ -25,7 +25,9 @@ FROM kept JOIN members USING (g) WHERE m IS NOT NULL GROUP BY g, m, w, e""",
 
 ACTIVE_METRIC_CELLS = statement(ACTIVE_CELLS, f"SELECT {CELL} FROM cells")
 
-CELLS_BY_INTERVAL = statement(READINGS, REGISTRY, KEPT_BY_INTERVAL, CELLS, f"SELECT {CELL} FROM cells WHERE m IS NOT NULL")
+CELLS_BY_INTERVAL = statement(
+    READINGS, REGISTRY, KEPT_BY_INTERVAL, CELLS, f"SELECT {CELL} FROM cells WHERE m IS NOT NULL"
+)
 
 SLIDING_CELLS = statement(
     ACTIVE_CELLS,

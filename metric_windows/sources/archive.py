@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import EVENT_TIME, GROUP, METRIC, RECEIVED_AT, VALUE
 from metric_windows.operators.conform import RULES_SCHEMA
+from metric_windows.operators.decode import AvroMessages, JsonMessages
+from metric_windows.operators.joins import find_hot_keys
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.sources.feeds import stream_table
@@ -30,6 +32,19 @@ SCHEMAS = {
     "value_rules": RULES_SCHEMA,
     "incident_labels": f"incident_id bigint, {GROUP} string, started_at timestamp, ended_at timestamp",
 }
+_BODIES = {
+    "file_lines": (JsonMessages(), "line"),
+    "topic_records": (JsonMessages(), "payload"),
+    "avro_records": (AvroMessages(), "payload"),
+}
+
+
+def decode_feed(feed: str, rows: DataFrame) -> DataFrame:
+    """A batch or stream of a feed's rows with their message fields, which only the readings have as they are."""
+    if feed == "metric_readings":
+        return rows
+    message_format, body = _BODIES[feed]
+    return message_format.decode(rows, body)
 
 
 @dataclass(frozen=True)
@@ -52,6 +67,15 @@ class Archive:
         """A table as a stream whose first step holds all its rows."""
         return stream_table(self.spark, self.path(table), SCHEMAS[table])
 
+    def messages(self, feed: str) -> DataFrame:
+        """The rows of one of the four feeds, each with its message decoded."""
+        return decode_feed(feed, self.read(feed))
+
+    def stream_registry(self, feed: str) -> Registry:
+        """The registry for streaming a feed. One that can't be broadcast is told the feed's hot groups."""
+        registry = Registry.frozen(self.read("group_registry"))
+        return registry if registry.fits_broadcast else registry.spreading(find_hot_keys(self.messages(feed), GROUP))
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.read("metric_readings")

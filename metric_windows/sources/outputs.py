@@ -10,6 +10,7 @@ from metric_windows.operators.records import VECTOR_SCHEMA, Encoding, flatten_wi
 from metric_windows.operators.windows import with_mean
 from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.revisions import Revisions
+from metric_windows.sources.scratch import cached
 
 
 class PublishedVectors:
@@ -49,10 +50,12 @@ class CellTable:
         """Add the cells of late readings. Repairs are numbered upwards from 1; a retried number adds nothing."""
         if repair_no not in self._revisions and repair_no <= max(self._revisions.numbers, default=0):
             raise ValueError(f"repair {repair_no} is older than the table")
-        stored = self._revisions.find(late_cells.select(*CELL_KEY))
-        both = stored.unionByName(late_cells.withColumn("n_late", F.col(COUNT)).select(stored.columns))
-        totals = (F.sum(name).alias(name) for name in (COUNT, SUM, "n_late"))
-        self._revisions.upsert(both.groupBy(*CELL_KEY).agg(*totals), repair_no, CELL_KEY)
+        with cached(late_cells.select(*CELL_KEY, COUNT, SUM, F.col(COUNT).alias("n_late"))) as late:
+            # Counting fills the cache and so tells Spark its size: few cells probe the table without a shuffle.
+            late.count()
+            both = self._revisions.find(late.select(*CELL_KEY)).unionByName(late)
+            totals = (F.sum(name).alias(name) for name in (COUNT, SUM, "n_late"))
+            self._revisions.upsert(both.groupBy(*CELL_KEY).agg(*totals), repair_no, CELL_KEY)
 
     def read(self) -> DataFrame:
         """The cells, with how many of their values came late and what the repairs did to them."""
@@ -79,5 +82,5 @@ def write_sorted_out(
     marked = rows.select(*columns, F.when(is_accepted, "accepted").otherwise("rejected").alias("verdict"))
     marked.write.partitionBy("verdict").parquet(str(path))
     written = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
-    verdict = F.col("verdict")
-    return written.where(verdict == "accepted").select(*accepted), written.where(verdict == "rejected").select(*rejected)
+    was_accepted = F.col("verdict") == "accepted"
+    return written.where(was_accepted).select(*accepted), written.where(~was_accepted).select(*rejected)

@@ -1,17 +1,17 @@
 """The main job: from a feed of metric messages to one scaled, fixed-width vector per group and window."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metric_windows.columns import GROUP, INTERVAL_MS
+from metric_windows.columns import INTERVAL_MS, VALUE
 from metric_windows.operators.conform import RULES_SCHEMA, conform
 from metric_windows.operators.decode import JsonMessages, MessageFormat
 from metric_windows.operators.records import nest_window
-from metric_windows.operators.registry import Registry, registered_groups
+from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler, fit_scaler
 from metric_windows.operators.vectors import (
     PLACEHOLDER,
@@ -52,6 +52,7 @@ class VectorSpec:
         drop_resent: count the copies of a message once.
         debug: give each window's reported metrics, raw and scaled, instead of its aligned vector.
         labels: constant columns to add to every row, such as the model's id.
+        hot_groups: those that flood the feed. Only a stream whose registry can't be broadcast needs to know.
     """
 
     registry: RegistrySource | Registry
@@ -63,6 +64,7 @@ class VectorSpec:
     drop_resent: bool = False
     debug: bool = False
     labels: Mapping[str, str | int | float] = field(default_factory=dict)
+    hot_groups: Sequence[str] = ()
 
     def vectors(self, messages: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
         """The vectors of decoded messages.
@@ -84,6 +86,7 @@ class VectorSpec:
         return self._from_cells(cells, self._load_registry(spark, frozen=False))
 
     def _cells(self, messages: DataFrame, registry: Registry, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+        messages = messages.withColumn("sent_value", F.col(VALUE))
         if self.value_rules:
             rules = messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules)
             messages = conform(messages, snapshot(rules) if messages.isStreaming else rules)
@@ -96,7 +99,7 @@ class VectorSpec:
             windowed = assign_windows(messages, self.width_ms)
         if messages.isStreaming:
             windowed = with_watermark(windowed, delay_ms)
-        return aggregate_cells(drop_resent(windowed) if self.drop_resent else windowed)
+        return aggregate_cells(drop_resent(windowed, "sent_value") if self.drop_resent else windowed)
 
     def _from_cells(self, cells: DataFrame, registry: Registry) -> DataFrame:
         scaler = self.model if isinstance(self.model, Scaler) else load_scaler(cells.sparkSession, self.model)
@@ -107,11 +110,11 @@ class VectorSpec:
         return rows.withColumns({name: F.lit(value) for name, value in self.labels.items()})
 
     def _load_registry(self, spark: SparkSession, frozen: bool) -> Registry:
-        """A stream reads its static side anew at every step, so it gets a copy that can't change under it."""
-        if isinstance(self.registry, Registry):
-            return self.registry
-        groups = registered_groups(load_registry(spark, self.registry))
-        return Registry.measured(snapshot(groups) if frozen else groups, GROUP)
+        registry = self.registry
+        if not isinstance(registry, Registry):
+            entries = load_registry(spark, registry)
+            registry = Registry.frozen(entries) if frozen else Registry.of(entries)
+        return registry.spreading(self.hot_groups)
 
 
 @dataclass(frozen=True, kw_only=True)

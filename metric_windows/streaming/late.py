@@ -37,7 +37,8 @@ def catch_late_messages(
         with cached(batch):
             newest = F.greatest(F.unix_millis(F.max(EVENT_TIME)), F.lit(newest_through(step - 1)))
             notes = {"newest_ms": batch.agg(newest).collect()[0][0]}
-            side_output.commit(batch.withColumn("watermark", watermark).where(F.col(END) <= watermark), step, notes=notes)
+            late = batch.where(F.col(END) <= watermark).withColumn("watermark", watermark)
+            side_output.commit(late, step, notes=notes)
 
     settings.run(spark, once_per_step(windowed, side_output, append_late), checkpoint)
     if side_output.numbers and not (run_end := run_ends / str(side_output.numbers[-1])).exists():

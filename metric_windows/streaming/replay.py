@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from metric_windows.functions.times import SECOND_MS
 from metric_windows.sources.filesystem import SharedPath
+from metric_windows.streaming.runner import cluster_tasks
 
 _DELIVERY = "delivery"
-_FILES_PER_CORE = 2
 
 
 class Replay:
@@ -24,8 +24,7 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, columns: list[str], folder: SharedPath, file_format: str):
         self.inbox = (folder / "inbox").make_folder()
         staging = folder / "staging"
-        most_files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        numbered = rows.select(*columns, delivery.alias(_DELIVERY)).coalesce(most_files)
+        numbered = rows.select(*columns, delivery.alias(_DELIVERY)).coalesce(cluster_tasks(rows.sparkSession))
         numbered.write.partitionBy(_DELIVERY).format(file_format).save(str(staging))
 
         self._staged = {int(part.name.partition("=")[2]): part for part in staging.children()}

@@ -31,11 +31,10 @@ _MOUNTED_DISK = {
 # Without this, every reading of a hot group would be shuffled to the one task that holds its sessions.
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# Compressed input bytes per step. Every state partition commits files at every step, so it needs a least amount
-# of work to be worth that.
-_MIN_BYTES_PER_STATE_PARTITION = 128 * 1024
-_MAX_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
-_MAX_BYTES_ON_HEAP = 128 * 1024 * 1024
+# Compressed input bytes per step and state partition: the least that is worth the files which the partition
+# commits at every step, and the most whose state may stay on the heap.
+_MIN_PARTITION_BYTES = 128 * 1024
+_MAX_PARTITION_BYTES_ON_HEAP = 16 * 1024 * 1024
 
 _session_lock = threading.Lock()
 
@@ -54,13 +53,16 @@ class StreamSettings:
 
     @classmethod
     def for_steps_of(cls, spark: SparkSession, compressed_bytes: int) -> StreamSettings:
-        """Settings for draining input of known size: a state partition per core, as far as that size allows."""
-        fewest = math.ceil(compressed_bytes / _MAX_BYTES_PER_STATE_PARTITION)
-        most = math.ceil(compressed_bytes / _MIN_BYTES_PER_STATE_PARTITION)
-        return cls(
-            state_partitions=max(1, fewest, min(most, spark.sparkContext.defaultParallelism)),
-            rocksdb=compressed_bytes > _MAX_BYTES_ON_HEAP,
-        )
+        """Settings for draining input of known size.
+
+        Small steps keep their state on the heap, in at most one partition per core. For larger ones, the number
+        of RocksDB stores follows the cluster and not the data, since all of them stay open.
+        """
+        cores = spark.sparkContext.defaultParallelism
+        if compressed_bytes > cores * _MAX_PARTITION_BYTES_ON_HEAP:
+            wanted = math.ceil(compressed_bytes / _MAX_PARTITION_BYTES_ON_HEAP)
+            return cls(state_partitions=min(wanted, cluster_tasks(spark)))
+        return cls(state_partitions=min(1 + compressed_bytes // _MIN_PARTITION_BYTES, cores), rocksdb=False)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath | str) -> StreamingQuery:
         """Start a stream. It takes a copy of the session's configuration, which itself stays as it was."""
@@ -80,6 +82,11 @@ class StreamSettings:
         return wait_for(self.start(spark, writer, checkpoint))
 
 
+def cluster_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. The shuffle setting speaks for executors that haven't started yet."""
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def wait_for(query: StreamingQuery) -> StreamingQuery:
     """Wait until a stream ends. An interrupt stops the stream and leaves the session usable."""
     try:

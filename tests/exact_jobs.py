@@ -23,10 +23,12 @@ EXPECTED_SQL = {
     vector_streams.folder_to_json_vectors: vector_streams_sql.FOLDER_VECTORS,
     vector_streams.folder_to_console_debug: vector_streams_sql.FOLDER_REPORTED_METRICS,
     vector_streams.folder_restart_resume: vector_streams_sql.FOLDER_VECTORS_OF_TWO_RUNS,
+    vector_streams.folder_vector_corrections: vector_streams_sql.FOLDER_CORRECTIONS,
     vector_streams.topic_to_topic_vectors: vector_streams_sql.TOPIC_VECTOR_RECORDS,
     vector_streams.topic_to_memory_vectors: vector_streams_sql.TOPIC_VECTORS_OF_PLAIN_SUMS,
     vector_streams.avro_to_avro_vectors: vector_streams_sql.AVRO_VECTORS,
     vector_streams.group_interval_stream_vectors: vector_streams_sql.TOPIC_VECTORS_BY_INTERVAL,
+    vector_streams.topic_conformed_vectors: vector_streams_sql.CONFORMED_TOPIC_VECTORS,
     vector_streams.topic_drain_and_flush: vector_streams_sql.TOPIC_VECTORS_CLOSED_AND_OPEN,
     vector_streams.topic_restart_new_model: vector_streams_sql.TOPIC_VECTORS_OF_TWO_MODELS,
     vector_streams.live_topic_service: vector_streams_sql.LIVE_VECTOR_RECORDS,
@@ -44,6 +46,7 @@ EXPECTED_SQL = {
     messages.message_schema_census: messages_sql.SCHEMA_CENSUS,
     messages.quarantine_bad_lines: messages_sql.QUARANTINED_LINES,
     messages.conform_values: messages_sql.CONFORMED_VALUES,
+    messages.value_rule_violations: messages_sql.RULE_VIOLATIONS,
     messages.resent_messages: messages_sql.RESENT_MESSAGES,
     registry.registry_members: registry_sql.MEMBERS,
     registry.registry_layouts: registry_sql.LAYOUTS,
@@ -78,4 +81,6 @@ EXPECTED_SQL = {
     reports.unlisted_traffic: reports_sql.UNLISTED_TRAFFIC,
     reports.watermark_delay_loss: reports_sql.DELAY_LOSSES,
     reports.reporting_cadence: reports_sql.REPORTING_CADENCE,
+    reports.fast_clock_groups: reports_sql.FAST_CLOCKS,
+    reports.topic_partition_health: reports_sql.PARTITION_HEALTH,
 }

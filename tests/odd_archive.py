@@ -49,7 +49,12 @@ _RULES = [
     ("Zone", 20.0, 20.0, "Clamp"),
     ("unused", None, None, "drop"),
 ]
-_TICKETS = [(1, "hot", at(-61), at(-40)), (2, "hot", at(-50), at(-45)), (3, "twin", at(60), None), (4, "x", at(0), None)]
+_TICKETS = [
+    (1, "hot", at(-61), at(-40)),
+    (2, "hot", at(-50), at(-45)),
+    (3, "twin", at(60), None),
+    (4, "nobody", at(0), None),
+]
 
 _BROKEN_LINES = [
     "",
@@ -77,13 +82,18 @@ def write_odd_archive(folder: Path) -> str:
 
     bodies = [(received, json_line(g, m, t, v if _is_finite(v) else None)) for received, (g, m, t, v) in arrivals]
     bodies += [(1, line) for line in _BROKEN_LINES]
-    lines = [(i, 1 + 2 * min(int(received + 150) // 60, 4), line) for i, (received, line) in enumerate(bodies)]
+    lines = [(i, 1 + 2 * min((received + 151) // 60, 4), line) for i, (received, line) in enumerate(bodies)]
     json_payloads = [(received, line.encode()) for received, line in bodies]
-    avro_payloads = [(r, avro_message(g, m, time_text(t), v)) for r, (g, m, t, v) in arrivals if None not in (g, m, t, v)]
+    avro_payloads = [
+        (received, avro_message(g, m, time_text(t), v))
+        for received, (g, m, t, v) in arrivals
+        if None not in (g, m, t, v)
+    ]
     noise = [(2, None), (2, b""), (2, b"\xff\xfe\x00"), (2, b'{"cut":'), (2, avro_payloads[0][1][:-1])]
 
     def records(payloads: list) -> list[tuple]:
-        return [(i % 3, 2 * i, None, payload, at(received)) for i, (received, payload) in enumerate(payloads + noise)]
+        keys = ["hot", None]
+        return [(i % 3, 2 * i, keys[i % 2], body, at(received)) for i, (received, body) in enumerate(payloads + noise)]
 
     return write_archive(
         folder,
@@ -133,6 +143,6 @@ def _arrivals(chance: random.Random) -> list[tuple[int, tuple]]:
                     value = chance.choice(odd_values) if chance.random() < 0.03 and metric != "constant" else value
                     time = chance.choices([second, second + 0.25, second - 140, None], [90, 5, 4, 1])[0]
                     message = (group, None if chance.random() < 0.01 else metric, time, value)
-                    arrivals += [(second + chance.choice([0, 0, 1, 2]), message)] * chance.choices([1, 2], [97, 3])[0]
+                    arrivals += [(second + chance.choice([-1, 0, 1, 2]), message)] * chance.choices([1, 2], [97, 3])[0]
     wild_clocks = [("hot", EPOCH - 7), ("hot", EPOCH - 2), ("twin", EPOCH), ("twin", -86_400), ("HOT", 31_536_000)]
     return arrivals + [(-150, (group, "heat", time, 21.5)) for group, time in wild_clocks]

@@ -49,7 +49,8 @@ def test_percentiles_of_the_arrival_lag(spark, any_archive):
 
 def test_counts_of_active_groups_series_and_cells(spark, any_archive):
     counts = "count(*), count(DISTINCT g), count(DISTINCT (g, m)), count(DISTINCT (g, m, w))"
-    minutes = exact(any_archive, REGISTERED_CELLS, f"SELECT {MINUTE}, {counts} FROM kept WHERE m IS NOT NULL GROUP BY ALL")
+    query = f"SELECT {MINUTE}, {counts} FROM kept WHERE m IS NOT NULL GROUP BY ALL"
+    minutes = exact(any_archive, REGISTERED_CELLS, query)
     assert rows_of(reports.approx_active_series(spark, any_archive)) == [
         (minute, n_readings, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
         for minute, (n_readings, *distinct) in sorted(minutes.items())
@@ -57,7 +58,8 @@ def test_counts_of_active_groups_series_and_cells(spark, any_archive):
 
 
 def test_every_heavy_group_is_found_and_no_light_one(spark, any_archive):
-    minutes = exact(any_archive, READINGS, f"SELECT {MINUTE}, histogram(g) FROM messages WHERE g IS NOT NULL GROUP BY ALL")
+    query = f"SELECT {MINUTE}, histogram(g) FROM messages WHERE g IS NOT NULL GROUP BY ALL"
+    minutes = exact(any_archive, READINGS, query)
     found = {(minute, group): rest for minute, group, *rest in rows_of(reports.approx_heavy_groups(spark, any_archive))}
     assert found
     for minute, [histogram] in minutes.items():

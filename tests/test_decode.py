@@ -23,13 +23,13 @@ def decoded(spark, bodies, message_format=JsonMessages(), columns=MESSAGE):
 
 
 def test_json_spelling_does_not_matter(spark):
-    reordered = ' {"metric_value": 4.5e1, "x": {"metric_uid": "no"},\r\n"metric_uid": "\\u00e9 ", "metric_group_uid": ""}'
-    assert decoded(spark, [reordered, json_line("g", "m", 3, 45)]) == [("", "é ", None, 45.0), ("g", "m", 3, 45.0)]
+    body = ' {"metric_value": 4.5e1, "x": {"metric_uid": "no"},\r\n"metric_uid": "\\u00e9 ", "metric_group_uid": ""}'
+    assert decoded(spark, [body, json_line("g", "m", 3, 45)]) == [("", "é ", None, 45.0), ("g", "m", 3, 45.0)]
 
 
 def test_anything_but_a_json_object_gives_null_fields(spark):
     line = json_line("g", "m", 3, 1.5)
-    bodies = [None, "", " ", "null", "7", '"text"', f"[{line}]", line[:-1], line[:40], "WARN disk full", b"\xff\x00\x9c"]
+    bodies = [None, "", " ", "null", "7", '"text"', f"[{line}]", line[:-1], line[:40], "WARN no disk", b"\xff\x00\x9c"]
     assert decoded(spark, bodies) == [NOTHING] * len(bodies)
 
 
@@ -102,8 +102,9 @@ def test_avro_fields_come_from_the_declared_schema(spark):
 
 def test_transcoding_keeps_the_time_text_and_skips_incomplete_messages(spark):
     zoned = json_line("g", "é", 3603, 2).replace("Z", "+01")
-    lines = table(spark, enumerate([zoned, json_line("g", None, 3, 2), json_line("g", "m", None, 2)]), "i int, l string")
-    assert rows_of(with_avro_payload(JsonMessages().decode(lines, "l")), "i", "payload") == [
+    incomplete = [json_line("g", None, 3, 2), json_line("g", "m", None, 2)]
+    lines = table(spark, enumerate([zoned, *incomplete]), "i int, line string")
+    assert rows_of(with_avro_payload(JsonMessages().decode(lines, "line")), "i", "payload") == [
         (0, avro_message("g", "é", "2025-04-01T01:00:03+01", 2.0)),
         (1, None),
         (2, None),

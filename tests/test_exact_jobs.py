@@ -2,6 +2,7 @@
 
 import pytest
 
+from metric_windows.plans import messages, reports, scalers, side_streams, vector_streams, vectors
 from tests.comparison import assert_matches_sql
 from tests.exact_jobs import EXPECTED_SQL
 
@@ -15,3 +16,20 @@ def test_on_the_sample_archive(spark, archives, job):
 @pytest.mark.parametrize("job", EXPECTED_SQL)
 def test_on_odd_rows_without_broadcasts(unusual_spark, odd_archive, job):
     assert assert_matches_sql(job(unusual_spark, odd_archive), odd_archive, EXPECTED_SQL[job]) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        vector_streams.folder_restart_resume,
+        vector_streams.topic_to_memory_vectors,
+        side_streams.stream_update_upsert,
+        messages.quarantine_bad_lines,
+        scalers.fit_global_scaler,
+        scalers.model_drift_report,
+        vectors.unemitted_tail_vectors,
+        reports.watermark_delay_loss,
+    ],
+)
+def test_on_tables_without_rows(spark, empty_archive, job):
+    assert_matches_sql(job(spark, empty_archive), empty_archive, EXPECTED_SQL[job])

@@ -89,7 +89,8 @@ def test_each_series_is_scaled_by_its_own_history(means, groups):
 
 
 def test_ties_among_unusual_windows_go_to_the_first_metric_and_the_earlier_window(spark, groups):
-    sent = cells(spark, [("g", metric, 5 * i, value) for metric in "ba" for i, value in enumerate([0.3, 0.1, 0.1, 0.3])])
+    values = [0.3, 0.1, 0.1, 0.3]
+    sent = cells(spark, [("g", metric, 5 * i, value) for metric in "ba" for i, value in enumerate(values)])
     found = most_unusual_windows(sent, groups)
     assert rows_of(found, "score_rank", START, METRIC) == [(1, 0, "a"), (2, 5, "a"), (3, 10, "a")]
 

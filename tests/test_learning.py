@@ -112,7 +112,8 @@ def test_estimates_of_hidden_means_beat_the_series_median(spark, archives):
     spread = F.percentile(AVG, 0.84) - F.percentile(AVG, 0.16)
     usual = shown.groupBy(*SERIES).agg(F.median(AVG).alias("median"), spread.alias("spread")).where("spread > 1e-9")
     errors = (F.median(F.abs(F.col(guess) - F.col(AVG)) / F.col("spread")) for guess in ("avg_values", "median"))
-    learned_error, median_error = hidden.join(estimates, [*SERIES, START]).join(usual, list(SERIES)).agg(*errors).first()
+    compared = hidden.join(estimates, [*SERIES, START]).join(usual, list(SERIES))
+    learned_error, median_error = compared.agg(*errors).first()
     assert learned_error < 0.7 * median_error
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from metric_windows.operators.joins import BROADCAST_LIMIT, Lookup
+from metric_windows.operators.joins import BROADCAST_LIMIT, SALTS, Lookup, find_hot_keys
 from metric_windows.plans import messages, registry, scalers, vectors, windows
 from tests.builders import add_rows
 
@@ -64,10 +64,14 @@ def test_a_table_is_judged_by_its_real_size_and_not_by_its_file(spark, tmp_path)
     assert not Lookup.measured(session.read.parquet(str(tmp_path)), "key").fits_broadcast
 
 
-def test_a_hot_key_is_spread_over_tasks_when_the_table_cannot_be_broadcast(spark):
+def test_a_hot_key_is_found_and_spread_even_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    copies = session.range(16_000, numPartitions=16).select(F.floor(F.col("id") / 20_000).alias("id"))
-    joined = Lookup(session.range(3), "id", fits_broadcast=False).join(copies)
+    session.conf.set(SALTS, 1)
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    rows = session.range(60_000, numPartitions=60).select(key.alias("id"))
+    hot_keys = find_hot_keys(rows, "id")
+    joined = Lookup(session.range(60_000), "id", fits_broadcast=False).spreading(hot_keys).join(rows)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 16_000 and max(per_task) <= 5_000
+    assert hot_keys == [7]
+    assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from metric_windows.columns import GROUP, LAYOUT, METRIC, POSITION, START, SUM_VECTOR
+from metric_windows.columns import AVG, GROUP, LAYOUT, METRIC, POSITION, START, SUM, SUM_VECTOR
 from metric_windows.operators.registry import describe, members
 from metric_windows.operators.registry_changes import gather_as_of, position_changes
-from metric_windows.operators.vectors import scale_vectors
+from metric_windows.operators.vectors import listed_features, scale_vectors
+from metric_windows.operators.windows import aggregate_cells, assign_windows
 from metric_windows.sources.registry import REGISTRY_SCHEMA, UPDATES_SCHEMA, RegistryStore, load_registry
 from tests.builders import UNSCALED, add_rows, at, cells, entries, messages, registry, rows_of, table
 
@@ -39,6 +40,14 @@ def test_members_keep_repeats_and_nulls(spark):
     assert rows_of(found) == [("g", None), ("g", "b"), ("g", "b")]
 
 
+def test_sums_per_entry_equal_those_of_a_join_with_the_members(spark):
+    lists = {"g": ["b", None, "b", "a"], "h": ["a"], "empty": []}
+    sent = [(group, metric, 0, value) for group in lists for metric, value in [("a", 1.5), ("a", 2.0)]]
+    multiplied = messages(spark, sent).join(members(entries(spark, lists)), GROUP)
+    expected = rows_of(aggregate_cells(assign_windows(multiplied)), GROUP, SUM, AVG)
+    assert rows_of(listed_features(cells(spark, sent), registry(spark, **lists)), GROUP, SUM, AVG) == expected
+
+
 def test_layouts_are_distinct_and_in_code_point_order(spark):
     rows = [("g", ["\U0001f321", "ch_2", None, "～", "Zone", "ch_10", "ch_2"], 1500), ("null", None, -1)]
     assert rows_of(describe(table(spark, rows, REGISTRY_SCHEMA))) == [

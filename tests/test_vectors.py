@@ -7,7 +7,14 @@ import pytest
 
 from metric_windows import PLACEHOLDER, Scaler, SumKind, VectorSpec
 from metric_windows.columns import AVG, AVG_VECTOR, END, GROUP, LAYOUT, METRIC, START, SUM, SUM_VECTOR
-from metric_windows.operators.vectors import build_vectors, gather, held_back_vectors, raw_vectors, unpack_vectors
+from metric_windows.operators.vectors import (
+    build_vectors,
+    corrections,
+    gather,
+    held_back_vectors,
+    raw_vectors,
+    unpack_vectors,
+)
 from metric_windows.operators.windows import assign_windows
 from tests.builders import UNSCALED, cells, messages, registry, rows_of
 
@@ -84,5 +91,14 @@ def test_unpacking_gives_back_plain_sums_and_means(spark):
 
 def test_the_tail_is_what_ends_after_the_watermark_of_registered_groups(spark):
     sent = messages(spark, [("g", "m", 4, 1.0), ("g", "m", 5, 1.0), ("g", None, 35, None), ("stranger", "m", 999, 1.0)])
-    tail = held_back_vectors(assign_windows(sent), registry(spark, g=["m"]), UNSCALED)
+    tail = held_back_vectors(sent, registry(spark, g=["m"]), UNSCALED)
     assert rows_of(tail, START, "watermark") == [(5, 5), (35, 5)]
+
+
+def test_corrections_ignore_rounding_noise(spark):
+    written = vectors(spark, [("g", "m", 0, 0.1 + 0.2), ("g", "m", 5, None)], ["m"])
+    complete = vectors(spark, [("g", "m", 0, 0.3), ("g", "m", 5, 1.0), ("g", "m", 10, 2.0)], ["m"])
+    assert rows_of(corrections(written, complete), START, SUM_VECTOR, "correction") == [
+        (5, [1.0], "revised"),
+        (10, [2.0], "missing"),
+    ]

@@ -47,7 +47,8 @@ def test_copies_are_messages_with_the_same_instant_and_number(spark):
 
 def test_sliding_windows_reach_across_the_hour(spark):
     found = slide(cells(spark, [("g", "m", -1, 1.0), ("g", "m", 0, 2.0), ("g", "m", 1, 6.0)]), width_ms=15_000)
-    assert rows_of(found, START, END, COUNT, AVG) == [(-15, 0, 1, 1.0), (-10, 5, 3, 3.0), (-5, 10, 3, 3.0), (0, 15, 2, 4.0)]
+    expected = [(-15, 0, 1, 1.0), (-10, 5, 3, 3.0), (-5, 10, 3, 3.0), (0, 15, 2, 4.0)]
+    assert rows_of(found, START, END, COUNT, AVG) == expected
 
 
 def test_rolled_up_means_weigh_values_and_not_windows(spark):

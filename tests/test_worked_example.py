@@ -31,7 +31,12 @@ MESSAGES = [
 ]
 # Group, window start, scaled sums and scaled means of each vector. Nothing closes the last window.
 VECTORS = [
-    ("group_1", 930, [2.884004251060, 3.546359294365, 2.807746269100], [-1.727787991254, -1.617395484037, -0.830848870111]),
+    (
+        "group_1",
+        930,
+        [2.884004251060, 3.546359294365, 2.807746269100],
+        [-1.727787991254, -1.617395484037, -0.830848870111],
+    ),
     ("group_2", 3600, [4.489053204684, -999999.0], [0.919453382483, -999999.0]),
     ("group_2", 3900, [-999999.0, 5.019227745927], [-999999.0, 1.184540653105]),
     ("group_3", 760, [2.085111106722, -999999.0], [-0.282517666498, -999999.0]),
@@ -57,7 +62,7 @@ def job(spark, tmp_path_factory):
 
 
 def assert_vectors(found, expected):
-    close = [(group, start, approx(sums, abs=1e-11), approx(means, abs=1e-11)) for group, start, sums, means in expected]
+    close = [(group, start, *(approx(array, abs=1e-11) for array in arrays)) for group, start, *arrays in expected]
     assert rows_of(found, GROUP, START, SUM_VECTOR, AVG_VECTOR) == close
 
 
@@ -75,6 +80,6 @@ def test_a_batch_gives_all_windows(spark, job):
 
 def test_the_files_hold_five_fields_with_a_nested_window(spark, job):
     line = json.loads(min(row.value for row in spark.read.text(job.destination.path).collect()))
-    assert list(line) == ["metric_group_uid", "window", "sorted_metric_ids", "sum_scaled_prepared", "avg_scaled_prepared"]
+    assert list(line) == "metric_group_uid window sorted_metric_ids sum_scaled_prepared avg_scaled_prepared".split()
     assert line["window"] == {"start": "2025-04-01T00:15:30.000Z", "end": "2025-04-01T00:15:35.000Z"}
     assert line["sorted_metric_ids"] == REGISTRY["group_1"]["metrics"]
