@@ -12,13 +12,18 @@ from metric_windows.sources.filesystem import SharedPath
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return SharedPath(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="metric-windows-"))
     return SharedPath(spark, context.getCheckpointDir())

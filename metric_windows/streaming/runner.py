@@ -13,12 +13,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.revisions import Revisions
+from metric_windows.sources.scratch import is_local
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. Spark's default manager
 # would start several processes for every file.
@@ -44,7 +48,7 @@ class StreamSettings:
     """How a stream runs. Spark fixes the state settings in the checkpoint at the first start.
 
     Without a ``trigger_interval`` such as ``"5 seconds"``, the stream drains what is there and ends.
-    ``state_partitions`` defaults to the session's shuffle partitions. ``rocksdb`` keeps state off the heap.
+    ``state_partitions`` defaults to ``cluster_tasks``. ``rocksdb`` keeps state off the heap.
     """
 
     trigger_interval: str | None = None
@@ -66,9 +70,8 @@ class StreamSettings:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath | str) -> StreamingQuery:
         """Start a stream. It takes a copy of the session's configuration, which itself stays as it was."""
-        conf = dict(_MERGE_SESSIONS_BEFORE_SHUFFLE)
-        if self.state_partitions:
-            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        conf = {_SHUFFLE_PARTITIONS: str(self.state_partitions or cluster_tasks(spark))}
+        conf |= _MERGE_SESSIONS_BEFORE_SHUFFLE
         if self.rocksdb:
             conf |= _ROCKSDB
         if SharedPath(spark, checkpoint).scheme == "file":
@@ -84,7 +87,8 @@ class StreamSettings:
 
 def cluster_tasks(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy. The shuffle setting speaks for executors that haven't started yet."""
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def wait_for(query: StreamingQuery) -> StreamingQuery:

@@ -1,6 +1,9 @@
 """The command line, from fitting a model to flushing a retired stream."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -26,16 +29,18 @@ def test_a_broker_address_without_a_topic_is_explained(capsys):
 
 
 def test_a_drained_and_flushed_stream_equals_the_backfill(spark, tmp_path):
-    def run(command, *paths):
-        main([command, "--placeholder=-7", *(f"--{option}={tmp_path / name}" for option, name in [*spec, *paths])])
+    def arguments(command, **paths):
+        paths |= {"registry": "groups.json", "model": "models"}
+        return [command, "--placeholder=-7", *(f"--{option}={tmp_path / name}" for option, name in paths.items())]
 
     (tmp_path / "groups.json").write_text(json.dumps({"g": {"metrics": ["m", "n"]}}))
     add_lines(tmp_path / "in", [("g", "m", 0, 1.0), ("g", "m", 5, 2.0), ("g", "m", 40, 3.0)])
-    spec, source, checkpoint = [("registry", "groups.json"), ("model", "models")], ("source", "in"), ("checkpoint", "c")
-    run("fit", source)
-    run("drain", source, checkpoint, ("destination", "closed"))
-    run("flush", checkpoint, ("output", "open"))
-    run("backfill", source, ("output", "all"))
+    main(arguments("fit", source="in"))
+    main(arguments("drain", source="in", checkpoint="progress", destination="closed"))
+    main(arguments("backfill", source="in", output="all"))
+    # A flush has to work in a process that has never run a stream.
+    flush = [sys.executable, "-m", "metric_windows", *arguments("flush", checkpoint="progress", output="open")]
+    subprocess.run(flush, cwd=Path(__file__).parents[1], check=True, timeout=300)
 
     expected = [(0, [-1.0, -7.0]), (5, [0.0, -7.0]), (40, [1.0, -7.0])]
     assert rows_of(FolderSink(str(tmp_path / "closed")).read(spark), START, AVG_VECTOR) == expected[:2]

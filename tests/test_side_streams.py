@@ -22,7 +22,7 @@ from metric_windows.streaming.trailing import ScoreTable
 from metric_windows.streaming.upsert import VectorTable
 from tests.builders import MESSAGE_SCHEMA, UNSCALED, add_rows, at, break_off_last_step, cells, registry, rows_of
 
-SETTINGS = StreamSettings(state_partitions=2)
+SETTINGS = StreamSettings(state_partitions=2, rocksdb=False)
 
 
 class Steps:
