@@ -119,7 +119,8 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_archive_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on an archive of Parquet tables."""
-    result = options.job(spark, options.archive)
+    saving = {"work_dir": options.work_dir} if "work_dir" in options else {}
+    result = options.job(spark, options.archive, **saving)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -194,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         subparser.add_argument("--archive", required=True, help="the folder that holds the tables")
         subparser.add_argument("--output", help="a new Parquet table for the result; by default it is shown")
+        if "work_dir" in inspect.signature(job).parameters:
+            subparser.add_argument("--work-dir", help="where the job saves, and goes on from when it is run again")
     return parser
 
 

@@ -1,4 +1,7 @@
 """Ready-made jobs over an ``Archive``. Each takes a session and the archive's folder and returns a DataFrame.
 
+Jobs that save something take a ``work_dir`` for it, by default a new folder under ``spark.checkpoint.dir``. Given
+the same one again, a stream resumes from its checkpoint, and no job doubles what it has saved.
+
 Beside each module of jobs, a module ending in ``_sql`` states their results independently, for the tests.
 """

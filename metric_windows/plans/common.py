@@ -1,12 +1,19 @@
 """What several archive jobs share."""
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from metric_windows.columns import CELL
+from metric_windows.columns import CELL, GROUP
+from metric_windows.operators.joins import find_hot_keys
+from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import measured_cells
 from metric_windows.sources.archive import Archive
+from metric_windows.sources.filesystem import SharedPath
+from metric_windows.sources.scratch import temporary_folder, work_folder
+from metric_windows.streaming.runner import StreamSettings
 
 # The default boundary between the past, on which jobs fit, and the present, to which they apply the fit.
 DEFAULT_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
@@ -15,3 +22,36 @@ DEFAULT_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 def active_cells(archive: Archive) -> DataFrame:
     """The five-second cells of the archived readings that have a finite value and a listed metric."""
     return archive.registry.keep_listed(measured_cells(archive.readings)).select(*CELL)
+
+
+class StreamRun:
+    """What a stream over one archived feed needs: its folders, its registry and settings that suit its size."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: str, work_dir: str | None = None):
+        self.archive = Archive(spark, data_dir)
+        self.feed = feed
+        self._folder = work_folder(spark, work_dir, "stream")
+        self._can_resume = work_dir is not None
+        self.checkpoint = str(self._folder / "checkpoint")
+        self.output = str(self._folder / "output")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.archive.read(self.feed)
+
+    @cached_property
+    def registry(self) -> Registry:
+        """The registry as it is at the start. One that can't be broadcast is told the feed's hot groups."""
+        registry = Registry.frozen(self.archive.read("group_registry"))
+        if registry.fits_broadcast:
+            return registry
+        return registry.spreading(find_hot_keys(self.archive.messages(self.feed), GROUP))
+
+    def settings(self, n_steps: int = 1) -> StreamSettings:
+        return StreamSettings.for_steps_of(self.archive.spark, self.archive.size(self.feed) // max(n_steps, 1))
+
+    def replay_folder(self) -> AbstractContextManager[SharedPath]:
+        """Room for a replayed copy of the feed. The copy stays only if the caller can come back to resume."""
+        if self._can_resume:
+            return nullcontext(self._folder / "replay")
+        return temporary_folder(self.archive.spark, "replay")

@@ -9,7 +9,7 @@ from metric_windows.operators.quality import check_lines, find_resent, schema_ce
 from metric_windows.operators.records import with_avro_payload
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import write_sorted_out
-from metric_windows.sources.scratch import new_folder
+from metric_windows.sources.scratch import work_folder
 
 _RECORD_ID = ("partition_no", "record_offset")
 _LINE = ("line_id", "file_no", "line")
@@ -25,13 +25,13 @@ def decode_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).messages("avro_records").select(*_RECORD_ID, *MESSAGE, "is_malformed")
 
 
-def transcode_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def transcode_json_to_avro(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the JSON lines as Avro records keyed by group, set aside those that lack a field, and show the records."""
     messages = Archive(spark, data_dir).messages("file_lines")
     records = with_avro_payload(messages).withColumnRenamed(GROUP, "record_key")
     written, _ = write_sorted_out(
         records,
-        new_folder(spark, "avro-messages"),
+        work_folder(spark, work_dir, "avro-messages"),
         is_accepted=F.isnotnull("payload"),
         accepted=("line_id", "record_key", "payload"),
         rejected=_LINE,
@@ -44,12 +44,12 @@ def message_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_census(Archive(spark, data_dir).read("file_lines"))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the stored lines into a typed table and a quarantine, and return the quarantine with its reasons."""
     archive = Archive(spark, data_dir)
     _, quarantine = write_sorted_out(
         check_lines(archive.read("file_lines"), archive.registry),
-        new_folder(spark, "checked-lines"),
+        work_folder(spark, work_dir, "checked-lines"),
         is_accepted=F.isnull("reason"),
         accepted=("line_id", "file_no", *MESSAGE),
         rejected=(*_LINE, "reason"),

@@ -13,15 +13,16 @@ from metric_windows.learning.states import fit_states
 from metric_windows.operators.windows import aggregate_cells, assign_windows, measured_cells
 from metric_windows.plans.common import DEFAULT_CUTOFF
 from metric_windows.sources.archive import Archive
-from metric_windows.sources.scratch import new_folder, store
+from metric_windows.sources.outputs import next_model_folder, publish_table
+from metric_windows.sources.scratch import new_folder, store, work_folder
 
 
-def operating_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def operating_state_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn and save up to three operating states per family of like groups, and give each window its state."""
     archive = Archive(spark, data_dir)
     vectors = _stored_z_vectors(archive)
     states = fit_states(vectors, n_states=3)
-    store(states.means(archive.registry), new_folder(spark, "operating-states"))
+    publish_table(states.means(archive.registry), work_folder(spark, work_dir, "operating-states"))
     return states.assign(vectors)
 
 
@@ -30,14 +31,16 @@ def reconstruction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFra
     return reconstruction_scores(_stored_z_vectors(Archive(spark, data_dir)))
 
 
-def incident_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def incident_classifier(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Train and save a classifier on the ticketed windows before ``cutoff``, and score the later ones."""
     archive = Archive(spark, data_dir)
-    folder = new_folder(spark, "incidents")
+    folder = new_folder(spark, "incident-examples")
     windows = store(window_features(measured_cells(archive.readings), archive.registry), folder / "features")
     examples = store(label_windows(windows, archive.read("incident_labels")), folder / "examples")
     model = train_classifier(examples.where(F.col(START) < cutoff))
-    model.save(str(folder / "model"))
+    model.save(str(next_model_folder(work_folder(spark, work_dir, "incident-model"))))
     return score_windows(examples.where(F.col(START) >= cutoff), model).select(GROUP, START, LABEL, "score")
 
 

@@ -6,13 +6,13 @@ from metric_windows.columns import INTERVAL_MS, LIST_LENGTH, MESSAGE, POSITION
 from metric_windows.operators.registry import describe, members
 from metric_windows.operators.registry_changes import apply_updates, position_changes
 from metric_windows.sources.archive import Archive
-from metric_windows.sources.registry import RegistryStore, load_registry
-from metric_windows.sources.scratch import new_folder
+from metric_windows.sources.registry import RegistrySource, RegistryStore, load_registry
+from metric_windows.sources.scratch import work_folder
 
 
-def registry_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry as a flat table of groups and their active metrics. ``load_registry`` also takes JSON."""
-    return members(load_registry(spark, Archive(spark, data_dir).path("group_registry")))
+def registry_members(spark: SparkSession, data_dir: str, config: RegistrySource | None = None) -> DataFrame:
+    """The archive's registry, or a JSON ``config`` in its place, as a flat table of groups and active metrics."""
+    return members(load_registry(spark, Archive(spark, data_dir).path("group_registry") if config is None else config))
 
 
 def registry_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,10 @@ def registered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.registry.enrich(archive.readings).select("reading_id", *MESSAGE, LIST_LENGTH, INTERVAL_MS, POSITION)
 
 
-def registry_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_merge_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the change log into a stored copy of the registry, and return what is stored then."""
     archive = Archive(spark, data_dir)
-    stored = RegistryStore(spark, new_folder(spark, "registry"))
+    stored = RegistryStore(spark, work_folder(spark, work_dir, "registry"))
     stored.initialize(archive.read("group_registry"))
     stored.merge(archive.read("registry_updates"))
     return stored.entries()

@@ -21,14 +21,15 @@ from metric_windows.operators.vectors import SumKind, build_vectors, listed_feat
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS, aggregate_metrics, assign_windows, measured_cells
 from metric_windows.plans.common import DEFAULT_CUTOFF, active_cells
 from metric_windows.sources.archive import Archive
+from metric_windows.sources.outputs import next_model_folder, publish_table
 from metric_windows.sources.scalers import load_all_scalers, load_scaler, save_scaler
-from metric_windows.sources.scratch import new_folder, store
+from metric_windows.sources.scratch import work_folder
 
 
-def fit_global_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_global_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit the one scaler that the streaming job loads, save it, and show its parameters as they load again."""
     archive = Archive(spark, data_dir)
-    path = new_folder(spark, "scaler")
+    path = work_folder(spark, work_dir, "scaler")
     save_scaler(spark, fit_scaler(archive.registry.keep_registered(measured_cells(archive.readings))), path)
     scaler = load_scaler(spark, path)
     rows = [F.struct(*map(F.lit, (feature, scaler.n_samples, *scaler.parameters(feature)))) for feature in FEATURES]
@@ -36,27 +37,29 @@ def fit_global_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.tvf.inline(F.array(*(row.cast(row_type) for row in rows)))
 
 
-def scaled_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's plain sum and mean next to their values under the current saved scaler."""
+def scaled_window_metrics(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each cell's plain sum and mean next to their values under a saved scaler, by default the archive's."""
     archive = Archive(spark, data_dir)
-    return scale_cells(_registered_cells(archive), load_scaler(spark, archive.path("scaler_models")))
+    return scale_cells(_registered_cells(archive), load_scaler(spark, model or archive.path("scaler_models")))
 
 
-def ml_scaled_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_scaled_window_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit the scaler as a Spark ML model, save it, and scale each cell with the reloaded model."""
     cells = _registered_cells(Archive(spark, data_dir))
-    path = str(new_folder(spark, "ml-scaler"))
+    path = str(next_model_folder(work_folder(spark, work_dir, "ml-scaler")))
     fit_ml_scaler(cells).save(path)
     return scale_cells_with_ml(cells, StandardScalerModel.load(path))
 
 
-def fit_and_apply_vectors(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def fit_and_apply_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Fit and save a scaler on the windows before ``cutoff``, and build the later vectors with the reloaded one."""
     archive = Archive(spark, data_dir)
     # A condition on the readings' own time reaches the Parquet scan, which one on their window wouldn't.
     is_past = F.col(EVENT_TIME) < ceil_time(F.lit(cutoff), DEFAULT_WIDTH_MS)
     past_cells = archive.registry.keep_registered(measured_cells(archive.readings.where(is_past)))
-    path = new_folder(spark, "scaler")
+    path = work_folder(spark, work_dir, "scaler")
     save_scaler(spark, fit_scaler(past_cells), path)
     later = assign_windows(archive.readings.where(~is_past))
     return build_vectors(later, archive.registry, load_scaler(spark, path), sum_kind=SumKind.PLAIN)
@@ -69,14 +72,16 @@ def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_report(features, load_all_scalers(spark, archive.path("scaler_models")))
 
 
-def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_robust_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save an outlier-proof scaler per metric, from approximate quartiles of its window means."""
-    return store(fit_robust(active_cells(Archive(spark, data_dir))), new_folder(spark, "robust-scaler"))
+    parameters = fit_robust(active_cells(Archive(spark, data_dir)))
+    return publish_table(parameters, work_folder(spark, work_dir, "robust-scaler"))
 
 
-def sigma_clipped_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipped_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save each metric's mean and deviation, with spikes and fault codes clipped away."""
-    return store(fit_sigma_clipped(active_cells(Archive(spark, data_dir))), new_folder(spark, "clipped-scaler"))
+    parameters = fit_sigma_clipped(active_cells(Archive(spark, data_dir)))
+    return publish_table(parameters, work_folder(spark, work_dir, "clipped-scaler"))
 
 
 def _registered_cells(archive: Archive) -> DataFrame:

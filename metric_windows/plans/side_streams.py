@@ -1,19 +1,16 @@
 """The streams that run beside the vector job or in its place, run on the archived feeds.
 
-As in ``vector_streams``, only the output stays, and the returned DataFrame reads it.
+Each job keeps its ``checkpoint`` and ``output`` in its working folder, and returns what the output then holds.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from metric_windows.columns import CELL, COUNT, END, EVENT_TIME, MESSAGE, METRIC
 from metric_windows.operators.metric_scalers import value_moments
-from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import (
     aggregate_cells,
     aggregate_metrics,
@@ -22,11 +19,10 @@ from metric_windows.operators.windows import (
     keep_measurements,
     with_watermark,
 )
-from metric_windows.sources.archive import SCHEMAS, Archive, decode_feed
+from metric_windows.plans.common import StreamRun
+from metric_windows.sources.archive import decode_feed
 from metric_windows.sources.feeds import stream_table
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import new_folder, temporary_folder
 from metric_windows.streaming.late import catch_late_messages
 from metric_windows.streaming.replay import Replay
 from metric_windows.streaming.runner import StreamSettings, once_per_step
@@ -35,104 +31,81 @@ from metric_windows.streaming.trailing import ScoreTable
 from metric_windows.streaming.upsert import VectorTable
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each metric's true sum and mean from the typed stream, written once, when its window closes."""
-    archive = Archive(spark, data_dir)
-    with _backlog(archive, "metric_readings") as feed:
-        windowed = with_watermark(assign_windows(feed.registry.keep_registered(feed.messages)))
-        return feed.append(aggregate_metrics(windowed).select(*CELL), new_folder(spark, "cells"))
+    run = StreamRun(spark, data_dir, "metric_readings", work_dir)
+    windowed = with_watermark(assign_windows(run.registry.keep_registered(_backlog(run))))
+    return _append(run, aggregate_metrics(windowed).select(*CELL))
 
 
-def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The JSON topic's closed cells with duplicate removal switched on, so that producer retries count once."""
-    archive = Archive(spark, data_dir)
-    with _backlog(archive, "topic_records") as feed:
-        messages = feed.registry.keep_registered(feed.messages)
-        cells = aggregate_metrics(drop_resent(with_watermark(assign_windows(messages))))
-        return feed.append(cells.where(F.col(COUNT) > 0).select(*CELL), new_folder(spark, "cells"))
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    windowed = with_watermark(assign_windows(run.registry.keep_registered(_backlog(run))))
+    return _append(run, aggregate_metrics(drop_resent(windowed)).where(F.col(COUNT) > 0).select(*CELL))
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """An alert whenever a registered group has been silent for over a minute."""
-    archive = Archive(spark, data_dir)
-    with _backlog(archive, "metric_readings") as feed:
-        return feed.append(silence_alerts(feed.registry.keep_registered(feed.messages)), new_folder(spark, "alerts"))
+    run = StreamRun(spark, data_dir, "metric_readings", work_dir)
+    return _append(run, silence_alerts(run.registry.keep_registered(_backlog(run))))
 
 
-def stream_trailing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trailing_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each closing cell scored against its series' preceding five minutes: anomalies without a fitted model."""
-    archive = Archive(spark, data_dir)
-    scores = ScoreTable(spark, new_folder(spark, "scores"))
-    with _backlog(archive, "metric_readings") as feed:
-        listed = feed.registry.keep_listed(keep_measurements(feed.messages))
-        feed.run(scores.writer(aggregate_cells(with_watermark(assign_windows(listed)))))
+    run = StreamRun(spark, data_dir, "metric_readings", work_dir)
+    windowed = with_watermark(assign_windows(run.registry.keep_listed(keep_measurements(_backlog(run)))))
+    scores = ScoreTable(spark, run.output)
+    run.settings().run(spark, scores.writer(aggregate_cells(windowed)), run.checkpoint)
     return scores.read()
 
 
-def stream_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert each file's vectors into a table at once, revising them as more messages come."""
-    archive = Archive(spark, data_dir)
-    table = VectorTable(spark, new_folder(spark, "vector-table"))
-    with _file_by_file(archive) as feed:
-        feed.run(table.writer(assign_windows(feed.messages), feed.registry, archive.scaler))
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    table = VectorTable(spark, run.output)
+    with _file_by_file(run) as (messages, settings):
+        settings.run(spark, table.writer(assign_windows(messages), run.registry, run.archive.scaler), run.checkpoint)
     return table.read()
 
 
-def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The lines that the folder job drops as late, with the watermark that each one missed."""
-    archive = Archive(spark, data_dir)
-    with _file_by_file(archive) as feed:
-        windowed = assign_windows(feed.registry.keep_registered(feed.messages)).select(*feed.messages.columns, END)
-        return catch_late_messages(windowed, new_folder(spark, "late-lines"), feed.checkpoint, settings=feed.settings)
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    with _file_by_file(run) as (messages, settings):
+        windowed = assign_windows(run.registry.keep_registered(messages)).select(*messages.columns, END)
+        return catch_late_messages(windowed, run.output, run.checkpoint, settings=settings)
 
 
-def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each listed metric's running mean and deviation, stored after every file that changes them."""
-    archive = Archive(spark, data_dir)
-    with _file_by_file(archive) as feed:
-        listed = feed.registry.keep_listed(keep_measurements(feed.messages).where(F.isnotnull(EVENT_TIME)))
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    with _file_by_file(run) as (messages, settings):
+        listed = run.registry.keep_listed(keep_measurements(messages).where(F.isnotnull(EVENT_TIME)))
         moments = value_moments(listed, F.max("file_no").alias("file_no"))
         changed = moments.select("file_no", METRIC, COUNT, "value_mean", "value_std")
-        history = Revisions(spark, new_folder(spark, "running-scaler"), changed.schema)
-        feed.run(once_per_step(changed, history, history.commit).outputMode("update"))
+        history = Revisions(spark, run.output, changed.schema)
+        settings.run(spark, once_per_step(changed, history, history.commit).outputMode("update"), run.checkpoint)
     return history.appended()
 
 
-@dataclass(frozen=True)
-class _ArchivedFeed:
-    """A stream of archived messages, with a registry, checkpoint and settings that suit it."""
+def _backlog(run: StreamRun) -> DataFrame:
+    """All messages of the feed in one step."""
+    return decode_feed(run.feed, run.archive.stream(run.feed))
 
-    messages: DataFrame
-    registry: Registry
-    checkpoint: SharedPath
-    settings: StreamSettings
 
-    def run(self, writer: DataStreamWriter) -> None:
-        self.settings.run(self.messages.sparkSession, writer, self.checkpoint)
-
-    def append(self, results: DataFrame, output: SharedPath) -> DataFrame:
-        """Run a stream of results into a Parquet table, and return the table."""
-        self.run(results.writeStream.format("parquet").option("path", str(output)))
-        return self.messages.sparkSession.read.schema(results.schema).parquet(str(output))
-
-
-@contextmanager
-def _backlog(archive: Archive, table: str) -> Iterator[_ArchivedFeed]:
-    """All rows of a table in one step."""
-    with temporary_folder(archive.spark, "checkpoint") as checkpoint:
-        settings = StreamSettings.for_steps_of(archive.spark, archive.size(table))
-        messages = decode_feed(table, archive.stream(table))
-        yield _ArchivedFeed(messages, archive.stream_registry(table), checkpoint, settings)
+def _append(run: StreamRun, results: DataFrame) -> DataFrame:
+    """Run a stream of results into a Parquet table, and return the table."""
+    spark = results.sparkSession
+    run.settings().run(spark, results.writeStream.format("parquet").option("path", run.output), run.checkpoint)
+    return spark.read.schema(results.schema).parquet(run.output)
 
 
 @contextmanager
-def _file_by_file(archive: Archive) -> Iterator[_ArchivedFeed]:
-    """The messages of one archived file per step, each with its ``line_id`` and ``file_no``."""
-    spark = archive.spark
-    with temporary_folder(spark, "replay") as folder:
-        replay = Replay.of_rows(archive.read("file_lines"), F.col("file_no"), folder)
+def _file_by_file(run: StreamRun) -> Iterator[tuple[DataFrame, StreamSettings]]:
+    """The messages of one archived file per step, each with its ``line_id`` and ``file_no``, and fitting settings."""
+    with run.replay_folder() as folder:
+        replay = Replay.of_rows(run.rows, F.col("file_no"), folder)
         replay.deliver()
-        lines = stream_table(spark, str(replay.inbox), SCHEMAS["file_lines"], replay.files_per_step)
-        messages = decode_feed("file_lines", lines).select("line_id", "file_no", *MESSAGE)
-        settings = StreamSettings.for_steps_of(spark, archive.size("file_lines") // max(len(replay.numbers), 1))
-        yield _ArchivedFeed(messages, archive.stream_registry("file_lines"), folder / "checkpoint", settings)
+        lines = stream_table(folder.spark, str(replay.inbox), run.rows.schema, replay.files_per_step)
+        yield decode_feed(run.feed, lines).select("line_id", "file_no", *MESSAGE), run.settings(len(replay.numbers))

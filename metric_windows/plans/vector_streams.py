@@ -1,7 +1,6 @@
 """The streaming vector job, run on the archived feeds in each of its configurations.
 
-Staged input and checkpoints are removed when a job ends. Its output stays in a new folder under
-``spark.checkpoint.dir``, and the returned DataFrame reads it from there.
+Each job keeps its ``checkpoint`` and ``output`` in its working folder, and returns what the output then holds.
 """
 
 from collections.abc import Iterator
@@ -15,42 +14,46 @@ from pyspark.sql import functions as F
 from metric_windows.columns import RECEIVED_AT
 from metric_windows.operators.decode import AvroMessages
 from metric_windows.operators.records import DEBUG_SCHEMA, VECTOR_SCHEMA, Encoding
-from metric_windows.operators.vectors import SumKind, corrections
-from metric_windows.plans.common import DEFAULT_CUTOFF
+from metric_windows.operators.vectors import SumKind, build_vectors, corrections
+from metric_windows.operators.windows import assign_windows
+from metric_windows.plans.common import DEFAULT_CUTOFF, StreamRun
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import Feed, FolderFeed, TopicFolderFeed
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.scalers import load_all_scalers
-from metric_windows.sources.scratch import new_folder, store, temporary_folder
+from metric_windows.sources.scratch import snapshot
 from metric_windows.streaming.job import VectorJob
 from metric_windows.streaming.replay import Replay
-from metric_windows.streaming.runner import StreamSettings
 from metric_windows.streaming.service import VectorService, request_stop
-from metric_windows.streaming.sinks import ConsoleSink, FolderSink, MemorySink, TopicFolderSink
+from metric_windows.streaming.sinks import ConsoleSink, FolderSink, MemorySink, Sink, TopicFolderSink
 
 
-def folder_to_json_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_to_json_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The main job: stream the message files, one per step, into scaled vectors in JSON files."""
-    sink = FolderSink(_output(spark))
-    with _folder_job(spark, data_dir, destination=sink) as (job, replay):
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    sink = FolderSink(run.output)
+    with _folder_job(run, sink) as (job, replay):
         replay.deliver()
         job.run(spark)
     return sink.read(spark)
 
 
-def folder_to_console_debug(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_to_console_debug(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The folder job for debugging: print what each window reported, raw and scaled, before alignment."""
-    sink = ConsoleSink(rows_per_step=5, copy_to=_output(spark))
-    with _folder_job(spark, data_dir, destination=sink, debug=True) as (job, replay):
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    sink = ConsoleSink(rows_per_step=5, copy_to=run.output)
+    with _folder_job(run, sink, debug=True) as (job, replay):
         replay.deliver()
         job.run(spark)
     return sink.read(spark, DEBUG_SCHEMA)
 
 
-def folder_restart_resume(spark: SparkSession, data_dir: str, last_file_of_first_run: int = 5) -> DataFrame:
+def folder_restart_resume(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, last_file_of_first_run: int = 5
+) -> DataFrame:
     """Drain the first files and stop; let the others arrive and resume from the same checkpoint."""
-    sink = FolderSink(_output(spark))
-    with _folder_job(spark, data_dir, destination=sink) as (job, replay):
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    sink = FolderSink(run.output)
+    with _folder_job(run, sink) as (job, replay):
         replay.deliver(number for number in replay.numbers if number <= last_file_of_first_run)
         replace(job, labels={"run_no": 1}).run(spark)
         replay.deliver()
@@ -58,94 +61,94 @@ def folder_restart_resume(spark: SparkSession, data_dir: str, last_file_of_first
     return sink.read(spark, f"{VECTOR_SCHEMA}, run_no int")
 
 
-def folder_vector_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the folder job against a batch over its files: the vectors that it never wrote, or wrote too soon."""
-    with temporary_folder(spark, "streamed") as streamed:
-        sink = FolderSink(str(streamed))
-        with _folder_job(spark, data_dir, destination=sink) as (job, replay):
-            replay.deliver()
-            job.run(spark)
-            complete = job.vectors(job.source.read(spark, job.message_format))
-            return store(corrections(sink.read(spark), complete), _output(spark))
+def folder_vector_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Audit the folder job against a batch over its lines: the vectors that it never wrote, or wrote too soon."""
+    written = folder_to_json_vectors(spark, data_dir, work_dir)
+    archive = Archive(spark, data_dir)
+    complete = build_vectors(assign_windows(archive.messages("file_lines")), archive.registry, archive.scaler)
+    return corrections(written, complete)
 
 
-def topic_to_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the JSON topic's backlog and publish each vector as a JSON record keyed by its group."""
-    sink = TopicFolderSink(_output(spark))
-    with _topic_job(spark, data_dir, "topic_records", destination=sink) as job:
-        job.run(spark)
+def topic_to_topic_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Consume the JSON topic's backlog and publish each vector as a JSON record keyed by its group.
+
+    Folders stand in for both topics. With a broker, the same job takes a ``KafkaFeed`` and a ``KafkaSink``.
+    """
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    sink = TopicFolderSink(run.output)
+    _backlog_job(run, sink).run(spark)
     return sink.read(spark)
 
 
-def topic_to_memory_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the JSON topic into the in-memory table ``anomalies``, with plain sums and the placeholder -9999."""
+def topic_to_memory_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    placeholder: float = -9999.0,
+    sum_kind: SumKind = SumKind.PLAIN,
+) -> DataFrame:
+    """Stream the JSON topic into the in-memory table ``anomalies``, with plain sums and another placeholder."""
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
     sink = MemorySink("anomalies")
-    choices = {"sum_kind": SumKind.PLAIN, "placeholder": -9999.0}
-    with _topic_job(spark, data_dir, "topic_records", destination=sink, **choices) as job:
-        # The table's files lie beside the checkpoint, which therefore has to stay.
-        replace(job, checkpoint=_output(spark)).run(spark)
+    _backlog_job(run, sink, placeholder=placeholder, sum_kind=sum_kind).run(spark)
     return sink.read(spark)
 
 
-def avro_to_avro_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def avro_to_avro_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Consume the Avro topic's backlog and publish each vector as an Avro record, with its schema saved."""
-    sink = TopicFolderSink(_output(spark), Encoding.AVRO)
-    with _topic_job(spark, data_dir, "avro_records", destination=sink, message_format=AvroMessages()) as job:
-        job.run(spark)
+    run = StreamRun(spark, data_dir, "avro_records", work_dir)
+    sink = TopicFolderSink(run.output, Encoding.AVRO)
+    _backlog_job(run, sink, message_format=AvroMessages()).run(spark)
     return sink.read(spark).drop("record_key")
 
 
-def group_interval_stream_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_interval_stream_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the JSON topic with each group's own window width from the registry."""
-    sink = FolderSink(_output(spark))
-    with _topic_job(spark, data_dir, "topic_records", destination=sink, width_ms=None) as job:
-        job.run(spark)
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    sink = FolderSink(run.output)
+    _backlog_job(run, sink, width_ms=None).run(spark)
     return sink.read(spark)
 
 
-def topic_conformed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_conformed_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the JSON topic with all cleaning switched on: copies count once, and the range rules are enforced."""
-    sink = FolderSink(_output(spark))
-    choices = {"drop_resent": True, "value_rules": Archive(spark, data_dir).path("value_rules")}
-    with _topic_job(spark, data_dir, "topic_records", destination=sink, **choices) as job:
-        job.run(spark)
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    sink = FolderSink(run.output)
+    _backlog_job(run, sink, drop_resent=True, value_rules=run.archive.path("value_rules")).run(spark)
     return sink.read(spark)
 
 
-def topic_drain_and_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_drain_and_flush(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Retire a feed: drain the JSON topic into Avro files, then take the open windows out of the checkpoint."""
-    sink = FolderSink(_output(spark), Encoding.AVRO)
-    with _topic_job(spark, data_dir, "topic_records", destination=sink) as job:
-        job.run(spark)
-        flushed = store(job.open_windows(spark, job.checkpoint), _output(spark))
-    closed = sink.read(spark).withColumn("was_open", F.lit(False))
-    return closed.unionByName(flushed.withColumn("was_open", F.lit(True)))
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    sink = FolderSink(run.output, Encoding.AVRO)
+    job = _backlog_job(run, sink)
+    job.run(spark)
+    closed, flushed = sink.read(spark), snapshot(job.open_windows(spark, job.checkpoint))
+    return closed.withColumn("was_open", F.lit(False)).unionByName(flushed.withColumn("was_open", F.lit(True)))
 
 
 def topic_restart_new_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Roll out a scaler: run up to ``cutoff`` with the oldest model, then resume with the newest."""
-    archive = Archive(spark, data_dir)
-    sink = FolderSink(_output(spark))
-    with temporary_folder(spark, "replay") as folder:
-        replay = Replay.of_rows(archive.read("topic_records"), (F.col(RECEIVED_AT) >= cutoff).cast("int"), folder)
-        feed = TopicFolderFeed(str(replay.inbox), "payload")
-        job = _job(archive, "topic_records", 2, feed, folder, destination=sink)
+    run = StreamRun(spark, data_dir, "topic_records")
+    sink = FolderSink(run.output)
+    with run.replay_folder() as folder:
+        replay = Replay.of_rows(run.rows, (F.col(RECEIVED_AT) >= cutoff).cast("int"), folder)
+        job = _job(run, TopicFolderFeed(str(replay.inbox), "payload"), sink, n_steps=2)
         for delivery, oldest_or_newest in ((0, 0), (1, -1)):
             replay.deliver([delivery])
-            scaler = load_all_scalers(spark, archive.path("scaler_models"))[oldest_or_newest]
+            scaler = load_all_scalers(spark, run.archive.path("scaler_models"))[oldest_or_newest]
             replace(job, model=scaler, labels={"model_id": scaler.model_id}).run(spark)
     return sink.read(spark, f"{VECTOR_SCHEMA}, model_id bigint")
 
 
 def live_topic_service(spark: SparkSession, data_dir: str, n_periods: int = 3) -> DataFrame:
     """Start the endless service at a topic's newest offsets, play the archive into it, and tell it to stop."""
-    archive = Archive(spark, data_dir)
-    sink = TopicFolderSink(_output(spark))
-    with temporary_folder(spark, "replay") as folder:
-        records = archive.read("topic_records")
-        topic = Replay.of_rows(records, _Periods(records, n_periods).of(RECEIVED_AT), folder)
-        feed = TopicFolderFeed(str(topic.inbox), "payload", start="latest")
-        job = _job(archive, "topic_records", n_periods, feed, folder, destination=sink)
+    run = StreamRun(spark, data_dir, "topic_records")
+    sink = TopicFolderSink(run.output)
+    with run.replay_folder() as folder:
+        topic = Replay.of_rows(run.rows, _Periods(run.rows, n_periods).of(RECEIVED_AT), folder)
+        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload", start="latest"), sink, n_periods)
         with VectorService(spark, job) as service:
             for period in topic.numbers:
                 topic.deliver([period])
@@ -161,16 +164,14 @@ def stream_registry_refresh(spark: SparkSession, data_dir: str, n_periods: int =
     A period's messages are admitted, and the windows that they close are laid out, by the registry with all
     updates up to the end of that period.
     """
-    archive = Archive(spark, data_dir)
-    sink = FolderSink(_output(spark))
-    with temporary_folder(spark, "replay") as folder:
-        records = archive.read("topic_records")
-        periods = _Periods(records, n_periods)
-        topic = Replay.of_rows(records, periods.of(RECEIVED_AT), folder / "topic")
-        log = Replay.of_rows(archive.read("registry_updates"), periods.of("changed_at"), folder / "log")
-        feed = TopicFolderFeed(str(topic.inbox), "payload")
-        job = _job(archive, "topic_records", n_periods, feed, folder, destination=sink)
-        job = replace(job, registry=archive.path("group_registry"), hot_groups=job.registry.hot_keys)
+    run = StreamRun(spark, data_dir, "topic_records")
+    sink = FolderSink(run.output)
+    periods = _Periods(run.rows, n_periods)
+    with run.replay_folder() as folder:
+        topic = Replay.of_rows(run.rows, periods.of(RECEIVED_AT), folder / "topic")
+        log = Replay.of_rows(run.archive.read("registry_updates"), periods.of("changed_at"), folder / "log")
+        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload"), sink, n_periods)
+        job = replace(job, registry=run.archive.path("group_registry"), hot_groups=run.registry.hot_keys)
         with VectorService(spark, job, registry_log=str(log.inbox)) as service:
             for period in range(n_periods):
                 log.deliver([period])
@@ -192,35 +193,27 @@ class _Periods:
         return sum(((F.unix_micros(time) >= start).cast("int") for start in self._starts), F.lit(0))
 
 
-def _output(spark: SparkSession) -> str:
-    return str(new_folder(spark, "vectors"))
-
-
-def _job(archive: Archive, table: str, n_steps: int, source: Feed, folder: SharedPath, **choices) -> VectorJob:
-    """A job whose source brings one of the archive's tables in about ``n_steps`` steps."""
+def _job(run: StreamRun, source: Feed, destination: Sink, n_steps: int = 1, **choices) -> VectorJob:
     return VectorJob(
         source=source,
-        checkpoint=str(folder / "checkpoint"),
-        registry=archive.stream_registry(table),
-        model=archive.path("scaler_models"),
-        settings=StreamSettings.for_steps_of(archive.spark, archive.size(table) // max(n_steps, 1)),
+        destination=destination,
+        checkpoint=run.checkpoint,
+        registry=run.registry,
+        model=run.archive.path("scaler_models"),
+        settings=run.settings(n_steps),
         **choices,
     )
 
 
-@contextmanager
-def _folder_job(spark: SparkSession, data_dir: str, **choices) -> Iterator[tuple[VectorJob, Replay]]:
-    """A job on an empty landing folder, and the replay that delivers the archived files to it."""
-    archive = Archive(spark, data_dir)
-    with temporary_folder(spark, "replay") as folder:
-        replay = Replay.of_text(archive.read("file_lines"), folder)
-        feed = FolderFeed(str(replay.inbox), replay.files_per_step)
-        yield _job(archive, "file_lines", len(replay.numbers), feed, folder, **choices), replay
+def _backlog_job(run: StreamRun, destination: Sink, **choices) -> VectorJob:
+    """A job that finds all of an archived topic waiting as one backlog."""
+    return _job(run, TopicFolderFeed(run.archive.path(run.feed), "payload"), destination, **choices)
 
 
 @contextmanager
-def _topic_job(spark: SparkSession, data_dir: str, table: str, **choices) -> Iterator[VectorJob]:
-    """A job that finds all of an archived topic waiting as one backlog."""
-    archive = Archive(spark, data_dir)
-    with temporary_folder(spark, "replay") as folder:
-        yield _job(archive, table, 1, TopicFolderFeed(archive.path(table), "payload"), folder, **choices)
+def _folder_job(run: StreamRun, destination: Sink, **choices) -> Iterator[tuple[VectorJob, Replay]]:
+    """A job on a landing folder, and the replay that delivers the archived files to it."""
+    with run.replay_folder() as folder:
+        replay = Replay.of_text(run.rows, folder)
+        landing = FolderFeed(str(replay.inbox), replay.files_per_step)
+        yield _job(run, landing, destination, len(replay.numbers), **choices), replay

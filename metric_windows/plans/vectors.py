@@ -21,7 +21,7 @@ from metric_windows.operators.windows import aggregate_cells, assign_windows, me
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import FolderFeed
 from metric_windows.sources.outputs import PublishedVectors
-from metric_windows.sources.scratch import new_folder, temporary_folder
+from metric_windows.sources.scratch import temporary_folder, work_folder
 
 
 def aligned_raw_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,13 @@ def aligned_raw_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_vectors(gather(aggregate_cells(assign_windows(archive.readings)), archive.registry))
 
 
-def folder_backfill_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def folder_backfill_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild all vectors from the message files in one batch, late messages and last windows included.
 
-    They are published as JSON lines at ``output``, by default a new folder, in place of any earlier ones.
+    They are published as JSON lines, in place of any earlier ones in ``work_dir``.
     """
     archive = Archive(spark, data_dir)
-    published = PublishedVectors(spark, output or new_folder(spark, "backfill"))
+    published = PublishedVectors(spark, work_folder(spark, work_dir, "backfill"))
     with temporary_folder(spark, "replay") as folder:
         landing = FolderFeed(str(folder / "landing"))
         archive.read("file_lines").select("line").write.text(landing.path)
@@ -80,10 +80,10 @@ def vector_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sequences(measured_cells(archive.readings), archive.registry, archive.scaler)
 
 
-def unpack_written_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_written_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the readings' vectors as JSON, then turn those files into one row per metric in original units."""
     archive = Archive(spark, data_dir)
-    published = PublishedVectors(spark, new_folder(spark, "vectors"))
+    published = PublishedVectors(spark, work_folder(spark, work_dir, "vectors"))
     published.publish(build_vectors(assign_windows(archive.readings), archive.registry, archive.scaler))
     return unpack_vectors(published.read(), archive.registry, archive.scaler)
 

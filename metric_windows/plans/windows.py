@@ -19,7 +19,7 @@ from metric_windows.operators.windows import (
 from metric_windows.plans.common import active_cells
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import CellTable
-from metric_windows.sources.scratch import new_folder
+from metric_windows.sources.scratch import work_folder
 
 
 def window_metrics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,15 @@ def range_normalized_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_by_range(active_cells(archive).select(*CELL_KEY, AVG), archive.read("value_rules"))
 
 
-def late_repair_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cells of the readings that came in time, merge in the late ones, and return the repaired table."""
+def late_repair_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the cells of the readings that came in time, merge in the late ones, and return the repaired table.
+
+    Another run in the same ``work_dir`` is a retry of this one repair, and counts nothing twice.
+    """
     archive = Archive(spark, data_dir)
     windowed = assign_windows(keep_measurements(archive.readings))
     is_late = F.col(RECEIVED_AT) >= shift_time(END, DEFAULT_DELAY_MS)
-    table = CellTable(spark, new_folder(spark, "cells"))
+    table = CellTable(spark, work_folder(spark, work_dir, "cells"))
     table.initialize(archive.registry.keep_listed(aggregate_cells(windowed.where(~is_late))))
     table.repair(archive.registry.keep_listed(aggregate_cells(windowed.where(is_late))), repair_no=1)
     return table.read()

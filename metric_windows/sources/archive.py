@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from metric_windows.columns import EVENT_TIME, GROUP, METRIC, RECEIVED_AT, VALUE
 from metric_windows.operators.conform import RULES_SCHEMA
 from metric_windows.operators.decode import AvroMessages, JsonMessages
-from metric_windows.operators.joins import find_hot_keys
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.sources.feeds import stream_table
@@ -71,11 +70,6 @@ class Archive:
         """The rows of one of the four feeds, each with its message decoded."""
         return decode_feed(feed, self.read(feed))
 
-    def stream_registry(self, feed: str) -> Registry:
-        """The registry for streaming a feed. One that can't be broadcast is told the feed's hot groups."""
-        registry = Registry.frozen(self.read("group_registry"))
-        return registry if registry.fits_broadcast else registry.spreading(find_hot_keys(self.messages(feed), GROUP))
-
     @cached_property
     def readings(self) -> DataFrame:
         return self.read("metric_readings")

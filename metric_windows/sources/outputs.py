@@ -1,5 +1,6 @@
-"""What batch jobs store: published vectors, repairable aggregates, and accepted and rejected rows."""
+"""What batch jobs store: published vectors and models, repairable aggregates, and accepted and rejected rows."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,18 @@ class CellTable:
         return with_mean(self._revisions.merged(CELL_KEY)).select(*CELL, late, action.alias("merge_action"))
 
 
+def publish_table(rows: DataFrame, path: SharedPath | str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Save rows as the newest revision of a table, such as fitted parameters, and return that revision."""
+    revisions = Revisions(rows.sparkSession, path, rows.schema)
+    revisions.commit(rows, partition_by=partition_by)
+    return revisions.current()
+
+
+def next_model_folder(folder: SharedPath) -> SharedPath:
+    """Where to save a Spark ML model so that the earlier ones, ``model-1`` onwards, stay."""
+    return next(path for number in itertools.count(1) if not (path := folder / f"model-{number}").exists())
+
+
 def write_sorted_out(
     rows: DataFrame,
     path: SharedPath | str,
@@ -71,7 +84,7 @@ def write_sorted_out(
     accepted: Sequence[str],
     rejected: Sequence[str],
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``verdict=accepted`` and ``verdict=rejected`` under a new path in one pass; return both.
+    """Publish the tables ``verdict=accepted`` and ``verdict=rejected`` in one pass, and return both.
 
     ``accepted`` and ``rejected`` name the columns that each table keeps.
     """
@@ -80,7 +93,6 @@ def write_sorted_out(
         for name in dict.fromkeys([*accepted, *rejected])
     ]
     marked = rows.select(*columns, F.when(is_accepted, "accepted").otherwise("rejected").alias("verdict"))
-    marked.write.partitionBy("verdict").parquet(str(path))
-    written = rows.sparkSession.read.schema(marked.schema).parquet(str(path))
+    written = publish_table(marked, path, partition_by=["verdict"])
     was_accepted = F.col("verdict") == "accepted"
     return written.where(was_accepted).select(*accepted), written.where(~was_accepted).select(*rejected)

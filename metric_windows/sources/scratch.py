@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, label: str) -> SharedPath:
     return shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+def work_folder(spark: SparkSession, work_dir: str | None, label: str) -> SharedPath:
+    """Where a job saves: in the folder that its caller names, or else in a new one."""
+    return new_folder(spark, label) if work_dir is None else SharedPath(spark, work_dir)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
     """A folder that is created here and removed again when the block ends."""

@@ -1,6 +1,7 @@
 """Playing an archived feed back to a streaming job, in the steps in which it first arrived."""
 
 import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -19,18 +20,22 @@ class Replay:
     Staging is one pass without a shuffle. A delivery consists of many files, so no task has to write or read
     a whole one; their number follows the size of the cluster and not that of the data. Empty files bring all
     deliveries to ``files_per_step``, so a stream limited to that many takes exactly one delivery per step.
+    Deliveries that the inbox has from an earlier replay aren't staged again.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, columns: list[str], folder: SharedPath, file_format: str):
         self.inbox = (folder / "inbox").make_folder()
-        staging = folder / "staging"
-        numbered = rows.select(*columns, delivery.alias(_DELIVERY)).coalesce(cluster_tasks(rows.sparkSession))
-        numbered.write.partitionBy(_DELIVERY).format(file_format).save(str(staging))
+        earlier = _deliveries(self.inbox)
+        last_files = earlier[max(earlier)].children() if earlier else []
+        staging = folder / f"staging-{uuid.uuid4().hex}"
+        new = rows.where(~delivery.isin(list(earlier))).select(*columns, delivery.alias(_DELIVERY))
+        writer = new.coalesce(cluster_tasks(rows.sparkSession)).write.partitionBy(_DELIVERY)
+        writer.format(file_format).save(str(staging))
 
-        self._staged = {int(part.name.partition("=")[2]): part for part in staging.children()}
+        self._staged = _deliveries(staging)
         self.numbers = sorted(self._staged)
-        self.files_per_step = max((len(part.children()) for part in self._staged.values()), default=1)
-        self._last_stamp_ms = 0
+        self.files_per_step = max(1, len(last_files), *(len(part.children()) for part in self._staged.values()))
+        self._last_stamp_ms = last_files[0].modified_ms() if last_files else 0
 
     @classmethod
     def of_text(cls, lines: DataFrame, folder: SharedPath) -> "Replay":
@@ -60,3 +65,7 @@ class Replay:
             # An object store dates files itself when they are moved, to the second.
             time.sleep(1)
         staged.move_to(self.inbox / staged.name)
+
+
+def _deliveries(folder: SharedPath) -> dict[int, SharedPath]:
+    return {int(part.name.partition("=")[2]): part for part in folder.children()}
