@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from metric_windows.columns import EVENT_TIME, GROUP, MESSAGE, METRIC, VALUE
+from metric_windows.columns import EVENT_TIME, GROUP, MESSAGE, METRIC, SERIES, VALUE
 from metric_windows.functions.arrays import evaluated_once
 from metric_windows.functions.avro import decode_avro, spark_type
 from metric_windows.functions.times import parse_event_time
@@ -48,7 +48,8 @@ class AvroMessages:
     def decode(self, records: DataFrame, body: str) -> DataFrame:
         """``records`` with the message fields read from their binary column ``body``, and ``is_malformed``."""
         decoded = records.withColumn("message", evaluated_once(decode_avro(body, self.schema)))
-        return _unpack(decoded.withColumn("is_malformed", F.isnull("message")))
+        messages = _unpack(decoded.withColumn("is_malformed", F.isnull("message")))
+        return messages.withColumns({name: F.make_valid_utf8(name) for name in SERIES})
 
 
 MessageFormat = JsonMessages | AvroMessages

@@ -12,6 +12,8 @@ from metric_windows.sources.filesystem import SharedPath
 from metric_windows.streaming.runner import cluster_tasks
 
 _DELIVERY = "delivery"
+# Parquet splits between row groups only. Small ones let many tasks share a delivery that few have written.
+_SPLITTABLE = {"parquet.block.row.count.limit": 25_000}
 
 
 class Replay:
@@ -30,7 +32,7 @@ class Replay:
         staging = folder / f"staging-{uuid.uuid4().hex}"
         new = rows.where(~delivery.isin(list(earlier))).select(*columns, delivery.alias(_DELIVERY))
         writer = new.coalesce(cluster_tasks(rows.sparkSession)).write.partitionBy(_DELIVERY)
-        writer.format(file_format).save(str(staging))
+        writer.format(file_format).options(**_SPLITTABLE).save(str(staging))
 
         self._staged = _deliveries(staging)
         self.numbers = sorted(self._staged)

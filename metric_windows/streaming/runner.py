@@ -69,13 +69,14 @@ class StreamSettings:
         return cls(state_partitions=min(1 + compressed_bytes // _MIN_PARTITION_BYTES, cores), rocksdb=False)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath | str) -> StreamingQuery:
-        """Start a stream. It takes a copy of the session's configuration, which itself stays as it was."""
-        conf = {_SHUFFLE_PARTITIONS: str(self.state_partitions or cluster_tasks(spark))}
-        conf |= _MERGE_SESSIONS_BEFORE_SHUFFLE
+        """Start a stream. It gets the tuning above where the session has none, and the session stays as it was."""
+        tuning = dict(_MERGE_SESSIONS_BEFORE_SHUFFLE)
         if self.rocksdb:
-            conf |= _ROCKSDB
+            tuning |= _ROCKSDB
         if SharedPath(spark, checkpoint).scheme == "file":
-            conf |= _MOUNTED_DISK
+            tuning |= _MOUNTED_DISK
+        conf = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
+        conf[_SHUFFLE_PARTITIONS] = str(self.state_partitions or cluster_tasks(spark))
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         with _configured(spark, conf):
             return writer.trigger(**trigger).option("checkpointLocation", str(checkpoint)).start()

@@ -29,13 +29,18 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FolderSink:
-    """JSON lines or Avro container files. Spark's log of the committed files makes this exactly-once."""
+    """JSON lines or Avro container files. Spark's log of the committed files makes this exactly-once.
+
+    ``options``, such as ``compression`` or ``retention``, are passed on to Spark's file sink.
+    """
 
     path: str
     encoding: Encoding = Encoding.JSON
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return rows.writeStream.format(self.encoding.file_format).options(path=self.path, **self.encoding.options)
+        options = {**self.encoding.options, **self.options, "path": self.path}
+        return rows.writeStream.format(self.encoding.file_format).options(**options)
 
     def read(self, spark: SparkSession, schema: str = VECTOR_SCHEMA) -> DataFrame:
         return flatten_window(spark.read.load(self.path, self.encoding.file_format, schema))

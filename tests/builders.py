@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metric_windows import Scaler
+from metric_windows.operators.joins import BROADCAST_LIMIT, SALTS
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import aggregate_cells, assign_windows
 from metric_windows.sources.registry import REGISTRY_SCHEMA
@@ -25,6 +26,15 @@ UNSCALED = Scaler(sum_mean=0.0, sum_std=1.0, avg_mean=0.0, avg_std=1.0)
 MESSAGE_SCHEMA = "metric_group_uid string, metric_uid string, event_time timestamp, metric_value double"
 
 
+def unusual_session(spark: SparkSession) -> SparkSession:
+    """A session that treats every table as too large to broadcast, in a time zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    session.conf.set(SALTS, "3")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 def at(seconds: float | None) -> datetime | None:
     return None if seconds is None else ORIGIN + timedelta(seconds=seconds)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from metric_windows.cli import SESSION_SETTINGS
-from metric_windows.operators.joins import BROADCAST_LIMIT, SALTS
+from tests.builders import unusual_session
 from tests.odd_archive import write_archive, write_odd_archive
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -32,12 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def unusual_spark(spark):
-    """A session that treats every table as too large to broadcast, in a time zone far from UTC."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT, "0")
-    session.conf.set(SALTS, "3")
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return session
+    return unusual_session(spark)
 
 
 @pytest.fixture(scope="session")

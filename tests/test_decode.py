@@ -86,6 +86,11 @@ def test_avro_bodies_decode_or_are_flagged(spark):
     ]
 
 
+def test_broken_utf8_in_an_avro_id_is_replaced(spark):
+    body = avro_message("g?", "m", time_text(3), 2.0).replace(b"?", b"\xff")
+    assert decoded(spark, [body], AvroMessages()) == [("g\ufffd", "m", 3, 2.0)]
+
+
 def test_avro_fields_come_from_the_declared_schema(spark):
     types = {
         "metric_value": "long",

@@ -1,35 +1,45 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from metric_windows.plans import messages, reports, scalers, side_streams, vector_streams, vectors
+from tests.builders import unusual_session
 from tests.comparison import assert_matches_sql
 from tests.exact_jobs import EXPECTED_SQL
 
-
-@pytest.mark.parametrize("job", EXPECTED_SQL)
-def test_on_the_sample_archive(spark, archives, job):
-    data_dir = str(archives / "sf0.001")
-    assert assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED_SQL[job]) > 0
-
-
-@pytest.mark.parametrize("job", EXPECTED_SQL)
-def test_on_odd_rows_without_broadcasts(unusual_spark, odd_archive, job):
-    assert assert_matches_sql(job(unusual_spark, odd_archive), odd_archive, EXPECTED_SQL[job]) > 0
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        vector_streams.folder_restart_resume,
-        vector_streams.topic_to_memory_vectors,
-        side_streams.stream_update_upsert,
-        messages.quarantine_bad_lines,
-        scalers.fit_global_scaler,
-        scalers.model_drift_report,
-        vectors.unemitted_tail_vectors,
-        reports.watermark_delay_loss,
-    ],
-)
-def test_on_tables_without_rows(spark, empty_archive, job):
-    assert_matches_sql(job(spark, empty_archive), empty_archive, EXPECTED_SQL[job])
+# Jobs that read back what they wrote, or that return rows even without input.
+ALSO_ON_EMPTY_TABLES = [
+    vector_streams.folder_restart_resume,
+    vector_streams.topic_to_memory_vectors,
+    side_streams.stream_update_upsert,
+    messages.quarantine_bad_lines,
+    scalers.fit_global_scaler,
+    scalers.model_drift_report,
+    vectors.unemitted_tail_vectors,
+    reports.watermark_delay_loss,
+]
+CASES = [(archive, job) for archive in ("sample", "odd") for job in EXPECTED_SQL]
+CASES += [("empty", job) for job in ALSO_ON_EMPTY_TABLES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, archives, odd_archive, empty_archive):
+    """The selected cases as futures. Small jobs mostly wait for their planning, so several run at a time."""
+    folders = {"sample": str(archives / "sf0.001"), "odd": odd_archive, "empty": empty_archive}
+
+    def compare(archive, job) -> int:
+        session = unusual_session(spark) if archive == "odd" else spark.newSession()
+        return assert_matches_sql(job(session, folders[archive]), folders[archive], EXPECTED_SQL[job])
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["archive"], case["job"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("archive", "job"), CASES)
+def test_job_matches_its_sql(comparisons, archive, job):
+    n_rows = comparisons[archive, job].result()
+    assert n_rows > 0 or archive == "empty"
