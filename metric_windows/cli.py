@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metric_windows.files.paths import SharedPath
 from metric_windows.operators.decode import AvroMessages, JsonMessages, MessageFormat
 from metric_windows.operators.records import Encoding
 from metric_windows.operators.vectors import PLACEHOLDER, SumKind
@@ -23,7 +24,6 @@ from metric_windows.plans import (
     windows,
 )
 from metric_windows.sources.feeds import Feed, FolderFeed, KafkaFeed, TopicFolderFeed
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.outputs import PublishedVectors
 from metric_windows.sources.scalers import save_scaler
 from metric_windows.streaming.job import VectorJob, VectorSpec

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metric_windows.sources.filesystem import SharedPath
+from metric_windows.files.paths import SharedPath
 
 _REVISION = "revision"
 _ATTEMPT = "attempt"

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metric_windows.sources.filesystem import SharedPath
+from metric_windows.files.paths import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, GROUP, LAYOUT, SLOTS, START
+from metric_windows.files.scratch import snapshot
 from metric_windows.functions.arrays import difference, dot
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.operators.history import gather_present, standardize_by_series
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.vectors import N_PRESENT
-from metric_windows.sources.scratch import snapshot
 
 ship_with_tasks(__name__)
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import GROUP, LAYOUT, START
+from metric_windows.files.scratch import snapshot
 from metric_windows.functions.arrays import evaluated_once, squared_distance
 from metric_windows.learning.families import FAMILY, MIN_FAMILY_WINDOWS, Z, family_id, principal_axes
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.registry import Registry
-from metric_windows.sources.scratch import snapshot
 
 
 @dataclass(frozen=True)

@@ -33,21 +33,25 @@ class Lookup:
     table: DataFrame
     key: str
     fits_broadcast: bool
+    keys_fit_broadcast: bool = False
     hot_keys: tuple = ()
 
     @classmethod
     def measured(cls, table: DataFrame, key: str) -> Self:
         """Scan the table once to choose the join. File sizes won't do, as compression hides the real size."""
-        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-        size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        return cls(table, key, size < _broadcast_limit(table.sparkSession))
+        sizes = (F.sum(F.octet_length(F.to_json(part))) for part in (F.struct(*table.columns), F.array(key)))
+        limit = _broadcast_limit(table.sparkSession)
+        table_fits, keys_fit = ((size or 0) < limit for size in table.agg(*sizes).collect()[0])
+        return cls(table, key, table_fits, keys_fit)
 
     def spreading(self, hot_keys: Iterable) -> Self:
         """This lookup with more hot keys. They change how the work is spread, never the result."""
         return replace(self, hot_keys=(*self.hot_keys, *hot_keys))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the table's columns. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        """``rows`` with the table's columns. ``how`` is ``inner``, ``left`` or ``left_semi``."""
+        if how == "left_semi" and self.keys_fit_broadcast:
+            return rows.join(F.broadcast(self.table.select(self.key)), self.key, how)
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
         # Unlike a hash of the row, this also spreads identical rows; unlike a random number, it is the same
@@ -87,6 +91,13 @@ class Lookup:
         return salted.join(copies.hint("merge"), [self.key, _SALT], how)
 
 
+def require_unique(table: DataFrame, key: str) -> DataFrame:
+    """The table, after checking that it suits a ``Lookup``. A repeated key would count every message twice."""
+    if repeated := table.groupBy(key).count().where(F.col("count") > 1).first():
+        raise ValueError(f"{key} {repeated[key]!r} is configured {repeated['count']} times")
+    return table
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that a ``Lookup`` should spread: at most 500, found by a sketch in one pass without shuffling rows."""
     top, n_rows = rows.where(F.isnotnull(key)).agg(most_frequent(key, _HOT_SHARE), F.count("*")).collect()[0]

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, COUNT, METRIC, VALUE
+from metric_windows.files.scratch import cached, snapshot
 from metric_windows.functions.values import MIN_DEVIATION, deviation
 from metric_windows.operators.joins import Lookup
-from metric_windows.sources.scratch import cached, snapshot
 
 
 def value_moments(measurements: DataFrame, *extra) -> DataFrame:

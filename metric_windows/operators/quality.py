@@ -4,17 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from metric_windows.columns import (
-    EVENT_TIME,
-    GROUP,
-    LAYOUT,
-    MESSAGE,
-    METRIC,
-    RECEIVED_AT,
-    SERIES,
-    START,
-    VALUE,
-)
+from metric_windows.columns import EVENT_TIME, GROUP, LAYOUT, MESSAGE, METRIC, RECEIVED_AT, SERIES, START, VALUE
 from metric_windows.functions.arrays import evaluated_once
 from metric_windows.functions.values import is_finite
 from metric_windows.operators.decode import JsonMessages, schema_from_example

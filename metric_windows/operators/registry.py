@@ -19,10 +19,10 @@ from metric_windows.columns import (
     METRICS,
     POSITION,
 )
+from metric_windows.files.scratch import snapshot
 from metric_windows.functions.times import SECOND_MS
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS
-from metric_windows.sources.scratch import snapshot
 
 
 class Registry(Lookup):

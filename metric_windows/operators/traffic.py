@@ -7,26 +7,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metric_windows.columns import END, EVENT_TIME, GROUP, INTERVAL_MS, LIST_LENGTH, METRIC, RECEIVED_AT, SERIES, START
+from metric_windows.files.scratch import snapshot
 from metric_windows.functions.times import MINUTE_MS, SECOND_MS, floor_time, micros_between, to_micros
 from metric_windows.functions.values import most_frequent
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.timeline import as_of, partitioned_by
 from metric_windows.operators.windows import DEFAULT_DELAY_MS, DEFAULT_WIDTH_MS, assign_windows, keep_measurements
-from metric_windows.sources.scratch import snapshot
 
 _MICROS_PER_SECOND = 1_000_000
 
 
-def delay_losses(readings: DataFrame, delays_seconds: Sequence[int], width_ms: int = DEFAULT_WIDTH_MS) -> DataFrame:
-    """How many readings each watermark delay would lose, given the order in which they really arrived.
+def delay_losses(
+    readings: DataFrame, registry: Registry, delays_seconds: Sequence[int], width_ms: int = DEFAULT_WIDTH_MS
+) -> DataFrame:
+    """How many registered readings each watermark delay would lose, given the order in which they really arrived.
 
     A reading is lost if one received strictly before it had already closed its window. Instead of sorting all
     readings by arrival, this finds each window's closing moment per delay and compares readings with that.
     """
     delays = sorted(set(delays_seconds))
     windowed = assign_windows(readings, width_ms)
-    closings = Lookup.measured(snapshot(_closing_moments(windowed, delays, width_ms)), END)
+    closings = Lookup.measured(snapshot(_closing_moments(windowed, registry, delays, width_ms)), END)
     arrival = F.unix_micros(RECEIVED_AT)
     per_window = closings.join(windowed).groupBy(END, GROUP).agg(
         F.count("*").alias("n"), *(F.count_if(arrival > F.col(f"closed_{d}")).alias(f"lost_{d}") for d in delays)
@@ -40,15 +42,16 @@ def delay_losses(readings: DataFrame, delays_seconds: Sequence[int], width_ms: i
         )
         for delay in delays
     ]
-    report = per_window.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    report = registry.keep_registered(per_window).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return report.withColumn("lost_share", F.try_divide("n_lost", "n_readings"))
 
 
-def _closing_moments(windowed: DataFrame, delays: Sequence[int], width_ms: int) -> DataFrame:
+def _closing_moments(windowed: DataFrame, registry: Registry, delays: Sequence[int], width_ms: int) -> DataFrame:
     """Per window end and delay, the first arrival of a reading timed at least that delay after the end."""
     tick_ms = math.gcd(width_ms, *(delay * SECOND_MS for delay in delays))
-    ticks = windowed.groupBy(END, floor_time(EVENT_TIME, tick_ms).alias("tick"))
-    first_arrivals = snapshot(ticks.agg(F.min(F.unix_micros(RECEIVED_AT)).alias("arrival")))
+    by_group = windowed.groupBy(END, floor_time(EVENT_TIME, tick_ms).alias("tick"), GROUP)
+    ticks = registry.keep_registered(by_group.agg(F.min(F.unix_micros(RECEIVED_AT)).alias("arrival")))
+    first_arrivals = snapshot(ticks.groupBy(END, "tick").agg(F.min("arrival").alias("arrival")))
     deadlines = first_arrivals.select(END, F.explode(F.lit(list(delays))).alias("delay"))
     deadline = F.unix_micros(END) + F.col("delay").cast("long") * _MICROS_PER_SECOND
     # With all times negated, "the least from here on" becomes "the greatest up to here".

@@ -24,12 +24,12 @@ from metric_windows.columns import (
     SUM_VECTOR,
     VECTOR_KEY,
 )
+from metric_windows.files.scratch import cached, snapshot
 from metric_windows.functions.arrays import align
 from metric_windows.functions.times import shift_time
 from metric_windows.operators.registry import Registry, is_listed
 from metric_windows.operators.scaling import Scaler
 from metric_windows.operators.windows import DEFAULT_DELAY_MS, aggregate_cells, assign_windows, window_key
-from metric_windows.sources.scratch import cached, snapshot
 
 # Stands in for a metric without values in a window. It is never scaled.
 PLACEHOLDER = -999999.0

@@ -7,12 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import CELL, GROUP
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.scratch import temporary_folder, work_folder
 from metric_windows.operators.joins import find_hot_keys
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import measured_cells
 from metric_windows.sources.archive import Archive
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.scratch import temporary_folder, work_folder
 from metric_windows.streaming.runner import StreamSettings
 
 # The default boundary between the past, on which jobs fit, and the present, to which they apply the fit.

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import GROUP, MESSAGE
+from metric_windows.files.scratch import work_folder
 from metric_windows.operators.conform import conform, rule_violations
 from metric_windows.operators.quality import check_lines, find_resent, schema_census
 from metric_windows.operators.records import with_avro_payload
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import write_sorted_out
-from metric_windows.sources.scratch import work_folder
 
 _RECORD_ID = ("partition_no", "record_offset")
 _LINE = ("line_id", "file_no", "line")

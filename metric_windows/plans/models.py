@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import GROUP, START
+from metric_windows.files.scratch import new_folder, store, work_folder
 from metric_windows.learning.families import complete_vectors, reconstruction_scores
 from metric_windows.learning.imputation import fill_placeholders
 from metric_windows.learning.incidents import LABEL, label_windows, score_windows, train_classifier, window_features
@@ -14,7 +15,6 @@ from metric_windows.operators.windows import aggregate_cells, assign_windows, me
 from metric_windows.plans.common import DEFAULT_CUTOFF
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import next_model_folder, publish_table
-from metric_windows.sources.scratch import new_folder, store, work_folder
 
 
 def operating_state_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

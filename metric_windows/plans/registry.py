@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import INTERVAL_MS, LIST_LENGTH, MESSAGE, POSITION
+from metric_windows.files.scratch import work_folder
 from metric_windows.operators.registry import describe, members
 from metric_windows.operators.registry_changes import apply_updates, position_changes
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.registry import RegistrySource, RegistryStore, load_registry
-from metric_windows.sources.scratch import work_folder
 
 
 def registry_members(spark: SparkSession, data_dir: str, config: RegistrySource | None = None) -> DataFrame:

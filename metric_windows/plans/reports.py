@@ -45,7 +45,7 @@ def unlisted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of six candidate watermark delays would lose, to choose one."""
     archive = Archive(spark, data_dir)
-    return delay_losses(archive.registry.keep_registered(archive.readings), delays_seconds=(0, 5, 30, 60, 300, 900))
+    return delay_losses(archive.readings, archive.registry, delays_seconds=(0, 5, 30, 60, 300, 900))
 
 
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, CELL_KEY, EVENT_TIME, SUM
+from metric_windows.files.scratch import work_folder
 from metric_windows.functions.times import ceil_time
 from metric_windows.operators.metric_scalers import fit_robust, fit_sigma_clipped
 from metric_windows.operators.scaling import (
@@ -23,7 +24,6 @@ from metric_windows.plans.common import DEFAULT_CUTOFF, active_cells
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import next_model_folder, publish_table
 from metric_windows.sources.scalers import load_all_scalers, load_scaler, save_scaler
-from metric_windows.sources.scratch import work_folder
 
 
 def fit_global_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import CELL, COUNT, END, EVENT_TIME, MESSAGE, METRIC
+from metric_windows.files.revisions import Revisions
 from metric_windows.operators.metric_scalers import value_moments
 from metric_windows.operators.windows import (
     aggregate_cells,
@@ -22,7 +23,6 @@ from metric_windows.operators.windows import (
 from metric_windows.plans.common import StreamRun
 from metric_windows.sources.archive import decode_feed
 from metric_windows.sources.feeds import stream_table
-from metric_windows.sources.revisions import Revisions
 from metric_windows.streaming.late import catch_late_messages
 from metric_windows.streaming.replay import Replay
 from metric_windows.streaming.runner import StreamSettings, once_per_step

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import RECEIVED_AT
+from metric_windows.files.scratch import snapshot
 from metric_windows.operators.decode import AvroMessages
 from metric_windows.operators.records import DEBUG_SCHEMA, VECTOR_SCHEMA, Encoding
 from metric_windows.operators.vectors import SumKind, build_vectors, corrections
@@ -20,7 +21,6 @@ from metric_windows.plans.common import DEFAULT_CUTOFF, StreamRun
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import Feed, FolderFeed, TopicFolderFeed
 from metric_windows.sources.scalers import load_all_scalers
-from metric_windows.sources.scratch import snapshot
 from metric_windows.streaming.job import VectorJob
 from metric_windows.streaming.replay import Replay
 from metric_windows.streaming.service import VectorService, request_stop

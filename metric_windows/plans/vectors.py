@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import MESSAGE
+from metric_windows.files.scratch import temporary_folder, work_folder
 from metric_windows.operators.conform import conform
 from metric_windows.operators.decode import JsonMessages
 from metric_windows.operators.history import forward_fill, series_scaled, stack_sequences
@@ -21,7 +22,6 @@ from metric_windows.operators.windows import aggregate_cells, assign_windows, me
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import FolderFeed
 from metric_windows.sources.outputs import PublishedVectors
-from metric_windows.sources.scratch import temporary_folder, work_folder
 
 
 def aligned_raw_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

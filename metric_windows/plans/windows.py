@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, CELL, CELL_KEY, END, INTERVAL_MS, LAYOUT, RECEIVED_AT, SUM
+from metric_windows.files.scratch import work_folder
 from metric_windows.functions.times import SECOND_MS, shift_time
 from metric_windows.operators.conform import normalize_by_range
 from metric_windows.operators.vectors import SumKind
@@ -19,7 +20,6 @@ from metric_windows.operators.windows import (
 from metric_windows.plans.common import active_cells
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import CellTable
-from metric_windows.sources.scratch import work_folder
 
 
 def window_metrics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

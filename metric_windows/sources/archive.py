@@ -6,12 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_windows.columns import EVENT_TIME, GROUP, METRIC, RECEIVED_AT, VALUE
+from metric_windows.files.paths import SharedPath
 from metric_windows.operators.conform import RULES_SCHEMA
 from metric_windows.operators.decode import AvroMessages, JsonMessages
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.sources.feeds import stream_table
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.registry import REGISTRY_SCHEMA, UPDATES_SCHEMA
 from metric_windows.sources.scalers import load_scaler
 

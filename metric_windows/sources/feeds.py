@@ -14,9 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from metric_windows.columns import MESSAGE
+from metric_windows.files.paths import SharedPath
 from metric_windows.functions.avro import AVRO_FILE_FORMAT
 from metric_windows.operators.decode import AvroMessages, MessageFormat, with_event_time
-from metric_windows.sources.filesystem import SharedPath
 
 StartingPoint = Literal["earliest", "latest"]
 

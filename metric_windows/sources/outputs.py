@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import CELL, CELL_KEY, COUNT, END, GROUP, METRIC, START, SUM
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import cached
 from metric_windows.operators.records import VECTOR_SCHEMA, Encoding, flatten_window, nest_window
 from metric_windows.operators.windows import with_mean
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import cached
 
 
 class PublishedVectors:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import CONFIGURED_INTERVAL_MS, GROUP, METRICS
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
 from metric_windows.operators.registry_changes import apply_updates
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
 
 _SETTINGS = f"{METRICS} array<string>, {CONFIGURED_INTERVAL_MS} int"
 REGISTRY_SCHEMA = f"{GROUP} string, {_SETTINGS}"

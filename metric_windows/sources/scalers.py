@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metric_windows.files.paths import SharedPath
 from metric_windows.operators.scaling import Scaler
-from metric_windows.sources.filesystem import SharedPath
 
 _MODEL_SCHEMA = "model_id bigint, n_samples bigint, sum_mean double, sum_std double, avg_mean double, avg_std double"
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metric_windows.columns import INTERVAL_MS, VALUE
+from metric_windows.columns import GROUP, INTERVAL_MS, METRIC, VALUE
+from metric_windows.files.scratch import snapshot
 from metric_windows.operators.conform import RULES_SCHEMA, conform
 from metric_windows.operators.decode import JsonMessages, MessageFormat
+from metric_windows.operators.joins import require_unique
 from metric_windows.operators.records import nest_window
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler, fit_scaler
@@ -32,7 +34,6 @@ from metric_windows.operators.windows import (
 from metric_windows.sources.feeds import Feed
 from metric_windows.sources.registry import RegistrySource, load_registry
 from metric_windows.sources.scalers import load_scaler
-from metric_windows.sources.scratch import snapshot
 from metric_windows.streaming.runner import StreamSettings, wait_for
 from metric_windows.streaming.sinks import Sink
 from metric_windows.streaming.state import open_cells
@@ -88,7 +89,7 @@ class VectorSpec:
     def _cells(self, messages: DataFrame, registry: Registry, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
         messages = messages.withColumn("sent_value", F.col(VALUE))
         if self.value_rules:
-            rules = messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules)
+            rules = require_unique(messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules), METRIC)
             messages = conform(messages, snapshot(rules) if messages.isStreaming else rules)
         if self.width_ms is None:
             windowed = assign_windows(registry.join(messages), F.col(INTERVAL_MS))
@@ -112,7 +113,7 @@ class VectorSpec:
     def _load_registry(self, spark: SparkSession, frozen: bool) -> Registry:
         registry = self.registry
         if not isinstance(registry, Registry):
-            entries = load_registry(spark, registry)
+            entries = require_unique(load_registry(spark, registry), GROUP)
             registry = Registry.frozen(entries) if frozen else Registry.of(entries)
         return registry.spreading(self.hot_groups)
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import END, EVENT_TIME
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import cached
 from metric_windows.operators.windows import DEFAULT_DELAY_MS
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import cached
 from metric_windows.streaming.runner import StreamSettings, once_per_step
 
 

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metric_windows.files.paths import SharedPath
 from metric_windows.functions.times import SECOND_MS
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.streaming.runner import cluster_tasks
 
 _DELIVERY = "delivery"

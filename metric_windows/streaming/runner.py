@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import is_local
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import is_local
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
@@ -38,7 +38,7 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessi
 # Compressed input bytes per step and state partition: the least that is worth the files which the partition
 # commits at every step, and the most whose state may stay on the heap.
 _MIN_PARTITION_BYTES = 128 * 1024
-_MAX_PARTITION_BYTES_ON_HEAP = 16 * 1024 * 1024
+_MAX_PARTITION_BYTES_ON_HEAP = 8 * 1024 * 1024
 
 _session_lock = threading.Lock()
 

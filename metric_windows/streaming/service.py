@@ -9,11 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.scratch import snapshot
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.registry_changes import apply_updates
-from metric_windows.sources.filesystem import SharedPath
 from metric_windows.sources.registry import UPDATES_SCHEMA, load_registry
-from metric_windows.sources.scratch import snapshot
 from metric_windows.streaming.job import VectorJob
 
 _AS_SOON_AS_POSSIBLE = "0 seconds"
@@ -64,10 +64,11 @@ class VectorService:
         if self._stop_requests() - self._earlier_requests:
             return False
         if self._live:
-            was_broadcast = self._live.registry.fits_broadcast
+            before = self._live.registry
             self._live.refresh()
-            if was_broadcast and not self._live.registry.fits_broadcast:
-                # The kind of join is fixed at the start, so resume from the checkpoint with the salted one.
+            now = self._live.registry
+            if (now.fits_broadcast, now.keys_fit_broadcast) != (before.fits_broadcast, before.keys_fit_broadcast):
+                # The kind of join is fixed at the start, so resume from the checkpoint with the other one.
                 self._stop()
                 self._start()
         return True

@@ -7,6 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
 from metric_windows.operators.records import (
     VECTOR_SCHEMA,
     Encoding,
@@ -15,8 +17,6 @@ from metric_windows.operators.records import (
     from_records,
     to_records,
 )
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
 from metric_windows.streaming.runner import once_per_step
 
 AVRO_SCHEMA_FILE = "_schema.avsc"

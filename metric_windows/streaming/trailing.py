@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metric_windows.columns import AVG, CELL_KEY, END, GROUP, METRIC, START
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import cached
 from metric_windows.operators.history import DEFAULT_BASELINE_MS, trailing_scores
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import cached
 from metric_windows.streaming.runner import once_per_step
 
 

@@ -4,27 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metric_windows.columns import (
-    AVG_VECTOR,
-    COUNT,
-    END,
-    GROUP,
-    LAYOUT,
-    SLOTS,
-    START,
-    SUM,
-    SUM_VECTOR,
-    VECTOR_KEY,
-)
+from metric_windows.columns import AVG_VECTOR, COUNT, END, GROUP, LAYOUT, SLOTS, START, SUM, SUM_VECTOR, VECTOR_KEY
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import cached
 from metric_windows.functions.arrays import align
 from metric_windows.functions.times import HOUR_MS
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.operators.vectors import gather, scaled_features
 from metric_windows.operators.windows import aggregate_cells
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import cached
 from metric_windows.streaming.runner import once_per_step
 
 # Hours share partitions in a cycle of 30 days, so that wild clocks can't create partitions without bound.

@@ -131,7 +131,9 @@ def test_delay_losses_follow_the_order_of_arrival(spark):
         return delay, len(readings), len(lost), len(set(lost)), len(lost) / len(readings)
 
     rows = [(group, None, at(time), None, at(received)) for group, time, received in readings]
-    found = delay_losses(table(spark, rows, f"{MESSAGE_SCHEMA}, received_at timestamp"), [0, 27, 300, 900])
+    fast_stranger = ("stranger", None, at(99_999), None, at(-9000))
+    arrived = table(spark, [*rows, fast_stranger], f"{MESSAGE_SCHEMA}, received_at timestamp")
+    found = delay_losses(arrived, registry(spark, g=METRICS, h=METRICS), [0, 27, 300, 900])
     assert rows_of(found) == [losses(delay) for delay in (0, 27, 300, 900)]
 
 

@@ -61,7 +61,8 @@ def test_a_table_is_judged_by_its_real_size_and_not_by_its_file(spark, tmp_path)
     session.conf.set(BROADCAST_LIMIT, 100_000)
     add_rows(tmp_path, [(key, "x" * 1_000) for key in range(200)], "key int, text string")
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 10_000
-    assert not Lookup.measured(session.read.parquet(str(tmp_path)), "key").fits_broadcast
+    lookup = Lookup.measured(session.read.parquet(str(tmp_path)), "key")
+    assert lookup.keys_fit_broadcast and not lookup.fits_broadcast
 
 
 def test_a_hot_key_is_found_and_spread_even_without_adaptive_execution(spark):

@@ -8,12 +8,12 @@ from pytest import approx
 
 from metric_windows import PLACEHOLDER, StreamSettings
 from metric_windows.columns import AVG_VECTOR, COUNT, EVENT_TIME, GROUP, LAYOUT, START
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.revisions import Revisions
 from metric_windows.operators.history import trailing_scores
 from metric_windows.operators.metric_scalers import value_moments
 from metric_windows.operators.windows import aggregate_cells, assign_windows, drop_resent, with_watermark
 from metric_windows.sources.feeds import stream_table
-from metric_windows.sources.filesystem import SharedPath
-from metric_windows.sources.revisions import Revisions
 from metric_windows.streaming.late import catch_late_messages
 from metric_windows.streaming.replay import Replay
 from metric_windows.streaming.runner import once_per_step

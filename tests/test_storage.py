@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from metric_windows import Encoding, VectorSpec
 from metric_windows.columns import AVG, COUNT, START
+from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import shared_root, temporary_folder
 from metric_windows.sources.outputs import CellTable, PublishedVectors, write_sorted_out
-from metric_windows.sources.revisions import Revisions
-from metric_windows.sources.scratch import shared_root, temporary_folder
 from tests.builders import UNSCALED, cells, messages, rows_of, table
 
 PAIRS = "key int, value int"

@@ -16,7 +16,7 @@ from metric_windows.operators.vectors import (
     unpack_vectors,
 )
 from metric_windows.operators.windows import assign_windows
-from tests.builders import UNSCALED, cells, messages, registry, rows_of
+from tests.builders import UNSCALED, cells, entries, messages, registry, rows_of
 
 
 def vectors(spark, sent, metrics, **choices):
@@ -102,3 +102,9 @@ def test_corrections_ignore_rounding_noise(spark):
         (5, [1.0], "revised"),
         (10, [2.0], "missing"),
     ]
+
+
+def test_a_group_that_is_configured_twice_is_refused(spark):
+    once = entries(spark, {"g": ["m"]})
+    with pytest.raises(ValueError, match="'g' is configured 2 times"):
+        VectorSpec(registry=once.union(once), model=UNSCALED).vectors(messages(spark, []))
