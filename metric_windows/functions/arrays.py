@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 
 def align(layout: Column | str, metrics: Column, values: Column) -> Column:
-    """The ``values`` of some distinct ``metrics`` of a layout, in the layout's order; null for its other metrics.
+    """The ``values`` of distinct ``metrics`` at their places in a layout, with null at its other places.
 
     The absent metrics are appended and all are sorted, since a lookup per position would take quadratic time.
     """
-    pairs = F.arrays_zip(F.array_union(metrics, layout).alias("metric"), values.alias("value"))
-    return F.sort_array(pairs)["value"]
+    everyone = F.array_union(metrics, layout)
+    pairs = F.sort_array(F.arrays_zip(everyone.alias("metric"), values.alias("value")))
+    listed = F.filter(pairs, lambda pair: F.array_contains(layout, pair["metric"]))
+    return F.when(F.size(everyone) == F.size(layout), pairs).otherwise(listed)["value"]
 
 
 def total(numbers: Column) -> Column:

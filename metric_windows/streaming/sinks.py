@@ -109,8 +109,9 @@ class MemorySink:
     """An in-memory table that the session's SQL can query by ``name``.
 
     It is cached across the executors and backed by files beside the checkpoint, so it can outgrow one machine
-    and survives lost executors and restarts. ``distributed=False`` uses Spark's own memory sink instead, which
-    gathers all rows in the application's process and can't resume: good for trying things out.
+    and survives lost executors and restarts. Each step renews the whole cache, which suits finite runs and slow
+    triggers. ``distributed=False`` uses Spark's own memory sink instead, which gathers all rows in the
+    application's process and can't resume: good for trying things out.
     """
 
     name: str = "anomalies"

@@ -64,11 +64,9 @@ class VectorTable:
 
 def _combined_slots() -> Column:
     """A row's slots plus its ``old`` ones. Those are matched by metric, as the layout may have changed since."""
-    old = F.arrays_zip(F.col("old")[LAYOUT].alias("metric"), F.col("old")[SLOTS].alias("slot"))
-    still_listed = F.filter(old, lambda entry: F.array_contains(LAYOUT, entry["metric"]))
-    realigned = align(LAYOUT, still_listed["metric"], still_listed["slot"])
-    old_slots = F.when(F.col("old")[LAYOUT] == F.col(LAYOUT), F.col("old")[SLOTS]).otherwise(realigned)
-    return F.when(F.isnull("old"), F.col(SLOTS)).otherwise(F.zip_with(SLOTS, old_slots, _add_slots))
+    old = F.col("old")
+    old_slots = align(LAYOUT, old[LAYOUT], old[SLOTS])
+    return F.when(old.isNull(), F.col(SLOTS)).otherwise(F.zip_with(SLOTS, old_slots, _add_slots))
 
 
 def _add_slots(new: Column, old: Column) -> Column:

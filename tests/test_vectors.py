@@ -4,9 +4,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from metric_windows import PLACEHOLDER, Scaler, SumKind, VectorSpec
 from metric_windows.columns import AVG, AVG_VECTOR, END, GROUP, LAYOUT, METRIC, START, SUM, SUM_VECTOR
+from metric_windows.functions.arrays import align
 from metric_windows.operators.vectors import (
     build_vectors,
     corrections,
@@ -75,6 +77,11 @@ def test_every_value_of_a_wide_sparse_group_lands_on_its_position(request, sessi
     assert means == [int(metric[3:]) if int(metric[3:]) in numbers else PLACEHOLDER for metric in layout]
 
 
+def test_a_metric_that_has_left_the_layout_shifts_no_position(spark):
+    aligned = align(F.lit(["b", "c", "d"]), F.lit(["d", "a", "b"]), F.lit([4, 1, 2]))
+    assert spark.range(1).select(aligned).first()[0] == [2, None, 4]
+
+
 def test_counts_tell_a_real_value_from_the_placeholder(spark):
     gathered = gather(cells(spark, [("g", "a", 0, PLACEHOLDER)]), registry(spark, g=["a", "b"]))
     assert rows_of(raw_vectors(gathered), "value_counts", "sum_values") == [([1, 0], [PLACEHOLDER] * 2)]
