@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metric_windows.columns import GROUP, LAYOUT, START
 from metric_windows.files.scratch import snapshot
-from metric_windows.functions.arrays import evaluated_once, squared_distance
+from metric_windows.functions.arrays import evaluated_once, squared_distance, total
 from metric_windows.learning.families import FAMILY, MIN_FAMILY_WINDOWS, Z, family_id, principal_axes
 from metric_windows.operators.joins import Lookup
 from metric_windows.operators.registry import Registry
@@ -16,7 +16,7 @@ from metric_windows.operators.registry import Registry
 
 @dataclass(frozen=True)
 class OperatingStates:
-    """Per family, the ``centers`` that sort its vectors into states, and the ``means`` of those states."""
+    """Per family, the ``centers`` that sort its vectors into states, and those states' ``means`` and ``sizes``."""
 
     families: Lookup
 
@@ -27,9 +27,11 @@ class OperatingStates:
         return placed.select(GROUP, START, "state_no", F.sqrt(squared_distance(Z, mean)).alias("distance"))
 
     def means(self, registry: Registry) -> DataFrame:
-        """One row per family and state, with the layout that its ``mean`` follows."""
+        """One row per family and state that has windows, with the layout that its ``mean`` follows."""
         layouts = registry.table.select(LAYOUT).distinct().select(family_id(), LAYOUT)
-        return self.families.join(layouts).select(FAMILY, LAYOUT, F.posexplode("means").alias("state_no", "mean"))
+        states = self.families.join(layouts).select("*", F.posexplode("means").alias("state_no", "mean"))
+        sized = states.select(FAMILY, LAYOUT, "state_no", F.get("sizes", "state_no").alias("n_windows"), "mean")
+        return sized.where(F.col("n_windows") > 0)
 
 
 def fit_states(
@@ -55,7 +57,7 @@ def fit_states(
     families = replace(families, table=snapshot(_lloyd_pass(vectors, families)))
     for _ in range(max_passes):
         following = snapshot(_lloyd_pass(vectors, families))
-        moved_share = following.agg(F.sum("n_moved") / F.sum("n")).collect()[0][0]
+        moved_share = following.agg(F.sum("n_moved") / F.sum(total(F.col("sizes")))).collect()[0][0]
         if (moved_share or 0.0) <= tolerance:
             break
         families = replace(families, table=following)
@@ -75,15 +77,20 @@ def _lloyd_pass(vectors: DataFrame, families: Lookup) -> DataFrame:
     coordinates = numbers.groupBy(FAMILY, "state_no", "place").agg(
         F.avg("number").alias("number"), F.count("*").alias("members"), F.count_if("moved").alias("newcomers")
     )
-    once_per_state = F.col("place") == 0
     aggregates = {
-        "flat": F.sort_array(F.collect_list(F.struct("state_no", "place", "number")))["number"],
-        "n_members": F.sum(F.when(once_per_state, F.col("members"))),
-        "n_newcomers": F.sum(F.when(once_per_state, F.col("newcomers"))),
+        "coordinates": F.sort_array(F.collect_list(F.struct("state_no", "place", "number", "members"))),
+        "n_newcomers": F.sum(F.when(F.col("place") == 0, F.col("newcomers"))),
     }
-    # A state that has lost all its vectors has no coordinates and so drops out.
-    width = F.size(F.get("means", 0))
-    means = F.transform(F.sequence(F.lit(1), F.size("flat"), width), lambda first: F.slice("flat", first, width))
-    averaged = families.summarize(coordinates, [], aggregates)
-    following = averaged.select(FAMILY, "means", means, "n_members", "n_newcomers")
-    return following.toDF(FAMILY, "centers", "means", "n", "n_moved")
+
+    def state(center: Column, state_no: Column) -> Column:
+        """A state that has no vectors stays where it was, so that all states keep their numbers."""
+        own = F.filter("coordinates", lambda coordinate: coordinate["state_no"] == state_no)
+        mean = F.when(F.size(own) > 0, own["number"]).otherwise(center)
+        return F.struct(mean.alias("mean"), F.coalesce(F.get(own, 0)["members"], F.lit(0)).alias("size"))
+
+    return (
+        families.summarize(coordinates, [], aggregates)
+        .select(FAMILY, F.col("means").alias("centers"), F.transform("means", state).alias("states"), "n_newcomers")
+        .select(FAMILY, "centers", "states.mean", "states.size", "n_newcomers")
+        .toDF(FAMILY, "centers", "means", "sizes", "n_moved")
+    )

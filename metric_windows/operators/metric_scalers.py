@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, COUNT, METRIC, VALUE
@@ -12,7 +12,7 @@ from metric_windows.functions.values import MIN_DEVIATION, deviation
 from metric_windows.operators.joins import Lookup
 
 
-def value_moments(measurements: DataFrame, *extra) -> DataFrame:
+def value_moments(measurements: DataFrame, *extra: Column) -> DataFrame:
     """Count, mean and sample deviation of each metric's raw values. On a stream they keep running."""
     moments = F.count(VALUE).alias(COUNT), F.avg(VALUE).alias("value_mean"), deviation(VALUE).alias("value_std")
     return measurements.groupBy(METRIC).agg(*moments, *extra)
@@ -47,7 +47,7 @@ def fit_sigma_clipped(cells: DataFrame, sigmas: float = 3.0, max_clips: int = 10
     return reduce(DataFrame.unionByName, final).select(METRIC, "n_samples", "n_kept", "n_rounds", "avg_mean", "avg_std")
 
 
-def _clipping_pass(samples: DataFrame, sigmas: float, n_samples) -> DataFrame:
+def _clipping_pass(samples: DataFrame, sigmas: float, n_samples: Column) -> DataFrame:
     fit = samples.groupBy(METRIC).agg(
         n_samples.alias("n_samples"),
         F.count(AVG).alias("n_kept"),
@@ -59,5 +59,5 @@ def _clipping_pass(samples: DataFrame, sigmas: float, n_samples) -> DataFrame:
     return fit.withColumn("has_outliers", _is_outlier("lowest", sigmas) | _is_outlier("highest", sigmas))
 
 
-def _is_outlier(value: str, sigmas: float):
+def _is_outlier(value: str, sigmas: float) -> Column:
     return F.abs(F.col(value) - F.col("avg_mean")) > sigmas * F.col("avg_std") + MIN_DEVIATION

@@ -16,6 +16,10 @@ from metric_windows.functions.values import deviation
 # The features by their short name, in the order in which a Spark ML model holds them.
 FEATURES = {"sum": SUM, "avg": AVG}
 
+_DRIFT_SCHEMA = (
+    "model_id bigint, feature string, n_samples bigint, scaled_mean double, scaled_std double, n_beyond_three bigint"
+)
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -100,23 +104,12 @@ def drift_report(cells: DataFrame, scalers: Sequence[Scaler]) -> DataFrame:
 
     Scaling is linear, so the scaled moments follow from the raw ones, and one pass serves all models.
     """
-    aggregates, lines = [], []
-    for feature, column in FEATURES.items():
-        aggregates.append(
-            F.struct(
-                F.count(column).alias("n"), F.avg(column).alias("mean"), F.stddev_samp(column).alias("std")
-            ).alias(feature)
-        )
-        for i, scaler in enumerate(scalers):
-            mean, std = scaler.parameters(feature)
-            beyond = f"{feature}_beyond_{i}"
-            aggregates.append(F.count_if(F.abs(_scale(F.col(column), mean, std)) > 3).alias(beyond))
-            raw = F.col(feature)
-            scaled_mean, scaled_std = _scale(raw["mean"], mean, std), _scale(raw["std"], 0.0, abs(std))
-            lines.append(F.struct(F.lit(scaler.model_id), F.lit(feature), raw["n"], scaled_mean, scaled_std, beyond))
-    line_type = (
-        "struct<model_id bigint, feature string, n_samples bigint, "
-        "scaled_mean double, scaled_std double, n_beyond_three bigint>"
-    )
-    report = F.array(*(line.cast(line_type) for line in lines)).cast(f"array<{line_type}>")
-    return cells.agg(*aggregates).select(F.inline(report))
+
+    def line(scaler: Scaler, feature: str) -> Column:
+        value, (mean, std) = F.col(FEATURES[feature]), scaler.parameters(feature)
+        scaled_mean, scaled_std = _scale(F.avg(value), mean, std), _scale(F.stddev_samp(value), 0.0, abs(std))
+        beyond_three = F.count_if(F.abs(_scale(value, mean, std)) > 3)
+        return F.struct(F.lit(scaler.model_id), F.lit(feature), F.count(value), scaled_mean, scaled_std, beyond_three)
+
+    lines = F.array(*(line(scaler, feature) for scaler in scalers for feature in FEATURES))
+    return cells.agg(lines.cast(f"array<struct<{_DRIFT_SCHEMA}>>").alias("lines")).select(F.inline("lines"))

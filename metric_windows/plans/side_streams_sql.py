@@ -34,7 +34,7 @@ SILENCE_ALERTS = statement(
     REGISTERED_CELLS,
     """
 spells AS (
-    SELECT g, t, count(*) FILTER (gap > 60000000) OVER (PARTITION BY g ORDER BY t) AS spell
+    SELECT g, t, sum(if(gap > 60000000, 1, 0)) OVER (PARTITION BY g ORDER BY t) AS spell
     FROM (SELECT g, t, t - lag(t) OVER (PARTITION BY g ORDER BY t) AS gap FROM kept)
 )""",
     """

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -70,7 +70,7 @@ class KafkaFeed:
     def stream(self, spark: SparkSession, message_format: MessageFormat, checkpoint: str) -> DataFrame:
         return self._messages(spark.readStream.option("startingOffsets", self.start), message_format)
 
-    def _messages(self, reader, message_format: MessageFormat) -> DataFrame:
+    def _messages(self, reader: DataFrameReader | DataStreamReader, message_format: MessageFormat) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
@@ -132,7 +132,7 @@ def _watchable(spark: SparkSession, location: str) -> str:
     return str(path.parent / f"{{{path.name}}}") if path.is_file() else location
 
 
-def _file_messages(reader, path: str, message_format: MessageFormat) -> DataFrame:
+def _file_messages(reader: DataFrameReader | DataStreamReader, path: str, message_format: MessageFormat) -> DataFrame:
     if isinstance(message_format, AvroMessages):
         messages = with_event_time(reader.load(path, AVRO_FILE_FORMAT, message_format.spark_schema))
     else:
@@ -141,5 +141,5 @@ def _file_messages(reader, path: str, message_format: MessageFormat) -> DataFram
     return messages.select(*MESSAGE)
 
 
-def _written_ms():
+def _written_ms() -> Column:
     return F.unix_millis("_metadata.file_modification_time")

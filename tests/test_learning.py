@@ -6,11 +6,14 @@ import random
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pytest import approx
 
 from metric_windows import PLACEHOLDER
 from metric_windows.columns import AVG, GROUP, LAYOUT, METRIC, SERIES, START
+from metric_windows.learning.families import complete_vectors
 from metric_windows.learning.imputation import fill_placeholders
 from metric_windows.learning.incidents import LABEL, label_windows
+from metric_windows.learning.states import fit_states
 from metric_windows.plans import models
 from metric_windows.plans.common import active_cells
 from metric_windows.plans.common_sql import ACTIVE_CELLS, CUTOFF, statement, z_score
@@ -70,6 +73,15 @@ def test_operating_states_are_settled_and_explain_much_of_the_spread(unusual_spa
     assert within <= 0.7 * overall
 
 
+def test_a_state_without_vectors_does_not_shift_the_means_of_the_others(spark):
+    on_or_off = [("g", "m", 5 * i, float(i % 2)) for i in range(40)]
+    groups = registry(spark, g=["m"])
+    vectors = complete_vectors(cells(spark, on_or_off), groups)
+    states = fit_states(vectors, n_states=3, tolerance=1.0)
+    assert rows_of(states.assign(vectors), "distance") == [approx((0.0,))] * 40
+    assert rows_of(states.means(groups), "state_no", "n_windows") == [(0, 20), (2, 20)]
+
+
 def test_the_classifier_ranks_later_incidents_above_calm_windows(spark, archives):
     data_dir = str(archives / "sf0.01")
     scored = models.incident_classifier(spark, data_dir)
