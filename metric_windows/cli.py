@@ -141,7 +141,7 @@ def _message_format(spark: SparkSession, options: argparse.Namespace) -> Message
 
 
 def _choices(options: argparse.Namespace) -> dict:
-    names = ("registry", "model", "placeholder", "sum_kind", "width_ms", "value_rules", "drop_resent")
+    names = ("registry", "model", "placeholder", "sum_kind", "width_ms", "slide_ms", "value_rules", "drop_resent")
     return {name: getattr(options, name) for name in names}
 
 
@@ -212,6 +212,7 @@ def _vector_options(add: Callable) -> None:
     add("--placeholder", type=float, default=PLACEHOLDER, help="stands in for a metric without values")
     add("--sum", dest="sum_kind", type=SumKind, choices=list(SumKind), default=SumKind.PER_ENTRY)
     add("--width-ms", type=_width, default=DEFAULT_WIDTH_MS, help=f"of the windows, or {_PER_GROUP}")
+    add("--slide-ms", type=int, help="start a window this often, so that windows overlap")
     add("--value-rules", help="a Parquet table of ranges to enforce")
     add("--drop-resent", action="store_true", help="count the copies of a message once")
 

@@ -25,9 +25,10 @@ _SALT = "join_salt"
 class Lookup:
     """A table with a unique ``key``, and how to join it.
 
-    A table that was measured to fit the broadcast limit is broadcast. A larger one is joined through a salted
-    shuffle, which spreads every key over a few tasks. In a batch, adaptive execution splits those that are still
-    too large. In a stream it can't, so there the ``hot_keys`` are named and spread over thousands of tasks.
+    A table that was measured to fit the broadcast limit is broadcast; for a mere filter, its keys are enough. A
+    larger one is joined through a salted shuffle, which spreads every key over a few tasks. In a batch, adaptive
+    execution splits those that are still too large. In a stream it can't, so there the ``hot_keys`` are named and
+    spread over thousands of tasks.
     """
 
     table: DataFrame

@@ -28,16 +28,25 @@ DEFAULT_WIDTH_MS = 5 * SECOND_MS
 DEFAULT_DELAY_MS = 30 * SECOND_MS
 
 
-def assign_windows(messages: DataFrame, width_ms: int | Column = DEFAULT_WIDTH_MS) -> DataFrame:
-    """The messages that have a group and a time, each with its tumbling window.
+def assign_windows(
+    messages: DataFrame, width_ms: int | Column = DEFAULT_WIDTH_MS, slide_ms: int | None = None
+) -> DataFrame:
+    """The messages that have a group and a time, each with its window.
 
-    Unlike ``functions.window``, this takes a column as the width too, so each group can have its own.
+    Unlike ``functions.window``, this takes a column as the width too, so each group can have its own. Windows
+    that are wider than ``slide_ms`` start that often and overlap, and a message gets a row for each.
     """
-    if isinstance(width_ms, int) and width_ms <= 0:
-        raise ValueError(f"a window's width must be positive, not {width_ms} ms")
-    start = floor_time(EVENT_TIME, width_ms)
+    if any(isinstance(length, int) and length <= 0 for length in (width_ms, slide_ms)):
+        raise ValueError("a window's width and slide must be positive")
     placed = messages.where(F.isnotnull(GROUP) & F.isnotnull(EVENT_TIME))
-    return placed.withColumns({START: start, END: shift_time(start, width_ms)})
+    if slide_ms is None:
+        start = floor_time(EVENT_TIME, width_ms)
+        return placed.withColumns({START: start, END: shift_time(start, width_ms)})
+    step_ms = F.least(F.lit(slide_ms), F.lit(width_ms))
+    ended, latest = (F.unix_millis(floor_time(shift_time(EVENT_TIME, -ago), step_ms)) for ago in (width_ms, 0))
+    copies = placed.withColumn(START, F.explode(F.sequence(ended + step_ms, latest, step_ms)))
+    start = F.timestamp_millis(START)
+    return copies.withColumns({START: start, END: shift_time(start, width_ms)})
 
 
 def with_watermark(windowed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:

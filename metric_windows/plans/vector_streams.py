@@ -110,6 +110,14 @@ def group_interval_stream_vectors(spark: SparkSession, data_dir: str, work_dir:
     return sink.read(spark)
 
 
+def topic_sliding_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the JSON topic in 15-second windows that start every five, which leaves fewer placeholders."""
+    run = StreamRun(spark, data_dir, "topic_records", work_dir)
+    sink = FolderSink(run.output)
+    _backlog_job(run, sink, width_ms=15_000, slide_ms=5_000).run(spark)
+    return sink.read(spark)
+
+
 def topic_conformed_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the JSON topic with all cleaning switched on: copies count once, and the range rules are enforced."""
     run = StreamRun(spark, data_dir, "topic_records", work_dir)

@@ -95,6 +95,19 @@ WHERE correction = 'missing' OR list_bool_or([
 ])""",
 )
 
+SLIDING_TOPIC_VECTORS = statement(
+    TOPIC_MESSAGES,
+    REGISTRY,
+    _ARRIVED,
+    """
+kept AS (
+    SELECT * REPLACE (w - back AS w, w - back + 15000000 AS e)
+    FROM (SELECT *, unnest([0, 5000000, 10000000]) AS back FROM arrived)
+)""",
+    _SLOTS_AND_MODEL,
+    scaled_vectors(CLOSED),
+)
+
 CONFORMED_TOPIC_VECTORS = statement(
     json_messages("topic_records", "try(decode(payload))", "sent"),
     conformed("SELECT DISTINCT g, m, t, v FROM sent"),

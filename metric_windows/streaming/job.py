@@ -49,6 +49,7 @@ class VectorSpec:
         placeholder: stands in for a metric without values in a window.
         sum_kind: whether sums are plain or count once per registry entry.
         width_ms: the window width of all groups; ``None`` gives each group its width from the registry.
+        slide_ms: makes windows overlap by starting one this often, which smooths sparse metrics.
         value_rules: the path of a Parquet table of ranges to enforce first; see ``conform``.
         drop_resent: count the copies of a message once.
         debug: give each window's reported metrics, raw and scaled, instead of its aligned vector.
@@ -61,6 +62,7 @@ class VectorSpec:
     placeholder: float = PLACEHOLDER
     sum_kind: SumKind = SumKind.PER_ENTRY
     width_ms: int | None = DEFAULT_WIDTH_MS
+    slide_ms: int | None = None
     value_rules: str | None = None
     drop_resent: bool = False
     debug: bool = False
@@ -92,12 +94,12 @@ class VectorSpec:
             rules = require_unique(messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules), METRIC)
             messages = conform(messages, snapshot(rules) if messages.isStreaming else rules)
         if self.width_ms is None:
-            windowed = assign_windows(registry.join(messages), F.col(INTERVAL_MS))
+            messages = registry.join(messages)
         elif messages.isStreaming:
             # A batch drops unknown groups after aggregating. Here their clocks must not reach the watermark.
-            windowed = assign_windows(registry.keep_registered(messages), self.width_ms)
-        else:
-            windowed = assign_windows(messages, self.width_ms)
+            messages = registry.keep_registered(messages)
+        width_ms = F.col(INTERVAL_MS) if self.width_ms is None else self.width_ms
+        windowed = assign_windows(messages, width_ms, self.slide_ms)
         if messages.isStreaming:
             windowed = with_watermark(windowed, delay_ms)
         return aggregate_cells(drop_resent(windowed, "sent_value") if self.drop_resent else windowed)
@@ -124,7 +126,7 @@ class VectorJob(VectorSpec):
 
     The registry and the model are loaded at each start. A start on an existing checkpoint resumes: open windows
     carry over, nothing is read or written twice, and what closes from then on is scaled by the model just
-    loaded. The window width and ``drop_resent`` shape the state, so changing them needs a new checkpoint.
+    loaded. Width, slide and ``drop_resent`` shape the state, so changing them needs a new checkpoint.
 
     Attributes:
         source: where messages arrive.

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -127,7 +127,7 @@ def break_off_last_step(checkpoint: str) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with times in seconds. Nulls come first."""
     selected = (result.select(*columns) if columns else result).toArrow()
     rows = zip(*(map(_in_seconds, column.to_pylist()) for column in selected.columns))

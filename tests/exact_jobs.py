@@ -28,6 +28,7 @@ EXPECTED_SQL = {
     vector_streams.topic_to_memory_vectors: vector_streams_sql.TOPIC_VECTORS_OF_PLAIN_SUMS,
     vector_streams.avro_to_avro_vectors: vector_streams_sql.AVRO_VECTORS,
     vector_streams.group_interval_stream_vectors: vector_streams_sql.TOPIC_VECTORS_BY_INTERVAL,
+    vector_streams.topic_sliding_vectors: vector_streams_sql.SLIDING_TOPIC_VECTORS,
     vector_streams.topic_conformed_vectors: vector_streams_sql.CONFORMED_TOPIC_VECTORS,
     vector_streams.topic_drain_and_flush: vector_streams_sql.TOPIC_VECTORS_CLOSED_AND_OPEN,
     vector_streams.topic_restart_new_model: vector_streams_sql.TOPIC_VECTORS_OF_TWO_MODELS,

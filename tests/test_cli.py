@@ -3,15 +3,18 @@
 import json
 import subprocess
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from metric_windows import ConsoleSink, FolderFeed, FolderSink, KafkaFeed, KafkaSink, TopicFolderSink
+from metric_windows import ConsoleSink, Encoding, FolderFeed, FolderSink, KafkaFeed, KafkaSink, TopicFolderSink
 from metric_windows.cli import main, parse_destination, parse_source
 from metric_windows.columns import AVG_VECTOR, START
 from metric_windows.sources.outputs import PublishedVectors
-from tests.builders import add_lines, rows_of
+from metric_windows.sources.scalers import load_scaler
+from tests.builders import add_lines, add_records, rows_of
 
 
 def test_addresses_name_sources_and_destinations():
@@ -48,6 +51,28 @@ def test_a_drained_and_flushed_stream_equals_the_backfill(spark, tmp_path):
     assert rows_of(PublishedVectors(spark, tmp_path / "all").read(), START, AVG_VECTOR) == expected
 
 
+def test_a_served_stream_runs_until_the_stop_command(spark, odd_archive, tmp_path):
+    add_records(tmp_path / "in", [("twin", "heat", 0, 1.0), ("twin", "heat", 40, 1.0)])
+    checkpoint = f"--checkpoint={tmp_path}/progress"
+    spec = [f"--registry={odd_archive}/group_registry.parquet", f"--model={odd_archive}/scaler_models.parquet"]
+    ends = [f"--source=topic:{tmp_path}/in", "--start=earliest", f"--destination=topic:{tmp_path}/out"]
+    with ThreadPoolExecutor() as pool:
+        serving = pool.submit(main, ["serve", checkpoint, *spec, *ends, "--encoding=avro"])
+        try:
+            while not (spark.streams.active or serving.done()):
+                time.sleep(0.1)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            main(["stop", checkpoint])
+        serving.result()
+    assert not spark.streams.active
+    published = TopicFolderSink(str(tmp_path / "out"), Encoding.AVRO).read(spark)
+    assert rows_of(published, "record_key", START) == [("twin", 0)]
+
+
 def test_an_archive_job_runs_by_its_name(spark, odd_archive, tmp_path):
-    main(["job", "registry_layouts", "--archive", odd_archive, "--output", str(tmp_path / "layouts")])
-    assert spark.read.parquet(str(tmp_path / "layouts")).count() == 8
+    saving = ["--work-dir", str(tmp_path / "models"), "--output", str(tmp_path / "parameters")]
+    main(["job", "fit_global_scaler", "--archive", odd_archive, *saving])
+    assert rows_of(spark.read.parquet(str(tmp_path / "parameters")), "feature") == [("avg",), ("sum",)]
+    assert load_scaler(spark, tmp_path / "models").model_id == 1

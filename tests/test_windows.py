@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from metric_windows.columns import AVG, COUNT, END, METRIC, START, SUM, VALUE
 from metric_windows.operators.conform import RULES_SCHEMA, conform, normalize_by_range
@@ -30,6 +31,14 @@ def test_a_width_need_not_divide_a_minute(spark):
         assign_windows(sent, 0)
 
 
+@pytest.mark.parametrize("width_ms", [15_000, 7_500, 5_000])
+def test_overlapping_windows_are_those_of_sparks_own_function(spark, width_ms):
+    sent = messages(spark, [("g", "m", seconds, 1.0) for seconds in (EPOCH - 1, 0, 2.499999, 2.5, 4.999999)])
+    window = F.window("event_time", f"{width_ms} milliseconds", "5 seconds")
+    expected = rows_of(sent.select("event_time", window), "event_time", "window.start", "window.end")
+    assert rows_of(assign_windows(sent, F.lit(width_ms), slide_ms=5_000), "event_time", START, END) == expected
+
+
 def test_cells_count_repeats_and_skip_values_that_are_not_finite(spark):
     values = {"mixed": [2.0, 2.0, 5.0, None, math.nan, math.inf], "void": [None, -math.inf], "fault": [-999999.0]}
     found = cells(spark, [("g", metric, 1, value) for metric, sent in values.items() for value in sent])

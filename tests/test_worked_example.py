@@ -3,12 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from metric_windows import FolderFeed, FolderSink, JsonMessages, VectorJob
-from metric_windows.columns import AVG_VECTOR, GROUP, START, SUM_VECTOR
+from metric_windows.columns import AVG_VECTOR, GROUP, MESSAGE, START, SUM_VECTOR
 from metric_windows.operators.scaling import fit_ml_scaler
-from tests.builders import add_lines, cells, rows_of
+from tests.builders import cells, rows_of
 
 REGISTRY = {
     "group_1": {"metrics": ["metric_101", "metric_102", "metric_103"]},
@@ -17,37 +18,38 @@ REGISTRY = {
 }
 # The single-value windows that the scaler is fitted on.
 TRAINING_VALUES = [45.7, 98.3, 50.1, 105.6, 65.2]
-# Group, metric, seconds and value of each message.
+# Group, metric, time and value of each message.
 MESSAGES = [
-    ("group_1", "metric_101", 930, 45.7),
-    ("group_1", "metric_101", 931, 5.1),
-    ("group_1", "metric_102", 931, 12.33),
-    ("group_1", "metric_102", 932, 44.55),
-    ("group_1", "metric_103", 931, 50.1),
-    ("group_2", "metric_201", 3600, 98.3),
-    ("group_2", "metric_202", 3900, 105.6),
-    ("group_3", "metric_301", 5415, 65.2),
-    ("group_3", "metric_301", 764, 65.2),
+    ("group_1", "metric_101", "2024-12-24T06:15:30Z", 45.7),
+    ("group_1", "metric_101", "2024-12-24T06:15:31Z", 5.1),
+    ("group_1", "metric_102", "2024-12-24T06:15:31Z", 12.33),
+    ("group_1", "metric_102", "2024-12-24T06:15:32Z", 44.55),
+    ("group_1", "metric_103", "2024-12-24T06:15:31Z", 50.1),
+    ("group_2", "metric_201", "2024-12-24T07:00:00Z", 98.3),
+    ("group_2", "metric_202", "2024-12-24T07:05:00Z", 105.6),
+    ("group_3", "metric_301", "2024-12-24T07:30:15Z", 65.2),
+    ("group_3", "metric_301", "2024-12-24T06:12:44Z", 65.2),
 ]
-# Group, window start, scaled sums and scaled means of each vector. Nothing closes the last window.
+# Group, window start in UTC, scaled sums and scaled means of each vector. Nothing closes the last window.
 VECTORS = [
     (
         "group_1",
-        930,
-        [2.884004251060, 3.546359294365, 2.807746269100],
-        [-1.727787991254, -1.617395484037, -0.830848870111],
+        "06:15:30",
+        [2.8840042510598503, 3.546359294365461, 2.807746269100323],
+        [-1.7277879912544407, -1.617395484036839, -0.8308488701114251],
     ),
-    ("group_2", 3600, [4.489053204684, -999999.0], [0.919453382483, -999999.0]),
-    ("group_2", 3900, [-999999.0, 5.019227745927], [-999999.0, 1.184540653105]),
-    ("group_3", 760, [2.085111106722, -999999.0], [-0.282517666498, -999999.0]),
-    ("group_3", 5415, [2.085111106722, -999999.0], [-0.282517666498, -999999.0]),
+    ("group_2", "07:00:00", [4.489053204684194, -999999.0], [0.9194533824834474, -999999.0]),
+    ("group_2", "07:05:00", [-999999.0, 5.0192277459266235], [-999999.0, 1.1845406531046625]),
+    ("group_3", "06:12:40", [2.085111106721942, -999999.0], [-0.2825176664976787, -999999.0]),
+    ("group_3", "07:30:15", [2.085111106721942, -999999.0], [-0.2825176664976787, -999999.0]),
 ]
 
 
 @pytest.fixture(scope="module")
 def job(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("example")
-    add_lines(folder / "in", MESSAGES)
+    (folder / "in").mkdir()
+    (folder / "in" / "messages.json").write_text("\n".join(json.dumps(dict(zip(MESSAGE, row))) for row in MESSAGES))
     training = cells(spark, [("g", "m", 5 * i, value) for i, value in enumerate(TRAINING_VALUES)])
     fit_ml_scaler(training).save(str(folder / "model"))
     job = VectorJob(
@@ -63,7 +65,7 @@ def job(spark, tmp_path_factory):
 
 def assert_vectors(found, expected):
     close = [(group, start, *(approx(array, abs=1e-11) for array in arrays)) for group, start, *arrays in expected]
-    assert rows_of(found, GROUP, START, SUM_VECTOR, AVG_VECTOR) == close
+    assert rows_of(found, GROUP, F.date_format(START, "HH:mm:ss"), SUM_VECTOR, AVG_VECTOR) == close
 
 
 def test_the_stream_writes_the_closed_windows(spark, job):
@@ -81,5 +83,5 @@ def test_a_batch_gives_all_windows(spark, job):
 def test_the_files_hold_five_fields_with_a_nested_window(spark, job):
     line = json.loads(min(row.value for row in spark.read.text(job.destination.path).collect()))
     assert list(line) == "metric_group_uid window sorted_metric_ids sum_scaled_prepared avg_scaled_prepared".split()
-    assert line["window"] == {"start": "2025-04-01T00:15:30.000Z", "end": "2025-04-01T00:15:35.000Z"}
+    assert line["window"] == {"start": "2024-12-24T06:15:30.000Z", "end": "2024-12-24T06:15:35.000Z"}
     assert line["sorted_metric_ids"] == REGISTRY["group_1"]["metrics"]
