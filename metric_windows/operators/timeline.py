@@ -56,8 +56,8 @@ def as_of(
     """Give each row, as ``name``, the greatest ``value`` among its key's marks with ``since <= at``.
 
     ``at`` is computed on the rows, ``since`` and ``value`` on the marks; both times are in microseconds. Unlike
-    a range join, this never pairs a key's rows with its marks. The result is partitioned by the keys and
-    ``BLOCK``.
+    a range join, this never pairs a key's rows with its marks. All that one task sees of a whole key is one
+    row per block, so Spark's warning about a window without keys is harmless here.
     """
     rows = rows.withColumns({"instant": at, BLOCK: block_of(at), "is_row": F.lit(True)})
     marks = marks.groupBy(*keys, since.alias("instant")).agg(F.max(value).alias(name))

@@ -48,6 +48,9 @@ class StreamRun:
         return registry.spreading(find_hot_keys(self.archive.messages(self.feed), GROUP))
 
     def settings(self, n_steps: int = 1) -> StreamSettings:
+        """Sized to the feed, unless the run can resume: a checkpoint keeps its settings while the feed grows."""
+        if self._can_resume:
+            return StreamSettings()
         return StreamSettings.for_steps_of(self.archive.spark, self.archive.size(self.feed) // max(n_steps, 1))
 
     def replay_folder(self) -> AbstractContextManager[SharedPath]:
