@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,13 @@ def load_registry(spark: SparkSession, source: RegistrySource) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if isinstance(source, Mapping):
-        rows = [(group, entry.get(METRICS), entry.get(CONFIGURED_INTERVAL_MS)) for group, entry in source.items()]
-        return spark.createDataFrame(rows, REGISTRY_SCHEMA)
+        # From Arrow, unlike from a list, Spark makes a table that it can read without Python workers.
+        columns = {
+            GROUP: pa.array(list(source), pa.string()),
+            METRICS: pa.array([entry.get(METRICS) for entry in source.values()], pa.list_(pa.string())),
+            CONFIGURED_INTERVAL_MS: pa.array([entry.get(CONFIGURED_INTERVAL_MS) for entry in source.values()], "int32"),
+        }
+        return spark.createDataFrame(pa.table(columns))
     if source.endswith(".json"):
         groups = F.from_json("value", f"map<string, struct<{_SETTINGS}>>", {"mode": "FAILFAST"})
         entries = spark.read.text(source, wholetext=True).select(F.explode(groups).alias(GROUP, "entry"))

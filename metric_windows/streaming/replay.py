@@ -12,14 +12,13 @@ from metric_windows.functions.times import SECOND_MS
 from metric_windows.streaming.runner import cluster_tasks
 
 _DELIVERY = "delivery"
-# Parquet splits between row groups only. Small ones let many tasks share a delivery that few have written.
-_SPLITTABLE = {"parquet.block.row.count.limit": 25_000}
+_MIN_ROWS_PER_FILE = 16_000
 
 
 class Replay:
     """Unchanged rows, staged under ``folder`` as numbered deliveries and moved into ``inbox`` on demand.
 
-    Staging is one pass without a shuffle. A delivery consists of many files, so no task has to write or read
+    Staging doesn't shuffle the rows. A delivery consists of many files, so no task has to write or read
     a whole one; their number follows the size of the cluster and not that of the data. Empty files bring all
     deliveries to ``files_per_step``, so a stream limited to that many takes exactly one delivery per step.
     Deliveries that the inbox has from an earlier replay aren't staged again.
@@ -29,12 +28,8 @@ class Replay:
         self.inbox = (folder / "inbox").make_folder()
         earlier = _deliveries(self.inbox)
         last_files = earlier[max(earlier)].children() if earlier else []
-        staging = folder / f"staging-{uuid.uuid4().hex}"
         new = rows.where(~delivery.isin(list(earlier))).select(*columns, delivery.alias(_DELIVERY))
-        writer = new.coalesce(cluster_tasks(rows.sparkSession)).write.partitionBy(_DELIVERY)
-        writer.format(file_format).options(**_SPLITTABLE).save(str(staging))
-
-        self._staged = _deliveries(staging)
+        self._staged = _stage(new, folder / f"staging-{uuid.uuid4().hex}", file_format)
         self.numbers = sorted(self._staged)
         self.files_per_step = max(1, len(last_files), *(len(part.children()) for part in self._staged.values()))
         self._last_stamp_ms = last_files[0].modified_ms() if last_files else 0
@@ -69,5 +64,14 @@ class Replay:
         staged.move_to(self.inbox / staged.name)
 
 
+def _stage(rows: DataFrame, folder: SharedPath, file_format: str) -> dict[int, SharedPath]:
+    """Write each delivery in about as many files as the cluster has tasks, whatever the order of the rows."""
+    tasks = cluster_tasks(rows.sparkSession)
+    largest = rows.groupBy(_DELIVERY).count().agg(F.max("count")).collect()[0][0] or 0
+    writer = rows.coalesce(tasks).write.option("maxRecordsPerFile", max(largest // tasks + 1, _MIN_ROWS_PER_FILE))
+    writer.partitionBy(_DELIVERY).format(file_format).save(str(folder))
+    return _deliveries(folder)
+
+
 def _deliveries(folder: SharedPath) -> dict[int, SharedPath]:
     return {int(part.name.partition("=")[2]): part for part in folder.children()}

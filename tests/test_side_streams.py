@@ -141,3 +141,8 @@ def test_a_replay_gives_one_delivery_per_step_however_many_files_each_has(spark,
     writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(rows_of(batch.groupBy(GROUP).count())))
     SETTINGS.run(spark, writer, tmp_path / "checkpoint")
     assert seen == [[(-1, 19)], [(2, 19)], [(10, 2)]]
+
+
+def test_a_large_delivery_that_one_task_writes_can_be_read_by_several(spark, tmp_path):
+    replay = Replay.of_rows(spark.range(40_000, numPartitions=1), F.lit(0), SharedPath(spark, tmp_path))
+    assert replay.files_per_step == min(3, spark.sparkContext.defaultParallelism)

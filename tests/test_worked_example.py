@@ -8,7 +8,8 @@ from pytest import approx
 
 from metric_windows import FolderFeed, FolderSink, JsonMessages, VectorJob
 from metric_windows.columns import AVG_VECTOR, GROUP, MESSAGE, START, SUM_VECTOR
-from metric_windows.operators.scaling import fit_ml_scaler
+from metric_windows.operators.scaling import fit_ml_scaler, scale_cells
+from metric_windows.sources.scalers import load_scaler
 from tests.builders import cells, rows_of
 
 REGISTRY = {
@@ -80,6 +81,13 @@ def test_a_batch_gives_all_windows(spark, job):
     assert_vectors(job.vectors(job.source.read(spark, JsonMessages())), VECTORS)
 
 
+def test_a_single_value_has_the_same_plain_sum_and_mean_when_scaled(spark, job):
+    scaled = {45.7: -0.9906274989790068, 50.1: -0.8308488701114252, 98.3: 0.9194533824834474, 105.6: 1.1845406531046625}
+    sent = cells(spark, [("g", "m", 5 * i, value) for i, value in enumerate(scaled)])
+    found = rows_of(scale_cells(sent, load_scaler(spark, job.model)), "sum_scaled", "avg_scaled")
+    assert found == [approx((number, number), abs=1e-11) for number in scaled.values()]
+
+
 def test_the_files_hold_five_fields_with_a_nested_window(spark, job):
     line = json.loads(min(row.value for row in spark.read.text(job.destination.path).collect()))
     assert list(line) == "metric_group_uid window sorted_metric_ids sum_scaled_prepared avg_scaled_prepared".split()
