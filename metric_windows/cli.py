@@ -114,7 +114,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit a scaler on all messages and add it to the model table as its current model."""
-    print(save_scaler(spark, VectorSpec(**_choices(options)).fit(_all_messages(spark, options)), options.model))
+    scaler = VectorSpec(**_choices(options)).fit(_all_messages(spark, options))
+    if not scaler.n_samples:
+        raise SystemExit("the source holds no value of a listed metric, so the current model stays")
+    print(save_scaler(spark, scaler, options.model))
 
 
 def _run_archive_job(spark: SparkSession, options: argparse.Namespace) -> None:

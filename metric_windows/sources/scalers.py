@@ -15,7 +15,7 @@ _MODEL_SCHEMA = "model_id bigint, n_samples bigint, sum_mean double, sum_std dou
 
 def load_scaler(spark: SparkSession, path: SharedPath | str, model_id: int | None = None) -> Scaler:
     """The scaler saved at a path. Of a model table, take ``model_id`` or else the highest, the current one."""
-    if (SharedPath(spark, path) / "metadata").exists():
+    if _is_ml_model(spark, path):
         return Scaler.from_ml_model(StandardScalerModel.load(str(path)))
     models = _model_table(spark, path)
     if model_id is not None:
@@ -34,6 +34,8 @@ def load_all_scalers(spark: SparkSession, path: SharedPath | str) -> list[Scaler
 
 def save_scaler(spark: SparkSession, scaler: Scaler, path: SharedPath | str) -> Scaler:
     """Add a scaler to a model table as its current model, and return it with the id it was given."""
+    if _is_ml_model(spark, path):
+        raise ValueError(f"{path} is a Spark ML model, not a model table")
     earlier = load_all_scalers(spark, path) if SharedPath(spark, path).exists() else []
     saved = replace(scaler, model_id=earlier[-1].model_id + 1 if earlier else 1)
     values = asdict(saved)
@@ -43,5 +45,9 @@ def save_scaler(spark: SparkSession, scaler: Scaler, path: SharedPath | str) ->
     return saved
 
 
+def _is_ml_model(spark: SparkSession, path: SharedPath | str) -> bool:
+    return (SharedPath(spark, path) / "metadata").exists()
+
+
 def _model_table(spark: SparkSession, path: SharedPath | str) -> DataFrame:
     return spark.read.schema(_MODEL_SCHEMA).parquet(str(path))

@@ -103,6 +103,8 @@ def once_per_step(rows: DataFrame, output: Revisions, commit: Callable[[DataFram
     """A writer that calls ``commit`` with each step's rows and number, unless ``output`` has that revision."""
 
     def write(batch: DataFrame, step: int) -> None:
+        if step < max(output.numbers, default=0):
+            raise ValueError(f"{output.path} is ahead of the checkpoint; a new checkpoint needs a new output")
         if step in output:
             # The step broke off after its output was committed. Its state is only saved if it is computed.
             batch.write.format("noop").mode("append").save()

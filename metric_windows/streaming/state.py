@@ -13,7 +13,10 @@ _DISTINCT_MESSAGE_OPERATOR = 2
 
 
 def open_cells(spark: SparkSession, checkpoint: str, drops_resent: bool = False) -> DataFrame:
-    """The cells of the windows that were still open after the job's last step."""
+    """The cells of the windows that were still open after the job's last step.
+
+    Spark's reader can't find a checkpoint that has a space in its path.
+    """
     # The reader reports to a coordinator that Spark only sets up once a session's streams have been asked for.
     _ = spark.streams
     operator = _DISTINCT_MESSAGE_OPERATOR if drops_resent else _CELL_OPERATOR

@@ -31,6 +31,14 @@ def test_a_broker_address_without_a_topic_is_explained(capsys):
     assert "expected kafka://BROKERS/TOPIC" in capsys.readouterr().err
 
 
+def test_a_fit_on_nothing_saves_no_model(spark, odd_archive, tmp_path):
+    add_lines(tmp_path / "in", [("stranger", "m", 0, 1.0)])
+    spec = [f"--registry={odd_archive}/group_registry.parquet", f"--model={tmp_path}/models"]
+    with pytest.raises(SystemExit, match="no value of a listed metric"):
+        main(["fit", f"--source={tmp_path}/in", *spec])
+    assert not (tmp_path / "models").exists()
+
+
 def test_a_drained_and_flushed_stream_equals_the_backfill(spark, tmp_path):
     def arguments(command, **paths):
         paths |= {"registry": "groups.json", "model": "models"}

@@ -52,6 +52,12 @@ def test_a_saved_ml_model_scales_like_its_own_transform(spark, tmp_path):
         assert rows_of(scaled, START, "sum_scaled", "avg_scaled") == expected
 
 
+def test_a_scaler_is_not_saved_where_an_ml_model_would_hide_it(spark, tmp_path):
+    fit_ml_scaler(cells(spark, SENT)).save(str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="is a Spark ML model"):
+        save_scaler(spark, UNSCALED, tmp_path / "model")
+
+
 def test_an_ml_model_that_does_not_center_is_respected(spark):
     samples = spark.createDataFrame([(Vectors.dense(x, 2 * x),) for x in (1.0, 2.0, 3.0)], ["features"])
     model = StandardScaler(inputCol="features", withMean=False).fit(samples.coalesce(1))

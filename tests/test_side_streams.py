@@ -3,6 +3,7 @@
 import statistics
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -87,6 +88,15 @@ def test_running_moments_count_a_redone_step_once(steps):
     ]
 
 
+def test_a_new_checkpoint_on_an_old_output_fails_instead_of_skipping_steps(steps):
+    steps.add(("g", "m", 0, 1.0))
+    steps.add(("g", "m", 0, 2.0))
+    steps.drain(steps.messages)
+    steps.checkpoint += "-new"
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        steps.drain(steps.messages)
+
+
 def test_scores_over_several_steps_equal_those_of_one_batch(spark, steps, tmp_path):
     sent = [("g", "m", second, float(second % 17)) for second in range(-400, 400, 10)]
     closed = aggregate_cells(with_watermark(assign_windows(steps.messages)))
