@@ -92,6 +92,12 @@ class Lookup:
         return salted.join(copies.hint("merge"), [self.key, _SALT], how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Scan a table to tell whether it is within the broadcast limit."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
+    return (size or 0) < _broadcast_limit(table.sparkSession)
+
+
 def require_unique(table: DataFrame, key: str) -> DataFrame:
     """The table, after checking that it suits a ``Lookup``. A repeated key would count every message twice."""
     if repeated := table.groupBy(key).count().where(F.col("count") > 1).first():
