@@ -45,8 +45,10 @@ def id_from_key() -> Column:
 def unwrap(rows: DataFrame, names: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
     """The fields ``names`` of the ``ROW`` struct as columns, with ``results`` replacing or following them."""
     columns = {name.lower(): F.col(ROW).getField(name).alias(name) for name in names}
-    columns |= {name.lower(): column.alias(name) for name, column in results.items()}
-    return rows.select(*columns.values())
+    columns |= {name.lower(): F.col("results").getField(name).alias(name) for name in results}
+    # In two steps, or a result could read one of the caller's columns in place of the operator's own.
+    computed = F.struct(*(column.alias(name) for name, column in results.items()))
+    return rows.select(ROW, computed.alias("results")).select(*columns.values())
 
 
 def annotate(docs: DataFrame, findings: DataFrame, results: Mapping[str, Column]) -> DataFrame:
