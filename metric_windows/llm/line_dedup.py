@@ -53,17 +53,15 @@ class _Winnowing:
     min_lines: int
     min_bytes: int
 
+    def is_long(self, run: Column) -> Column:
+        """Whether a run of lines is worth deleting."""
+        n_bytes = F.aggregate(run["size"], F.lit(0), lambda total, size: total + size)
+        return (F.size(run) >= self.min_lines) | (n_bytes >= self.min_bytes)
+
     def window(self, lines: Column, start: Column) -> Column:
         """The window that begins at index ``start``, or null if too little text follows."""
-
-        def shortest(ahead: Column) -> Column:
-            length = F.when(F.size(ahead) == self.min_lines, self.min_lines)
-            for count in range(self.min_lines - 1, 0, -1):
-                n_bytes = F.aggregate(F.slice(ahead["size"], 1, count), F.lit(0), lambda total, size: total + size)
-                length = F.when(n_bytes >= self.min_bytes, count).otherwise(length)
-            return F.slice(ahead, 1, length)
-
-        return let(F.slice(lines, start + 1, self.min_lines), shortest)
+        runs = (F.slice(lines, start + 1, count) for count in range(1, self.min_lines + 1))
+        return F.coalesce(*(F.when(self.is_long(run), run) for run in runs))
 
     def fingerprints(self, lines: Column) -> Column:
         """The selected lines, each with its number and with as many neighbours as a window around it can reach."""
@@ -85,18 +83,18 @@ class _Winnowing:
         return F.transform(F.array_distinct(F.filter(minima, lambda line_no: line_no.isNotNull())), with_context)
 
     def extensions(self) -> Column:
-        """Every way to grow a fingerprint's line, backwards and then forwards, into a window."""
-        first, line_no = F.col("context_start"), F.col("line_no")
-
-        def extension(start: Column) -> Column:
-            return let(
-                self.window(F.col("context"), start - first),
-                lambda run: F.struct(
-                    F.xxhash64(run).alias("content"), span(start, start + F.array_size(run)).alias("lines")
-                ),
-            )
+        """Every long run of up to ``min_lines`` lines around a fingerprint. Longer matches are chains of these."""
+        context, first, line_no = F.col("context"), F.col("context_start"), F.col("line_no")
+
+        def extension(start: Column, end: Column) -> Column:
+            run = F.slice(context, start - first + 1, end - start)
+            return F.when(self.is_long(run), F.struct(F.xxhash64(run).alias("content"), span(start, end).alias("lines")))
+
+        def forwards(start: Column) -> Column:
+            ends = F.sequence(line_no + 1, F.least(start + self.min_lines, first + F.size(context)))
+            return F.transform(ends, lambda end: extension(start, end))
 
-        return F.filter(F.transform(F.sequence(first, line_no), extension), lambda run: run["lines"]["end"] > line_no)
+        return F.array_compact(F.flatten(F.transform(F.sequence(first, line_no), forwards)))
 
 
 def _hashed_lines(text: Column) -> Column:
