@@ -1,9 +1,9 @@
 """Documents as blocks of 16-bit word ids, the input of the n-gram model.
 
-A token is a word, a run of punctuation or a run of line breaks, with its case. The vocabulary holds the most
-frequent ones. Any other token stands for its shape, so that rare words cost little and shouting or strings of
-symbols still show. So does stuttering: once several tokens in a row have each echoed one of the two before it,
-the next stands for the length of that streak.
+A token is a word, with its case, or a run of punctuation. The vocabulary holds the most frequent ones. Any other
+token stands for its shape, so that rare words cost little and shouting or strings of symbols still show. So does
+stuttering: once several tokens in a row have each echoed one of the two before it, the next stands for the length
+of that streak.
 """
 
 import string
@@ -38,9 +38,9 @@ def _byte_classes(*classes: str) -> np.ndarray:
     return table
 
 
-_KINDS = _byte_classes(" \t\r\v\f", "\n", string.punctuation)
+_KINDS = _byte_classes(string.whitespace, string.punctuation)
 _SPACE = 1
-_INITIALS = _byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation + "\n")
+_INITIALS = _byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
 _CAPITAL = 2
 # A shape is the kind of first character, whether the last is a capital, and the length.
 _FIRST_WORD = _FIRST_SHAPE + (int(_INITIALS.max()) + 1) * 2 * _LONGEST_SHAPE
