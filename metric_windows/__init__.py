@@ -3,7 +3,7 @@
 from metric_windows.operators.decode import AvroMessages, JsonMessages
 from metric_windows.operators.records import Encoding
 from metric_windows.operators.scaling import Scaler
-from metric_windows.operators.vectors import PLACEHOLDER, SumKind
+from metric_windows.operators.vectors import PLACEHOLDER, SumKind, View
 from metric_windows.sources.feeds import FolderFeed, KafkaFeed, TopicFolderFeed
 from metric_windows.streaming.job import VectorJob, VectorSpec
 from metric_windows.streaming.runner import StreamSettings
@@ -29,5 +29,6 @@ __all__ = [
     "VectorJob",
     "VectorService",
     "VectorSpec",
+    "View",
     "request_stop",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metric_windows.files.paths import SharedPath
 from metric_windows.operators.decode import AvroMessages, JsonMessages, MessageFormat
 from metric_windows.operators.records import Encoding
-from metric_windows.operators.vectors import PLACEHOLDER, SumKind
+from metric_windows.operators.vectors import PLACEHOLDER, SumKind, View
 from metric_windows.operators.windows import DEFAULT_DELAY_MS, DEFAULT_WIDTH_MS
 from metric_windows.plans import (
     messages,
@@ -131,7 +131,7 @@ def _run_archive_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(rows: DataFrame, options: argparse.Namespace) -> None:
-    print(PublishedVectors(rows.sparkSession, options.output, options.encoding).publish(rows))
+    PublishedVectors(rows.sparkSession, options.output, options.encoding).publish(rows)
 
 
 def _all_messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -162,7 +162,7 @@ def _job(spark: SparkSession, options: argparse.Namespace, trigger_interval: str
         destination=destination,
         checkpoint=options.checkpoint,
         delay_ms=options.delay_ms,
-        debug=options.debug,
+        view=options.view,
         hot_groups=options.hot_groups,
         settings=StreamSettings(trigger_interval, options.state_partitions),
         **_choices(options),
@@ -226,8 +226,8 @@ def _stream_options(add: Callable) -> None:
     add("--files-per-step", type=int, default=1, help="from a landing folder; 0 takes all that are there")
     add("--start", choices=["earliest", "latest"], help="where a first run begins to read a topic")
     add("--state-partitions", type=int, help="fixed at the first run; by default the shuffle partitions")
-    add("--hot-groups", nargs="+", default=(), help="those that flood the feed, if the registry is very large")
-    add("--debug", action="store_true", help="write each window's reported metrics instead of its vector")
+    add("--hot-groups", nargs="*", help="those that flood the feed; with a large registry, this spares a search")
+    add("--view", type=View, choices=list(View), default=View.VECTORS, help="the last two are for debugging")
 
 
 def _service_options(add: Callable) -> None:
@@ -240,7 +240,7 @@ def _checkpoint_option(add: Callable) -> None:
 
 
 def _output_option(add: Callable) -> None:
-    add("--output", required=True, help="where to publish; the folder that gets the files is printed")
+    add("--output", required=True, help="the folder to publish in; what it held before is replaced")
 
 
 def _encoding_option(add: Callable) -> None:

@@ -2,10 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,33 +14,20 @@ from metric_windows.files.paths import SharedPath
 _REVISION = "revision"
 _ATTEMPT = "attempt"
 _NOTES = "_notes.json"
-_BASE = "base_"
 
 
 class Revisions:
-    """Plain files under ``revision=N/attempt=X``, valid once the marker ``_committed/N-X`` exists.
+    """Parquet files under ``revision=N/attempt=X``, valid once the marker ``_committed/N-X`` exists.
 
     Every attempt gets a new folder and nothing is overwritten, so a write that breaks off harms neither
-    readers nor the retry. How the revisions combine is up to the reader: ``appended`` for a log, ``current``
-    for full replacements and ``merged`` for upserts. A folder has one writer at a time; an instance sees the
-    revisions that were there when it first looked, and its own.
+    readers nor the retry. How the revisions combine is up to the reader: ``appended`` for a log, or ``current``
+    for full replacements. A folder has one writer at a time; an instance sees the revisions that were there when
+    it first looked, and its own.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: SharedPath | str,
-        schema: StructType | str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-        max_merged: int = 100,
-    ):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: SharedPath | str, schema: StructType | str):
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
-        self.options = dict(options or {})
-        self.max_merged = max_merged
 
     @cached_property
     def _attempts(self) -> dict[int, str]:
@@ -55,30 +42,15 @@ class Revisions:
         """The committed revisions, oldest first."""
         return sorted(self._attempts)
 
-    @property
-    def since_base(self) -> list[int]:
-        """The revisions that ``merged`` needs: the last one that holds the whole table, and those after it."""
-        bases = (number for number, attempt in self._attempts.items() if attempt.startswith(_BASE))
-        base = max(bases, default=0)
-        return [number for number in self.numbers if number >= base]
-
-    def commit(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        partition_by: Sequence[str] = (),
-        notes: Mapping | None = None,
-        is_base: bool = False,
-    ) -> None:
+    def commit(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> None:
         """Write revision ``number``, by default the next one. Committing a number again changes nothing."""
         if number is None:
             number = max(self._attempts, default=-1) + 1
         if number in self:
             return
-        attempt = (_BASE if is_base else "") + uuid.uuid4().hex
+        attempt = uuid.uuid4().hex
         folder = self._folder(number, attempt)
-        writer = rows.select(self.schema.names).write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*partition_by).save(str(folder))
+        rows.select(self.schema.names).write.parquet(str(folder))
         if notes:
             (folder / _NOTES).create(json.dumps(notes))
         (self.path / "_committed" / f"{number}-{attempt}").create()
@@ -96,52 +68,21 @@ class Revisions:
 
     def appended(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given revisions, by default of all."""
-        return self._read(self.numbers if numbers is None else numbers).drop(_REVISION)
+        schema = StructType(list(self.schema)).add(_REVISION, "long").add(_ATTEMPT, "string")
+        folders = map(self.folder, self.numbers if numbers is None else numbers)
+        return read_folders(self.path, folders, schema).select(self.schema.names)
 
     def current(self) -> DataFrame:
         """The rows of the newest revision."""
         return self.appended(self.numbers[-1:])
 
-    def merged(self, key: Sequence[str]) -> DataFrame:
-        """For each key, the row from the newest revision that has one.
-
-        The base is usually the bulk of the table, so it is only probed for replaced keys.
-        """
-        base, later = self.since_base[:1], self.since_base[1:]
-        changes = self._read(later)
-        untouched = self.appended(base).join(changes.select(*key), list(key), "left_anti")
-        return _newest(changes, key).unionByName(untouched)
-
-    def find(self, keys: DataFrame, where: Column | bool = True) -> DataFrame:
-        """The ``merged`` rows that have one of ``keys``. ``where`` lets the scan skip partitions."""
-        candidates = self._read(self.since_base).where(F.lit(where))
-        return _newest(candidates.join(keys, keys.columns, "left_semi"), keys.columns)
-
-    def upsert(self, rows: DataFrame, number: int, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        """Commit rows that replace those with the same key.
-
-        Usually only they are written. Now and then the rest of the table is written with them, as a new base,
-        so that a read never has to merge more than ``max_merged`` revisions.
-        """
-        is_base = len(self.since_base) >= self.max_merged
-        if is_base:
-            rows = rows.select(self.schema.names)
-            rows = rows.unionByName(self.merged(key).join(rows, list(key), "left_anti"))
-        self.commit(rows, number, partition_by, is_base=is_base)
-
     def _folder(self, number: int, attempt: str) -> SharedPath:
         return self.path / f"{_REVISION}={number}" / f"{_ATTEMPT}={attempt}"
 
-    def _read(self, numbers: Iterable[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_REVISION, "long").add(_ATTEMPT, "string")
-        folders = [str(self.folder(number)) for number in numbers]
-        if not folders:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*columns).limit(0).drop(_ATTEMPT)
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        return reader.option("basePath", str(self.path)).load(folders).select(*self.schema.names, _REVISION)
-
 
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_REVISION)))
-    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", _REVISION)
+def read_folders(table: SharedPath, folders: Iterable[SharedPath], schema: StructType) -> DataFrame:
+    """The rows in some partition folders, maybe none, of a Parquet table."""
+    if locations := [str(folder) for folder in folders]:
+        return table.spark.read.schema(schema).option("basePath", str(table)).parquet(*locations)
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return table.spark.range(0).select(*columns).limit(0)

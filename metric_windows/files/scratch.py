@@ -17,6 +17,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def cluster_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. The shuffle setting speaks for executors that haven't started yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext

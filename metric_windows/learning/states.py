@@ -35,16 +35,13 @@ class OperatingStates:
 
 
 def fit_states(
-    vectors: DataFrame,
-    n_states: int = 3,
-    tolerance: float = 0.025,
-    max_passes: int = 30,
-    min_windows: int = MIN_FAMILY_WINDOWS,
+    vectors: DataFrame, n_states: int = 3, tolerance: float = 0.025, min_windows: int = MIN_FAMILY_WINDOWS
 ) -> OperatingStates:
     """Run Lloyd's algorithm until no more than a share ``tolerance`` of all vectors would change their state.
 
     The first centers lie at evenly spaced quantiles along each family's principal axis, which needs neither a
-    sample nor a random seed. Each pass is one aggregation, so a large family is spread over all tasks.
+    sample nor a random seed. Each pass is one aggregation, so a large family is spread over all tasks. Each
+    lowers the sum of squared distances too, so the passes end without a limit on their number.
     """
     offsets = [NormalDist().inv_cdf((state + 0.5) / n_states) for state in range(n_states)]
 
@@ -55,13 +52,12 @@ def fit_states(
     first = principal_axes(vectors, min_windows).select(FAMILY, seeds.alias("centers"), seeds.alias("means"))
     families = Lookup.measured(snapshot(first), FAMILY)
     families = replace(families, table=snapshot(_lloyd_pass(vectors, families)))
-    for _ in range(max_passes):
+    while True:
         following = snapshot(_lloyd_pass(vectors, families))
         moved_share = following.agg(F.sum("n_moved") / F.sum(total(F.col("sizes")))).collect()[0][0]
         if (moved_share or 0.0) <= tolerance:
-            break
+            return OperatingStates(families)
         families = replace(families, table=following)
-    return OperatingStates(families)
 
 
 def _nearest(points: str) -> Column:

@@ -1,12 +1,16 @@
 """Joining a large, possibly skewed input with a table that has one row per key."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.scratch import cluster_tasks, new_folder
 from metric_windows.functions.values import most_frequent
 
 BROADCAST_LIMIT = "spark.metricWindows.broadcastLimitBytes"
@@ -18,47 +22,53 @@ DEFAULT_SALTS = 16
 _HOT_SHARE = 0.002
 _HOT_SALTS = 4_096
 
-_SALT = "join_salt"
+SALT = "join_salt"
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with a unique ``key``, and how to join it.
 
-    A table that was measured to fit the broadcast limit is broadcast; for a mere filter, its keys are enough. A
-    larger one is joined through a salted shuffle, which spreads every key over a few tasks. In a batch, adaptive
-    execution splits those that are still too large. In a stream it can't, so there the ``hot_keys`` are named and
-    spread over thousands of tasks.
+    A join broadcasts the columns that it needs if their measured ``column_bytes`` fit the limit. Otherwise it
+    shuffles, with the ``hot_keys`` spread over thousands of tasks. A batch spreads all other keys over a few, and
+    adaptive execution splits those that are still too large. A stream would pay for such copies at every step. So
+    a table ``for_stream`` has copies of its hot keys only, and is stored once in buckets, which no step shuffles.
+    A caller that keeps such buckets itself passes them as ``bucketed``.
     """
 
     table: DataFrame
     key: str
-    fits_broadcast: bool
-    keys_fit_broadcast: bool = False
+    column_bytes: Mapping[str, int] | None = None
     hot_keys: tuple = ()
+    for_stream: bool = False
+    bucketed: DataFrame | None = None
 
     @classmethod
-    def measured(cls, table: DataFrame, key: str) -> Self:
-        """Scan the table once to choose the join. File sizes won't do, as compression hides the real size."""
-        sizes = (F.sum(F.octet_length(F.to_json(part))) for part in (F.struct(*table.columns), F.array(key)))
-        limit = _broadcast_limit(table.sparkSession)
-        table_fits, keys_fit = ((size or 0) < limit for size in table.agg(*sizes).collect()[0])
-        return cls(table, key, table_fits, keys_fit)
+    def measured(cls, table: DataFrame, key: str, for_stream: bool = False) -> Self:
+        """Scan the table once to choose the joins. File sizes won't do, as compression hides the real size."""
+        sizes = table.agg(*(F.sum(F.octet_length(F.to_json(F.array(name)))) for name in table.columns)).collect()[0]
+        return cls(table, key, {name: size or 0 for name, size in zip(table.columns, sizes)}, for_stream=for_stream)
+
+    def can_broadcast(self, columns: Sequence[str] | None = None) -> bool:
+        """Whether the key with these columns, by default all, is known to fit the broadcast limit."""
+        if self.column_bytes is None:
+            return False
+        names = self.column_bytes if columns is None else [self.key, *columns]
+        return sum(self.column_bytes[name] for name in names) < _broadcast_limit(self.table.sparkSession)
 
     def spreading(self, hot_keys: Iterable) -> Self:
         """This lookup with more hot keys. They change how the work is spread, never the result."""
-        return replace(self, hot_keys=(*self.hot_keys, *hot_keys))
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the table's columns. ``how`` is ``inner``, ``left`` or ``left_semi``."""
-        if how == "left_semi" and self.keys_fit_broadcast:
-            return rows.join(F.broadcast(self.table.select(self.key)), self.key, how)
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.key, how)
+        new_keys = [key for key in hot_keys if key not in self.hot_keys]
+        return replace(self, hot_keys=(*self.hot_keys, *new_keys), bucketed=None) if new_keys else self
+
+    def join(self, rows: DataFrame, how: str = "inner", columns: Sequence[str] | None = None) -> DataFrame:
+        """``rows`` with some of the table's columns, by default all. ``how`` is ``inner`` or ``left``."""
+        if self.can_broadcast(columns):
+            return self._match(rows, F.broadcast(self.table), [self.key], how, columns)
         # Unlike a hash of the row, this also spreads identical rows; unlike a random number, it is the same
         # when a task is retried.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % self._salts)
-        return self._join_salted(salted, how).drop(_SALT)
+        salted = rows.withColumn(SALT, F.spark_partition_id() % self._salts)
+        return self._join_salted(salted, how, columns).drop(SALT)
 
     def summarize(
         self,
@@ -70,26 +80,51 @@ class Lookup:
         """One row per key of the table and ``by``, with the ``aggregates`` of ``rows`` and the table's columns.
 
         ``inputs`` are further columns for the aggregates, and may read the table. The table is joined before and
-        after aggregating, so its wide columns are never sorted or kept as state. ``rows`` are shuffled once.
+        after aggregating, so its wide columns are never sorted or kept as state. A batch shuffles ``rows`` once.
         """
         # The salt is part of the grouping with either join, so that a stream's checkpoint suits both.
-        grouping = [*by, self.key, _SALT]
-        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*by, self.key), self._salts).cast("int"))
-        rows, join = (rows.repartition(*grouping), self.join) if self.fits_broadcast else (rows, self._join_salted)
+        grouping = [*by, self.key, SALT]
+        rows = rows.withColumn(SALT, F.pmod(F.xxhash64(*by, self.key), self._salts).cast("int"))
+        rows, join = (rows.repartition(*grouping), self.join) if self.can_broadcast() else (rows, self._join_salted)
         if inputs:
             rows = join(rows).withColumns(dict(inputs))
         summaries = rows.groupBy(*grouping).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return join(summaries).drop(_SALT)
+        return join(summaries).drop(SALT)
+
+    def store_copies(self, folder: SharedPath, n_buckets: int) -> DataFrame:
+        """Write the salted table in buckets. Spark does that only for a named table, so it has a name for a moment."""
+        name = f"lookup_{uuid.uuid4().hex}"
+        copies = self._copies.repartition(n_buckets, self.key, SALT)
+        copies.write.bucketBy(n_buckets, self.key, SALT).saveAsTable(name, "parquet", path=str(folder))
+        try:
+            return copies.sparkSession.table(name)
+        finally:
+            copies.sparkSession.sql(f"DROP TABLE {name}")
+
+    def _match(
+        self, rows: DataFrame, table: DataFrame, on: list[str], how: str, columns: Sequence[str] | None
+    ) -> DataFrame:
+        others = [name for name in self.table.columns if name != self.key] if columns is None else columns
+        return rows.join(table.select(*on, *others), on, how)
+
+    def _join_salted(self, salted: DataFrame, how: str = "inner", columns: Sequence[str] | None = None) -> DataFrame:
+        copies = (self.bucketed or self._stored_copies) if self.for_stream else self._copies
+        # Spark's size estimate ignores the copies, so without the hint it might broadcast them after all.
+        return self._match(salted, copies.hint("merge"), [self.key, SALT], how, columns)
 
     @property
     def _salts(self) -> Column:
-        usual = F.lit(int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS))))
+        usual = F.lit(1 if self.for_stream else int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS))))
         return F.when(F.col(self.key).isin(*self.hot_keys), _HOT_SALTS).otherwise(usual) if self.hot_keys else usual
 
-    def _join_salted(self, salted: DataFrame, how: str = "inner") -> DataFrame:
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        # Spark's size estimate ignores the copies, so without the hint it might broadcast them after all.
-        return salted.join(copies.hint("merge"), [self.key, _SALT], how)
+    @property
+    def _copies(self) -> DataFrame:
+        return self.table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    @cached_property
+    def _stored_copies(self) -> DataFrame:
+        spark = self.table.sparkSession
+        return self.store_copies(new_folder(spark, "lookup"), cluster_tasks(spark))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

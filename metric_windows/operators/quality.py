@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from metric_windows.columns import EVENT_TIME, GROUP, LAYOUT, MESSAGE, METRIC, RECEIVED_AT, SERIES, START, VALUE
+from metric_windows.columns import EVENT_TIME, GROUP, LAYOUT, MESSAGE, METRIC, RECEIVED_AT, SERIES, SLOTS, VALUE
 from metric_windows.functions.arrays import evaluated_once
 from metric_windows.functions.values import is_finite
 from metric_windows.operators.decode import JsonMessages, schema_from_example
 from metric_windows.operators.registry import Registry, is_listed
-from metric_windows.operators.windows import keep_measurements
+from metric_windows.operators.vectors import gather
+from metric_windows.operators.windows import aggregate_cells, keep_measurements
 
 
 def schema_census(lines: DataFrame, message_format: JsonMessages = JsonMessages()) -> DataFrame:
@@ -61,13 +62,13 @@ def check_lines(lines: DataFrame, registry: Registry, message_format: JsonMessag
 
 def coverage(windowed: DataFrame, registry: Registry) -> DataFrame:
     """For each listed metric, in how many of its group's windows it has a value, and when it last had one."""
-    alive = windowed.groupBy(GROUP).agg(F.count_distinct(START).alias("n_windows"))
-    present = (
-        keep_measurements(windowed)
-        .groupBy(*SERIES)
-        .agg(F.count_distinct(START).alias("n_present"), F.max(EVENT_TIME).alias("last_seen"))
+    last_value = F.max(F.when(is_finite(VALUE), F.col(EVENT_TIME))).alias("last_seen")
+    windows = gather(aggregate_cells(windowed, last_value), registry, ["last_seen"])
+    places = windows.select(GROUP, F.inline(F.arrays_zip(LAYOUT, F.col(SLOTS)["last_seen"])).alias(METRIC, "seen"))
+    present = places.groupBy(*SERIES).agg(
+        F.count("*").alias("n_windows"), F.count("seen").alias("n_present"), F.max("seen").alias("last_seen")
     )
-    listed = registry.table.join(alive, GROUP, "left").withColumn(METRIC, F.explode(LAYOUT))
+    listed = registry.table.select(GROUP, F.explode(LAYOUT).alias(METRIC))
     counted = listed.join(present, list(SERIES), "left").fillna(0, ["n_windows", "n_present"])
     share = F.try_divide(F.col("n_windows") - F.col("n_present"), "n_windows")
     return counted.select(*SERIES, "n_windows", "n_present", share.alias("placeholder_share"), "last_seen")

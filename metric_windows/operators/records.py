@@ -13,13 +13,15 @@ from metric_windows.functions.avro import AVRO_FILE_FORMAT, avro_type, decode_av
 from metric_windows.operators.decode import TIME_TEXT
 from metric_windows.schemas import MESSAGE_AVRO_SCHEMA
 
-# The job's output rows, and those of its debugging form.
+# The job's output rows, and those of its two debugging views.
 _KEY_SCHEMA = f"{GROUP} string, window struct<start: timestamp, end: timestamp>"
-VECTOR_SCHEMA = f"{_KEY_SCHEMA}, {LAYOUT} array<string>, {SUM_VECTOR} array<double>, {AVG_VECTOR} array<double>"
-DEBUG_SCHEMA = (
+_ALIGNED = f"{LAYOUT} array<string>, {SUM_VECTOR} array<double>, {AVG_VECTOR} array<double>"
+VECTOR_SCHEMA = f"{_KEY_SCHEMA}, {_ALIGNED}"
+REPORTED_SCHEMA = (
     f"{_KEY_SCHEMA}, metric_ids array<string>, sum_metric_values array<double>, avg_metric_values array<double>, "
     "sum_scaled array<double>, avg_scaled array<double>"
 )
+ALIGNMENT_SCHEMA = f"{REPORTED_SCHEMA}, {_ALIGNED}"
 
 
 class Encoding(StrEnum):

@@ -39,11 +39,11 @@ class Registry(Lookup):
     @classmethod
     def frozen(cls, entries: DataFrame) -> Registry:
         """For a stream, which reads its static side anew at every step: a copy that can't change under it."""
-        return cls.measured(snapshot(registered_groups(entries)), GROUP)
+        return cls.measured(snapshot(registered_groups(entries)), GROUP, for_stream=True)
 
     def keep_registered(self, rows: DataFrame) -> DataFrame:
         """The rows of registered groups."""
-        return self.join(rows, "left_semi").select(rows.columns)
+        return self.join(rows, columns=[]).select(rows.columns)
 
     def keep_listed(self, rows: DataFrame) -> DataFrame:
         """The rows whose metric is listed, with their group's settings."""
@@ -88,6 +88,25 @@ def positions(entries: DataFrame) -> DataFrame:
     return with_settings(entries).select(GROUP, F.posexplode(LAYOUT).alias(POSITION, METRIC))
 
 
+def compare_draft(draft: DataFrame, entries: DataFrame) -> DataFrame:
+    """A row per drafted or registered group: the drafted entry, the metrics that it adds and removes, and what to do.
+
+    The ``action`` is to ``add`` the group, ``retire`` it, ``change`` its layout or width, or ``keep`` it.
+    """
+    both = draft.join(registered_groups(entries), GROUP, "full")
+    drafted, current = (F.coalesce(name, F.array()) for name in (METRICS, LAYOUT))
+    differs = (drafted != current) | (F.col(CONFIGURED_INTERVAL_MS) != F.col(INTERVAL_MS))
+    action = F.when(F.isnull(LAYOUT), "add").when(F.isnull(METRICS), "retire").when(differs, "change").otherwise("keep")
+    return both.select(
+        GROUP,
+        drafted.alias(METRICS),
+        CONFIGURED_INTERVAL_MS,
+        F.array_except(drafted, current).alias("added_metrics"),
+        F.array_except(current, drafted).alias("removed_metrics"),
+        action.alias("action"),
+    )
+
+
 def describe(entries: DataFrame) -> DataFrame:
     """Each entry's layout and window width, with what is wrong: surplus list entries or an unusable width."""
     return with_settings(entries).select(

@@ -1,12 +1,16 @@
 """The registry over time. An update replaces or deletes a group's whole entry from ``changed_at`` on."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metric_windows.columns import (
     CONFIGURED_INTERVAL_MS,
     END,
+    EVENT_TIME,
     GROUP,
+    INTERVAL_MS,
     LAYOUT,
     LIST_LENGTH,
     METRICS,
@@ -14,14 +18,52 @@ from metric_windows.columns import (
     SERIES,
     START,
 )
+from metric_windows.files.scratch import snapshot
 from metric_windows.functions.times import ceil_time
-from metric_windows.operators.registry import positions, with_settings
+from metric_windows.operators.registry import Registry, positions, with_settings
 from metric_windows.operators.timeline import BEFORE_ALL_TIME, as_of
 from metric_windows.operators.vectors import listed_entry, with_slots
 from metric_windows.operators.windows import DEFAULT_WIDTH_MS
 
 # Of two updates the later one wins, and of two simultaneous ones the one delivered last.
 _PRECEDENCE = ("changed_at", "update_id")
+_SETTINGS = (LAYOUT, LIST_LENGTH, INTERVAL_MS)
+
+
+class RegistryHistory(Registry):
+    """A registry whose table has each group's entries over time, as ``extend_history`` gives them.
+
+    A row is joined with the entry in force at its window's start, or at its own time if it has no window yet.
+    """
+
+    def _match(
+        self, rows: DataFrame, table: DataFrame, on: list[str], how: str, columns: Sequence[str] | None
+    ) -> DataFrame:
+        if how != "inner":
+            raise ValueError("a registry's history only supports inner joins")
+        at = F.unix_micros(START if START in rows.columns else EVENT_TIME)
+        entries = table.where(F.col(LIST_LENGTH) > 0)
+        entries = entries.select(*on, *(_SETTINGS if columns is None else columns), "since", "until")
+        return rows.join(entries, on).where((F.col("since") <= at) & (at < F.col("until"))).drop("since", "until")
+
+
+def start_history(entries: DataFrame) -> DataFrame:
+    """The history in which ``entries`` have always been in force."""
+    always = F.lit(BEFORE_ALL_TIME).alias("since"), F.lit(-BEFORE_ALL_TIME).alias("until")
+    return with_settings(entries).select(GROUP, *_SETTINGS, F.lit(None).cast("long").alias("update_id"), *always)
+
+
+def extend_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge updates, in any order and any number of times, into a history.
+
+    Each of its rows has a group's settings from ``since`` to before ``until``, in microseconds. A deleted group
+    has a row with an empty list.
+    """
+    changes = with_settings(_without_deleted_lists(updates)).withColumn("since", F.unix_micros("changed_at"))
+    versions = history.drop("until")
+    following = F.lead("since", default=-BEFORE_ALL_TIME).over(Window.partitionBy(GROUP).orderBy("since", "update_id"))
+    merged = versions.unionByName(changes.select(versions.columns)).withColumn("until", following)
+    return merged.where(F.col("since") < F.col("until"))
 
 
 def apply_updates(entries: DataFrame, updates: DataFrame, keep_tombstones: bool = False) -> DataFrame:
@@ -45,8 +87,9 @@ def gather_as_of(
 ) -> DataFrame:
     """Like ``vectors.gather``, but by the entry in force at each window's start, named by ``update_id``.
 
-    Entries are looked up once per window, not per cell. The cells are then shuffled once, by group and window.
+    Entries are looked up once per window, not per cell. The cells are computed once, for that and for the vectors.
     """
+    cells = snapshot(cells)
     first_window = F.coalesce(F.unix_micros(ceil_time("changed_at", width_ms)), F.lit(BEFORE_ALL_TIME))
     versions, version = with_settings(_versions(entries, updates)), F.struct(*_PRECEDENCE, LAYOUT, LIST_LENGTH)
     window = [START, GROUP]
@@ -59,6 +102,9 @@ def gather_as_of(
 
 def _versions(entries: DataFrame, updates: DataFrame) -> DataFrame:
     """Entries and updates in one table. An entry has no time, and null ranks below every update."""
+    return _without_deleted_lists(entries.unionByName(updates, allowMissingColumns=True))
+
+
+def _without_deleted_lists(updates: DataFrame) -> DataFrame:
     deleted = F.col("is_delete").eqNullSafe(True)
-    versions = entries.unionByName(updates, allowMissingColumns=True)
-    return versions.withColumns({"is_delete": deleted, METRICS: F.when(~deleted, F.col(METRICS))})
+    return updates.withColumns({"is_delete": deleted, METRICS: F.when(~deleted, F.col(METRICS))})

@@ -6,7 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metric_windows.columns import END, EVENT_TIME, GROUP, INTERVAL_MS, LIST_LENGTH, METRIC, RECEIVED_AT, SERIES, START
+from metric_windows.columns import (
+    CONFIGURED_INTERVAL_MS,
+    END,
+    EVENT_TIME,
+    GROUP,
+    INTERVAL_MS,
+    LIST_LENGTH,
+    METRIC,
+    METRICS,
+    RECEIVED_AT,
+    SERIES,
+    START,
+)
 from metric_windows.files.scratch import snapshot
 from metric_windows.functions.times import MINUTE_MS, SECOND_MS, floor_time, micros_between, to_micros
 from metric_windows.functions.values import most_frequent
@@ -66,6 +78,31 @@ def cadence(readings: DataFrame, registry: Registry) -> DataFrame:
 
     ``too_slow`` marks a median above the group's window width: most such windows get a placeholder.
     """
+    return registry.keep_listed(_gap_summary(readings)).select(
+        *SERIES,
+        "n_times",
+        (F.col("median") / _MICROS_PER_SECOND).alias("median_gap_seconds"),
+        (F.col("max") / _MICROS_PER_SECOND).alias("max_gap_seconds"),
+        (F.col("median") > to_micros(F.col(INTERVAL_MS))).alias("too_slow"),
+    )
+
+
+def draft_entries(
+    readings: DataFrame, min_times: int = 10, step_ms: int = DEFAULT_WIDTH_MS, max_width_ms: int = MINUTE_MS
+) -> DataFrame:
+    """A registry entry for each group with *steady* metrics: those with values at ``min_times`` distinct times.
+
+    The width is the slowest one's median gap, rounded up to a multiple of ``step_ms``, and ``max_width_ms`` at most.
+    """
+    steady = _gap_summary(readings.where(F.isnotnull(GROUP))).where(F.col("n_times") >= min_times)
+    width_ms = F.least(F.ceil(F.max("median") / to_micros(step_ms)) * step_ms, F.lit(max_width_ms))
+    return steady.groupBy(GROUP).agg(
+        F.sort_array(F.collect_list(METRIC)).alias(METRICS), width_ms.cast("int").alias(CONFIGURED_INTERVAL_MS)
+    )
+
+
+def _gap_summary(readings: DataFrame) -> DataFrame:
+    """Per series with values, ``n_times`` and the ``median`` and ``max`` of the gaps between them, in microseconds."""
     times = keep_measurements(readings).where(F.isnotnull(EVENT_TIME)).select(*SERIES, EVENT_TIME)
     # Different gaps add up to no more than the series' span, so the histogram is small even for a hot series.
     histogram = _gaps(times).groupBy(*SERIES, "gap").agg(F.count("*").alias("n"))
@@ -79,14 +116,7 @@ def cadence(readings: DataFrame, registry: Registry) -> DataFrame:
     )
     past_half = 2 * F.col("up_to_here") - F.col("in_all")
     median = (F.min(F.when(past_half >= 0, gap)) + F.min(F.when(past_half > 0, gap))) / 2
-    series = ranked.groupBy(*SERIES).agg(F.sum("n").alias("n_times"), median.alias("median"), F.max(gap).alias("max"))
-    return registry.keep_listed(series).select(
-        *SERIES,
-        "n_times",
-        (F.col("median") / _MICROS_PER_SECOND).alias("median_gap_seconds"),
-        (F.col("max") / _MICROS_PER_SECOND).alias("max_gap_seconds"),
-        (F.col("median") > to_micros(F.col(INTERVAL_MS))).alias("too_slow"),
-    )
+    return ranked.groupBy(*SERIES).agg(F.sum("n").alias("n_times"), median.alias("median"), F.max(gap).alias("max"))
 
 
 def _gaps(times: DataFrame) -> DataFrame:

@@ -53,6 +53,14 @@ class SumKind(StrEnum):
         return F.col(LIST_LENGTH) if self is SumKind.PER_ENTRY else F.lit(1)
 
 
+class View(StrEnum):
+    """What the job gives for a window: its aligned vector, the metrics that it reported, or both side by side."""
+
+    VECTORS = "vectors"
+    REPORTED = "reported"
+    ALIGNMENT = "alignment"
+
+
 def listed_features(cells: DataFrame, registry: Registry, sum_kind: SumKind = SumKind.PER_ENTRY) -> DataFrame:
     """The cells that reach a vector, with their sums as the scaler gets them."""
     return registry.keep_listed(cells).withColumn(SUM, F.col(SUM) * sum_kind.factor())
@@ -146,17 +154,38 @@ def reported_metrics(
     cells: DataFrame, registry: Registry, scaler: Scaler, sum_kind: SumKind = SumKind.PER_ENTRY
 ) -> DataFrame:
     """The debugging view: all that a window reported, listed or not, raw and scaled, without alignment."""
-    entries = F.collect_list(F.when((F.col(COUNT) > 0) & F.isnotnull(METRIC), F.struct(METRIC, SUM, AVG)))
+    return _with_reported(cells, registry).select(*VECTOR_KEY, *_reported_arrays(scaler, sum_kind))
+
+
+def alignments(
+    cells: DataFrame,
+    registry: Registry,
+    scaler: Scaler,
+    placeholder: float = PLACEHOLDER,
+    sum_kind: SumKind = SumKind.PER_ENTRY,
+) -> DataFrame:
+    """The full debugging view: ``reported_metrics`` with the vector that they become beside them."""
+    reported, features = F.col("reported"), scaled_features(scaler, placeholder, sum_kind)
+    aligned = _with_reported(cells, registry).withColumn(SLOTS, align(LAYOUT, reported[METRIC], reported))
+    return aligned.withColumns(features).select(*VECTOR_KEY, *_reported_arrays(scaler, sum_kind), LAYOUT, *features)
+
+
+def _with_reported(cells: DataFrame, registry: Registry) -> DataFrame:
+    entries = F.collect_list(F.when((F.col(COUNT) > 0) & F.isnotnull(METRIC), F.struct(METRIC, SUM, COUNT)))
+    return registry.summarize(cells, window_key(cells), {"reported": F.sort_array(entries)})
+
+
+def _reported_arrays(scaler: Scaler, sum_kind: SumKind) -> list[Column]:
     reported = F.col("reported")
     sums = F.transform(reported[SUM], lambda plain_sum: plain_sum * sum_kind.factor())
-    return registry.summarize(cells, window_key(cells), {"reported": F.sort_array(entries)}).select(
-        *VECTOR_KEY,
+    means = F.transform(reported, slot_mean)
+    return [
         reported[METRIC].alias("metric_ids"),
         sums.alias("sum_metric_values"),
-        reported[AVG].alias("avg_metric_values"),
+        means.alias("avg_metric_values"),
         F.transform(sums, scaler.scale_sum).alias("sum_scaled"),
-        F.transform(reported[AVG], scaler.scale_avg).alias("avg_scaled"),
-    )
+        F.transform(means, scaler.scale_avg).alias("avg_scaled"),
+    ]
 
 
 def held_back_vectors(
@@ -192,6 +221,39 @@ def corrections(written: DataFrame, complete: DataFrame, tolerance: float = 1e-9
     return compared.where(F.isnotnull("correction")).drop("was")
 
 
+def migrate_vectors(
+    vectors: DataFrame,
+    old_registry: Registry,
+    old_scaler: Scaler,
+    new_registry: Registry,
+    new_scaler: Scaler,
+    placeholder: float = PLACEHOLDER,
+    sum_kind: SumKind = SumKind.PER_ENTRY,
+) -> DataFrame:
+    """Stored vectors as a new registry and scaler would have made them. Groups that are no longer registered go.
+
+    What a stored vector can't tell is a placeholder: a newly listed metric, or a feature that the old scaler
+    flattened to 0.
+    """
+
+    def rescaled(scaled_sum: Column, scaled_avg: Column) -> Column:
+        total = old_scaler.unscale_sum(scaled_sum) / F.col("old_factor") * sum_kind.factor()
+        mean = old_scaler.unscale_avg(scaled_avg)
+        is_present = (scaled_sum != placeholder) | (scaled_avg != placeholder)
+        slot = F.struct(new_scaler.scale_sum(total).alias(SUM), new_scaler.scale_avg(mean).alias(AVG))
+        return F.when(is_present, slot)
+
+    def vector(feature: str) -> Column:
+        return F.transform(SLOTS, lambda slot: F.coalesce(slot[feature], F.lit(placeholder)))
+
+    stored = old_registry.join(vectors, columns=[LIST_LENGTH]).select(
+        *VECTOR_KEY, F.col(LAYOUT).alias("old_layout"), sum_kind.factor().alias("old_factor"), SUM_VECTOR, AVG_VECTOR
+    )
+    slots = align(LAYOUT, F.col("old_layout"), F.zip_with(SUM_VECTOR, AVG_VECTOR, rescaled))
+    moved = new_registry.join(stored).withColumn(SLOTS, slots)
+    return moved.select(*VECTOR_KEY, LAYOUT, vector(SUM).alias(SUM_VECTOR), vector(AVG).alias(AVG_VECTOR))
+
+
 def unpack_vectors(
     vectors: DataFrame,
     registry: Registry,
@@ -201,7 +263,8 @@ def unpack_vectors(
 ) -> DataFrame:
     """Undo ``build_vectors``: one row per position, with the plain sum and the mean in original units."""
     zipped = vectors.select(*VECTOR_KEY, F.arrays_zip(LAYOUT, SUM_VECTOR, AVG_VECTOR).alias("zipped"))
-    rows = registry.join(zipped).select(*VECTOR_KEY, LIST_LENGTH, F.posexplode("zipped").alias(POSITION, "at"))
+    zipped = registry.join(zipped, columns=[LIST_LENGTH])
+    rows = zipped.select(*VECTOR_KEY, LIST_LENGTH, F.posexplode("zipped").alias(POSITION, "at"))
     scaled_sum, scaled_avg = F.col("at")[SUM_VECTOR], F.col("at")[AVG_VECTOR]
     absent = (scaled_sum == placeholder) & (scaled_avg == placeholder)
     return rows.withColumn(METRIC, F.col("at")[LAYOUT]).select(

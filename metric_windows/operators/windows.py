@@ -20,13 +20,16 @@ from metric_windows.columns import (
     SUM,
     VALUE,
 )
-from metric_windows.functions.times import SECOND_MS, floor_time, shift_time
+from metric_windows.functions.times import DAY_MS, SECOND_MS, floor_time, shift_time
 from metric_windows.functions.values import finite, is_finite
 from metric_windows.operators.timeline import BLOCK, in_own_block, with_margins
 
 DEFAULT_WIDTH_MS = 5 * SECOND_MS
 DEFAULT_DELAY_MS = 30 * SECOND_MS
 
+# Watermarks start at the epoch. On a clock exactly 2,000 years ahead, times before 1970 are like any others.
+CLOCK_AHEAD_MS = 5 * 146_097 * DAY_MS
+
 
 def assign_windows(
     messages: DataFrame, width_ms: int | Column = DEFAULT_WIDTH_MS, slide_ms: int | None = None
@@ -53,14 +56,14 @@ def with_watermark(windowed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Dat
     """Let a stream's windows close once the newest event time is ``delay_ms`` past their end.
 
     Spark emits and evicts state by the grouping column that carries the watermark's metadata. Handing that
-    metadata to ``closes_at`` closes windows of any mix of widths on time, in one aggregation. The watermark
-    starts at the epoch, so earlier windows close just after it rather than count as late from the start.
+    metadata to ``closes_at`` closes windows of any mix of widths on time, in one aggregation. Both run
+    ``CLOCK_AHEAD_MS`` ahead, and so do the event times in the stream's progress reports.
 
     Spark moves later filters on message fields ahead of the watermark. Rows that should advance it, but not
     appear, have to be removed by a condition on an aggregate.
     """
-    clocked = windowed.withColumn("clock", F.col(EVENT_TIME)).withWatermark("clock", f"{delay_ms} milliseconds")
-    closes_at = F.greatest(END, F.timestamp_millis(F.lit(1)))
+    clock, closes_at = (shift_time(time, CLOCK_AHEAD_MS) for time in (EVENT_TIME, END))
+    clocked = windowed.withColumn("clock", clock).withWatermark("clock", f"{delay_ms} milliseconds")
     return clocked.select(*windowed.columns, closes_at.alias(CLOSES_AT, metadata=clocked.schema["clock"].metadata))
 
 

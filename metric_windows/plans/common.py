@@ -6,14 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metric_windows.columns import CELL, GROUP
+from metric_windows.columns import CELL, GROUP, INTERVAL_MS
 from metric_windows.files.paths import SharedPath
 from metric_windows.files.scratch import temporary_folder, work_folder
 from metric_windows.operators.joins import find_hot_keys
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.windows import measured_cells
 from metric_windows.sources.archive import Archive
-from metric_windows.streaming.runner import StreamSettings
 
 # The default boundary between the past, on which jobs fit, and the present, to which they apply the fit.
 DEFAULT_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
@@ -25,7 +24,7 @@ def active_cells(archive: Archive) -> DataFrame:
 
 
 class StreamRun:
-    """What a stream over one archived feed needs: its folders, its registry and settings that suit its size."""
+    """What a stream over one archived feed needs: its folders and its registry."""
 
     def __init__(self, spark: SparkSession, data_dir: str, feed: str, work_dir: str | None = None):
         self.archive = Archive(spark, data_dir)
@@ -41,17 +40,15 @@ class StreamRun:
 
     @cached_property
     def registry(self) -> Registry:
-        """The registry as it is at the start. One that can't be broadcast is told the feed's hot groups."""
+        """The registry as it is at the start. If messages must be shuffled to meet it, it knows the hot groups."""
         registry = Registry.frozen(self.archive.read("group_registry"))
-        if registry.fits_broadcast:
+        if registry.can_broadcast([INTERVAL_MS]):
             return registry
-        return registry.spreading(find_hot_keys(self.archive.messages(self.feed), GROUP))
+        return registry.spreading(self.hot_groups)
 
-    def settings(self, n_steps: int = 1) -> StreamSettings:
-        """Sized to the feed, unless the run can resume: a checkpoint keeps its settings while the feed grows."""
-        if self._can_resume:
-            return StreamSettings()
-        return StreamSettings.for_steps_of(self.archive.spark, self.archive.size(self.feed) // max(n_steps, 1))
+    @cached_property
+    def hot_groups(self) -> list[str]:
+        return find_hot_keys(self.archive.messages(self.feed), GROUP)
 
     def replay_folder(self) -> AbstractContextManager[SharedPath]:
         """Room for a replayed copy of the feed. The copy stays only if the caller can come back to resume."""

@@ -1,12 +1,15 @@
 """Jobs on the registry and its change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metric_windows.columns import INTERVAL_MS, LIST_LENGTH, MESSAGE, POSITION
-from metric_windows.files.scratch import work_folder
-from metric_windows.operators.registry import describe, members
+from metric_windows.columns import CONFIGURED_INTERVAL_MS, GROUP, INTERVAL_MS, LIST_LENGTH, MESSAGE, METRICS, POSITION
+from metric_windows.files.scratch import snapshot, work_folder
+from metric_windows.operators.registry import compare_draft, describe, members
 from metric_windows.operators.registry_changes import apply_updates, position_changes
+from metric_windows.operators.traffic import draft_entries
 from metric_windows.sources.archive import Archive
+from metric_windows.sources.outputs import publish_table
 from metric_windows.sources.registry import RegistrySource, RegistryStore, load_registry
 
 
@@ -35,6 +38,18 @@ def registry_merge_updates(spark: SparkSession, data_dir: str, work_dir: str | N
     return stored.entries()
 
 
+def registry_from_traffic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Draft the registry from what the groups steadily report, and show how the draft differs from the current one.
+
+    The draft is saved in ``work_dir``, which the streaming job accepts as its registry.
+    """
+    archive = Archive(spark, data_dir)
+    compared = snapshot(compare_draft(draft_entries(archive.readings), archive.read("group_registry")))
+    draft = compared.where(F.col("action") != "retire").select(GROUP, METRICS, CONFIGURED_INTERVAL_MS)
+    publish_table(draft, work_folder(spark, work_dir, "registry-draft"))
+    return compared
+
+
 def layout_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector positions that will shift once the change log takes effect: a warning for downstream models."""
     archive = Archive(spark, data_dir)

@@ -32,6 +32,26 @@ last_updates AS (
 
 MERGED_REGISTRY = statement(_MERGED, "SELECT * FROM merged")
 
+REGISTRY_DRAFT = statement(
+    READINGS,
+    REGISTRY,
+    """
+gaps AS (
+    SELECT g, m, t - lag(t) OVER (PARTITION BY g, m ORDER BY t) AS gap
+    FROM (SELECT DISTINCT g, m, t FROM messages WHERE COLUMNS(['g', 'm', 't', 'v']) IS NOT NULL)
+), draft AS (
+    SELECT g, list(m ORDER BY m) AS steady, least(ceil(max(cadence) / 5000000) * 5000, 60000)::INT AS width
+    FROM (SELECT g, m, median(gap) AS cadence FROM gaps GROUP BY ALL HAVING count(*) >= 10) GROUP BY g
+)""",
+    """
+SELECT g AS metric_group_uid, coalesce(steady, []) AS metrics, width AS agg_interval_ms,
+       [m FOR m IN coalesce(steady, []) IF list_contains(layout, m) IS NOT TRUE] AS added_metrics,
+       [m FOR m IN coalesce(layout, []) IF list_contains(steady, m) IS NOT TRUE] AS removed_metrics,
+       CASE WHEN layout IS NULL THEN 'add' WHEN steady IS NULL THEN 'retire'
+            WHEN steady <> layout OR width <> interval_ms THEN 'change' ELSE 'keep' END AS action
+FROM draft FULL JOIN registry USING (g)""",
+)
+
 
 def _positions(entries: str, name: str) -> str:
     return f"""(

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metric_windows.files.scratch import work_folder
 from metric_windows.operators.correlation import correlate_metrics
+from metric_windows.operators.episodes import find_episodes, missed_tickets, with_tickets
 from metric_windows.operators.history import most_unusual_windows
 from metric_windows.operators.quality import coverage, unlisted_series
 from metric_windows.operators.traffic import (
@@ -16,6 +18,7 @@ from metric_windows.operators.traffic import (
 )
 from metric_windows.operators.windows import assign_windows, measured_cells
 from metric_windows.sources.archive import Archive
+from metric_windows.sources.outputs import publish_table
 
 
 def top_anomalous_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,18 @@ def top_anomalous_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_unusual_windows(measured_cells(archive.readings), archive.registry, per_group=3)
 
 
+def anomaly_episode_backtest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Try unusual windows as an alarm: each episode of them with the tickets that it hits, or none if it is false.
+
+    The tickets that no episode hits are saved in ``work_dir``.
+    """
+    archive = Archive(spark, data_dir)
+    tickets = archive.read("incident_labels")
+    episodes = with_tickets(find_episodes(measured_cells(archive.readings), archive.registry), tickets)
+    publish_table(missed_tickets(episodes, tickets), work_folder(spark, work_dir, "missed-tickets"))
+    return episodes
+
+
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vector position holds only the placeholder, and which active metrics never report."""
     archive = Archive(spark, data_dir)

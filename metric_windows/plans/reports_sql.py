@@ -23,6 +23,26 @@ SELECT g AS metric_group_uid, (row_number() OVER (PARTITION BY g ORDER BY round(
 FROM windows QUALIFY score_rank <= 3""",
 )
 
+ANOMALY_EPISODES = statement(
+    ACTIVE_CELLS,
+    f"""
+firing AS (
+    SELECT *, w - 5000000 * dense_rank() OVER (PARTITION BY g ORDER BY w) AS run
+    FROM (SELECT g, m, w, e, abs({z_score("mean", "(PARTITION BY g, m)")}) AS score FROM cells)
+    WHERE round(score, 6) > 3
+), episodes AS (
+    SELECT g, min(w) AS w, max(e) AS e, max(score) AS peak_score, list_sort(list(DISTINCT m)) AS metric_ids
+    FROM firing GROUP BY g, run
+)""",
+    """
+SELECT g AS metric_group_uid, make_timestamp(w) AS episode_start, make_timestamp(e) AS episode_end,
+       peak_score, metric_ids,
+       (SELECT coalesce(list(incident_id ORDER BY incident_id), []) FROM incident_labels AS ticket
+        WHERE ticket.metric_group_uid = g AND epoch_us(started_at) < e AND (epoch_us(ended_at) <= w) IS NOT TRUE)
+       AS incident_ids
+FROM episodes""",
+)
+
 METRIC_COVERAGE = statement(
     REGISTERED_CELLS,
     """

@@ -19,7 +19,13 @@ from metric_windows.operators.scaling import (
     scale_cells_with_ml,
 )
 from metric_windows.operators.vectors import SumKind, build_vectors, listed_features
-from metric_windows.operators.windows import DEFAULT_WIDTH_MS, aggregate_metrics, assign_windows, measured_cells
+from metric_windows.operators.windows import (
+    DEFAULT_WIDTH_MS,
+    aggregate_metrics,
+    assign_windows,
+    keep_measurements,
+    measured_cells,
+)
 from metric_windows.plans.common import DEFAULT_CUTOFF, active_cells
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.outputs import next_model_folder, publish_table
@@ -44,8 +50,14 @@ def scaled_window_metrics(spark: SparkSession, data_dir: str, model: str | None
 
 
 def ml_scaled_window_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit the scaler as a Spark ML model, save it, and scale each cell with the reloaded model."""
-    cells = _registered_cells(Archive(spark, data_dir))
+    """Fit the scaler as a Spark ML model, save it, and scale each cell with the reloaded model.
+
+    Without any value there is nothing to fit: no model is saved, and all scaled values are null.
+    """
+    archive = Archive(spark, data_dir)
+    cells = _registered_cells(archive)
+    if archive.registry.keep_registered(assign_windows(keep_measurements(archive.readings))).isEmpty():
+        return cells.withColumns({f"{feature}_scaled": F.lit(None).cast("double") for feature in FEATURES})
     path = str(next_model_folder(work_folder(spark, work_dir, "ml-scaler")))
     fit_ml_scaler(cells).save(path)
     return scale_cells_with_ml(cells, StandardScalerModel.load(path))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_windows.columns import CELL, COUNT, END, EVENT_TIME, MESSAGE, METRIC
+from metric_windows.files.paths import SharedPath
+from metric_windows.files.publishing import claim_output
 from metric_windows.files.revisions import Revisions
 from metric_windows.operators.metric_scalers import value_moments
 from metric_windows.operators.windows import (
@@ -56,7 +58,7 @@ def stream_trailing_scores(spark: SparkSession, data_dir: str, work_dir: str | N
     run = StreamRun(spark, data_dir, "metric_readings", work_dir)
     windowed = with_watermark(assign_windows(run.registry.keep_listed(keep_measurements(_backlog(run)))))
     scores = ScoreTable(spark, run.output)
-    run.settings().run(spark, scores.writer(aggregate_cells(windowed)), run.checkpoint)
+    StreamSettings().run(spark, scores.writer(aggregate_cells(windowed), run.checkpoint), run.checkpoint)
     return scores.read()
 
 
@@ -64,28 +66,30 @@ def stream_update_upsert(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Upsert each file's vectors into a table at once, revising them as more messages come."""
     run = StreamRun(spark, data_dir, "file_lines", work_dir)
     table = VectorTable(spark, run.output)
-    with _file_by_file(run) as (messages, settings):
-        settings.run(spark, table.writer(assign_windows(messages), run.registry, run.archive.scaler), run.checkpoint)
+    with _file_by_file(run) as messages:
+        writer = table.writer(assign_windows(messages), run.registry, run.archive.scaler, run.checkpoint)
+        StreamSettings().run(spark, writer, run.checkpoint)
     return table.read()
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The lines that the folder job drops as late, with the watermark that each one missed."""
     run = StreamRun(spark, data_dir, "file_lines", work_dir)
-    with _file_by_file(run) as (messages, settings):
+    with _file_by_file(run) as messages:
         windowed = assign_windows(run.registry.keep_registered(messages)).select(*messages.columns, END)
-        return catch_late_messages(windowed, run.output, run.checkpoint, settings=settings)
+        return catch_late_messages(windowed, run.output, run.checkpoint)
 
 
 def stream_running_scaler(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each listed metric's running mean and deviation, stored after every file that changes them."""
     run = StreamRun(spark, data_dir, "file_lines", work_dir)
-    with _file_by_file(run) as (messages, settings):
+    with _file_by_file(run) as messages:
         listed = run.registry.keep_listed(keep_measurements(messages).where(F.isnotnull(EVENT_TIME)))
         moments = value_moments(listed, F.max("file_no").alias("file_no"))
         changed = moments.select("file_no", METRIC, COUNT, "value_mean", "value_std")
         history = Revisions(spark, run.output, changed.schema)
-        settings.run(spark, once_per_step(changed, history, history.commit).outputMode("update"), run.checkpoint)
+        writer = once_per_step(changed, history, history.commit, run.checkpoint)
+        StreamSettings().run(spark, writer.outputMode("update"), run.checkpoint)
     return history.appended()
 
 
@@ -97,15 +101,16 @@ def _backlog(run: StreamRun) -> DataFrame:
 def _append(run: StreamRun, results: DataFrame) -> DataFrame:
     """Run a stream of results into a Parquet table, and return the table."""
     spark = results.sparkSession
-    run.settings().run(spark, results.writeStream.format("parquet").option("path", run.output), run.checkpoint)
+    claim_output(SharedPath(spark, run.output), run.checkpoint)
+    StreamSettings().run(spark, results.writeStream.format("parquet").option("path", run.output), run.checkpoint)
     return spark.read.schema(results.schema).parquet(run.output)
 
 
 @contextmanager
-def _file_by_file(run: StreamRun) -> Iterator[tuple[DataFrame, StreamSettings]]:
-    """The messages of one archived file per step, each with its ``line_id`` and ``file_no``, and fitting settings."""
+def _file_by_file(run: StreamRun) -> Iterator[DataFrame]:
+    """The messages of one archived file per step, each with its ``line_id`` and ``file_no``."""
     with run.replay_folder() as folder:
         replay = Replay.of_rows(run.rows, F.col("file_no"), folder)
         replay.deliver()
         lines = stream_table(folder.spark, str(replay.inbox), run.rows.schema, replay.files_per_step)
-        yield decode_feed(run.feed, lines).select("line_id", "file_no", *MESSAGE), run.settings(len(replay.numbers))
+        yield decode_feed(run.feed, lines).select("line_id", "file_no", *MESSAGE)

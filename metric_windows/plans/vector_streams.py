@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from metric_windows.columns import RECEIVED_AT
 from metric_windows.files.scratch import snapshot
 from metric_windows.operators.decode import AvroMessages
-from metric_windows.operators.records import DEBUG_SCHEMA, VECTOR_SCHEMA, Encoding
-from metric_windows.operators.vectors import SumKind, build_vectors, corrections
+from metric_windows.operators.records import ALIGNMENT_SCHEMA, REPORTED_SCHEMA, VECTOR_SCHEMA, Encoding
+from metric_windows.operators.vectors import SumKind, View, build_vectors, corrections
 from metric_windows.operators.windows import assign_windows
 from metric_windows.plans.common import DEFAULT_CUTOFF, StreamRun
 from metric_windows.sources.archive import Archive
@@ -41,10 +41,20 @@ def folder_to_console_debug(spark: SparkSession, data_dir: str, work_dir: str |
     """The folder job for debugging: print what each window reported, raw and scaled, before alignment."""
     run = StreamRun(spark, data_dir, "file_lines", work_dir)
     sink = ConsoleSink(rows_per_step=5, copy_to=run.output)
-    with _folder_job(run, sink, debug=True) as (job, replay):
+    with _folder_job(run, sink, view=View.REPORTED) as (job, replay):
         replay.deliver()
         job.run(spark)
-    return sink.read(spark, DEBUG_SCHEMA)
+    return sink.read(spark, REPORTED_SCHEMA)
+
+
+def folder_alignment_debug(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The folder job with its full debugging view: what each window reported, beside the vector that it became."""
+    run = StreamRun(spark, data_dir, "file_lines", work_dir)
+    sink = FolderSink(run.output)
+    with _folder_job(run, sink, view=View.ALIGNMENT) as (job, replay):
+        replay.deliver()
+        job.run(spark)
+    return sink.read(spark, ALIGNMENT_SCHEMA)
 
 
 def folder_restart_resume(
@@ -142,7 +152,7 @@ def topic_restart_new_model(spark: SparkSession, data_dir: str, cutoff: datetime
     sink = FolderSink(run.output)
     with run.replay_folder() as folder:
         replay = Replay.of_rows(run.rows, (F.col(RECEIVED_AT) >= cutoff).cast("int"), folder)
-        job = _job(run, TopicFolderFeed(str(replay.inbox), "payload"), sink, n_steps=2)
+        job = _job(run, TopicFolderFeed(str(replay.inbox), "payload"), sink)
         for delivery, oldest_or_newest in ((0, 0), (1, -1)):
             replay.deliver([delivery])
             scaler = load_all_scalers(spark, run.archive.path("scaler_models"))[oldest_or_newest]
@@ -156,7 +166,7 @@ def live_topic_service(spark: SparkSession, data_dir: str, n_periods: int = 3) -
     sink = TopicFolderSink(run.output)
     with run.replay_folder() as folder:
         topic = Replay.of_rows(run.rows, _Periods(run.rows, n_periods).of(RECEIVED_AT), folder)
-        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload", start="latest"), sink, n_periods)
+        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload", start="latest"), sink)
         with VectorService(spark, job) as service:
             for period in topic.numbers:
                 topic.deliver([period])
@@ -169,8 +179,7 @@ def live_topic_service(spark: SparkSession, data_dir: str, n_periods: int = 3) -
 def stream_registry_refresh(spark: SparkSession, data_dir: str, n_periods: int = 3) -> DataFrame:
     """Play the topic and the registry's change log into one running service, period by period.
 
-    A period's messages are admitted, and the windows that they close are laid out, by the registry with all
-    updates up to the end of that period.
+    Each window is admitted and laid out by the entry in force at its start, among the updates delivered so far.
     """
     run = StreamRun(spark, data_dir, "topic_records")
     sink = FolderSink(run.output)
@@ -178,8 +187,8 @@ def stream_registry_refresh(spark: SparkSession, data_dir: str, n_periods: int =
     with run.replay_folder() as folder:
         topic = Replay.of_rows(run.rows, periods.of(RECEIVED_AT), folder / "topic")
         log = Replay.of_rows(run.archive.read("registry_updates"), periods.of("changed_at"), folder / "log")
-        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload"), sink, n_periods)
-        job = replace(job, registry=run.archive.path("group_registry"), hot_groups=run.registry.hot_keys)
+        job = _job(run, TopicFolderFeed(str(topic.inbox), "payload"), sink)
+        job = replace(job, registry=run.archive.path("group_registry"), hot_groups=run.hot_groups)
         with VectorService(spark, job, registry_log=str(log.inbox)) as service:
             for period in range(n_periods):
                 log.deliver([period])
@@ -201,14 +210,14 @@ class _Periods:
         return sum(((F.unix_micros(time) >= start).cast("int") for start in self._starts), F.lit(0))
 
 
-def _job(run: StreamRun, source: Feed, destination: Sink, n_steps: int = 1, **choices) -> VectorJob:
+def _job(run: StreamRun, source: Feed, destination: Sink, **choices) -> VectorJob:
     return VectorJob(
         source=source,
         destination=destination,
         checkpoint=run.checkpoint,
         registry=run.registry,
         model=run.archive.path("scaler_models"),
-        settings=run.settings(n_steps),
+        hot_groups=run.registry.hot_keys,
         **choices,
     )
 
@@ -224,4 +233,4 @@ def _folder_job(run: StreamRun, destination: Sink, **choices) -> Iterator[tuple[
     with run.replay_folder() as folder:
         replay = Replay.of_text(run.rows, folder)
         landing = FolderFeed(str(replay.inbox), replay.files_per_step)
-        yield _job(run, landing, destination, len(replay.numbers), **choices), replay
+        yield _job(run, landing, destination, **choices), replay

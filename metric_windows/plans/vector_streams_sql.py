@@ -70,6 +70,12 @@ SELECT {VECTOR_KEY}, {_reported("m")} AS metric_ids,
 FROM cells, model WHERE {CLOSED} GROUP BY ALL""",
 )
 
+FOLDER_ALIGNMENTS = statement(
+    f"reported AS ({FOLDER_REPORTED_METRICS})",
+    f"aligned AS ({FOLDER_VECTORS})",
+    "FROM reported JOIN aligned USING (metric_group_uid, window_start, window_end)",
+)
+
 FOLDER_VECTORS_OF_TWO_RUNS = statement(
     LINE_MESSAGES,
     REGISTRY,
@@ -161,20 +167,24 @@ versions AS (
     UNION ALL
     SELECT metric_group_uid, if(is_delete, NULL, metrics), {_period("epoch_us(changed_at)")}, changed_at, update_id
     FROM registry_updates
+), timed AS (
+    SELECT {_period("received")} AS step, g, m, t, v, {floor_to("t", 5_000_000)} AS w, w + 5000000 AS e
+    FROM messages WHERE t IS NOT NULL
 ), registry AS (
-    SELECT step, g, {layout_of("metrics")} AS layout, len(metrics) AS k
-    FROM versions JOIN range(3) AS steps(step) ON since <= step
-    QUALIFY row_number() OVER (PARTITION BY step, g ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1 AND k > 0
+    SELECT step, g, w, {layout_of("metrics")} AS layout, len(metrics) AS k
+    FROM (SELECT DISTINCT g, w FROM timed) JOIN versions USING (g) JOIN range(3) AS steps(step) ON since <= step
+    WHERE (epoch_us(changed_at) > w) IS NOT TRUE
+    QUALIFY row_number() OVER (PARTITION BY step, g, w ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
+            AND k > 0
 ), arrived AS (
-    SELECT step, g, m, t, v, {floor_to("t", 5_000_000)} AS w, w + 5000000 AS e
-    FROM (SELECT *, {_period("received")} AS step FROM messages) JOIN registry USING (step, g) WHERE t IS NOT NULL
+    SELECT timed.* FROM timed JOIN registry USING (step, g, w)
 ), watermarks AS (SELECT step, max(t) - 30000000 AS watermark FROM arrived GROUP BY step)""",
     _in_time(steps_back=1),
     """
 cells AS (
     SELECT g, m, w, e, layout, k, count(v) AS n, sum(v) AS total, avg(v) AS mean
     FROM (SELECT * REPLACE ((SELECT min(watermarks.step) FROM watermarks WHERE e <= watermark) AS step) FROM kept)
-    JOIN registry USING (step, g) GROUP BY ALL
+    JOIN registry USING (step, g, w) GROUP BY ALL
 )""",
     slots(),
     CURRENT_MODEL,

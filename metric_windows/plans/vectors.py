@@ -9,11 +9,13 @@ from metric_windows.files.scratch import temporary_folder, work_folder
 from metric_windows.operators.conform import conform
 from metric_windows.operators.decode import JsonMessages
 from metric_windows.operators.history import forward_fill, series_scaled, stack_sequences
-from metric_windows.operators.registry_changes import gather_as_of
+from metric_windows.operators.registry import Registry
+from metric_windows.operators.registry_changes import apply_updates, gather_as_of
 from metric_windows.operators.vectors import (
     build_vectors,
     gather,
     held_back_vectors,
+    migrate_vectors,
     raw_vectors,
     scale_vectors,
     unpack_vectors,
@@ -22,6 +24,7 @@ from metric_windows.operators.windows import aggregate_cells, assign_windows, me
 from metric_windows.sources.archive import Archive
 from metric_windows.sources.feeds import FolderFeed
 from metric_windows.sources.outputs import PublishedVectors
+from metric_windows.sources.scalers import load_all_scalers
 
 
 def aligned_raw_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +91,21 @@ def unpack_written_vectors(spark: SparkSession, data_dir: str, work_dir: str | N
     return unpack_vectors(published.read(), archive.registry, archive.scaler)
 
 
+def migrate_stored_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring stored vectors to the current scaler and the updated registry, without their raw messages.
+
+    The readings' vectors are first stored in ``old``, under the previous scaler and the registry before its
+    updates. Those files are then converted into ``migrated``, and stay as they are.
+    """
+    archive, folder = Archive(spark, data_dir), work_folder(spark, work_dir, "migration")
+    old, migrated = PublishedVectors(spark, folder / "old"), PublishedVectors(spark, folder / "migrated")
+    current, previous = archive.scaler, load_all_scalers(spark, archive.path("scaler_models"))[-2:][0]
+    old.publish(build_vectors(assign_windows(archive.readings), archive.registry, previous))
+    updated = Registry.of(apply_updates(archive.read("group_registry"), archive.read("registry_updates")))
+    migrated.publish(migrate_vectors(old.read(), archive.registry, previous, updated, current))
+    return migrated.read()
+
+
 def unemitted_tail_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last windows of the JSON topic, which a streaming run holds back, to complete its output."""
     archive = Archive(spark, data_dir)

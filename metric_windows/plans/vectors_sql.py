@@ -25,6 +25,7 @@ from metric_windows.plans.common_sql import (
     vector,
     z_score,
 )
+from metric_windows.plans.registry_sql import MERGED_REGISTRY
 
 RAW_VECTORS = statement(
     REGISTERED_CELLS,
@@ -119,6 +120,27 @@ SELECT {CELL_KEY}, list_position(layout, m) - 1 AS vector_position, n IS NULL AS
 FROM slots, model WHERE m IS NOT NULL""",
 )
 
+MIGRATED_VECTORS = statement(
+    REGISTERED_CELLS,
+    f"""
+updated AS (
+    SELECT metric_group_uid AS g, {layout_of("metrics")} AS layout, len(metrics) AS k FROM ({MERGED_REGISTRY})
+), moved AS (
+    SELECT g, m, w, e, updated.layout, updated.k, if(list_contains(cells.layout, m), n, 0) AS n, total, mean
+    FROM cells JOIN updated USING (g) WHERE updated.k > 0
+), previous AS (
+    SELECT sum_std <> 0 AS kept_sums, avg_std <> 0 AS kept_means
+    FROM (FROM scaler_models ORDER BY model_id DESC LIMIT 2) ORDER BY model_id LIMIT 1
+)""",
+    slots("moved"),
+    CURRENT_MODEL,
+    f"""
+SELECT {VECTOR_KEY}, layout AS sorted_metric_ids,
+       {vector(f"if(kept_sums, {scaled('total * k', 'sum')}, -999999.0)")} AS sum_scaled_prepared,
+       {vector(f"if(kept_means, {scaled('mean', 'avg')}, -999999.0)")} AS avg_scaled_prepared
+FROM slots, model, previous GROUP BY ALL""",
+)
+
 HELD_BACK_VECTORS = statement(
     TOPIC_MESSAGES,
     REGISTRY,

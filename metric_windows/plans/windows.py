@@ -38,7 +38,7 @@ def window_metrics_active(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_metrics_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, sums and means in windows of each group's own configured width."""
     archive = Archive(spark, data_dir)
-    windowed = assign_windows(archive.registry.join(archive.readings), F.col(INTERVAL_MS))
+    windowed = assign_windows(archive.registry.join(archive.readings, columns=[INTERVAL_MS]), F.col(INTERVAL_MS))
     return aggregate_metrics(windowed).select(*CELL)
 
 

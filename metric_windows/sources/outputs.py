@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from metric_windows.columns import CELL, CELL_KEY, COUNT, END, GROUP, METRIC, START, SUM
 from metric_windows.files.paths import SharedPath
-from metric_windows.files.revisions import Revisions
-from metric_windows.files.scratch import cached
+from metric_windows.files.publishing import replace_folder
+from metric_windows.files.upserts import UpsertTable
 from metric_windows.operators.records import VECTOR_SCHEMA, Encoding, flatten_window, nest_window
 from metric_windows.operators.windows import with_mean
 
@@ -21,19 +21,18 @@ class PublishedVectors:
     """
 
     def __init__(self, spark: SparkSession, path: SharedPath | str, encoding: Encoding = Encoding.JSON):
-        self._revisions = Revisions(spark, path, VECTOR_SCHEMA, encoding.file_format, encoding.options)
+        self._path, self._encoding = SharedPath(spark, path), encoding
 
-    def publish(self, vectors: DataFrame) -> SharedPath:
-        """Replace the published vectors, and return the folder that now holds them."""
-        self._revisions.commit(nest_window(vectors))
-        return self._revisions.folder(self._revisions.numbers[-1])
+    def publish(self, vectors: DataFrame) -> None:
+        writer = nest_window(vectors).write.format(self._encoding.file_format).options(**self._encoding.options)
+        replace_folder(writer, self._path)
 
     def read(self) -> DataFrame:
-        return flatten_window(self._revisions.current())
+        return flatten_window(self._path.spark.read.load(str(self._path), self._encoding.file_format, VECTOR_SCHEMA))
 
 
 class CellTable:
-    """Stored cells into which late readings can be merged. A repair writes only the cells that it touches."""
+    """Stored cells into which late readings can be merged. A repair reads only the hours that it touches."""
 
     _SCHEMA = (
         f"{GROUP} string, {METRIC} string, {START} timestamp, {END} timestamp, "
@@ -41,35 +40,33 @@ class CellTable:
     )
 
     def __init__(self, spark: SparkSession, path: SharedPath | str):
-        self._revisions = Revisions(spark, path, self._SCHEMA)
+        self._table = UpsertTable(spark, path, self._SCHEMA, CELL_KEY)
 
     def initialize(self, cells: DataFrame) -> None:
         """Store the cells of the readings that came in time, unless that has been done already."""
-        self._revisions.commit(cells.withColumn("n_late", F.lit(0).cast("long")), 0)
+        none_late = F.lit(0).cast("long")
+        self._table.upsert(cells.select(*CELL_KEY, COUNT, SUM), 0, lambda new, _: new.withColumn("n_late", none_late))
 
     def repair(self, late_cells: DataFrame, repair_no: int) -> None:
         """Add the cells of late readings. Repairs are numbered upwards from 1; a retried number adds nothing."""
-        if repair_no not in self._revisions and repair_no <= max(self._revisions.numbers, default=0):
-            raise ValueError(f"repair {repair_no} is older than the table")
-        with cached(late_cells.select(*CELL_KEY, COUNT, SUM, F.col(COUNT).alias("n_late"))) as late:
-            # Counting fills the cache and so tells Spark its size: few cells probe the table without a shuffle.
-            late.count()
-            both = self._revisions.find(late.select(*CELL_KEY)).unionByName(late)
+
+        def add_up(late: DataFrame, stored: DataFrame) -> DataFrame:
             totals = (F.sum(name).alias(name) for name in (COUNT, SUM, "n_late"))
-            self._revisions.upsert(both.groupBy(*CELL_KEY).agg(*totals), repair_no, CELL_KEY)
+            return stored.unionByName(late).groupBy(*CELL_KEY).agg(*totals)
+
+        self._table.upsert(late_cells.select(*CELL_KEY, COUNT, SUM, F.col(COUNT).alias("n_late")), repair_no, add_up)
 
     def read(self) -> DataFrame:
         """The cells, with how many of their values came late and what the repairs did to them."""
         late = F.col("n_late")
         action = F.when(late == 0, "unchanged").when(late == F.col(COUNT), "inserted").otherwise("updated")
-        return with_mean(self._revisions.merged(CELL_KEY)).select(*CELL, late, action.alias("merge_action"))
+        return with_mean(self._table.read()).select(*CELL, late, action.alias("merge_action"))
 
 
 def publish_table(rows: DataFrame, path: SharedPath | str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Save rows as the newest revision of a table, such as fitted parameters, and return that revision."""
-    revisions = Revisions(rows.sparkSession, path, rows.schema)
-    revisions.commit(rows, partition_by=partition_by)
-    return revisions.current()
+    """Save rows, such as fitted parameters, as a Parquet table in place of an earlier one, and return the table."""
+    replace_folder(rows.write.format("parquet").partitionBy(*partition_by), SharedPath(rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
 def next_model_folder(folder: SharedPath) -> SharedPath:

@@ -1,7 +1,7 @@
 """The main job: from a feed of metric messages to one scaled, fixed-width vector per group and window."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from metric_windows.columns import GROUP, INTERVAL_MS, METRIC, VALUE
 from metric_windows.files.scratch import snapshot
 from metric_windows.operators.conform import RULES_SCHEMA, conform
 from metric_windows.operators.decode import JsonMessages, MessageFormat
-from metric_windows.operators.joins import require_unique
+from metric_windows.operators.joins import find_hot_keys, require_unique
 from metric_windows.operators.records import nest_window
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler, fit_scaler
 from metric_windows.operators.vectors import (
     PLACEHOLDER,
     SumKind,
+    View,
+    alignments,
     gather,
     listed_features,
     reported_metrics,
@@ -52,9 +54,10 @@ class VectorSpec:
         slide_ms: makes windows overlap by starting one this often, which smooths sparse metrics.
         value_rules: the path of a Parquet table of ranges to enforce first; see ``conform``.
         drop_resent: count the copies of a message once.
-        debug: give each window's reported metrics, raw and scaled, instead of its aligned vector.
+        view: for debugging, give each window's reported metrics instead of its vector, or beside it.
         labels: constant columns to add to every row, such as the model's id.
-        hot_groups: those that flood the feed. Only a stream whose registry can't be broadcast needs to know.
+        hot_groups: those that flood the feed. Only a stream that has to shuffle its messages needs to know; unless
+            it is told, it reads what its source holds to find them.
     """
 
     registry: RegistrySource | Registry
@@ -65,9 +68,9 @@ class VectorSpec:
     slide_ms: int | None = None
     value_rules: str | None = None
     drop_resent: bool = False
-    debug: bool = False
+    view: View = View.VECTORS
     labels: Mapping[str, str | int | float] = field(default_factory=dict)
-    hot_groups: Sequence[str] = ()
+    hot_groups: Sequence[str] | None = None
 
     def vectors(self, messages: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
         """The vectors of decoded messages.
@@ -94,20 +97,21 @@ class VectorSpec:
             rules = require_unique(messages.sparkSession.read.schema(RULES_SCHEMA).parquet(self.value_rules), METRIC)
             messages = conform(messages, snapshot(rules) if messages.isStreaming else rules)
         if self.width_ms is None:
-            messages = registry.join(messages)
-        elif messages.isStreaming:
-            # A batch drops unknown groups after aggregating. Here their clocks must not reach the watermark.
-            messages = registry.keep_registered(messages)
-        width_ms = F.col(INTERVAL_MS) if self.width_ms is None else self.width_ms
-        windowed = assign_windows(messages, width_ms, self.slide_ms)
+            windowed = assign_windows(registry.join(messages, columns=[INTERVAL_MS]), F.col(INTERVAL_MS), self.slide_ms)
+        else:
+            windowed = assign_windows(messages, self.width_ms, self.slide_ms)
+            # A batch drops unknown groups after aggregating. In a stream, their clocks must not reach the watermark.
+            windowed = registry.keep_registered(windowed) if messages.isStreaming else windowed
         if messages.isStreaming:
             windowed = with_watermark(windowed, delay_ms)
         return aggregate_cells(drop_resent(windowed, "sent_value") if self.drop_resent else windowed)
 
     def _from_cells(self, cells: DataFrame, registry: Registry) -> DataFrame:
         scaler = self.model if isinstance(self.model, Scaler) else load_scaler(cells.sparkSession, self.model)
-        if self.debug:
+        if self.view is View.REPORTED:
             rows = reported_metrics(cells, registry, scaler, self.sum_kind)
+        elif self.view is View.ALIGNMENT:
+            rows = alignments(cells, registry, scaler, self.placeholder, self.sum_kind)
         else:
             rows = scale_vectors(gather(cells, registry), scaler, self.placeholder, self.sum_kind)
         return rows.withColumns({name: F.lit(value) for name, value in self.labels.items()})
@@ -117,7 +121,7 @@ class VectorSpec:
         if not isinstance(registry, Registry):
             entries = require_unique(load_registry(spark, registry), GROUP)
             registry = Registry.frozen(entries) if frozen else Registry.of(entries)
-        return registry.spreading(self.hot_groups)
+        return registry.spreading(self.hot_groups or ())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -146,10 +150,19 @@ class VectorJob(VectorSpec):
 
     def start(self, spark: SparkSession) -> StreamingQuery:
         """Start the job in the background."""
+        registry = self._load_registry(spark, frozen=True)
+        if not registry.can_broadcast([INTERVAL_MS]):
+            registry = registry.spreading(self.busiest(spark))
         messages = self.source.stream(spark, self.message_format, self.checkpoint)
-        rows = nest_window(self.vectors(messages, self.delay_ms))
+        rows = nest_window(replace(self, registry=registry).vectors(messages, self.delay_ms))
         return self.settings.start(spark, self.destination.writer(rows, self.checkpoint), self.checkpoint)
 
     def run(self, spark: SparkSession) -> StreamingQuery:
         """Run the job to its end, and return the ended query for its progress reports."""
         return wait_for(self.start(spark))
+
+    def busiest(self, spark: SparkSession) -> Sequence[str]:
+        """The ``hot_groups``, or else those that flood what the source holds now."""
+        if self.hot_groups is not None:
+            return self.hot_groups
+        return find_hot_keys(self.source.read(spark, self.message_format), GROUP)

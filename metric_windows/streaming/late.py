@@ -40,7 +40,7 @@ def catch_late_messages(
             late = batch.where(F.col(END) <= watermark).withColumn("watermark", watermark)
             side_output.commit(late, step, notes=notes)
 
-    settings.run(spark, once_per_step(windowed, side_output, append_late), checkpoint)
+    settings.run(spark, once_per_step(windowed, side_output, append_late, checkpoint), checkpoint)
     if side_output.numbers and not (run_end := run_ends / str(side_output.numbers[-1])).exists():
         run_end.create()
     return side_output.appended()

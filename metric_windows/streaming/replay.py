@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.files.paths import SharedPath
+from metric_windows.files.scratch import cluster_tasks
 from metric_windows.functions.times import SECOND_MS
-from metric_windows.streaming.runner import cluster_tasks
 
 _DELIVERY = "delivery"
 _MIN_ROWS_PER_FILE = 16_000

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metric_windows.files.paths import SharedPath
+from metric_windows.files.publishing import claim_output
 from metric_windows.files.revisions import Revisions
-from metric_windows.files.scratch import is_local
+from metric_windows.files.scratch import cluster_tasks
+from metric_windows.files.upserts import UpsertTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
@@ -33,11 +34,6 @@ _MOUNTED_DISK = {
 # Without this, every reading of a hot group would be shuffled to the one task that holds its sessions.
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# Compressed input bytes per step and state partition: the least that is worth the files which the partition
-# commits at every step, and the most whose state may stay on the heap.
-_MIN_PARTITION_BYTES = 128 * 1024
-_MAX_PARTITION_BYTES_ON_HEAP = 8 * 1024 * 1024
-
 _session_lock = threading.Lock()
 
 
@@ -46,31 +42,15 @@ class StreamSettings:
     """How a stream runs. Spark fixes the state settings in the checkpoint at the first start.
 
     Without a ``trigger_interval`` such as ``"5 seconds"``, the stream drains what is there and ends.
-    ``state_partitions`` defaults to ``cluster_tasks``. ``rocksdb`` keeps state off the heap.
+    ``state_partitions`` defaults to ``cluster_tasks``. State is kept in RocksDB, off the heap.
     """
 
     trigger_interval: str | None = None
     state_partitions: int | None = None
-    rocksdb: bool = True
-
-    @classmethod
-    def for_steps_of(cls, spark: SparkSession, compressed_bytes: int) -> StreamSettings:
-        """Settings for draining input of known size.
-
-        Small steps keep their state on the heap, in at most one partition per core. For larger ones, the number
-        of RocksDB stores follows the cluster and not the data, since all of them stay open.
-        """
-        cores = spark.sparkContext.defaultParallelism
-        if compressed_bytes > cores * _MAX_PARTITION_BYTES_ON_HEAP:
-            wanted = math.ceil(compressed_bytes / _MAX_PARTITION_BYTES_ON_HEAP)
-            return cls(state_partitions=min(wanted, cluster_tasks(spark)))
-        return cls(state_partitions=min(1 + compressed_bytes // _MIN_PARTITION_BYTES, cores), rocksdb=False)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath | str) -> StreamingQuery:
         """Start a stream. It gets the tuning above where the session has none, and the session stays as it was."""
-        tuning = dict(_MERGE_SESSIONS_BEFORE_SHUFFLE)
-        if self.rocksdb:
-            tuning |= _ROCKSDB
+        tuning = _MERGE_SESSIONS_BEFORE_SHUFFLE | _ROCKSDB
         if SharedPath(spark, checkpoint).scheme == "file":
             tuning |= _MOUNTED_DISK
         conf = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
@@ -84,12 +64,6 @@ class StreamSettings:
         return wait_for(self.start(spark, writer, checkpoint))
 
 
-def cluster_tasks(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy. The shuffle setting speaks for executors that haven't started yet."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(2 * cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-
-
 def wait_for(query: StreamingQuery) -> StreamingQuery:
     """Wait until a stream ends. An interrupt stops the stream and leaves the session usable."""
     try:
@@ -99,12 +73,16 @@ def wait_for(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def once_per_step(rows: DataFrame, output: Revisions, commit: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls ``commit`` with each step's rows and number, unless ``output`` has that revision."""
+def once_per_step(
+    rows: DataFrame,
+    output: Revisions | UpsertTable,
+    commit: Callable[[DataFrame, int], None],
+    checkpoint: SharedPath | str,
+) -> DataStreamWriter:
+    """A writer that calls ``commit`` with each step's rows and number, unless ``output`` has that number."""
+    claim_output(output.path, checkpoint)
 
     def write(batch: DataFrame, step: int) -> None:
-        if step < max(output.numbers, default=0):
-            raise ValueError(f"{output.path} is ahead of the checkpoint; a new checkpoint needs a new output")
         if step in output:
             # The step broke off after its output was committed. Its state is only saved if it is computed.
             batch.write.format("noop").mode("append").save()

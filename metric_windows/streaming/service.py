@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import ExitStack
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from metric_windows.columns import GROUP
 from metric_windows.files.paths import SharedPath
-from metric_windows.files.scratch import snapshot
-from metric_windows.operators.registry import Registry
-from metric_windows.operators.registry_changes import apply_updates
-from metric_windows.sources.registry import UPDATES_SCHEMA, load_registry
+from metric_windows.files.scratch import temporary_folder
+from metric_windows.operators.joins import require_unique
+from metric_windows.sources.registry import load_registry
 from metric_windows.streaming.job import VectorJob
+from metric_windows.streaming.live_registry import LiveRegistry
 
 _AS_SOON_AS_POSSIBLE = "0 seconds"
 _STOP_REQUESTS = "stop_requests"
@@ -28,28 +30,42 @@ def request_stop(spark: SparkSession, checkpoint: str) -> None:
 class VectorService:
     """Keeps a ``VectorJob`` running. Use it as a context manager: entering starts it and leaving stops it.
 
-    ``registry_log`` is a folder to which Parquet files of registry updates are added. They take effect at the
-    first step after the next ``poll``: messages are admitted by the registry as it is when they arrive, and a
-    window is laid out by the registry as it is when the window closes.
+    ``registry_log`` is a folder to which Parquet files of registry updates are added; the next ``poll`` picks them
+    up. Each window is admitted and laid out by the entry in force at its start, so an update acts from its
+    ``changed_at`` on, however early it is delivered. One that is delivered late can't change what was written or
+    turned away before. With a width per group, a message also needs an entry at its own time, to get its width.
     """
 
     query: StreamingQuery
 
     def __init__(self, spark: SparkSession, job: VectorJob, registry_log: str | None = None):
         interval = job.settings.trigger_interval or _AS_SOON_AS_POSSIBLE
-        self._spark = spark
+        self._spark, self._registry_log = spark, registry_log
         self._job = replace(job, settings=replace(job.settings, trigger_interval=interval))
-        self._live = _LiveRegistry(load_registry(spark, job.registry), registry_log) if registry_log else None
+        self._live: LiveRegistry | None = None
         self._earlier_requests = self._stop_requests()
 
     def __enter__(self) -> VectorService:
-        self._start()
+        spark, job = self._spark, self._job
+        with ExitStack() as cleanup:
+            if self._registry_log:
+                entries, hot_groups = require_unique(load_registry(spark, job.registry), GROUP), job.busiest(spark)
+                folder = cleanup.enter_context(temporary_folder(spark, "live-registry"))
+                self._live = LiveRegistry(entries, self._registry_log, folder, hot_groups)
+                cleanup.callback(self._live.close)
+                self._live.refresh(self._last_step_done)
+                job = replace(job, registry=self._live.registry, hot_groups=hot_groups)
+            self.query = job.start(spark)
+            cleanup.callback(self.query.stop)
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *_) -> None:
-        self._stop()
-        if self._live:
-            self._live.close()
+        """Let the running step finish, however long it takes: a broken-off one would reach a topic twice."""
+        with self._cleanup:
+            done = self._commits / str(self._last_step_done() + 1)
+            while self.query.isActive and self.query.status["isTriggerActive"] and not done.exists():
+                time.sleep(0.005)
 
     def serve(self, poll_seconds: float = 5.0) -> None:
         """Block until a stop is requested. Raises the stream's error if it fails."""
@@ -64,52 +80,16 @@ class VectorService:
         if self._stop_requests() - self._earlier_requests:
             return False
         if self._live:
-            before = self._live.registry
-            self._live.refresh()
-            now = self._live.registry
-            if (now.fits_broadcast, now.keys_fit_broadcast) != (before.fits_broadcast, before.keys_fit_broadcast):
-                # The kind of join is fixed at the start, so resume from the checkpoint with the other one.
-                self._stop()
-                self._start()
+            self._live.refresh(self._last_step_done)
         return True
 
-    def _start(self) -> None:
-        job = replace(self._job, registry=self._live.registry) if self._live else self._job
-        self.query = job.start(self._spark)
+    @property
+    def _commits(self) -> SharedPath:
+        """Where Spark notes the most recent steps as done."""
+        return SharedPath(self._spark, self._job.checkpoint) / "commits"
 
-    def _stop(self, grace_seconds: float = 30.0) -> None:
-        """Let the running step finish first: a broken-off one is redone, which a topic would see twice."""
-        deadline = time.monotonic() + grace_seconds
-        while self.query.isActive and self.query.status["isDataAvailable"] and time.monotonic() < deadline:
-            time.sleep(0.05)
-        self.query.stop()
+    def _last_step_done(self) -> int:
+        return max((int(commit.name) for commit in self._commits.children() if commit.name.isdigit()), default=-1)
 
     def _stop_requests(self) -> set[str]:
         return {request.name for request in (SharedPath(self._spark, self._job.checkpoint) / _STOP_REQUESTS).children()}
-
-
-class _LiveRegistry:
-    """Registry entries merged with a growing change log.
-
-    A stream computes its static side at every step, but from the files that were listed at its start.
-    Refreshing a view on the log renews that listing for the running stream too.
-    """
-
-    def __init__(self, entries: DataFrame, log_folder: str):
-        spark = entries.sparkSession
-        SharedPath(spark, log_folder).make_folder()
-        self._catalog = spark.catalog
-        self._view = f"registry_log_{uuid.uuid4().hex}"
-        self._log = spark.read.schema(UPDATES_SCHEMA).parquet(log_folder, recursiveFileLookup=True)
-        self._log.createTempView(self._view)
-        self._entries = apply_updates(snapshot(entries), self._log)
-        self.registry = Registry.of(self._entries)
-
-    def refresh(self) -> None:
-        known_files = set(self._log.inputFiles())
-        self._catalog.refreshTable(self._view)
-        if set(self._log.inputFiles()) != known_files:
-            self.registry = Registry.of(self._entries)
-
-    def close(self) -> None:
-        self._catalog.dropTempView(self._view)

@@ -1,14 +1,14 @@
 """Alerts for groups that stop sending. A silent group gives no vector at all, so nothing else would show it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.columns import EVENT_TIME, GROUP
-from metric_windows.functions.times import DAY_MS, MINUTE_MS, shift_time
-from metric_windows.operators.windows import DEFAULT_DELAY_MS
+from metric_windows.functions.times import DAY_MS, MINUTE_MS, shift_time, to_micros
+from metric_windows.operators.windows import CLOCK_AHEAD_MS, DEFAULT_DELAY_MS
 
-# Watermarks start at the epoch. On a clock exactly 2,000 years ahead, spells before 1970 aren't late at once.
-_CLOCK_AHEAD_MS = 5 * 146_097 * DAY_MS
+# As many years from 1970 on as fit a timestamp when they are stretched a thousandfold.
+_STRETCHED_MS = 280 * 365 * DAY_MS
 
 
 def silence_alerts(messages: DataFrame, silence_ms: int = MINUTE_MS, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
@@ -16,13 +16,25 @@ def silence_alerts(messages: DataFrame, silence_ms: int = MINUTE_MS, delay_ms: i
 
     A stream gives the row once the newest event time of any group is ``delay_ms`` past ``alert_at``.
     """
-    clocked = messages.where(F.isnotnull(EVENT_TIME)).withColumn("clock", shift_time(EVENT_TIME, _CLOCK_AHEAD_MS))
-    spells = clocked.withWatermark("clock", f"{delay_ms} milliseconds").groupBy(
-        GROUP, F.session_window("clock", f"{silence_ms} milliseconds")
-    )
+    timed = messages.where(F.isnotnull(EVENT_TIME))
+    clocked = timed.withColumn("due", F.timestamp_micros(_clock(-delay_ms))).withWatermark("due", "0 seconds")
+    clock = F.timestamp_micros(_clock(0)).alias("clock", metadata=clocked.schema["due"].metadata)
+    gap = F.make_interval(secs=(_clock(silence_ms) - _clock(0)).cast("decimal(18)") / 1_000_000)
+    spells = clocked.select(GROUP, EVENT_TIME, clock).groupBy(GROUP, F.session_window("clock", gap))
     return spells.agg(
         F.min(EVENT_TIME).alias("active_since"),
         F.max(EVENT_TIME).alias("last_seen"),
         shift_time(F.max(EVENT_TIME), silence_ms).alias("alert_at"),
         F.count("*").alias("n_readings"),
     ).drop("session_window")
+
+
+def _clock(later_ms: int) -> Column:
+    """The microseconds that the stream's clock shows ``later_ms`` after a message's time.
+
+    Spark cuts watermarks to milliseconds, which would hold back an alert that is due within one. So from 1970 to
+    2249, this clock shows each microsecond as a millisecond.
+    """
+    micros = F.unix_micros(EVENT_TIME) + to_micros(later_ms)
+    stretched = F.greatest(F.lit(0), F.least(micros, to_micros(_STRETCHED_MS)))
+    return micros + to_micros(CLOCK_AHEAD_MS) + 999 * stretched

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from metric_windows.files.paths import SharedPath
+from metric_windows.files.publishing import claim_output
 from metric_windows.files.revisions import Revisions
+from metric_windows.files.scratch import cached
 from metric_windows.operators.records import (
     VECTOR_SCHEMA,
     Encoding,
@@ -39,6 +42,7 @@ class FolderSink:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        claim_output(SharedPath(rows.sparkSession, self.path), checkpoint)
         options = {**self.encoding.options, **self.options, "path": self.path}
         return rows.writeStream.format(self.encoding.file_format).options(**options)
 
@@ -73,6 +77,7 @@ class TopicFolderSink:
     encoding: Encoding = Encoding.JSON
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        claim_output(SharedPath(rows.sparkSession, self.path), checkpoint)
         _save_schema(rows, self.encoding, self.path)
         return to_records(rows, self.encoding).writeStream.format("parquet").option("path", self.path)
 
@@ -98,7 +103,7 @@ class ConsoleSink:
             print(f"Step {step}")
             copy.appended([step]).show(self.rows_per_step, truncate=False)
 
-        return once_per_step(rows, copy, keep_and_print)
+        return once_per_step(rows, copy, keep_and_print, checkpoint)
 
     def read(self, spark: SparkSession, schema: str = VECTOR_SCHEMA) -> DataFrame:
         return flatten_window(Revisions(spark, self.copy_to, schema).appended())
@@ -109,9 +114,8 @@ class MemorySink:
     """An in-memory table that the session's SQL can query by ``name``.
 
     It is cached across the executors and backed by files beside the checkpoint, so it can outgrow one machine
-    and survives lost executors and restarts. Each step renews the whole cache, which suits finite runs and slow
-    triggers. ``distributed=False`` uses Spark's own memory sink instead, which gathers all rows in the
-    application's process and can't resume: good for trying things out.
+    and survives lost executors and restarts. ``distributed=False`` uses Spark's own memory sink instead, which
+    gathers all rows in the application's process and can't resume: good for trying things out.
     """
 
     name: str = "anomalies"
@@ -120,22 +124,40 @@ class MemorySink:
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         if not self.distributed:
             return rows.writeStream.format("memory").queryName(self.name)
-        spark = rows.sparkSession
-        backing = Revisions(spark, SharedPath(spark, checkpoint) / "memory_table", rows.schema)
+        backing = Revisions(rows.sparkSession, f"{checkpoint}/memory_table", rows.schema)
+        return once_per_step(rows, backing, _CachedView(self.name, backing).append, checkpoint)
 
-        def expose() -> None:
-            backing.appended().createOrReplaceTempView(self.name)
-            spark.catalog.cacheTable(self.name)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return flatten_window(spark.table(self.name))
 
-        def append(batch: DataFrame, step: int) -> None:
-            backing.commit(batch, step)
-            expose()
 
-        expose()
-        return once_per_step(rows, backing, append)
+class _CachedView:
+    """A view of some cached segments, each of a run of steps.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return flatten_window(spark.table(self.name))
+    A step with rows becomes a new segment, and segments of like length are merged. So the view has few of them,
+    and a step's rows are cached anew only each time the number of steps doubles.
+    """
+
+    def __init__(self, name: str, backing: Revisions):
+        self._name, self._backing = name, backing
+        self._segments: list[tuple[list[int], DataFrame]] = []
+        self._add(backing.numbers)
+
+    def append(self, batch: DataFrame, step: int) -> None:
+        with cached(batch):
+            if batch.count():
+                self._backing.commit(batch, step)
+                self._add([step])
+
+    def _add(self, steps: list[int]) -> None:
+        while self._segments and len(self._segments[-1][0]) <= len(steps):
+            earlier_steps, rows = self._segments.pop()
+            rows.unpersist()
+            steps = earlier_steps + steps
+        self._segments.append((steps, self._backing.appended(steps).persist()))
+        # Replacing a view drops the cache of exactly its plan, so that is never the plan of one segment.
+        segments = (rows for _, rows in self._segments)
+        reduce(DataFrame.union, segments, self._backing.appended([])).createOrReplaceTempView(self._name)
 
 
 def _save_schema(rows: DataFrame, encoding: Encoding, folder: str) -> None:

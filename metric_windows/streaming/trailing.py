@@ -30,8 +30,8 @@ class ScoreTable:
         self._revisions = Revisions(spark, path, self._SCHEMA)
         self._baseline_ms = baseline_ms
 
-    def writer(self, cells: DataFrame) -> DataStreamWriter:
-        return once_per_step(cells.select(*CELL_KEY, AVG), self._revisions, self._append)
+    def writer(self, cells: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return once_per_step(cells.select(*CELL_KEY, AVG), self._revisions, self._append, checkpoint)
 
     def read(self) -> DataFrame:
         return self._revisions.appended()

@@ -6,19 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metric_windows.columns import AVG_VECTOR, COUNT, END, GROUP, LAYOUT, SLOTS, START, SUM, SUM_VECTOR, VECTOR_KEY
 from metric_windows.files.paths import SharedPath
-from metric_windows.files.revisions import Revisions
-from metric_windows.files.scratch import cached
+from metric_windows.files.upserts import UpsertTable
 from metric_windows.functions.arrays import align
-from metric_windows.functions.times import HOUR_MS
 from metric_windows.operators.registry import Registry
 from metric_windows.operators.scaling import Scaler
 from metric_windows.operators.vectors import gather, scaled_features
 from metric_windows.operators.windows import aggregate_cells
 from metric_windows.streaming.runner import once_per_step
 
-# Hours share partitions in a cycle of 30 days, so that wild clocks can't create partitions without bound.
-_HOUR_BUCKETS = 720
-
 
 class VectorTable:
     """A stored table of vectors, keyed by group and window, into which a stream upserts.
@@ -30,36 +25,33 @@ class VectorTable:
     _SCHEMA = (
         f"{GROUP} string, {START} timestamp, {END} timestamp, {LAYOUT} array<string>, "
         f"{SUM_VECTOR} array<double>, {AVG_VECTOR} array<double>, n_revisions int, last_file_no int, "
-        f"{SLOTS} array<struct<{COUNT}: bigint, {SUM}: double>>, hour_bucket int"
+        f"{SLOTS} array<struct<{COUNT}: bigint, {SUM}: double>>"
     )
 
     def __init__(self, spark: SparkSession, path: SharedPath | str):
-        self._revisions = Revisions(spark, path, self._SCHEMA)
+        self._table = UpsertTable(spark, path, self._SCHEMA, VECTOR_KEY)
 
-    def writer(self, windowed: DataFrame, registry: Registry, scaler: Scaler) -> DataStreamWriter:
+    def writer(self, windowed: DataFrame, registry: Registry, scaler: Scaler, checkpoint: str) -> DataStreamWriter:
         """A writer that upserts a stream of windowed messages, each with the ``file_no`` that it came in.
 
         Repeating a step changes nothing.
         """
-        bucket = F.pmod(F.floor(F.unix_millis(START) / HOUR_MS), F.lit(_HOUR_BUCKETS)).cast("int")
         revision = {SLOTS: _combined_slots(), "n_revisions": F.coalesce("n_revisions", F.lit(0)) + 1}
         features = scaled_features(scaler)
 
+        def revise(new: DataFrame, stored: DataFrame) -> DataFrame:
+            old = stored.select(*VECTOR_KEY, F.struct(LAYOUT, SLOTS).alias("old"), "n_revisions")
+            return new.join(old, list(VECTOR_KEY), "left").withColumns(revision).withColumns(features)
+
         def upsert(messages: DataFrame, step: int) -> None:
             cells = aggregate_cells(messages, F.max("file_no").alias("file_no"))
-            gathered = gather(cells, registry, extra={"last_file_no": F.max("file_no")})
-            with cached(gathered.withColumn("hour_bucket", bucket)) as new:
-                touched = new.agg(F.collect_set("hour_bucket")).collect()[0][0]
-                stored = self._revisions.find(new.select(*VECTOR_KEY), F.col("hour_bucket").isin(touched))
-                old = stored.select(*VECTOR_KEY, F.struct(LAYOUT, SLOTS).alias("old"), "n_revisions")
-                revised = new.join(old, list(VECTOR_KEY), "left").withColumns(revision).withColumns(features)
-                self._revisions.upsert(revised, step, VECTOR_KEY, partition_by=["hour_bucket"])
+            self._table.upsert(gather(cells, registry, extra={"last_file_no": F.max("file_no")}), step, revise)
 
-        return once_per_step(windowed, self._revisions, upsert)
+        return once_per_step(windowed, self._table, upsert, checkpoint)
 
     def read(self) -> DataFrame:
         """The current vectors, with how many steps have touched each and the file that did so last."""
-        return self._revisions.merged(VECTOR_KEY).drop(SLOTS, "hour_bucket")
+        return self._table.read().drop(SLOTS)
 
 
 def _combined_slots() -> Column:

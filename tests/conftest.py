@@ -38,6 +38,8 @@ def unusual_spark(spark):
 @pytest.fixture(scope="session")
 def archives() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample archives")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,5 +54,5 @@ def empty_archive(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "odd"])
-def any_archive(request, archives, odd_archive) -> str:
-    return odd_archive if request.param == "odd" else str(archives / "sf0.01")
+def any_archive(request, odd_archive) -> str:
+    return odd_archive if request.param == "odd" else str(request.getfixturevalue("archives") / "sf0.01")

@@ -22,6 +22,7 @@ from metric_windows.plans import (
 EXPECTED_SQL = {
     vector_streams.folder_to_json_vectors: vector_streams_sql.FOLDER_VECTORS,
     vector_streams.folder_to_console_debug: vector_streams_sql.FOLDER_REPORTED_METRICS,
+    vector_streams.folder_alignment_debug: vector_streams_sql.FOLDER_ALIGNMENTS,
     vector_streams.folder_restart_resume: vector_streams_sql.FOLDER_VECTORS_OF_TWO_RUNS,
     vector_streams.folder_vector_corrections: vector_streams_sql.FOLDER_CORRECTIONS,
     vector_streams.topic_to_topic_vectors: vector_streams_sql.TOPIC_VECTOR_RECORDS,
@@ -53,6 +54,7 @@ EXPECTED_SQL = {
     registry.registry_layouts: registry_sql.LAYOUTS,
     registry.registered_readings: registry_sql.REGISTERED_READINGS,
     registry.registry_merge_updates: registry_sql.MERGED_REGISTRY,
+    registry.registry_from_traffic: registry_sql.REGISTRY_DRAFT,
     registry.layout_position_changes: registry_sql.POSITION_CHANGES,
     windows.window_metrics_fanout: windows_sql.CELLS_PER_REGISTRY_ENTRY,
     windows.window_metrics_active: windows_sql.ACTIVE_METRIC_CELLS,
@@ -75,8 +77,10 @@ EXPECTED_SQL = {
     vectors.forward_filled_vectors: vectors_sql.FORWARD_FILLED_VECTORS,
     vectors.vector_sequences: vectors_sql.VECTOR_SEQUENCES,
     vectors.unpack_written_vectors: vectors_sql.UNPACKED_VECTORS,
+    vectors.migrate_stored_vectors: vectors_sql.MIGRATED_VECTORS,
     vectors.unemitted_tail_vectors: vectors_sql.HELD_BACK_VECTORS,
     reports.top_anomalous_windows: reports_sql.MOST_UNUSUAL_WINDOWS,
+    reports.anomaly_episode_backtest: reports_sql.ANOMALY_EPISODES,
     reports.metric_coverage: reports_sql.METRIC_COVERAGE,
     reports.metric_correlations: reports_sql.METRIC_CORRELATIONS,
     reports.unlisted_traffic: reports_sql.UNLISTED_TRAFFIC,

@@ -1,10 +1,11 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from metric_windows.plans import messages, reports, scalers, side_streams, vector_streams, vectors
+from metric_windows.plans import messages, registry, reports, scalers, side_streams, vector_streams, vectors
 from tests.builders import unusual_session
 from tests.comparison import assert_matches_sql
 from tests.exact_jobs import EXPECTED_SQL
@@ -16,7 +17,11 @@ ALSO_ON_EMPTY_TABLES = [
     side_streams.stream_update_upsert,
     messages.quarantine_bad_lines,
     scalers.fit_global_scaler,
+    scalers.ml_scaled_window_metrics,
     scalers.model_drift_report,
+    registry.registry_from_traffic,
+    vectors.migrate_stored_vectors,
+    reports.anomaly_episode_backtest,
     vectors.unemitted_tail_vectors,
     reports.watermark_delay_loss,
 ]
@@ -25,11 +30,14 @@ CASES += [("empty", job) for job in ALSO_ON_EMPTY_TABLES]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, archives, odd_archive, empty_archive):
+def comparisons(request, spark, odd_archive, empty_archive):
     """The selected cases as futures. Small jobs mostly wait for their planning, so several run at a time."""
-    folders = {"sample": str(archives / "sf0.001"), "odd": odd_archive, "empty": empty_archive}
+    samples = os.environ.get("TEST_DATA_DIR")
+    folders = {"sample": samples and f"{samples}/sf0.001", "odd": odd_archive, "empty": empty_archive}
 
     def compare(archive, job) -> int:
+        if not folders[archive]:
+            pytest.skip("TEST_DATA_DIR doesn't name the sample archives")
         session = unusual_session(spark) if archive == "odd" else spark.newSession()
         return assert_matches_sql(job(session, folders[archive]), folders[archive], EXPECTED_SQL[job])
 

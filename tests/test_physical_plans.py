@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metric_windows.operators.joins import BROADCAST_LIMIT, SALTS, Lookup, find_hot_keys
-from metric_windows.plans import messages, registry, scalers, vectors, windows
+from metric_windows.plans import messages, registry, reports, scalers, vectors, windows
 from tests.builders import add_rows
 
 
@@ -56,13 +56,19 @@ def test_scans_read_only_the_columns_and_times_that_they_need(plan_of):
     assert "GreaterThanOrEqual(event_time" in plan_of(scalers.fit_and_apply_vectors)
 
 
+def test_the_readings_are_scanned_once(plan_of):
+    assert plan_of(reports.metric_coverage).count("metric_readings.parquet") == 1
+    # This job has made its one scan by now, into a checkpoint of the cells.
+    assert plan_of(vectors.vectors_as_of_registry).count("metric_readings.parquet") == 0
+
+
 def test_a_table_is_judged_by_its_real_size_and_not_by_its_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, 100_000)
     add_rows(tmp_path, [(key, "x" * 1_000) for key in range(200)], "key int, text string")
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 10_000
     lookup = Lookup.measured(session.read.parquet(str(tmp_path)), "key")
-    assert lookup.keys_fit_broadcast and not lookup.fits_broadcast
+    assert lookup.can_broadcast([]) and not lookup.can_broadcast()
 
 
 def test_a_hot_key_is_found_and_spread_even_without_adaptive_execution(spark):
@@ -72,7 +78,7 @@ def test_a_hot_key_is_found_and_spread_even_without_adaptive_execution(spark):
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
     rows = session.range(60_000, numPartitions=60).select(key.alias("id"))
     hot_keys = find_hot_keys(rows, "id")
-    joined = Lookup(session.range(60_000), "id", fits_broadcast=False).spreading(hot_keys).join(rows)
+    joined = Lookup(session.range(60_000), "id").spreading(hot_keys).join(rows)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert hot_keys == [7]
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5

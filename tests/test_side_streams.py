@@ -3,7 +3,6 @@
 import statistics
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -21,9 +20,9 @@ from metric_windows.streaming.runner import once_per_step
 from metric_windows.streaming.silence import silence_alerts
 from metric_windows.streaming.trailing import ScoreTable
 from metric_windows.streaming.upsert import VectorTable
-from tests.builders import MESSAGE_SCHEMA, UNSCALED, add_rows, at, break_off_last_step, cells, registry, rows_of
+from tests.builders import EPOCH, MESSAGE_SCHEMA, UNSCALED, add_rows, at, break_off_last_step, cells, registry, rows_of
 
-SETTINGS = StreamSettings(state_partitions=2, rocksdb=False)
+SETTINGS = StreamSettings(state_partitions=2)
 
 
 class Steps:
@@ -46,7 +45,7 @@ class Steps:
 
     def drain(self, results, mode="append"):
         output = Revisions(self._spark, self._folder / "out", results.schema)
-        self.run(once_per_step(results, output, output.commit).outputMode(mode))
+        self.run(once_per_step(results, output, output.commit, self.checkpoint).outputMode(mode))
         return output.appended()
 
 
@@ -59,9 +58,10 @@ def test_copies_are_remembered_only_while_their_window_is_open(steps):
     steps.add(*[("g", "m", second, 1.0) for second in range(5)])
     steps.add(("g", "m", 0, 1.0), ("g", "m", 35, 1.0))
     counted = aggregate_cells(drop_resent(with_watermark(assign_windows(steps.messages))))
-    query = steps.run(counted.writeStream.format("memory").queryName("counted"))
+    steps.run(counted.writeStream.format("memory").queryName("counted"))
     assert rows_of(counted.sparkSession.table("counted"), START, COUNT) == [(0, 5)]
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
+    state = counted.sparkSession.read.format("statestore")
+    assert sum(state.load(steps.checkpoint, operatorId=operator).count() for operator in (0, 1)) == 1
 
 
 def test_an_alert_comes_once_after_more_than_a_minute_of_silence(steps):
@@ -74,6 +74,13 @@ def test_an_alert_comes_once_after_more_than_a_minute_of_silence(steps):
     assert rows_of(steps.drain(silence_alerts(steps.messages))) == [*expected, ("h", 60.001, 60.001, 120.001, 1)]
 
 
+@pytest.mark.parametrize("origin", [0, EPOCH + 100])
+def test_an_alert_is_due_to_the_microsecond(steps, origin):
+    steps.add(("g", None, origin + 0.0005, None), ("h", None, origin + 0.000502, None))
+    steps.add(("g", None, origin + 90.0005, None))
+    assert rows_of(steps.drain(silence_alerts(steps.messages)), GROUP) == [("g",)]
+
+
 def test_running_moments_count_a_redone_step_once(steps):
     steps.add(("g", "m", 0, 1.0), ("g", "n", 0, 5.0))
     steps.add(("h", "m", 0, 3.0))
@@ -90,10 +97,9 @@ def test_running_moments_count_a_redone_step_once(steps):
 
 def test_a_new_checkpoint_on_an_old_output_fails_instead_of_skipping_steps(steps):
     steps.add(("g", "m", 0, 1.0))
-    steps.add(("g", "m", 0, 2.0))
     steps.drain(steps.messages)
     steps.checkpoint += "-new"
-    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+    with pytest.raises(ValueError, match="belongs to another checkpoint"):
         steps.drain(steps.messages)
 
 
@@ -102,10 +108,10 @@ def test_scores_over_several_steps_equal_those_of_one_batch(spark, steps, tmp_pa
     closed = aggregate_cells(with_watermark(assign_windows(steps.messages)))
     for first in (0, 20, 40):
         steps.add(*sent[first : first + 20])
-    steps.run(ScoreTable(spark, tmp_path / "scores").writer(closed))
+    steps.run(ScoreTable(spark, tmp_path / "scores").writer(closed, steps.checkpoint))
     break_off_last_step(steps.checkpoint)
     steps.add(*sent[60:], ("g", "m", 999, 0.0))
-    steps.run(ScoreTable(spark, tmp_path / "scores").writer(closed))
+    steps.run(ScoreTable(spark, tmp_path / "scores").writer(closed, steps.checkpoint))
     expected = [approx(row) for row in rows_of(trailing_scores(cells(spark, sent)))]
     assert rows_of(ScoreTable(spark, tmp_path / "scores").read()) == expected
 
@@ -113,7 +119,7 @@ def test_scores_over_several_steps_equal_those_of_one_batch(spark, steps, tmp_pa
 def test_upserts_revise_old_windows_once_and_follow_a_new_layout(spark, steps, tmp_path):
     def upsert(metrics):
         stored = VectorTable(spark, tmp_path / "table")
-        steps.run(stored.writer(assign_windows(steps.messages), registry(spark, g=metrics), UNSCALED))
+        steps.run(stored.writer(assign_windows(steps.messages), registry(spark, g=metrics), UNSCALED, steps.checkpoint))
         return rows_of(stored.read(), START, LAYOUT, AVG_VECTOR, "n_revisions", "last_file_no")
 
     steps.add(("g", "m", 0, 1.0), ("g", "z", 0, 7.0), ("g", "m", 9000, 5.0))

@@ -7,13 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from metric_windows import Encoding, VectorSpec
-from metric_windows.columns import AVG, COUNT, START
+from metric_windows.columns import AVG, AVG_VECTOR, COUNT, GROUP, LAYOUT, START, SUM_VECTOR
 from metric_windows.files.revisions import Revisions
 from metric_windows.files.scratch import shared_root, temporary_folder
-from metric_windows.sources.outputs import CellTable, PublishedVectors, write_sorted_out
-from tests.builders import UNSCALED, cells, messages, rows_of, table
+from metric_windows.files.upserts import UpsertTable
+from metric_windows.sources.outputs import CellTable, PublishedVectors, publish_table, write_sorted_out
+from tests.builders import UNSCALED, at, cells, messages, rows_of, table
 
 PAIRS = "key int, value int"
+TIMED = f"{START} timestamp, value int"
+DAY = 86_400
+
+
+def timed(spark, values):
+    return table(spark, [(at(seconds), value) for seconds, value in values.items()], TIMED)
+
+
+def replace_rows(new, _):
+    return new
 
 
 def test_committing_a_number_again_changes_nothing(spark, tmp_path):
@@ -33,14 +44,40 @@ def test_a_write_that_breaks_off_is_invisible_and_can_be_retried(spark, tmp_path
     assert rows_of(Revisions(spark, tmp_path, PAIRS).appended()) == [(1, 1)]
 
 
-def test_upserts_are_folded_into_a_new_base_before_they_pile_up(spark, tmp_path):
-    expected = {}
-    for number, changes in enumerate([{1: 0, 2: 0}, {2: 1, 3: 1}, {3: 2}, {1: 3}, {}, {4: 5}]):
-        revisions = Revisions(spark, tmp_path, PAIRS, max_merged=2)
-        revisions.upsert(table(spark, changes.items(), PAIRS), number, ["key"])
+def test_upserts_are_folded_per_hour_before_they_pile_up(spark, tmp_path):
+    stored, expected = UpsertTable(spark, tmp_path, TIMED, [START], max_parts=2), {}
+    for number, changes in enumerate([{1: 0, 2: 0, DAY: 0}, {2: 1, 3: 1}, {3: 2}, {1: 3}, {}, {4: 5, DAY: 5}]):
+        stored.upsert(timed(spark, changes), number, replace_rows)
         expected |= changes
-        assert rows_of(revisions.merged(["key"])) == sorted(expected.items())
-        assert len(revisions.since_base) <= 2
+        assert rows_of(UpsertTable(spark, tmp_path, TIMED, [START]).read()) == sorted(expected.items())
+        assert max(len(list(hour.glob("part=*"))) for hour in tmp_path.glob("hour=*")) <= 2
+
+
+def test_an_upsert_reads_and_writes_only_the_hours_that_it_touches(spark, tmp_path):
+    def reopened():
+        return UpsertTable(spark, tmp_path, TIMED, [START], max_parts=1)
+
+    reopened().upsert(timed(spark, {day * DAY: day for day in range(4)}), 0, replace_rows)
+    touched, *others = sorted(tmp_path.glob("hour=*"))
+    contents = {file: file.read_bytes() for hour in others for file in hour.rglob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"spoiled for this test")
+    reopened().upsert(timed(spark, {0: 7, 5: 8}), 1, replace_rows)
+    assert {file for hour in others for file in hour.rglob("*.parquet")} == contents.keys()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows_of(reopened().read()) == [(0, 7), (5, 8), (DAY, 1), (2 * DAY, 2), (3 * DAY, 3)]
+    # The superseded part is from an earlier run, so it stays.
+    assert len(list(touched.glob("part=*"))) == 2
+
+
+def test_an_upsert_that_was_not_committed_is_invisible_and_can_be_retried(spark, tmp_path):
+    UpsertTable(spark, tmp_path, TIMED, [START]).upsert(timed(spark, {0: 1, 5: 1}), 0, replace_rows)
+    (tmp_path / "_committed" / "0").unlink()
+    stored = UpsertTable(spark, tmp_path, TIMED, [START])
+    assert rows_of(stored.read()) == []
+    stored.upsert(timed(spark, {0: 2}), 0, replace_rows)
+    assert rows_of(stored.read()) == [(0, 2)]
 
 
 def test_a_retried_repair_counts_nothing_twice(spark, tmp_path):
@@ -65,9 +102,30 @@ def test_publishing_replaces_the_earlier_vectors(spark, tmp_path, encoding):
     assert rows_of(PublishedVectors(spark, tmp_path, encoding).read()) == [("g", 5, 10, ["m"], [2.0], [2.0])]
 
 
+def test_a_plain_reader_sees_only_the_last_complete_output(spark, tmp_path):
+    spec, output = VectorSpec(registry={"g": {"metrics": ["m"]}}, model=UNSCALED), tmp_path / "out"
+    for value in (1.0, 2.0):
+        vectors = spec.vectors(messages(spark, [("g", "m", 0, value)]))
+        PublishedVectors(spark, output).publish(vectors)
+    with pytest.raises(Exception, match="is not true"):
+        PublishedVectors(spark, output).publish(vectors.where(F.assert_true(F.size(LAYOUT) > 1).isNull()))
+    written = spark.read.json(str(output))
+    assert set(written.columns) == {GROUP, "window", LAYOUT, SUM_VECTOR, AVG_VECTOR}
+    assert rows_of(written, AVG_VECTOR) == [([2.0],)]
+
+
+def test_publishing_refuses_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish_table(table(spark, [(1, 1)], PAIRS), tmp_path)
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_accepted_and_rejected_rows_together_are_the_input(spark, tmp_path):
     rows = table(spark, [(1, 5), (2, None), (3, -5)], PAIRS)
-    accepted, rejected = write_sorted_out(rows, tmp_path / "out", F.col("value") > 0, ["key", "value"], ["key"])
+    for _ in range(2):
+        accepted, rejected = write_sorted_out(rows, tmp_path / "out", F.col("value") > 0, ["key", "value"], ["key"])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
     assert (rows_of(accepted), rows_of(rejected)) == ([(1, 5)], [(2,), (3,)])
 
 

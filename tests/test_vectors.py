@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from metric_windows import PLACEHOLDER, Scaler, SumKind, VectorSpec
+from metric_windows import PLACEHOLDER, Scaler, SumKind, VectorSpec, View
 from metric_windows.columns import AVG, AVG_VECTOR, END, GROUP, LAYOUT, METRIC, START, SUM, SUM_VECTOR
 from metric_windows.functions.arrays import align
 from metric_windows.operators.vectors import (
@@ -60,7 +60,7 @@ def test_each_group_can_have_its_own_width(spark):
 
 def test_the_debugging_form_shows_unlisted_metrics_too(spark):
     sent = [("g", "z", 0, 3.0), ("g", "b", 0, 1.0), ("g", "a", 0, None), ("g", None, 5, 1.0)]
-    assert rows_of(vectors(spark, sent, ["a", "b"], debug=True, model=Scaler(0.0, 2.0, 1.0, 1.0))) == [
+    assert rows_of(vectors(spark, sent, ["a", "b"], view=View.REPORTED, model=Scaler(0.0, 2.0, 1.0, 1.0))) == [
         ("g", 0, 5, ["b", "z"], [2.0, 6.0], [1.0, 3.0], [1.0, 3.0], [0.0, 2.0]),
         ("g", 5, 10, [], [], [], [], []),
     ]
