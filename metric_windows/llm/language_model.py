@@ -6,6 +6,7 @@ the discounts and the probabilities of single words, which the vocabulary bounds
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
@@ -36,29 +37,40 @@ ship_with_tasks(__name__)
 
 # Costs are added as whole multiples of this many nats, so that the order of adding can't change a perplexity.
 _COST_UNIT = 2.0**-16
-_MERGED_AT_ONCE = 1 << 21
+_NGRAMS_AT_ONCE = 1 << 21
+_MIN_SLICES = 32
 # In a shard, rows of counts have this in place of a block number, and so come first.
 _NO_BLOCK = -1
 
 
 @dataclass(frozen=True)
 class _Routes:
-    """Pivots laid side by side over the shards, each as wide as its share of the tokens.
+    """Which shard gets what. A shard is one slice of the pivots in one lane.
 
-    A frequent pivot covers several shards, and each block picks one of them, so all shards get a like load.
+    Pivots lie side by side over the slices, each as wide as its share of the tokens. A frequent one covers several,
+    of which each block picks one, so all get a like load. A block also keeps to one lane, so a larger cluster has
+    more lanes, and doesn't cut blocks into ever smaller messages.
     """
 
     edges: np.ndarray
+    n_slices: int
+    n_lanes: int
+
+    @property
+    def n_shards(self) -> int:
+        return self.n_slices * self.n_lanes
 
     def for_block(self, block: int) -> np.ndarray:
         """The shard of each pivot."""
         fraction = float(mix(np.array([block + 1], np.uint64))[0] >> 32) / 2**32
-        shards = np.minimum(self.edges[:-1] + fraction * np.diff(self.edges), self.edges[1:])
-        return shards.astype(np.min_scalar_type(int(self.edges[-1])))
+        slices = np.minimum(self.edges[:-1] + fraction * np.diff(self.edges), self.edges[1:]).astype(np.int64)
+        # A block's number holds its task above bit 33, and its place in that task below.
+        lane = sum(divmod(block, 1 << 33)) % self.n_lanes
+        return (slices * self.n_lanes + lane).astype(np.min_scalar_type(self.n_shards))
 
     def of_pivot(self, pivot: int) -> range:
         """All shards that a block may pick."""
-        return range(int(self.edges[pivot]), int(self.edges[pivot + 1]) + 1)
+        return range(int(self.edges[pivot]) * self.n_lanes, (int(self.edges[pivot + 1]) + 1) * self.n_lanes)
 
 
 @dataclass(frozen=True)
@@ -66,6 +78,7 @@ class NgramModel:
     """An interpolated modified Kneser-Ney model. A row of ``counts`` has at most ``n_ids ** (order - 1)`` n-grams."""
 
     counts: DataFrame
+    n_ngrams: int
     discounts: np.ndarray
     words: np.ndarray
 
@@ -74,28 +87,26 @@ class NgramModel:
         """Count all n-grams of stored token blocks: per block, then per shard, and then per pivot."""
         if not 2 <= order <= 4:
             raise ValueError("the order must be 2, 3 or 4")
-        n_tasks, routes = shuffle_partitions(blocks.sparkSession), _balanced_routes(blocks, n_ids)
-        schema = "slot long, counts binary"
+        routes, schema = _balanced_routes(blocks, n_ids, _MIN_SLICES), "slot long, counts binary"
         rows = map_batches(blocks.select("block", "ids"), _count_blocks, schema, order=order, routes=routes)
-        rows = map_batches(rows.repartition(n_tasks, "slot"), _merge_shards, schema, order=order)
-        rows = rows.repartition(n_tasks, "slot").sortWithinPartitions("slot")
+        rows = map_batches(_by_shard(rows, "slot", routes), _merge_shards, schema, order=order)
+        rows = rows.repartition(min(routes.n_shards, n_ids), "slot").sortWithinPartitions("slot")
         counts = store(map_batches(rows, _merge_pivots, schema).withColumnRenamed("slot", "pivot"))
 
         tallies = map_batches(counts, _tally, "slot long, n long", order=order, n_ids=n_ids)
-        words, n_seen = np.split(_summed(tallies, n_ids + 4 * (order - 1)), [n_ids])
+        words, n_seen, n_ngrams = np.split(_summed(tallies, n_ids + 4 * (order - 1) + 1), [n_ids, -1])
         discounts = np.array([estimate_discounts(row) for row in n_seen.reshape(-1, 4)])
-        return cls(counts, discounts, word_probabilities(words))
+        return cls(counts, n_ngrams.item(), discounts, word_probabilities(words))
 
     def score(self, blocks: DataFrame) -> DataFrame:
         """Each ``doc`` of stored token blocks with its ``n_tokens``, the end included, and its ``perplexity``."""
-        routes, order = _balanced_routes(blocks, len(self.words)), len(self.discounts) + 1
+        n_slices = _MIN_SLICES + self.n_ngrams // _NGRAMS_AT_ONCE
+        routes, order = _balanced_routes(blocks, len(self.words), n_slices), len(self.discounts) + 1
         schema = "shard long, block long, payload binary"
         requests = map_batches(blocks.select("block", "ids"), _request, schema, order=order, routes=routes)
-        shards = (
-            requests.union(map_batches(self.counts, _deal_counts, schema, routes=routes))
-            .repartition(shuffle_partitions(blocks.sparkSession), "shard")
-            .sortWithinPartitions("shard", "block")
-        )
+        counts = map_batches(self.counts, _deal_counts, "shards array<long>, counts binary", routes=routes)
+        rows = requests.union(counts.select(F.explode("shards"), F.lit(_NO_BLOCK), "counts"))
+        shards = _by_shard(rows, "shard", routes).sortWithinPartitions("block")
         answers = map_batches(shards, _answer, "block long, costs binary", discounts=self.discounts, words=self.words)
         answers = answers.groupBy("block").agg(F.collect_list("costs").alias("answers"))
         totals = map_batches(answers, _add_answers, "block long, n_tokens array<long>, cost array<long>")
@@ -104,9 +115,15 @@ class NgramModel:
         return docs.select("doc", "n_tokens", F.exp(F.col("cost") * _COST_UNIT / F.col("n_tokens")).alias("perplexity"))
 
 
-def _balanced_routes(blocks: DataFrame, n_ids: int) -> _Routes:
+def _balanced_routes(blocks: DataFrame, n_ids: int, n_slices: int) -> _Routes:
     traffic = _summed(map_batches(blocks.select("ids"), _count_pivots, "slot long, n long", n_ids=n_ids), n_ids)
-    return _Routes(bounds_of(traffic) / (traffic.sum() + 1) * shuffle_partitions(blocks.sparkSession))
+    n_lanes = math.ceil(shuffle_partitions(blocks.sparkSession) / n_slices)
+    return _Routes(bounds_of(traffic) / (traffic.sum() + 1) * n_slices, n_slices, n_lanes)
+
+
+def _by_shard(rows: DataFrame, shard: str, routes: _Routes) -> DataFrame:
+    """One partition per shard. Hashing would give some tasks several shards and others none."""
+    return rows.repartitionById(routes.n_shards, F.col(shard).cast("int"))
 
 
 def _summed(tallies: DataFrame, size: int) -> np.ndarray:
@@ -148,7 +165,7 @@ def _in_lots(rows: Iterable[dict]) -> Iterator[list[Counts]]:
     for row in rows:
         lot.append(_unpacked(row["counts"]))
         size += len(lot[-1][0])
-        if size >= _MERGED_AT_ONCE:
+        if size >= _NGRAMS_AT_ONCE:
             yield lot
             lot, size = [], 0
     if lot:
@@ -175,19 +192,20 @@ def _merge_pivots(batches: Batches) -> Batches:
 
 
 def _tally(batches: Batches, order: int, n_ids: int) -> Batches:
-    """Each word's adjusted count, and then for each higher order how many n-grams have the counts 1 to 4."""
-    words, n_seen = np.zeros(n_ids, np.int64), np.zeros((order - 1, 4), np.int64)
+    """Each word's adjusted count; per higher order, how many n-grams have the counts 1 to 4; and the model's size."""
+    words, n_seen, n_ngrams = np.zeros(n_ids, np.int64), np.zeros((order - 1, 4), np.int64), 0
     for row in rows_of(batches):
         (keys, counts), *higher = adjusted_counts(_unpacked(row["counts"]), order)
         words[predicted(keys)] += counts
         n_seen += [count_of_counts(counts) for _, counts in higher]
-    yield _as_tallies(np.append(words, n_seen))
+        n_ngrams += len(higher[-1][0])
+    yield _as_tallies(np.concatenate([words, *n_seen, [n_ngrams]]))
 
 
 def _deal_counts(batches: Batches, routes: _Routes) -> Batches:
-    for row in rows_of(batches):
-        for shard in routes.of_pivot(row["pivot"]):
-            yield pa.record_batch({"shard": [shard], "block": [_NO_BLOCK], "payload": [row["counts"]]})
+    for batch in batches:
+        shards = pa.array(map(list, map(routes.of_pivot, batch["pivot"].to_pylist())), pa.list_(pa.int64()))
+        yield pa.record_batch({"shards": shards, "counts": batch["counts"]})
 
 
 def _request(batches: Batches, order: int, routes: _Routes) -> Batches:
@@ -207,20 +225,19 @@ def _request(batches: Batches, order: int, routes: _Routes) -> Batches:
 
 
 def _answer(batches: Batches, discounts: np.ndarray, words: np.ndarray) -> Batches:
-    """Join each shard's requests, as they stream by, with its counts."""
-    for _, rows in itertools.groupby(rows_of(batches), itemgetter("shard")):
-        counts, model = [], None
-        for row in rows:
-            if row["block"] == _NO_BLOCK:
-                counts.append(_unpacked(row["payload"]))
-                continue
-            model = model or ModelShard(counts, discounts, words)
-            keys, differences = unpack(row["payload"], np.uint64, np.int32)
-            distinct, places = np.unique(keys, return_inverse=True)
-            costs = np.rint(-np.log(model.probabilities(distinct)) / _COST_UNIT).astype(np.int64)[places]
-            firsts = run_starts(np.cumsum(differences))
-            answer = pack(differences[firsts], np.diff(firsts, append=len(keys)), np.add.reduceat(costs, firsts))
-            yield pa.record_batch({"block": [row["block"]], "costs": [answer]})
+    """Join one shard's requests, as they stream by, with its counts."""
+    counts, model = [], None
+    for row in rows_of(batches):
+        if row["block"] == _NO_BLOCK:
+            counts.append(_unpacked(row["payload"]))
+            continue
+        model = model or ModelShard(counts, discounts, words)
+        keys, differences = unpack(row["payload"], np.uint64, np.int32)
+        distinct, places = np.unique(keys, return_inverse=True)
+        costs = np.rint(-np.log(model.probabilities(distinct)) / _COST_UNIT).astype(np.int64)[places]
+        firsts = run_starts(np.cumsum(differences))
+        answer = pack(differences[firsts], np.diff(firsts, append=len(keys)), np.add.reduceat(costs, firsts))
+        yield pa.record_batch({"block": [row["block"]], "costs": [answer]})
 
 
 def _add_answers(batches: Batches) -> Batches:
