@@ -1,6 +1,7 @@
 """Ready-made jobs over a corpus folder. Each takes a session and the folder, and returns a report on all its rows.
 
-The folder holds the Parquet tables of ``SCHEMAS``. Reports carry digests in place of long texts and id lists, so
+The folder holds the Parquet tables ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels``
+(doc_id, quality, toxic) and ``pages`` (page_id, url). Reports carry digests in place of long texts and id lists, so
 that runs are cheap to store and to compare; the operators give the full outputs.
 """
 
@@ -22,13 +23,6 @@ from metric_windows.llm.token_files import read_token_files, write_token_files
 from metric_windows.llm.tokenization import TokenizerFile
 from metric_windows.llm.url_filter import ALLOW, BLOCK, judge_urls
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # Verdict, host and path of the rules that pages are judged by.
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -42,7 +36,7 @@ BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ class _Winnowing:
 
         def extension(start: Column, end: Column) -> Column:
             run = F.slice(context, start - first + 1, end - start)
-            return F.when(self.is_long(run), F.struct(F.xxhash64(run).alias("content"), span(start, end).alias("lines")))
+            described = F.struct(F.xxhash64(run).alias("content"), span(start, end).alias("lines"))
+            return F.when(self.is_long(run), described)
 
         def forwards(start: Column) -> Column:
             ends = F.sequence(line_no + 1, F.least(start + self.min_lines, first + F.size(context)))

@@ -73,7 +73,8 @@ def test_unknown_tokens_keep_their_shape():
     vocabulary = Vocabulary((b"the", b"."))
     the, cat, dog, shouted, stop, marks, end = ids_of(vocabulary, "the cat dog CAT. ###")
     assert cat == dog and end == END and len({the, cat, shouted, stop, marks}) == 5
-    assert vocabulary.encode(pa.array(["the the the", None, "the the"])).tolist() == [*[the] * 3, END, END, the, the, END]
+    several = vocabulary.encode(pa.array(["the the the", None, "the the"]))
+    assert several.tolist() == [the, the, the, END, END, the, the, END]
     assert ids_of(vocabulary, "the " * 6).count(the) == 3
 
 
@@ -88,7 +89,8 @@ def test_held_out_labels_are_predicted(spark, archives):
 
 def test_junk_and_tokenless_rows_go_and_odd_ones_stay(unusual_spark):
     # Deliberately spoiled text, made up for this test.
-    junk = [(100, prose(100, 90).upper().replace(" ", "!! ")), (101, prose(101, 90).replace(" ", " | ")), (102, "ka " * 90)]
+    junk = [(100, prose(100, 90).upper().replace(" ", "!! ")), (101, prose(101, 90).replace(" ", " | "))]
+    junk.append((102, "ka " * 90))
     rows = [(doc_id, prose(doc_id, 90)) for doc_id in range(80)] + odd_rows(prose(1, 90))
     docs = documents(unusual_spark, rows + junk)
     trusted = table(unusual_spark, [(doc_id,) for doc_id in [*range(60), 1, None, 777]], doc_id="int64")
