@@ -65,7 +65,8 @@ def test_partition_health_tells_unusable_from_wrongly_keyed_records(spark):
 
 
 def test_rule_violations_respect_inclusive_open_and_void_bounds(spark):
-    rules = [("m", 0.0, 10.0, "clamp"), ("open", None, 5.0, "drop"), ("void", 9.0, 1.0, "drop"), ("idle", 0.0, 1.0, "x")]
+    rules = [("m", 0.0, 10.0, "clamp"), ("open", None, 5.0, "drop")]
+    rules += [("void", 9.0, 1.0, "drop"), ("idle", 0.0, 1.0, "x")]
     sent = [("g", "m", 0, value) for value in (-1.0, 0.0, 10.0, 11.0, 12.0, None, float("inf"))]
     sent += [("g", "open", 0, -99.0), ("g", "void", 0, 5.0), ("g", "unruled", 0, 1.0)]
     assert rows_of(rule_violations(messages(spark, sent), table(spark, rules, RULES_SCHEMA))) == [
@@ -88,7 +89,8 @@ def test_migration_keeps_only_what_the_stored_vectors_can_tell(spark):
     old, new = registry(spark, g=["b", "c"], gone=["b"]), registry(spark, g=["a", "b", "c", "c"])
     flattens_means, current = Scaler(1.0, 5.0, 3.0, 0.0), Scaler(4.0, 2.0, 0.0, 1.0)
     stored = build_vectors(assign_windows(sent), old, flattens_means)
-    assert rows_of(migrate_vectors(stored, old, flattens_means, new, current), GROUP, LAYOUT, SUM_VECTOR, AVG_VECTOR) == [
+    migrated = migrate_vectors(stored, old, flattens_means, new, current)
+    assert rows_of(migrated, GROUP, LAYOUT, SUM_VECTOR, AVG_VECTOR) == [
         ("g", ["a", "b", "c"], [PLACEHOLDER, approx((6 * 4 - 4) / 2), PLACEHOLDER], [PLACEHOLDER] * 3)
     ]
 
