@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its result is
 written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor costs part of one stage.
+
+All stages read whole texts, take a null text as empty, and pass an empty table through. Rows that agree in id and
+text are one document and share its fate. Where order decides, the smaller id comes first, a null id last, and a
+hash of the text breaks ties. Extra columns, whatever their names, are carried along up to the packing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +53,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_pieces(docs)
 
 
-# Null ids, repeated rows, extra columns and empty tables are treated as ``metric_windows.llm.documents`` says.
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", deduplicate_lines),
