@@ -3,6 +3,7 @@
 import time
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,15 @@ from metric_windows.files.scratch import cluster_tasks
 from metric_windows.functions.times import SECOND_MS
 
 _DELIVERY = "delivery"
-_MIN_ROWS_PER_FILE = 16_000
+_FILE_CALLS_AT_ONCE = 64
 
 
 class Replay:
     """Unchanged rows, staged under ``folder`` as numbered deliveries and moved into ``inbox`` on demand.
 
-    Staging doesn't shuffle the rows. A delivery consists of many files, so no task has to write or read
-    a whole one; their number follows the size of the cluster and not that of the data. Empty files bring all
-    deliveries to ``files_per_step``, so a stream limited to that many takes exactly one delivery per step.
-    Deliveries that the inbox has from an earlier replay aren't staged again.
+    Staging is one pass without a shuffle. A delivery has at most one file per task of the cluster, and Spark splits
+    large ones when it reads them. Empty files bring all deliveries to ``files_per_step``, so a stream limited to that
+    many takes exactly one delivery per step. Deliveries that the inbox has from an earlier replay aren't staged again.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, columns: list[str], folder: SharedPath, file_format: str):
@@ -29,7 +29,9 @@ class Replay:
         earlier = _deliveries(self.inbox)
         last_files = earlier[max(earlier)].children() if earlier else []
         new = rows.where(~delivery.isin(list(earlier))).select(*columns, delivery.alias(_DELIVERY))
-        self._staged = _stage(new, folder / f"staging-{uuid.uuid4().hex}", file_format)
+        staging = folder / f"staging-{uuid.uuid4().hex}"
+        new.coalesce(cluster_tasks(rows.sparkSession)).write.save(str(staging), file_format, partitionBy=_DELIVERY)
+        self._staged = _deliveries(staging)
         self.numbers = sorted(self._staged)
         self.files_per_step = max(1, len(last_files), *(len(part.children()) for part in self._staged.values()))
         self._last_stamp_ms = last_files[0].modified_ms() if last_files else 0
@@ -46,32 +48,22 @@ class Replay:
 
     def deliver(self, numbers: Iterable[int] | None = None) -> None:
         """Move deliveries into the inbox, in ascending order; by default all that are left."""
-        for number in sorted(self._staged.keys() & set(self.numbers if numbers is None else numbers)):
-            staged = self._staged.pop(number)
-            for i in range(len(staged.children()), self.files_per_step):
-                (staged / f"empty-{i}").create()
-            self._stamp_and_move(staged)
+        with ThreadPoolExecutor(min(self.files_per_step, _FILE_CALLS_AT_ONCE)) as pool:
+            for number in sorted(self._staged.keys() & set(self.numbers if numbers is None else numbers)):
+                self._hand_over(self._staged.pop(number), pool)
 
-    def _stamp_and_move(self, staged: SharedPath) -> None:
+    def _hand_over(self, staged: SharedPath, pool: ThreadPoolExecutor) -> None:
         """Streams take files oldest first, so each delivery has to look newer than the one before."""
-        self._last_stamp_ms = max(self._last_stamp_ms + SECOND_MS, int(time.time()) * SECOND_MS)
+        stamp_ms = self._last_stamp_ms = max(self._last_stamp_ms + SECOND_MS, int(time.time()) * SECOND_MS)
         files = staged.children()
-        for file in files:
-            file.set_modified_ms(self._last_stamp_ms)
-        if files[0].modified_ms() != self._last_stamp_ms:
+        padding = [staged / f"empty-{i}" for i in range(len(files), self.files_per_step)]
+        list(pool.map(SharedPath.create, padding))
+        list(pool.map(lambda file: file.set_modified_ms(stamp_ms), files + padding))
+        if files[0].modified_ms() != stamp_ms:
             # An object store dates files itself when they are moved, to the second.
             time.sleep(1)
         staged.move_to(self.inbox / staged.name)
 
 
-def _stage(rows: DataFrame, folder: SharedPath, file_format: str) -> dict[int, SharedPath]:
-    """Write each delivery in about as many files as the cluster has tasks, whatever the order of the rows."""
-    tasks = cluster_tasks(rows.sparkSession)
-    largest = rows.groupBy(_DELIVERY).count().agg(F.max("count")).collect()[0][0] or 0
-    writer = rows.coalesce(tasks).write.option("maxRecordsPerFile", max(largest // tasks + 1, _MIN_ROWS_PER_FILE))
-    writer.partitionBy(_DELIVERY).format(file_format).save(str(folder))
-    return _deliveries(folder)
-
-
 def _deliveries(folder: SharedPath) -> dict[int, SharedPath]:
     return {int(part.name.partition("=")[2]): part for part in folder.children()}

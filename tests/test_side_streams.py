@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from metric_windows import PLACEHOLDER, StreamSettings
+from metric_windows import PLACEHOLDER, FolderFeed, JsonMessages, StreamSettings
 from metric_windows.columns import AVG_VECTOR, COUNT, EVENT_TIME, GROUP, LAYOUT, START
 from metric_windows.files.paths import SharedPath
 from metric_windows.files.revisions import Revisions
@@ -160,5 +160,12 @@ def test_a_replay_gives_one_delivery_per_step_however_many_files_each_has(spark,
 
 
 def test_a_large_delivery_that_one_task_writes_can_be_read_by_several(spark, tmp_path):
-    replay = Replay.of_rows(spark.range(40_000, numPartitions=1), F.lit(0), SharedPath(spark, tmp_path))
-    assert replay.files_per_step == min(3, spark.sparkContext.defaultParallelism)
+    session, n_tasks = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    lines = session.range(40_000, numPartitions=1).select(F.lit(0).alias("file_no"), F.lit("a line").alias("line"))
+    replay = Replay.of_text(lines, SharedPath(session, tmp_path))
+    replay.deliver()
+    stream = FolderFeed(str(replay.inbox), replay.files_per_step).stream(session, JsonMessages(), "")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: n_tasks.append(batch.rdd.getNumPartitions()))
+    SETTINGS.run(session, writer, tmp_path / "checkpoint")
+    assert n_tasks == [3]
