@@ -31,6 +31,13 @@ def test_a_rerun_on_the_same_archive_doubles_nothing(spark, odd_archive, tmp_pat
     assert_matches_sql(job(spark, odd_archive, work_dir=str(tmp_path)), odd_archive, EXPECTED_SQL[job])
 
 
+def test_a_side_stream_refuses_its_old_output_once_its_checkpoint_is_gone(spark, odd_archive, tmp_path):
+    side_streams.stream_window_metrics(spark, odd_archive, work_dir=str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first" / "output", tmp_path / "second" / "output")
+    with pytest.raises(ValueError, match="belongs to another checkpoint"):
+        side_streams.stream_window_metrics(spark, odd_archive, work_dir=str(tmp_path / "second"))
+
+
 def test_the_folder_job_takes_up_files_that_were_archived_since(spark, odd_archive, tmp_path):
     earlier = shutil.copytree(odd_archive, tmp_path / "earlier")
     lines = pq.read_table(Path(odd_archive, "file_lines.parquet"))
