@@ -8,7 +8,7 @@ best. Every task packs its own documents, a bounded pool at a time, so nothing i
 import bisect
 import itertools
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.batches import Batches, map_batches
-from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
+from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile, worker_encoder
 
 ship_with_tasks(__name__)
 
@@ -63,7 +63,7 @@ def pack_documents(
         texts,
         _pack,
         f"n_tokens long, ids binary, pieces array<struct<{piece}>>",
-        tokenizer=tokenizer,
+        encoder=worker_encoder(docs.sparkSession, tokenizer),
         capacity=capacity,
         min_fill=capacity * (1 - max_slack),
         pad_id=pad_id,
@@ -121,18 +121,16 @@ def _best_fill(stock: Counter, sizes: list[int], room: int) -> list[int]:
 
 
 def _pack(
-    batches: Batches, tokenizer: TokenizerFile, capacity: int, min_fill: float, pad_id: int, pool_tokens: int
+    batches: Batches, encoder: Callable[[], Encoder], capacity: int, min_fill: float, pad_id: int, pool_tokens: int
 ) -> Batches:
-    sequences = _sequences(_documents(batches, tokenizer), capacity, min_fill, pool_tokens)
+    sequences = _sequences(_documents(batches, encoder), capacity, min_fill, pool_tokens)
     while some := list(itertools.islice(sequences, max(1, _IDS_PER_BATCH // capacity))):
         yield _as_batch(some, capacity, pad_id)
 
 
-def _documents(batches: Batches, tokenizer: TokenizerFile) -> Iterator[_Piece]:
-    encoder = None
+def _documents(batches: Batches, encoder: Callable[[], Encoder]) -> Iterator[_Piece]:
     for batch in batches:
-        encoder = encoder or Encoder(tokenizer)
-        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = encoder().encode(batch["text"])
         for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), itertools.pairwise(bounds.tolist())):
             yield _Piece(doc_id, end - start, 0, ids[start:end])
 

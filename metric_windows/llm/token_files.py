@@ -11,7 +11,7 @@ what it lists counts, so files left by a lost executor do no harm.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from metric_windows.files.paths import SharedPath
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.batches import Batches, map_batches, rows_of
 from metric_windows.llm.tables import shuffle_partitions, stored, workspace
-from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
+from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile, worker_encoder
 
 ship_with_tasks(__name__)
 
@@ -56,14 +56,15 @@ def write_token_files(
         ordered,
         _write_files,
         "file string, n_documents long, n_tokens long, n_sequences long",
-        tokenizer=tokenizer,
+        encoder=worker_encoder(spark, tokenizer),
         folder=_uri(target.make_folder()),
         sequence_length=sequence_length,
         file_tokens=file_tokens,
     )
     # This window sees one small row per file.
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(earlier) - F.col(f"n_{unit}s") for unit in ("token", "sequence")}
+    counts = {"first_token": "n_tokens", "first_sequence": "n_sequences"}
+    firsts = {first: F.sum(count).over(earlier) - F.col(count) for first, count in counts.items()}
     with workspace(spark, "token-files") as store:
         files = store(files.withColumn("file_no", F.monotonically_increasing_id()))
         return stored(files.withColumns(firsts).drop("file_no"), target / _MANIFEST)
@@ -152,13 +153,12 @@ class _SequenceWriter:
 
 
 def _write_files(
-    batches: Batches, tokenizer: TokenizerFile, folder: str, sequence_length: int, file_tokens: int
+    batches: Batches, encoder: Callable[[], Encoder], folder: str, sequence_length: int, file_tokens: int
 ) -> Batches:
-    encoder = writer = None
+    writer = None
     for batch in batches:
-        encoder = encoder or Encoder(tokenizer)
-        writer = writer or _SequenceWriter(folder, sequence_length, encoder.largest_id)
-        writer.add(batch["doc_id"], *encoder.encode(batch["text"]))
+        writer = writer or _SequenceWriter(folder, sequence_length, encoder().largest_id)
+        writer.add(batch["doc_id"], *encoder().encode(batch["text"]))
         if writer.n_tokens >= file_tokens:
             yield pa.RecordBatch.from_pylist([writer.close()])
             writer = None

@@ -1,18 +1,20 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library.
 
 Most of a corpus is the same few words. So texts are cut where the tokenizer would cut them anyway, each distinct
-piece is encoded once per task, and the ids are put together again. They are those of the whole text.
+piece is encoded once per worker, and the ids are put together again. They are those of the whole text.
 """
 
 import itertools
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from metric_windows.functions.workers import ship_with_tasks
@@ -38,7 +40,7 @@ _IS_MARK = _byte_set("!\"#$%&'()*+,-.:;=?@")
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends each document."""
+    """A tokenizer's definition and the id that ends each document."""
 
     definition: str
     end_id: int
@@ -50,7 +52,7 @@ class TokenizerFile:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the pieces that it has encoded."""
+    """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
     def __init__(self, file: TokenizerFile):
         # Spark already runs a task on every core.
@@ -79,7 +81,10 @@ class Encoder:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        # The memory is searched for the batch's pieces and not the reverse, as the second argument gets hashed.
+        known = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         is_new = places < 0
         new = distinct.filter(is_new)
         places[is_new] = len(self._pieces) + np.arange(len(new))
@@ -93,6 +98,21 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
 
+def worker_encoder(spark: SparkSession, file: TokenizerFile) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    The encoder lives in the value of a broadcast, which a worker keeps from one task of a job to the next.
+    """
+    shared, end_id = spark.sparkContext.broadcast({"definition": file.definition}), file.end_id
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(TokenizerFile(shared.value["definition"], end_id))
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cuts at each text, before white space, around a lone line break, and between a word and a mark."""
     # No character from U+00C0 to U+07FF is white space. Next to other non-ASCII ones nothing is cut.
