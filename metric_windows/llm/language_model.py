@@ -68,9 +68,9 @@ class _Routes:
         lane = sum(divmod(block, 1 << 33)) % self.n_lanes
         return (slices * self.n_lanes + lane).astype(np.min_scalar_type(self.n_shards))
 
-    def of_pivot(self, pivot: int) -> range:
-        """All shards that a block may pick."""
-        return range(int(self.edges[pivot]) * self.n_lanes, (int(self.edges[pivot + 1]) + 1) * self.n_lanes)
+    def pivots_of(self, slice_no: int) -> tuple[int, int]:
+        """The first pivot that a block may send to a slice, and the one after the last."""
+        return np.searchsorted(self.edges[1:], slice_no), np.searchsorted(self.edges[:-1], slice_no + 1)
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,10 @@ class NgramModel:
         routes, order = _balanced_routes(blocks, len(self.words), n_slices), len(self.discounts) + 1
         schema = "shard long, block long, payload binary"
         requests = map_batches(blocks.select("block", "ids"), _request, schema, order=order, routes=routes)
-        counts = map_batches(self.counts, _deal_counts, "shards array<long>, counts binary", routes=routes)
-        rows = requests.union(counts.select(F.explode("shards"), F.lit(_NO_BLOCK), "counts"))
+        counts = map_batches(self.counts, _deal_counts, "slice_no long, counts binary", order=order, routes=routes)
+        first_shard = F.col("slice_no") * routes.n_lanes
+        every_lane = F.explode(F.sequence(first_shard, first_shard + routes.n_lanes - 1))
+        rows = requests.union(counts.select(every_lane, F.lit(_NO_BLOCK), "counts"))
         shards = _by_shard(rows, "shard", routes).sortWithinPartitions("block")
         answers = map_batches(shards, _answer, "block long, costs binary", discounts=self.discounts, words=self.words)
         answers = answers.groupBy("block").agg(F.collect_list("costs").alias("answers"))
@@ -148,12 +150,16 @@ def _count_pivots(batches: Batches, n_ids: int) -> Batches:
 
 
 def _packed_by(slots: np.ndarray, counts: Counts) -> pa.RecordBatch:
-    """A row for each run of equal ``slots``, with its keys as differences."""
+    """A row for each run of equal ``slots``."""
     keys, numbers = counts
-    rows = {slot: pack(np.diff(keys[part], prepend=np.uint64(0)), numbers[part]) for slot, part in runs_of(slots)}
+    rows = {slot: _packed(keys[part], numbers[part]) for slot, part in runs_of(slots)}
     return pa.record_batch({"slot": list(rows), "counts": list(rows.values())})
 
 
+def _packed(keys: np.ndarray, numbers: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)), numbers)
+
+
 def _unpacked(counts: bytes) -> Counts:
     differences, numbers = unpack(counts, np.uint64, np.int64)
     return np.cumsum(differences), numbers
@@ -188,7 +194,7 @@ def _merge_pivots(batches: Batches) -> Batches:
         merged = []
         for lot in _in_lots(rows):
             merged = [add_up(merged + lot)]
-        yield _packed_by(np.full(len(merged[0][0]), pivot), merged[0])
+        yield pa.record_batch({"slot": [pivot], "counts": [_packed(*merged[0])]})
 
 
 def _tally(batches: Batches, order: int, n_ids: int) -> Batches:
@@ -202,10 +208,13 @@ def _tally(batches: Batches, order: int, n_ids: int) -> Batches:
     yield _as_tallies(np.concatenate([words, *n_seen, [n_ngrams]]))
 
 
-def _deal_counts(batches: Batches, routes: _Routes) -> Batches:
-    for batch in batches:
-        shards = pa.array(map(list, map(routes.of_pivot, batch["pivot"].to_pylist())), pa.list_(pa.int64()))
-        yield pa.record_batch({"shards": shards, "counts": batch["counts"]})
+def _deal_counts(batches: Batches, order: int, routes: _Routes) -> Batches:
+    for keys, counts in map(add_up, _in_lots(rows_of(batches))):
+        own_pivots = pivots(keys, order)
+        for slice_no in range(routes.n_slices):
+            first, end = np.searchsorted(own_pivots, routes.pivots_of(slice_no))
+            if first < end:
+                yield pa.record_batch({"slice_no": [slice_no], "counts": [_packed(keys[first:end], counts[first:end])]})
 
 
 def _request(batches: Batches, order: int, routes: _Routes) -> Batches:
