@@ -18,9 +18,10 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = "spark.metricWindows.joinSalts"
 DEFAULT_SALTS = 16
 
-# With these, no salt of any key gets much more than one row in 8,000, even if a key holds a third of them.
+# A key is hot from this share of the rows on. It gets several salts per task of the cluster, up to a limit.
 _HOT_SHARE = 0.002
-_HOT_SALTS = 4_096
+_HOT_SALTS_PER_TASK = 8
+_MAX_HOT_SALTS = 4_096
 
 SALT = "join_salt"
 
@@ -30,7 +31,7 @@ class Lookup:
     """A table with a unique ``key``, and how to join it.
 
     A join broadcasts the columns that it needs if their measured ``column_bytes`` fit the limit. Otherwise it
-    shuffles, with the ``hot_keys`` spread over thousands of tasks. A batch spreads all other keys over a few, and
+    shuffles, with the ``hot_keys`` spread over the whole cluster. A batch spreads all other keys over a few, and
     adaptive execution splits those that are still too large. A stream would pay for such copies at every step. So
     a table ``for_stream`` has copies of its hot keys only, and is stored once in buckets, which no step shuffles.
     A caller that keeps such buckets itself passes them as ``bucketed``.
@@ -40,6 +41,7 @@ class Lookup:
     key: str
     column_bytes: Mapping[str, int] | None = None
     hot_keys: tuple = ()
+    n_hot_salts: int = 1
     for_stream: bool = False
     bucketed: DataFrame | None = None
 
@@ -58,8 +60,9 @@ class Lookup:
 
     def spreading(self, hot_keys: Iterable) -> Self:
         """This lookup with more hot keys. They change how the work is spread, never the result."""
-        new_keys = [key for key in hot_keys if key not in self.hot_keys]
-        return replace(self, hot_keys=(*self.hot_keys, *new_keys), bucketed=None) if new_keys else self
+        keys = tuple(dict.fromkeys([*self.hot_keys, *hot_keys]))
+        n_salts = min(_HOT_SALTS_PER_TASK * cluster_tasks(self.table.sparkSession), _MAX_HOT_SALTS)
+        return self if keys == self.hot_keys else replace(self, hot_keys=keys, n_hot_salts=n_salts, bucketed=None)
 
     def join(self, rows: DataFrame, how: str = "inner", columns: Sequence[str] | None = None) -> DataFrame:
         """``rows`` with some of the table's columns, by default all. ``how`` is ``inner`` or ``left``."""
@@ -115,7 +118,8 @@ class Lookup:
     @property
     def _salts(self) -> Column:
         usual = F.lit(1 if self.for_stream else int(self.table.sparkSession.conf.get(SALTS, str(DEFAULT_SALTS))))
-        return F.when(F.col(self.key).isin(*self.hot_keys), _HOT_SALTS).otherwise(usual) if self.hot_keys else usual
+        is_hot = F.col(self.key).isin(*self.hot_keys)
+        return F.when(is_hot, self.n_hot_salts).otherwise(usual) if self.hot_keys else usual
 
     @property
     def _copies(self) -> DataFrame:

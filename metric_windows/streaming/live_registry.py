@@ -29,7 +29,7 @@ class LiveRegistry:
         self._spark, self._folder = entries.sparkSession, folder
         self._log = stream_table(self._spark, str(SharedPath(self._spark, log_folder).make_folder()), UPDATES_SCHEMA)
         self._name, self._n_buckets = f"live_registry_{uuid.uuid4().hex}", cluster_tasks(self._spark)
-        self._history = RegistryHistory(start_history(entries), GROUP, hot_keys=tuple(hot_groups), for_stream=True)
+        self._history = RegistryHistory(start_history(entries), GROUP, for_stream=True).spreading(hot_groups)
         self._version, self._copies = self._store(self._history.table)
         self._superseded: list[tuple[int, SharedPath]] = []
         self._spark.sql(
