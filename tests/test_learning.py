@@ -10,7 +10,7 @@ from pytest import approx
 
 from metric_windows import PLACEHOLDER
 from metric_windows.columns import AVG, GROUP, LAYOUT, METRIC, SERIES, START
-from metric_windows.learning.families import complete_vectors
+from metric_windows.learning.families import Z, complete_vectors
 from metric_windows.learning.imputation import fill_placeholders
 from metric_windows.learning.incidents import LABEL, label_windows
 from metric_windows.learning.states import fit_states
@@ -73,6 +73,15 @@ def test_operating_states_are_settled_and_explain_much_of_the_spread(unusual_spa
     assert within <= 0.7 * overall
 
 
+def test_states_are_refined_until_no_vector_would_move(spark):
+    groups = registry(spark, g=["m"])
+    vectors = complete_vectors(cells(spark, [("g", "m", 5 * i, 1.1**i) for i in range(60)]), groups)
+    placed = vectors.join(fit_states(vectors, tolerance=0.0).assign(vectors), [GROUP, START])
+    z, state = map(np.array, zip(*rows_of(placed, F.col(Z)[0], "state_no")))
+    means = np.array([z[state == state_no].mean() for state_no in range(3)])
+    assert np.array_equal(np.abs(z[:, None] - means).argmin(axis=1), state)
+
+
 def test_a_state_without_vectors_does_not_shift_the_means_of_the_others(spark):
     on_or_off = [("g", "m", 5 * i, float(i % 2)) for i in range(40)]
     groups = registry(spark, g=["m"])
