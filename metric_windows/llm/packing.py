@@ -23,7 +23,7 @@ from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile, wor
 ship_with_tasks(__name__)
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
-_IDS_PER_BATCH = 1 << 20
+_IDS_PER_BATCH = 1 << 18
 
 
 class _Piece(NamedTuple):

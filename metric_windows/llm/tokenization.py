@@ -25,7 +25,8 @@ ship_with_tasks(__name__)
 # Ids leave the operators as binary columns of these.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 24 << 20
+_CUT_AT_ONCE = 2 << 20
 _ENCODED_AT_ONCE = 1 << 14
 
 
@@ -63,24 +64,29 @@ class Encoder:
         self._end_id = file.end_id
         self.largest_id = max(self._tokenizer.get_vocab_size() - 1, file.end_id)
         self.encodes_by_piece = _cuts_alike(self._tokenizer)
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and each text's bounds in them. Null is empty."""
+        parts = [self._encode_some(texts[part]) for part in slices_by_size(texts, _CUT_AT_ONCE)]
+        ids, lengths = zip(*(parts or [self._encode_some(texts)]))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pa.default_memory_pool().release_unused()
         data, bounds = text_bytes(texts)
         starts = _piece_starts(data, bounds) if self.encodes_by_piece else np.unique(bounds)[:-1]
         pieces = cut_bytes(data, starts).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        encoded = self._look_up(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         id_bounds = bounds_of(encoded.value_lengths().to_numpy())[np.searchsorted(starts, bounds)]
         ids = np.insert(encoded.flatten().to_numpy(), id_bounds[1:], self._end_id)
-        return ids.astype(ID_TYPE, copy=False), id_bounds + np.arange(len(id_bounds))
-
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        return ids.astype(ID_TYPE, copy=False), np.diff(id_bounds) + 1
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
+            # Frequent pieces turn up early, so the newest are the ones to forget.
+            n_kept = len(self._pieces) * 3 // 4
+            self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
         # The memory is searched for the batch's pieces and not the reverse, as the second argument gets hashed.
         known = pc.index_in(self._pieces, distinct)
         places = np.full(len(distinct), -1)
