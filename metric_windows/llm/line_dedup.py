@@ -33,8 +33,10 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
     if min_lines < 1 or min_bytes < 1:
         raise ValueError("min_lines and min_bytes must be positive")
     winnowing = _Winnowing(min_lines, min_bytes)
+    # Beside a generator, the key would be computed anew for every line.
+    keyed = docs.select(*identity(), "text")
     with workspace(docs.sparkSession, "line-dedup") as store:
-        selected = store(docs.select(*identity(), F.inline(let(_hashed_lines(whole_text()), winnowing.fingerprints))))
+        selected = store(keyed.select(*KEY, F.inline(let(_hashed_lines(whole_text()), winnowing.fingerprints))))
         counts = group_totals(selected, ["fingerprint"], F.count("*").alias("n_positions"))
         matched = selected.join(counts.where(F.col("n_positions") > 1), "fingerprint", "left_semi")
         extended = store(matched.select(*KEY, "fingerprint", F.inline(winnowing.extensions())))

@@ -47,3 +47,8 @@ def test_odd_rows(spark):
     expected = [(doc_id, text and text.removesuffix(f"\n{passage}").removesuffix(passage)) for doc_id, text in rows]
     assert in_any_order(result.select("doc_id", "text").collect()) == in_any_order(expected)
     assert drop_repeated_lines(result.limit(0)).collect() == []
+
+
+def test_a_text_of_very_many_lines(spark):
+    half = "\n".join(f"line number {number} of a very long text" for number in range(60_000))
+    assert drop_repeated_lines(documents(spark, [(1, f"{half}\n{half}")])).first().text == half
