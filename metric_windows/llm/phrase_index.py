@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metric_windows.llm.documents import HASH, KEY, identity, whole_text
 from metric_windows.llm.expressions import words
-from metric_windows.llm.tables import Store, sized_for_join
+from metric_windows.llm.tables import Store, group_totals, sized_for_join
 
 # No word is empty, so this term can mark the position just past a document's last word.
 _END = ""
@@ -20,9 +20,9 @@ _BLOCK_BITS = 5
 
 def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """The index of all ``docs``, to be stored. With ``terms``, it holds only the lists of that table's ``term``."""
-    postings = docs.select(
-        *identity(), F.posexplode(F.array_append(words(whole_text()), _END)).alias("position", "term")
-    )
+    # Beside a generator, the key would be computed anew for every word.
+    keyed = docs.select(*identity(), "text")
+    postings = keyed.select(*KEY, F.posexplode(F.array_append(words(whole_text()), _END)).alias("position", "term"))
     if terms is None:
         return postings
     wanted = terms.select("term").union(docs.sparkSession.range(1).select(F.lit(_END))).distinct()
@@ -49,7 +49,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int, store: Stor
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """The distinct phrases whose words all occur, each with ``steps``: its terms and offsets by list length."""
     terms = phrases.select("terms").distinct().select("terms", F.posexplode("terms").alias("offset", "term"))
-    lengths = _lists_of(postings, terms).groupBy("term").agg(F.count("*").alias("n_postings"))
+    lengths = group_totals(_lists_of(postings, terms), ["term"], F.count("*").alias("n_postings"))
     return (
         terms.join(lengths, "term")
         .groupBy("terms")

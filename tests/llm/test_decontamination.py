@@ -91,6 +91,11 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert in_any_order(drop_contaminated(docs, benchmark(spark, ITEMS)).collect()) == in_any_order(clean)
 
 
+def test_a_passage_at_the_end_of_half_a_million_words(spark):
+    docs = documents(spark, [(1, "ka filler " * 250_000 + prose(1, 25))])
+    assert pairs(contamination(docs, benchmark(spark, ITEMS)).first().spans) == [(500_000, 500_025)]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     report = contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
