@@ -9,10 +9,6 @@
 5. The repeated windows go back from shards to passages, and from there to the documents.
 """
 
-import itertools
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,7 +17,16 @@ from pyspark.sql import functions as F
 
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.anchors import BLOCK_WINDOWS, AnchorFinder, anchor_runs, window_starts
-from metric_windows.llm.batches import Batches, bounds_of, map_batches, rows_of, run_starts, runs_of, text_bytes
+from metric_windows.llm.batches import (
+    Batches,
+    bounds_of,
+    cut_bytes,
+    map_batches,
+    rows_of,
+    run_starts,
+    runs_of,
+    text_bytes,
+)
 from metric_windows.llm.documents import KEY, ROW, annotate, identity, whole_text
 from metric_windows.llm.expressions import gaps, let, merge_spans, or_empty, span, total_length
 from metric_windows.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
@@ -30,7 +35,7 @@ from metric_windows.llm.tables import Store, group_totals, shuffle_partitions, s
 ship_with_tasks(__name__)
 
 _DIGEST = np.dtype("S16")
-_RUN = pa.struct({"key_range": pa.int64(), "digests": pa.binary(), "places": pa.binary()})
+_ANSWER = ["shard", "places"]
 
 
 def drop_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -86,12 +91,11 @@ def _passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
         .agg(F.flatten(F.collect_list(merge_spans(F.col("spans")))).alias("stretches"))
     )
     texts = docs.select(*identity(), F.col("text").cast("binary")).join(sized_for_join(stretches), KEY)
-    cut_out = let(
-        F.col("text"),
-        lambda text: F.transform(
-            "stretches", lambda part: F.struct(part["start"].alias("offset"), _cut(text, part, window - 1).alias("data"))
-        ),
-    )
+
+    def passage(text: Column, part: Column) -> Column:
+        return F.struct(part["start"].alias("offset"), _cut(text, part, window - 1).alias("data"))
+
+    cut_out = let(F.col("text"), lambda text: F.transform("stretches", lambda part: passage(text, part)))
     return texts.select(*KEY, F.inline(cut_out)).withColumn("passage", F.unhex(F.sha2("data", 256)))
 
 
@@ -158,13 +162,14 @@ def _index(batches: Batches, window: int, n_ranges: int) -> Batches:
             edges = run_starts(anchors)
             is_shared = np.isin(anchors[edges], shared_anchors.values.to_numpy())
             travelling = distinct[np.repeat(is_shared, np.diff(edges, append=len(data)))[distinct]]
+            runs = _sorted_runs(data, travelling, repeated, window, n_ranges)
             yield pa.record_batch(
                 {
                     "shard": pa.array([shard]),
                     "passages": pa.array([passages.to_pylist()], pa.list_(pa.binary())),
                     "lengths": pa.array([np.diff(bounds)]),
                     "repeated": pa.array([np.packbits(repeated).tobytes()]),
-                    "runs": pa.array([_sorted_runs(data, travelling, repeated, window, n_ranges)], pa.list_(_RUN)),
+                    "runs": pa.ListArray.from_arrays([0, len(runs)], runs),
                 }
             )
 
@@ -183,15 +188,21 @@ def _equal_windows(
     return repeated, order[run_starts(classes)]
 
 
-def _sorted_runs(data: np.ndarray, starts: np.ndarray, repeated: np.ndarray, window: int, n_ranges: int) -> list[tuple]:
+def _sorted_runs(data: np.ndarray, starts: np.ndarray, repeated: np.ndarray, window: int, n_ranges: int) -> pa.Array:
     """Windows by digest, in key ranges. One that is known to repeat needs no answer, and has the place -1."""
     text = data.tobytes()
     digests = np.fromiter((xxhash.xxh3_128_digest(text[at : at + window]) for at in starts.tolist()), _DIGEST)
     halves = digests.view(">u8").reshape(-1, 2)
     order = np.lexsort((halves[:, 1], halves[:, 0]))
     digests, places = digests[order], np.where(repeated[starts], -1, starts).astype(np.int32)[order]
-    ranges = (halves[order, 0] >> 32) * n_ranges >> 32
-    return [(key_range, digests[part].tobytes(), places[part].tobytes()) for key_range, part in runs_of(ranges)]
+    ranges = ((halves[order, 0] >> 32) * n_ranges >> 32).astype(np.int64)
+    firsts = run_starts(ranges)
+    columns = [ranges[firsts], _cut_array(digests, firsts), _cut_array(places, firsts)]
+    return pa.StructArray.from_arrays(columns, ["key_range", "digests", "places"])
+
+
+def _cut_array(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    return cut_bytes(values.view(np.uint8), firsts * values.itemsize).cast(pa.binary())
 
 
 def _repeats_by_passage(indexed: DataFrame, window: int) -> DataFrame:
@@ -205,28 +216,28 @@ def _repeats_by_passage(indexed: DataFrame, window: int) -> DataFrame:
 
 
 def _merge_ranges(batches: Batches) -> Batches:
-    for _, rows in itertools.groupby(rows_of(batches), itemgetter("key_range")):
-        owners = np.sort(np.concatenate([np.empty(0, np.int64), *_matched_owners(map(_as_run, rows))]))
-        answers = {shard: owners[part].astype(np.int32).tobytes() for shard, part in runs_of(owners >> 32)}
-        if answers:
-            yield pa.record_batch({"shard": list(answers), "places": list(answers.values())})
-
-
-def _as_run(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """A run's digests and their owners: the shard in the upper 32 bits and the place in the lower, or -1."""
-    places = np.frombuffer(row["places"], np.int32).astype(np.int64)
-    return np.frombuffer(row["digests"], _DIGEST), row["shard"] << 32 | places
-
-
-def _matched_owners(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-    """Merge runs of like size as they come, so that memory follows the distinct keys and not their copies."""
-    stack = []
-    for run in itertools.chain(runs, [None]):
-        while len(stack) > 1 and (run is None or len(stack[-2][0]) <= 2 * len(stack[-1][0])):
-            merged, matched = merge_runs(*stack[-2:])
-            stack[-2:] = [merged]
-            yield matched
-        stack.append(run)
+    """Merge runs that come in the order of their key ranges. Memory follows a range's distinct keys only."""
+    key_range = keys = owners = None
+    for batch in batches:
+        for batch_range, part in runs_of(batch["key_range"].to_numpy()):
+            new_keys, new_owners, matched = merge_runs(*_unpacked_runs(batch[part]))
+            if batch_range == key_range:
+                run_nos = np.repeat([0, 1], [len(keys), len(new_keys)])
+                keys, owners, more = merge_runs(np.append(keys, new_keys), np.append(owners, new_owners), run_nos)
+                matched = np.append(matched, more)
+            else:
+                key_range, keys, owners = batch_range, new_keys, new_owners
+            matched = np.sort(matched)
+            firsts = run_starts(matched >> 32)
+            yield pa.record_batch([matched[firsts] >> 32, _cut_array(matched.astype(np.int32), firsts)], _ANSWER)
+
+
+def _unpacked_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests, owners and run numbers. An owner has the shard in its upper 32 bits and the place below, or is -1."""
+    digests, bounds = text_bytes(rows["digests"])
+    run_nos = np.repeat(np.arange(len(rows)), np.diff(bounds) // _DIGEST.itemsize)
+    owners = rows["shard"].to_numpy()[run_nos] << 32 | text_bytes(rows["places"])[0].view(np.int32)
+    return digests.view(_DIGEST), owners, run_nos
 
 
 def _list_repeats(batches: Batches, window: int) -> Batches:

@@ -52,22 +52,30 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (np.maximum.accumulate(match_ends) - places)[order]
 
 
-def merge_runs(
-    left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]
-) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Merge two non-empty runs of sorted, distinct keys with their owners, by binary search of one in the other.
+def merge_runs(keys: np.ndarray, owners: np.ndarray, run_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge consecutive runs, numbered upwards, of sorted and distinct byte strings of one length.
 
-    Returns the merged run and the owners of the keys that are in both. Such a key stays in the run with the owner
-    -1, which stands for nobody who has yet to be told.
+    Runs are merged in pairs, by binary search of one in the other, until one is left. Prefixing each key with its
+    pair's number lets one search serve all pairs, so many short runs cost no more than a few long ones.
+
+    Returns the merged keys, their owners, and the owners of the keys that were in several runs. Such a key stays
+    with the owner -1, which stands for nobody who has yet to be told.
     """
-    (keys, owners), (new_keys, new_owners) = left, right
-    places = np.searchsorted(keys, new_keys)
-    in_both = keys[places.clip(max=len(keys) - 1)] == new_keys
-    matched = np.append(owners[places[in_both]], new_owners[in_both])
-    owners = owners.copy()
-    owners[places[in_both]] = -1
-    places, new_keys, new_owners = places[~in_both], new_keys[~in_both], new_owners[~in_both]
-    return (np.insert(keys, places, new_keys), np.insert(owners, places, new_owners)), matched[matched >= 0]
+    entries = np.empty(len(keys), [("run", ">u4"), ("key", keys.dtype)])
+    entries["key"], owners, matched = keys, owners.copy(), [owners[:0]]
+    labelled = entries.view(f"S{entries.itemsize}")
+    while run_nos.any():
+        left, right = np.flatnonzero(run_nos % 2 == 0), np.flatnonzero(run_nos % 2)
+        labelled.view(entries.dtype)["run"] = run_nos = run_nos // 2
+        places = np.searchsorted(labelled[left], labelled[right])
+        met = left.take(places, mode="clip")
+        in_both = labelled[met] == labelled[right]
+        matched += [owners[met[in_both]], owners[right[in_both]]]
+        owners[met[in_both]] = -1
+        order = np.insert(left, places[~in_both], right[~in_both])
+        labelled, owners, run_nos = labelled[order], owners[order], run_nos[order]
+    matched = np.concatenate(matched)
+    return labelled.view(entries.dtype)["key"], owners, matched[matched >= 0]
 
 
 def _words(data: np.ndarray) -> np.ndarray:

@@ -43,10 +43,11 @@ def test_suffix_array_and_common_prefixes(text):
 
 
 def test_merging_reports_each_owner_of_a_shared_key_once():
-    run, matched = merge_runs((np.array([1, 5, 9]), np.array([10, 11, 12])), (np.array([0, 5]), np.array([20, 21])))
-    assert (run[0].tolist(), sorted(matched)) == ([0, 1, 5, 9], [11, 21])
-    run, matched = merge_runs(run, (np.array([5, 9, 12]), np.array([30, -1, 32])))
-    assert (run[0].tolist(), sorted(matched)) == ([0, 1, 5, 9, 12], [12, 30])
+    runs = [b"bfx", b"af", b"\x00", b"fxz", b"\x00c"]
+    keys, run_nos = np.frombuffer(b"".join(runs), "S1"), np.repeat(range(5), list(map(len, runs)))
+    keys, owners, matched = merge_runs(keys, np.array([10, 11, 12, 20, 21, 30, 40, -1, 42, 50, 51]), run_nos)
+    assert (keys.tobytes(), owners.tolist()) == (b"\x00abcfxz", [-1, 20, 10, 51, -1, -1, 42])
+    assert sorted(matched) == [11, 12, 21, 30, 40, 50]
 
 
 @pytest.mark.parametrize("window, shard_bytes", [(13, 300), (16, 1 << 19)])
