@@ -24,8 +24,14 @@ def bound_batches(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
     """Apply ``function(batches, **arguments)`` to every partition."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches, **arguments)
+        # The worker may now idle beside stages that need the memory.
+        pa.default_memory_pool().release_unused()
+
     bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, **arguments), schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def rows_of(batches: Batches) -> Iterator[dict]:
