@@ -16,6 +16,7 @@ _JOBS = {
         jobs.deduplicated_lines,
         jobs.deduplicated_substrings,
         jobs.simhash_classes,
+        jobs.document_fingerprints,
         jobs.benchmark_contamination,
         jobs.packed_pieces,
         jobs.token_file_round_trip,

@@ -12,6 +12,7 @@ from metric_windows.files.scratch import new_folder
 from metric_windows.llm.decontamination import contamination
 from metric_windows.llm.documents import KEY
 from metric_windows.llm.expressions import hex_digits
+from metric_windows.llm.fingerprints import as_text, with_fingerprint
 from metric_windows.llm.licenses import COMMON_TEMPLATES, scan_licenses
 from metric_windows.llm.line_dedup import drop_repeated_lines
 from metric_windows.llm.packing import pack_documents, pieces_of
@@ -54,6 +55,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal: the name of its whole text, then its sketch of phrase names."""
+    docs = with_fingerprint(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", as_text(F.col("fingerprint")).alias("fingerprint"))
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and report from these files where each lies and its ids' checksum."""
     folder = str(new_folder(spark, "token-files"))

@@ -10,11 +10,15 @@ No document spans two files. The Parquet table ``manifest`` lists the files in o
 what it lists counts, so files left by a lost executor do no harm.
 """
 
+import bisect
+import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,8 +96,36 @@ class SequenceFile:
         return self._table["input_ids"][number].values.to_numpy(), self._table["attention_mask"][number].values
 
 
+class SequenceFolder:
+    """Random access to all sequences of a local or mounted folder, numbered from 0 in the manifest's order.
+
+    A file is mapped when it is first read, and the ``max_open_files`` most recently used ones stay mapped.
+    """
+
+    def __init__(self, folder: str, max_open_files: int = 256):
+        manifest = pq.read_table(f"{folder}/{_MANIFEST}").sort_by("first_sequence").to_pydict()
+        self._paths = [f"{folder}/{name}" for name in manifest["file"]]
+        self._firsts, self._n_sequences = manifest["first_sequence"], sum(manifest["n_sequences"])
+        self._open = lru_cache(max_open_files)(SequenceFile)
+
+    def __len__(self) -> int:
+        return self._n_sequences
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and its mask."""
+        if not 0 <= number < len(self):
+            raise IndexError(f"there is no sequence {number} among {len(self)}")
+        file_no = bisect.bisect_right(self._firsts, number) - 1
+        return self._open(self._paths[file_no])[number - self._firsts[file_no]]
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as PyArrow names it. It knows S3 by one scheme, where Hadoop has one per connector."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_uri)
+
+
 def _uri(path: SharedPath) -> str:
-    return path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString()
+    return arrow_uri(path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString())
 
 
 class _SequenceWriter:

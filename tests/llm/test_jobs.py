@@ -55,6 +55,13 @@ def test_benchmark_contamination(report, docs, archives):
     assert any(row.contaminated for row in rows)
 
 
+def test_document_fingerprints(report, docs):
+    rows = report(jobs.document_fingerprints)
+    assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in docs]
+    texts, prints = [text for _, text in docs], [row.fingerprint for row in rows]
+    assert len(set(zip(texts, prints))) == len(set(texts)) == len(set(prints)) < len(docs)
+
+
 def test_token_file_round_trip(report, docs):
     file = TokenizerFile.read(BYTE_LEVEL, end_id=0)
     ids = [plain_ids(file, text) for _, text in docs]

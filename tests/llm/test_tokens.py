@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from metric_windows.llm.packing import minimum_slack_bins, pack_documents, pieces_of
-from metric_windows.llm.token_files import SequenceFile, read_token_files, write_token_files
+from metric_windows.llm.token_files import SequenceFile, SequenceFolder, arrow_uri, read_token_files, write_token_files
 from metric_windows.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
@@ -88,10 +88,34 @@ def test_token_files_round_trip(spark, tmp_path, sequence_length):
     assert stream == list(itertools.chain.from_iterable(ids))
 
 
+def test_any_sequence_of_a_folder_is_read_by_its_number(spark, tmp_path):
+    file, rows = tokenizer_file(BYTE_LEVEL), ROWS[:200]
+    assert write_token_files(documents(spark, rows), file, str(tmp_path), sequence_length=32).count() > 2
+    folder = SequenceFolder(str(tmp_path), max_open_files=2)
+    shuffled = {number: folder[number] for number in np.random.default_rng(0).permutation(len(folder)).tolist()}
+    sequences = [shuffled[number] for number in range(len(folder))]
+
+    assert not any(ids.flags.owndata for ids, _ in sequences)
+    stream = np.concatenate([ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in sequences])
+    assert stream.tolist() == [token for _, text in sorted(rows) for token in plain_ids(file, text)]
+    for outside in (-1, len(folder)):
+        with pytest.raises(IndexError):
+            folder[outside]
+
+
+@pytest.mark.parametrize(
+    "hadoop_uri, expected",
+    [("s3a://bucket/a", "s3://bucket/a"), ("s3n://bucket/a", "s3://bucket/a"), ("hdfs://nn/s3a:", "hdfs://nn/s3a:")],
+)
+def test_hadoop_schemes_become_those_of_pyarrow(hadoop_uri, expected):
+    assert arrow_uri(hadoop_uri) == expected
+
+
 def test_only_listed_files_count_and_a_folder_is_written_once(spark, tmp_path):
     (tmp_path / "tokens-of-a-lost-task.arrows").write_bytes(b"cut off")
     write_token_files(documents(spark, []), tokenizer_file(BYTE_LEVEL), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert list(SequenceFolder(str(tmp_path))) == []
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ROWS), tokenizer_file(BYTE_LEVEL), str(tmp_path))
 
