@@ -1,51 +1,41 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), on arrays of counts.
 
-An n-gram is one unsigned 64-bit key of 16-bit ids. From the top, it holds the context from the newest word back to
-the oldest, and then the predicted word. The newest context word is the *pivot*. All counts that a prediction
-needs, other than those of single words, have the same pivot, so a model can be sharded by it.
+N-grams are the columns of a matrix of 64-bit word ids. From the top, a column holds the context from the newest word
+back to the oldest, and then the predicted word. Columns are compared by a 64-bit hash. The newest context word is
+the *pivot*. All counts that a prediction needs, other than those of single words, have the same pivot, so a model
+can be sharded by it.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from metric_windows.functions.workers import ship_with_tasks
-from metric_windows.llm.batches import run_starts
-from metric_windows.llm.token_blocks import BEGIN, END
+from metric_windows.llm.batches import mix, run_starts
+from metric_windows.llm.token_blocks import BEGIN, factorize
 
 ship_with_tasks(__name__)
 
-# Sorted, distinct keys and their counts.
+# Distinct n-grams and their counts.
 Counts = tuple[np.ndarray, np.ndarray]
 
-_ID_BITS = 16
-_ID_MASK = (1 << _ID_BITS) - 1
-
 
-def ngrams(ids: np.ndarray, order: int) -> np.ndarray:
-    """The key that predicts each id of consecutive documents. Contexts are padded with ``BEGIN``."""
-    is_first = np.roll(ids, 1) == END
-    keys, context = np.zeros(len(ids), np.uint64), ids
+def ngrams(ids: np.ndarray, is_end: np.ndarray, order: int, begin: int = BEGIN) -> np.ndarray:
+    """The n-gram that predicts each id of consecutive documents. Contexts are padded with ``begin``."""
+    is_first, rows = np.roll(is_end, 1), [ids]
     for _ in range(order - 1):
-        context = np.roll(context, 1)
-        context[is_first] = BEGIN
-        keys = (keys | context) << _ID_BITS
-    return keys | ids
-
-
-def pivots(keys: np.ndarray, order: int) -> np.ndarray:
-    return (keys >> _ID_BITS * (order - 1)).view(np.int64)
-
-
-def predicted(keys: np.ndarray) -> np.ndarray:
-    return (keys & _ID_MASK).view(np.int64)
+        rows.append(np.roll(rows[-1], 1))
+        rows[-1][is_first] = begin
+    return np.stack([*rows[1:], ids])
 
 
 def add_up(parts: list[Counts]) -> Counts:
-    """The total count of each key."""
-    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    """The total count of each n-gram."""
+    grams, counts = (np.concatenate(column, axis=-1) for column in zip(*parts))
+    keys = _keys(grams)
     order = np.argsort(keys)
-    keys = keys[order]
-    firsts = run_starts(keys)
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    firsts = run_starts(keys[order])
+    return grams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
 
 
 def adjusted_counts(top: Counts, order: int) -> list[Counts]:
@@ -56,9 +46,9 @@ def adjusted_counts(top: Counts, order: int) -> list[Counts]:
     """
     levels = [top]
     for size in range(order - 1, 0, -1):
-        keys, counts = levels[0]
-        shorter = _shorten(keys)
-        starts_document = (size > 1) & (shorter >> _ID_BITS & _ID_MASK == BEGIN)
+        grams, counts = levels[0]
+        shorter = _shorten(grams, size)
+        starts_document = size > 1 and shorter[-2] == BEGIN
         levels.insert(0, add_up([(shorter, np.where(starts_document, counts, 1))]))
     return levels
 
@@ -76,56 +66,82 @@ def estimate_discounts(n_seen: np.ndarray) -> np.ndarray:
     return np.append(0, counts / 2)
 
 
-def word_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The lowest order, from each id's adjusted count. It is interpolated with all ids but ``BEGIN`` alike."""
-    uniform = (np.arange(len(counts)) != BEGIN) / (len(counts) - 1)
-    if not counts.any():
-        return uniform
-    taken = estimate_discounts(count_of_counts(counts))[counts.clip(max=3)]
-    return (counts - taken + taken.sum() * uniform) / counts.sum()
+@dataclass(frozen=True)
+class WordLevel:
+    """The lowest order. What it discounts goes in equal shares to every word seen and to one unseen word.
+
+    That share, the ``floor``, is all that an unseen word gets, so it is less likely than any word that was seen.
+    """
+
+    discounts: np.ndarray
+    total: int
+    floor: float
 
+    @classmethod
+    def estimate(cls, n_seen: np.ndarray, total: int) -> "WordLevel":
+        """From how many words have the adjusted counts 1 to 4 and more, and the sum of all those counts."""
+        discounts = estimate_discounts(n_seen[:4])
+        if not total:
+            return cls(discounts, 1, 1.0)
+        return cls(discounts, total, n_seen @ discounts[[1, 2, 3, 3, 3]] / total / (n_seen.sum() + 1))
 
-def count_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(counts.clip(max=5), minlength=5)[1:5]
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discounts[counts.clip(max=3)]) / self.total + self.floor
 
 
 class ModelShard:
     """The model for some pivots, from all counts that have them. ``discounts`` has a row per order from 2 up."""
 
-    def __init__(self, parts: list[Counts], discounts: np.ndarray, words: np.ndarray):
-        self._words = words
+    def __init__(self, parts: list[Counts], discounts: np.ndarray):
         levels = adjusted_counts(add_up(parts), len(discounts) + 1)[1:] if parts else []
         self._levels = [_Level(*level, taken) for level, taken in zip(levels, discounts)]
 
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        by_order = [keys]
-        while len(by_order) < len(self._levels):
-            by_order.insert(0, _shorten(by_order[0]))
-        result = self._words[predicted(keys)]
-        for level, level_keys in zip(self._levels, by_order):
-            result = level.interpolate(level_keys, result)
+    def probabilities(self, grams: np.ndarray, word_probabilities: np.ndarray) -> np.ndarray:
+        """Each n-gram's probability, given that of its predicted word in the lowest order."""
+        result = word_probabilities
+        for size, level in enumerate(self._levels, start=2):
+            result = level.interpolate(_shorten(grams, size), result)
+        return result
+
+
+class Lookup:
+    """Values by distinct 64-bit keys."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], values[order]
+
+    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        result = np.full(len(wanted), default, self._values.dtype)
+        if len(self._keys):
+            # Searching in ascending order keeps to memory that was just read.
+            order = np.argsort(wanted)
+            wanted = wanted[order]
+            places = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
+            result[order] = np.where(self._keys[places] == wanted, self._values[places], default)
         return result
 
 
 class _Level:
     """One order: each n-gram's discounted share of its context, and what each context leaves to the order below."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        firsts = run_starts(keys >> _ID_BITS)
-        taken, totals = discounts[counts.clip(max=3)], np.add.reduceat(counts, firsts)
-        self._keys, self._shares = keys, (counts - taken) / np.repeat(totals, np.diff(firsts, append=len(keys)))
-        self._contexts, self._left = keys[firsts] >> _ID_BITS, np.add.reduceat(taken, firsts) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        contexts, places = factorize(_keys(grams[:-1]))
+        taken, totals = discounts[counts.clip(max=3)], np.bincount(places, counts)
+        self._shares = Lookup(_keys(grams), (counts - taken) / totals[places])
+        self._left = Lookup(contexts, np.bincount(places, taken) / totals)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        left = _look_up(self._contexts, self._left, keys >> _ID_BITS, 1.0)
-        return _look_up(self._keys, self._shares, keys, 0.0) + left * lower
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        return self._shares.get(_keys(grams), 0.0) + self._left.get(_keys(grams[:-1]), 1.0) * lower
 
 
-def _shorten(keys: np.ndarray) -> np.ndarray:
-    """Keys without their oldest word."""
-    return keys >> 2 * _ID_BITS << _ID_BITS | keys & _ID_MASK
+def _shorten(grams: np.ndarray, size: int) -> np.ndarray:
+    """N-grams with only their newest ``size`` words."""
+    return grams[[*range(size - 1), -1]]
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _keys(grams: np.ndarray) -> np.ndarray:
+    keys = grams[0]
+    for ids in grams[1:]:
+        keys = mix(~keys) + ids
+    return keys

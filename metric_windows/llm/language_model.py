@@ -1,10 +1,12 @@
 """An n-gram model whose counts stay sharded over the cluster, both in training and in scoring.
 
-Counts are a table with one packed row per pivot (see ``kneser_ney``). To score, every block of documents sends its
-n-grams to the shards of their pivots, where they are joined with the counts, and gets back sums per document. Only
-the discounts and the probabilities of single words, which the vocabulary bounds, are ever in one place.
+Counts are a table with one packed row per bucket of pivots (see ``kneser_ney``), and one with a row per word. To
+score, every block of documents first fetches the counts of its words. It then sends its n-grams to the shards of
+their pivots, where they are joined with the counts, and gets back sums per document. Only the discounts and a few
+totals are ever in one place, so the vocabulary may have any size.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator
@@ -20,34 +22,37 @@ from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.batches import Batches, bounds_of, map_batches, mix, rows_of, run_starts, runs_of
 from metric_windows.llm.kneser_ney import (
     Counts,
+    Lookup,
     ModelShard,
+    WordLevel,
     add_up,
     adjusted_counts,
-    count_of_counts,
     estimate_discounts,
     ngrams,
-    pivots,
-    predicted,
-    word_probabilities,
 )
-from metric_windows.llm.tables import Store, shuffle_partitions
-from metric_windows.llm.token_blocks import BEGIN, END, pack, unpack
+from metric_windows.llm.tables import Store, workspace
+from metric_windows.llm.token_blocks import BEGIN, END, factorize, pack, pack_pair, read_block, unpack, unpack_pair
 
 ship_with_tasks(__name__)
 
 # Costs are added as whole multiples of this many nats, so that the order of adding can't change a perplexity.
 _COST_UNIT = 2.0**-16
-_NGRAMS_AT_ONCE = 1 << 21
+_NGRAMS_AT_ONCE = 1 << 19
 _MIN_SLICES = 32
+# Buckets only decide where a pivot's counts lie. Words that share a bucket stay apart.
+_N_BUCKETS = 1 << 10
+# Requests are larger than their text, so much text takes several passes, each to a share of the shards.
+_TOKENS_PER_PASS, _MOST_PASSES = 1 << 24, 4
 # In a shard, rows of counts have this in place of a block number, and so come first.
 _NO_BLOCK = -1
+_MESSAGES, _DEALT = "shard long, block long, payload binary", "slice_no long, counts binary"
 
 
 @dataclass(frozen=True)
 class _Routes:
     """Which shard gets what. A shard is one slice of the pivots in one lane.
 
-    Pivots lie side by side over the slices, each as wide as its share of the tokens. A frequent one covers several,
+    Buckets lie side by side over the slices, each as wide as its share of the tokens. A frequent one covers several,
     of which each block picks one, so all get a like load. A block also keeps to one lane, so a larger cluster has
     more lanes, and doesn't cut blocks into ever smaller messages.
     """
@@ -61,116 +66,190 @@ class _Routes:
         return self.n_slices * self.n_lanes
 
     def for_block(self, block: int) -> np.ndarray:
-        """The shard of each pivot."""
+        """The shard of each bucket."""
         fraction = float(mix(np.array([block + 1], np.uint64))[0] >> 32) / 2**32
         slices = np.minimum(self.edges[:-1] + fraction * np.diff(self.edges), self.edges[1:]).astype(np.int64)
+        return self.in_lane(slices, block)
+
+    def in_lane(self, slices: np.ndarray, block: int) -> np.ndarray:
+        """The shards at which a block reaches these slices."""
         # A block's number holds its task above bit 33, and its place in that task below.
         lane = sum(divmod(block, 1 << 33)) % self.n_lanes
         return (slices * self.n_lanes + lane).astype(np.min_scalar_type(self.n_shards))
 
-    def pivots_of(self, slice_no: int) -> tuple[int, int]:
-        """The first pivot that a block may send to a slice, and the one after the last."""
-        return np.searchsorted(self.edges[1:], slice_no), np.searchsorted(self.edges[:-1], slice_no + 1)
+    def word_slices(self, words: np.ndarray) -> np.ndarray:
+        """The slices that hold the counts of single words. A block asks for a word once, so none is hot."""
+        return (words % self.n_slices).astype(np.int64)
+
+    def buckets_of(self, shards: range) -> tuple[int, int]:
+        """The first and the last bucket that a block may send to these shards."""
+        first, last = shards[0] // self.n_lanes, shards[-1] // self.n_lanes
+        return int(np.searchsorted(self.edges[1:], first)), int(np.searchsorted(self.edges[:-1], last + 1)) - 1
+
+    def slices_of(self, bucket: int) -> list[int]:
+        """All slices to which some block may send a bucket."""
+        return list(range(int(self.edges[bucket]), int(self.edges[bucket + 1]) + 1))
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """An interpolated modified Kneser-Ney model. A row of ``counts`` has at most ``n_ids ** (order - 1)`` n-grams."""
+    """An interpolated modified Kneser-Ney model. ``words`` has each word's id as ``key`` and adjusted count ``n``."""
 
     counts: DataFrame
+    words: DataFrame
     n_ngrams: int
     discounts: np.ndarray
-    words: np.ndarray
+    word_level: WordLevel
 
     @classmethod
-    def train(cls, blocks: DataFrame, n_ids: int, order: int, store: Store) -> "NgramModel":
-        """Count all n-grams of stored token blocks: per block, then per shard, and then per pivot."""
+    def train(cls, blocks: DataFrame, order: int, store: Store) -> "NgramModel":
+        """Count all n-grams of token blocks: per block, then per shard, and then per bucket."""
         if not 2 <= order <= 4:
             raise ValueError("the order must be 2, 3 or 4")
-        routes, schema = _balanced_routes(blocks, n_ids, _MIN_SLICES), "slot long, counts binary"
-        rows = map_batches(blocks.select("block", "ids"), _count_blocks, schema, order=order, routes=routes)
-        rows = map_batches(_by_shard(rows, "slot", routes), _merge_shards, schema, order=order)
-        rows = rows.repartition(min(routes.n_shards, n_ids), "slot").sortWithinPartitions("slot")
-        counts = store(map_batches(rows, _merge_pivots, schema).withColumnRenamed("slot", "pivot"))
-
-        tallies = map_batches(counts, _tally, "slot long, n long", order=order, n_ids=n_ids)
-        words, n_seen, n_ngrams = np.split(_summed(tallies, n_ids + 4 * (order - 1) + 1), [n_ids, -1])
-        discounts = np.array([estimate_discounts(row) for row in n_seen.reshape(-1, 4)])
-        return cls(counts, n_ngrams.item(), discounts, word_probabilities(words))
-
-    def score(self, blocks: DataFrame) -> DataFrame:
-        """Each ``doc`` of stored token blocks with its ``n_tokens``, the end included, and its ``perplexity``."""
-        n_slices = _MIN_SLICES + self.n_ngrams // _NGRAMS_AT_ONCE
-        routes, order = _balanced_routes(blocks, len(self.words), n_slices), len(self.discounts) + 1
-        schema = "shard long, block long, payload binary"
-        requests = map_batches(blocks.select("block", "ids"), _request, schema, order=order, routes=routes)
-        counts = map_batches(self.counts, _deal_counts, "slice_no long, counts binary", order=order, routes=routes)
-        first_shard = F.col("slice_no") * routes.n_lanes
-        every_lane = F.explode(F.sequence(first_shard, first_shard + routes.n_lanes - 1))
-        rows = requests.union(counts.select(every_lane, F.lit(_NO_BLOCK), "counts"))
-        shards = _by_shard(rows, "shard", routes).sortWithinPartitions("block")
-        answers = map_batches(shards, _answer, "block long, costs binary", discounts=self.discounts, words=self.words)
-        answers = answers.groupBy("block").agg(F.collect_list("costs").alias("answers"))
-        totals = map_batches(answers, _add_answers, "block long, n_tokens array<long>, cost array<long>")
-        docs = blocks.select("block", F.col("docs").alias("doc")).join(totals.hint("merge"), "block")
-        docs = docs.select(F.inline(F.arrays_zip("doc", "n_tokens", "cost")))
-        return docs.select("doc", "n_tokens", F.exp(F.col("cost") * _COST_UNIT / F.col("n_tokens")).alias("perplexity"))
-
-
-def _balanced_routes(blocks: DataFrame, n_ids: int, n_slices: int) -> _Routes:
-    traffic = _summed(map_batches(blocks.select("ids"), _count_pivots, "slot long, n long", n_ids=n_ids), n_ids)
-    n_lanes = math.ceil(shuffle_partitions(blocks.sparkSession) / n_slices)
+        schema = "slot long, counts binary"
+        with workspace(blocks.sparkSession, "ngram-counts") as store_briefly:
+            blocks = store_briefly(blocks.select("block", "words", "places"))
+            routes = _balanced_routes(blocks, _traffic(blocks), _MIN_SLICES)
+            rows = map_batches(blocks, _count_blocks, schema, order=order, routes=routes)
+            rows = _by_shard(rows, "slot", range(routes.n_shards))
+            rows = store_briefly(map_batches(rows, _merge_shards, schema, order=order))
+            rows = rows.repartition(min(routes.n_shards, _N_BUCKETS), "slot").sortWithinPartitions("slot")
+            counts = store(map_batches(rows, _merge_buckets, schema, order=order))
+
+        tallies = map_batches(counts, _tally, "size long, key long, n long", order=order)
+        tallies = store(tallies.groupBy("size", "key").agg(F.sum("n").alias("n")))
+        is_word = F.col("size") == 1
+        classes = tallies.groupBy("size", F.when(is_word, F.least("n", F.lit(5))).otherwise(F.col("key")))
+        n_seen, total = np.zeros((order, 5), np.int64), 0
+        for size, count, n_rows, summed in classes.agg(F.count("*"), F.sum("n")).collect():
+            n_seen[size - 1, count - 1] = n_rows if size == 1 else summed
+            total += summed if size == 1 else 0
+        discounts = np.array([estimate_discounts(row[:4]) for row in n_seen[1:]])
+        words = tallies.where(is_word).select("key", "n")
+        return cls(counts, words, int(n_seen[-1].sum()), discounts, WordLevel.estimate(n_seen[0], total))
+
+    def score(self, blocks: DataFrame, store: Store) -> DataFrame:
+        """Each ``doc`` of token blocks with its ``n_tokens``, the end included, and its ``perplexity``."""
+        with workspace(blocks.sparkSession, "ngram-scores") as keep:
+            with workspace(blocks.sparkSession, "token-blocks") as keep_briefly:
+                blocks = keep_briefly(blocks)
+                traffic = _traffic(blocks)
+                routes = _balanced_routes(blocks, traffic, _MIN_SLICES + self.n_ngrams // _NGRAMS_AT_ONCE)
+                n_passes = min(1 + int(traffic.sum()) // _TOKENS_PER_PASS, _MOST_PASSES, routes.n_shards)
+                word_counts = keep_briefly(self._word_counts(blocks, routes))
+                joined, pass_no = blocks.join(word_counts.hint("merge"), "block"), F.pmod(F.hash("block"), n_passes)
+                known = _union([keep(joined.where(pass_no == number)) for number in range(n_passes)])
+            cuts = (routes.n_shards * number // n_passes for number in range(n_passes + 1))
+            answers = _union([keep(self._answers(known, routes, range(*ends))) for ends in itertools.pairwise(cuts)])
+            return store(_perplexities(known, answers))
+
+    def _answers(self, blocks: DataFrame, routes: _Routes, shards: range) -> DataFrame:
+        """Per block and shard, what the n-grams of each document cost there."""
+        order = len(self.discounts) + 1
+        blocks = blocks.select("block", "words", "places", "word_counts")
+        requests = map_batches(blocks, _request, _MESSAGES, order=order, routes=routes, shards=shards)
+        counts = self.counts.where(F.col("slot").between(*routes.buckets_of(shards)))
+        rows = _meet(requests, map_batches(counts, _deal_counts, _DEALT, routes=routes), routes, shards)
+        schema = "block long, costs binary"
+        return map_batches(rows, _answer, schema, discounts=self.discounts, word_level=self.word_level)
+
+    def _word_counts(self, blocks: DataFrame, routes: _Routes) -> DataFrame:
+        """Per block, the adjusted counts of its words, slice after slice."""
+        requests = map_batches(blocks.select("block", "words"), _request_words, _MESSAGES, routes=routes)
+        counts = map_batches(self.words, _deal_words, _DEALT, routes=routes)
+        shards = _meet(requests, counts, routes, range(routes.n_shards))
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "payload")))["payload"]
+        return map_batches(shards, _answer_words, _MESSAGES).groupBy("block").agg(in_order.alias("word_counts"))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, tables)
+
+
+def _perplexities(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    answers = answers.groupBy("block").agg(F.collect_list("costs").alias("answers"))
+    totals = map_batches(answers, _add_answers, "block long, n_tokens array<long>, cost array<long>")
+    docs = blocks.select("block", F.col("docs").alias("doc")).join(totals.hint("merge"), "block")
+    docs = docs.select(F.inline(F.arrays_zip("doc", "n_tokens", "cost")))
+    return docs.select("doc", "n_tokens", F.exp(F.col("cost") * _COST_UNIT / F.col("n_tokens")).alias("perplexity"))
+
+
+def _traffic(blocks: DataFrame) -> np.ndarray:
+    """How many tokens have their pivot in each bucket."""
+    totals = np.zeros(_N_BUCKETS, np.int64)
+    tallies = map_batches(blocks.select("words", "places"), _count_pivots, "slot long, n long")
+    for slot, total in tallies.groupBy("slot").sum("n").collect():
+        totals[slot] = total
+    return totals
+
+
+def _balanced_routes(blocks: DataFrame, traffic: np.ndarray, n_slices: int) -> _Routes:
+    """Every lane gets a copy of the model, so there are only as many as the cluster can keep busy."""
+    n_lanes = math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / n_slices)
     return _Routes(bounds_of(traffic) / (traffic.sum() + 1) * n_slices, n_slices, n_lanes)
 
 
-def _by_shard(rows: DataFrame, shard: str, routes: _Routes) -> DataFrame:
+def _by_shard(rows: DataFrame, shard: str, shards: range) -> DataFrame:
     """One partition per shard. Hashing would give some tasks several shards and others none."""
-    return rows.repartitionById(routes.n_shards, F.col(shard).cast("int"))
+    return rows.repartitionById(len(shards), (F.col(shard) - shards.start).cast("int"))
 
 
-def _summed(tallies: DataFrame, size: int) -> np.ndarray:
-    """The total ``n`` of each ``slot`` below ``size``."""
-    totals = np.zeros(size, np.int64)
-    for slot, total in tallies.groupBy("slot").sum("n").collect():
-        totals[slot] = total
-    return totals
+def _meet(requests: DataFrame, counts: DataFrame, routes: _Routes, shards: range) -> DataFrame:
+    """In each of the shards, the counts of its slice and then its requests."""
+    first_shard = F.col("slice_no") * routes.n_lanes
+    every_lane = F.explode(F.sequence(first_shard, first_shard + routes.n_lanes - 1))
+    rows = requests.union(counts.select(every_lane, F.lit(_NO_BLOCK), "counts"))
+    rows = rows.where(F.col("shard").between(shards[0], shards[-1]))
+    return _by_shard(rows, "shard", shards).sortWithinPartitions("block")
 
 
-def _as_tallies(totals: np.ndarray) -> pa.RecordBatch:
-    slots = np.flatnonzero(totals)
-    return pa.record_batch({"slot": slots, "n": totals[slots]})
+def _buckets(ids: np.ndarray) -> np.ndarray:
+    return (ids % _N_BUCKETS).astype(np.int16)
 
 
-def _count_pivots(batches: Batches, n_ids: int) -> Batches:
-    totals = np.zeros(n_ids, np.int64)
-    for row in rows_of(batches):
-        totals += np.bincount(*unpack(row["ids"], np.uint16), minlength=n_ids)
-    totals[BEGIN], totals[END] = totals[END], 0
-    yield _as_tallies(totals)
+def _grouped(slots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every slot, in ascending order, with its places."""
+    by_slot = np.argsort(slots, kind="stable")
+    return ((slot, by_slot[part]) for slot, part in runs_of(slots[by_slot]))
+
+
+def _messages(block: int, payloads: dict[int, bytes]) -> pa.RecordBatch:
+    blocks = [block] * len(payloads)
+    return pa.record_batch({"shard": list(payloads), "block": blocks, "payload": list(payloads.values())})
+
+
+def _count_pivots(batches: Batches) -> Batches:
+    totals = np.zeros(_N_BUCKETS, np.int64)
+    for words, places in map(read_block, rows_of(batches)):
+        np.add.at(totals, _buckets(np.where(words == END, BEGIN, words)), np.bincount(places))
+    slots = np.flatnonzero(totals)
+    yield pa.record_batch({"slot": slots, "n": totals[slots]})
 
 
 def _packed_by(slots: np.ndarray, counts: Counts) -> pa.RecordBatch:
-    """A row for each run of equal ``slots``."""
-    keys, numbers = counts
-    rows = {slot: _packed(keys[part], numbers[part]) for slot, part in runs_of(slots)}
+    """A row for each of the ``slots``."""
+    rows = {slot: _packed(counts[0].take(part, axis=1), counts[1][part]) for slot, part in _grouped(slots)}
     return pa.record_batch({"slot": list(rows), "counts": list(rows.values())})
 
 
-def _packed(keys: np.ndarray, numbers: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)), numbers)
+def _packed(grams: np.ndarray, numbers: np.ndarray) -> bytes:
+    """Sorted by the predicted word, whose place then rises in steps of 0 or 1 and takes next to no room."""
+    by_word = np.argsort(grams[-1])
+    words, (predicted, *context) = factorize(np.roll(grams.take(by_word, axis=1), 1, axis=0))
+    return pack_pair([words], [*context, np.diff(predicted, prepend=np.int32(0)), numbers[by_word]])
 
 
-def _unpacked(counts: bytes) -> Counts:
-    differences, numbers = unpack(counts, np.uint64, np.int64)
-    return np.cumsum(differences), numbers
+def _unpacked(counts: bytes, order: int) -> Counts:
+    words, *context, steps, numbers = unpack_pair(counts, [np.uint64], [np.int32] * order + [np.int64])
+    return words[np.stack([*context, np.cumsum(steps)])], numbers
 
 
-def _in_lots(rows: Iterable[dict]) -> Iterator[list[Counts]]:
+def _in_lots(rows: Iterable[dict], order: int) -> Iterator[list[Counts]]:
     """The counts of rows, a bounded number at a time."""
     lot, size = [], 0
     for row in rows:
-        lot.append(_unpacked(row["counts"]))
-        size += len(lot[-1][0])
+        lot.append(_unpacked(row["counts"], order))
+        size += len(lot[-1][1])
         if size >= _NGRAMS_AT_ONCE:
             yield lot
             lot, size = [], 0
@@ -180,78 +259,104 @@ def _in_lots(rows: Iterable[dict]) -> Iterator[list[Counts]]:
 
 def _count_blocks(batches: Batches, order: int, routes: _Routes) -> Batches:
     for row in rows_of(batches):
-        counts = np.unique(ngrams(*unpack(row["ids"], np.uint16), order), return_counts=True)
-        yield _packed_by(routes.for_block(row["block"])[pivots(counts[0], order)], counts)
+        ids = np.take(*read_block(row))
+        grams, numbers = add_up([(ngrams(ids, ids == END, order), np.ones(len(ids), np.int64))])
+        yield _packed_by(routes.for_block(row["block"])[_buckets(grams[0])], (grams, numbers))
 
 
 def _merge_shards(batches: Batches, order: int) -> Batches:
-    for counts in map(add_up, _in_lots(rows_of(batches))):
-        yield _packed_by(pivots(counts[0], order), counts)
+    for grams, numbers in map(add_up, _in_lots(rows_of(batches), order)):
+        yield _packed_by(_buckets(grams[0]), (grams, numbers))
 
 
-def _merge_pivots(batches: Batches) -> Batches:
-    for pivot, rows in itertools.groupby(rows_of(batches), itemgetter("slot")):
+def _merge_buckets(batches: Batches, order: int) -> Batches:
+    for bucket, rows in itertools.groupby(rows_of(batches), itemgetter("slot")):
         merged = []
-        for lot in _in_lots(rows):
+        for lot in _in_lots(rows, order):
             merged = [add_up(merged + lot)]
-        yield pa.record_batch({"slot": [pivot], "counts": [_packed(*merged[0])]})
+        yield pa.record_batch({"slot": [bucket], "counts": [_packed(*merged[0])]})
+
+
+def _tally(batches: Batches, order: int) -> Batches:
+    """For size 1, each word's adjusted count. For larger ones, how many n-grams have the counts 1 to 4 and more."""
+    for top in map(add_up, _in_lots(rows_of(batches), order)):
+        (words, counts), *higher = adjusted_counts(top, order)
+        classes = (np.unique(numbers.clip(max=5), return_counts=True) for _, numbers in higher)
+        for size, (keys, totals) in enumerate([(words[0].view(np.int64), counts), *classes], start=1):
+            yield pa.record_batch({"size": np.full(len(keys), size), "key": keys, "n": totals})
+
 
+def _deal_words(batches: Batches, routes: _Routes) -> Batches:
+    for batch in filter(len, batches):
+        words, counts = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
+        rows = {slice_no: pack(words[part], counts[part]) for slice_no, part in _grouped(routes.word_slices(words))}
+        yield pa.record_batch({"slice_no": list(rows), "counts": list(rows.values())})
 
-def _tally(batches: Batches, order: int, n_ids: int) -> Batches:
-    """Each word's adjusted count; per higher order, how many n-grams have the counts 1 to 4; and the model's size."""
-    words, n_seen, n_ngrams = np.zeros(n_ids, np.int64), np.zeros((order - 1, 4), np.int64), 0
+
+def _request_words(batches: Batches, routes: _Routes) -> Batches:
     for row in rows_of(batches):
-        (keys, counts), *higher = adjusted_counts(_unpacked(row["counts"]), order)
-        words[predicted(keys)] += counts
-        n_seen += [count_of_counts(counts) for _, counts in higher]
-        n_ngrams += len(higher[-1][0])
-    yield _as_tallies(np.concatenate([words, *n_seen, [n_ngrams]]))
+        (words,) = unpack(row["words"], np.uint64)
+        shards = routes.in_lane(routes.word_slices(words), row["block"])
+        yield _messages(row["block"], {shard: pack(words[part]) for shard, part in _grouped(shards)})
 
 
-def _deal_counts(batches: Batches, order: int, routes: _Routes) -> Batches:
-    for keys, counts in map(add_up, _in_lots(rows_of(batches))):
-        own_pivots = pivots(keys, order)
-        for slice_no in range(routes.n_slices):
-            first, end = np.searchsorted(own_pivots, routes.pivots_of(slice_no))
-            if first < end:
-                yield pa.record_batch({"slice_no": [slice_no], "counts": [_packed(keys[first:end], counts[first:end])]})
+def _answer_words(batches: Batches) -> Batches:
+    """Join one shard's requests for words with their counts. An unseen word has the count 0."""
+    parts, counts = [[np.empty(0, np.uint64), np.empty(0, np.int64)]], None
+    for row in rows_of(batches):
+        if row["block"] == _NO_BLOCK:
+            parts.append(unpack(row["payload"], np.uint64, np.int64))
+            continue
+        counts = counts or Lookup(*map(np.concatenate, zip(*parts)))
+        yield _messages(row["block"], {row["shard"]: pack(counts.get(*unpack(row["payload"], np.uint64), 0))})
+
+
+def _deal_counts(batches: Batches, routes: _Routes) -> Batches:
+    for row in rows_of(batches):
+        slices = routes.slices_of(row["slot"])
+        yield pa.record_batch({"slice_no": slices, "counts": [row["counts"]] * len(slices)})
 
 
-def _request(batches: Batches, order: int, routes: _Routes) -> Batches:
-    """For each block and shard, the n-grams to look up, and their documents' numbers as differences."""
+def _request(batches: Batches, order: int, routes: _Routes, shards: range) -> Batches:
+    """For each block and shard: words and their counts, n-grams of them, and documents' numbers as differences."""
     for row in rows_of(batches):
-        (ids,) = unpack(row["ids"], np.uint16)
-        keys, doc_nos = ngrams(ids, order), np.cumsum(np.roll(ids, 1) == END, dtype=np.int32) - 1
-        shards = routes.for_block(row["block"])[pivots(keys, order)]
-        by_shard = np.argsort(shards, kind="stable")
-        keys, doc_nos = keys[by_shard], doc_nos[by_shard]
-        payloads = {
-            shard: pack(keys[part], np.diff(doc_nos[part], prepend=np.int32(0)))
-            for shard, part in runs_of(shards[by_shard])
-        }
-        blocks = [row["block"]] * len(payloads)
-        yield pa.record_batch({"shard": list(payloads), "block": blocks, "payload": list(payloads.values())})
-
-
-def _answer(batches: Batches, discounts: np.ndarray, words: np.ndarray) -> Batches:
+        words, places = read_block(row)
+        counts = np.zeros(len(words) + 1, np.int64)
+        for (_, part), answer in zip(_grouped(routes.word_slices(words)), row["word_counts"], strict=True):
+            (counts[part],) = unpack(answer, np.int64)
+        is_end = (words == END)[places]
+        grams, words = ngrams(places, is_end, order, begin=len(words)), np.append(words, np.uint64(BEGIN))
+        doc_nos, payloads = np.cumsum(np.roll(is_end, 1), dtype=np.int32) - 1, {}
+        for shard, part in _grouped(routes.for_block(row["block"])[_buckets(words)][grams[0]]):
+            if shard in shards:
+                used, own_places = factorize(grams.take(part, axis=1))
+                differences = np.diff(doc_nos[part], prepend=np.int32(0))
+                payloads[shard] = pack_pair([words[used], counts[used]], [*own_places, differences])
+        if payloads:
+            yield _messages(row["block"], payloads)
+
+
+def _answer(batches: Batches, discounts: np.ndarray, word_level: WordLevel) -> Batches:
     """Join one shard's requests, as they stream by, with its counts."""
-    counts, model = [], None
+    counts, model, order = [], None, len(discounts) + 1
     for row in rows_of(batches):
         if row["block"] == _NO_BLOCK:
-            counts.append(_unpacked(row["payload"]))
+            counts.append(_unpacked(row["payload"], order))
             continue
-        model = model or ModelShard(counts, discounts, words)
-        keys, differences = unpack(row["payload"], np.uint64, np.int32)
-        distinct, places = np.unique(keys, return_inverse=True)
-        costs = np.rint(-np.log(model.probabilities(distinct)) / _COST_UNIT).astype(np.int64)[places]
+        model, counts = model or ModelShard(counts, discounts), []
+        words, seen, *places, differences = unpack_pair(row["payload"], [np.uint64, np.int64], [np.int32] * (order + 1))
+        probabilities = model.probabilities(words[np.stack(places)], word_level.probabilities(seen)[places[-1]])
+        costs = np.rint(-np.log(probabilities) / _COST_UNIT).astype(np.int64)
         firsts = run_starts(np.cumsum(differences))
-        answer = pack(differences[firsts], np.diff(firsts, append=len(keys)), np.add.reduceat(costs, firsts))
+        answer = pack(differences[firsts], np.diff(firsts, append=len(costs)), np.add.reduceat(costs, firsts))
         yield pa.record_batch({"block": [row["block"]], "costs": [answer]})
 
 
 def _add_answers(batches: Batches) -> Batches:
     for row in rows_of(batches):
         differences, n_tokens, costs = zip(*(unpack(part, np.int32, np.int64, np.int64) for part in row["answers"]))
-        doc_nos = list(map(np.cumsum, differences))
-        n_tokens, costs = (add_up(list(zip(doc_nos, column)))[1] for column in (n_tokens, costs))
-        yield pa.record_batch({"block": [row["block"]], "n_tokens": [n_tokens], "cost": [costs]})
+        doc_nos = np.concatenate(list(map(np.cumsum, differences)))
+        totals = np.zeros((2, doc_nos.max() + 1), np.int64)
+        for total, column in zip(totals, (n_tokens, costs)):
+            np.add.at(total, doc_nos, np.concatenate(column))
+        yield pa.record_batch({"block": [row["block"]], "n_tokens": [totals[0]], "cost": [totals[1]]})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metric_windows.llm.documents import KEY, id_from_key, identity, whole_text, without
 from metric_windows.llm.language_model import NgramModel
 from metric_windows.llm.tables import Store, sized_for_join, stored, workspace
-from metric_windows.llm.token_blocks import Vocabulary
+from metric_windows.llm.token_blocks import token_blocks
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,6 @@ class QualitySettings:
     """
 
     order: int = 3
-    vocabulary_size: int = 8_000
     fence: float = 5.0
     min_ratio: float = 2.0
 
@@ -39,7 +38,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
     """For every row of ``docs``: its key, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its fence and ``keep``.
 
     The model learns from all documents whose ``doc_id`` is in ``trusted``. Texts are split into two halves by their
-    hash, and each half is scored by a model of the other, so no text is flattered by having been learned.
+    hash, and each half is scored by a model of the other, so no text is flattered by having been learned. Every
+    token counts as itself, and one that the model never saw is less likely than any that it did.
 
     The quartiles cover all documents of a language, with copies counted once. A document shorter than its
     language's median has a noisier perplexity, and its fence ``max_perplexity`` lies further out in proportion.
@@ -61,17 +61,16 @@ def _perplexities(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
     texts = docs.select("doc_id", "lang", "text").join(
         sized_for_join(marks), F.col("doc_id") == F.col("trusted_id"), "left"
     )
-    is_trusted = F.isnotnull("trusted_id")
-    vocabulary = Vocabulary.learn(texts.where(is_trusted), settings.vocabulary_size)
+    part = F.pmod(F.xxhash64(whole_text()), F.lit(2))
 
-    # Parts 0 and 1 are the halves of the trusted texts, and 2 and 3 those of the others.
-    part = F.pmod(F.xxhash64(whole_text()), F.lit(2)) + F.when(is_trusted, 0).otherwise(2)
-    rows = texts.select(part.alias("part"), F.struct(*identity(), "lang").alias("doc"), "text")
-    blocks = store(vocabulary.blocks(rows))
+    def blocks(rows: DataFrame, half: int) -> DataFrame:
+        doc = F.struct(*identity(), "lang").alias("doc")
+        return token_blocks(rows.where(part == half).select(F.lit(half).alias("part"), doc, "text"))
 
     def scored(half: int) -> DataFrame:
-        model = NgramModel.train(blocks.where(F.col("part") == 1 - half), vocabulary.n_ids, settings.order, store)
-        return store(model.score(blocks.where(F.col("part") % 2 == half)))
+        with workspace(docs.sparkSession, "quality-model") as store_model:
+            learned = blocks(texts.where(F.isnotnull("trusted_id")), 1 - half)
+            return NgramModel.train(learned, settings.order, store_model).score(blocks(texts, half), store)
 
     return scored(0).union(scored(1)).select("doc.*", "n_tokens", "perplexity")
 

@@ -1,23 +1,23 @@
-"""Documents as blocks of 16-bit word ids, the input of the n-gram model.
+"""Documents as blocks of word ids, the input of the n-gram model.
 
-A token is a word, with its case, or a run of punctuation. The vocabulary holds the most frequent ones. Any other
-token stands for its shape, so that rare words cost little and shouting or strings of symbols still show. So does
-stuttering: once several tokens in a row have each echoed one of the two before it, the next stands for the length
-of that streak.
+A token is a word, with its case, or a run of punctuation. Its id is its 64-bit hash, so every token keeps its
+identity, however rare it is, and no vocabulary has to be gathered. Only stuttering is marked: once several tokens in
+a row have each echoed one of the two before it, the next stands for the length of that streak.
 """
 
 import string
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metric_windows.functions.workers import ship_with_tasks
-from metric_windows.llm.batches import Batches, cut_bytes, map_batches, text_bytes
+from metric_windows.llm.batches import Batches, cut_bytes, map_batches, slices_by_size, text_bytes
 
 ship_with_tasks(__name__)
 
@@ -25,9 +25,8 @@ BEGIN, END = 0, 1
 
 # A streak of echoes has its length as its id.
 _SHORTEST_STREAK, _LONGEST_STREAK = 3, 15
-_FIRST_SHAPE = _LONGEST_STREAK + 1
-_LONGEST_SHAPE = 12
-_COUNTED_AT_ONCE = 1 << 20
+_BLOCK_BYTES = 1 << 22
+_LENGTH_BYTES = 8
 
 
 def _byte_classes(*classes: str) -> np.ndarray:
@@ -40,52 +39,41 @@ def _byte_classes(*classes: str) -> np.ndarray:
 
 _KINDS = _byte_classes(string.whitespace, string.punctuation)
 _SPACE = 1
-_INITIALS = _byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
-_CAPITAL = 2
-# A shape is the kind of first character, whether the last is a capital, and the length.
-_FIRST_WORD = _FIRST_SHAPE + (int(_INITIALS.max()) + 1) * 2 * _LONGEST_SHAPE
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    tokens: tuple[bytes, ...]
-
-    @classmethod
-    def learn(cls, docs: DataFrame, size: int, min_count: int = 5) -> "Vocabulary":
-        """The ``size`` most frequent tokens of all texts, of those seen ``min_count`` times. Ties go by bytes."""
-        if not 0 <= size <= (1 << 16) - _FIRST_WORD:
-            raise ValueError(f"a vocabulary has room for {(1 << 16) - _FIRST_WORD} tokens")
-        counts = map_batches(docs.select("text"), _count_tokens, "token binary, n long")
-        totals = counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        return cls(tuple(bytes(row.token) for row in totals.orderBy(F.desc("n"), "token").limit(size).collect()))
-
-    @property
-    def n_ids(self) -> int:
-        return _FIRST_WORD + len(self.tokens)
-
-    def encode(self, texts: pa.Array) -> np.ndarray:
-        """The ids of all texts, each text followed by ``END``."""
-        data, bounds = text_bytes(texts)
-        tokens, starts, ends = _split(data, bounds)
-        forms = 2 * _INITIALS[data[starts]] + (_INITIALS[data[ends - 1]] == _CAPITAL)
-        shapes = _FIRST_SHAPE + forms * _LONGEST_SHAPE + (ends - starts).clip(max=_LONGEST_SHAPE) - 1
-        known = pc.index_in(tokens, pa.array(self.tokens, tokens.type)).fill_null(-1).to_numpy()
-        ids = np.where(known < 0, shapes, _FIRST_WORD + known).astype(np.uint16)
-        firsts = np.searchsorted(starts, bounds)
-        streaks = _echo_streaks(tokens, firsts)
-        stutters = np.flatnonzero(streaks >= _SHORTEST_STREAK)
-        ids[stutters] = streaks[stutters].clip(max=_LONGEST_STREAK)
-        return np.insert(ids, firsts[1:], END)
-
-    def blocks(self, texts: DataFrame) -> DataFrame:
-        """Encode rows of ``part``, ``doc`` and ``text`` into blocks of a few megabytes, to be stored.
-
-        A block has a unique number ``block``, the integer ``part`` that its documents share, their ``doc`` values
-        as ``docs``, and their packed ``ids``.
-        """
-        schema = f"part long, docs array<{texts.schema['doc'].dataType.simpleString()}>, ids binary"
-        blocks = map_batches(texts, _encode_blocks, schema, vocabulary=self)
-        return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def encode(texts: pa.Array) -> np.ndarray:
+    """The ids of all texts, each text followed by ``END``."""
+    data, bounds = text_bytes(texts)
+    tokens, starts = _split(data, bounds)
+    coded = tokens.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    ids = hashes.clip(min=_LONGEST_STREAK + 1)[coded.indices.to_numpy()]
+    firsts = np.searchsorted(starts, bounds)
+    streaks = _echo_streaks(ids, firsts)
+    stutters = np.flatnonzero(streaks >= _SHORTEST_STREAK)
+    ids[stutters] = streaks[stutters].clip(max=_LONGEST_STREAK)
+    return np.insert(ids, firsts[1:], END)
+
+
+def token_blocks(texts: DataFrame) -> DataFrame:
+    """Encode rows of ``part``, ``doc`` and ``text`` into blocks of a few megabytes, to be stored.
+
+    A block has a unique number ``block``, the integer ``part`` that its documents share, their ``doc`` values as
+    ``docs``, their distinct ids as ``words``, and the ``places`` of their tokens among those. Both are packed.
+    """
+    schema = f"part long, docs array<{texts.schema['doc'].dataType.simpleString()}>, words binary, places binary"
+    return map_batches(texts, _encode_blocks, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def read_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ``words`` and ``places``."""
+    return *unpack(block["words"], np.uint64), *unpack(block["places"], np.int32)
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values as they first appear, which gives frequent ones small places, and each value's place."""
+    coded = pa.array(values.ravel()).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(values.shape)
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -104,43 +92,42 @@ def unpack(packed: bytes, *types: type) -> list[np.ndarray]:
     return [np.stack(list(part), axis=1).view(kind).ravel() for part, kind in zip(parts, types)]
 
 
-def _split(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The tokens of consecutive texts, with their starts and ends."""
+def pack_pair(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> bytes:
+    """``pack`` for two sets of arrays, each with a length of its own."""
+    head = pack(*first)
+    return len(head).to_bytes(_LENGTH_BYTES) + head + pack(*second)
+
+
+def unpack_pair(packed: bytes, first: Sequence[type], second: Sequence[type]) -> list[np.ndarray]:
+    cut = _LENGTH_BYTES + int.from_bytes(packed[:_LENGTH_BYTES])
+    return unpack(packed[_LENGTH_BYTES:cut], *first) + unpack(packed[cut:], *second)
+
+
+def _split(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of consecutive texts, with their starts."""
     kinds = _KINDS[data]
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     is_token = kinds[edges[:-1]] != _SPACE
-    return cut_bytes(data, edges[:-1]).filter(is_token), edges[:-1][is_token], edges[1:][is_token]
+    return cut_bytes(data, edges[:-1]).filter(is_token), edges[:-1][is_token]
 
 
-def _echo_streaks(tokens: pa.Array, firsts: np.ndarray) -> np.ndarray:
+def _echo_streaks(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """For each token, how many in a row up to it equal one of the two before them in their text."""
     places = np.arange(len(tokens))
     in_text = places - np.repeat(firsts[:-1], np.diff(firsts))
     is_echo = np.zeros(len(tokens), bool)
     for back in (1, 2):
-        is_equal = pc.equal(tokens[back:], tokens[:-back]).to_numpy(zero_copy_only=False)
-        is_echo[back:] |= is_equal & (in_text[back:] >= back)
+        is_echo[back:] |= (tokens[back:] == tokens[:-back]) & (in_text[back:] >= back)
     return places - np.maximum.accumulate(places * ~is_echo)
 
 
-def _count_tokens(batches: Batches) -> Batches:
-    totals = none = pa.table({"token": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
-    for batch in batches:
-        counts = pa.table(_split(*text_bytes(batch["text"]))[0].value_counts().flatten(), ["token", "n"])
-        both = pa.concat_tables([totals, counts.cast(none.schema)])
-        totals = both.group_by("token", use_threads=False).aggregate([("n", "sum")]).rename_columns(["token", "n"])
-        if len(totals) >= _COUNTED_AT_ONCE:
-            yield from totals.to_batches()
-            totals = none
-    yield from totals.to_batches()
-
-
-def _encode_blocks(batches: Batches, vocabulary: Vocabulary) -> Batches:
-    for batch in batches:
+def _encode_blocks(batches: Batches) -> Batches:
+    for batch in (whole[place] for whole in batches for place in slices_by_size(whole["text"], _BLOCK_BYTES)):
         for part in batch["part"].unique().to_pylist():
             rows = batch.filter(pc.equal(batch["part"], part))
             docs = pa.ListArray.from_arrays([0, len(rows)], rows["doc"])
-            yield pa.record_batch({"part": [part], "docs": docs, "ids": [pack(vocabulary.encode(rows["text"]))]})
+            words, places = factorize(encode(rows["text"]))
+            yield pa.record_batch({"part": [part], "docs": docs, "words": [pack(words)], "places": [pack(places)]})

@@ -1,15 +1,18 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from metric_windows.llm import language_model
 from metric_windows.llm.jobs import read_table
 from metric_windows.llm.language_model import NgramModel
 from metric_windows.llm.quality import drop_low_quality, rate_quality, trusted_ids
 from metric_windows.llm.tables import stored
-from metric_windows.llm.token_blocks import BEGIN, END, Vocabulary
+from metric_windows.llm.token_blocks import BEGIN, END, encode, token_blocks
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, table
 
 
@@ -47,8 +50,8 @@ class PlainKneserNey:
         return math.exp(-sum(math.log(self.probability(gram)) for gram in self.grams(ids)) / len(ids))
 
 
-def ids_of(vocabulary, text):
-    return vocabulary.encode(pa.array([text], pa.string())).tolist()
+def ids_of(text):
+    return encode(pa.array([text], pa.string())).tolist()
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -56,26 +59,51 @@ def test_sharded_perplexities_equal_the_textbook_formulas(spark, order):
     texts = [prose(seed, 10 + seed) for seed in range(90)] + [None, "UNSEEN!! words", prose(0, 10)]
     rows = [(int(number >= 75), number, text) for number, text in enumerate(texts)]
     rows = table(spark, rows, part="int64", doc="int64", text="string")
-    vocabulary = Vocabulary.learn(rows.where("part = 0"), size=900, min_count=1)
-    blocks = stored(vocabulary.blocks(rows.repartition(5)))
-    model = NgramModel.train(blocks.where("part = 0"), vocabulary.n_ids, order, stored)
+    blocks = stored(token_blocks(rows.repartition(5)))
+    model = NgramModel.train(blocks.where("part = 0"), order, stored)
 
-    sentences = [ids_of(vocabulary, text) for text in texts]
-    plain = PlainKneserNey(sentences[:75], order, vocabulary.n_ids)
+    sentences = [ids_of(text) for text in texts]
+    words = {word for ids in sentences[:75] for word in ids} | {ids_of("UNSEEN")[0]}
+    plain = PlainKneserNey(sentences[:75], order, len(words | {BEGIN}))
     context = tuple(sentences[0][: order - 1])
-    assert sum(plain.probability((*context, word)) for word in range(1, vocabulary.n_ids)) == pytest.approx(1)
-    scores = model.score(blocks).orderBy("doc").collect()
+    assert sum(plain.probability((*context, word)) for word in words) == pytest.approx(1)
+    scores = model.score(blocks, stored).orderBy("doc").collect()
     assert [row.n_tokens for row in scores] == [len(ids) for ids in sentences]
     assert [row.perplexity for row in scores] == pytest.approx([plain.perplexity(ids) for ids in sentences], rel=1e-4)
 
 
-def test_unknown_tokens_keep_their_shape():
-    vocabulary = Vocabulary((b"the", b"."))
-    the, cat, dog, shouted, stop, marks, end = ids_of(vocabulary, "the cat dog CAT. ###")
-    assert cat == dog and end == END and len({the, cat, shouted, stop, marks}) == 5
-    several = vocabulary.encode(pa.array(["the the the", None, "the the"]))
+def test_lanes_and_passes_change_no_score(spark, monkeypatch):
+    rows = table(spark, [(0, seed, prose(seed, 40)) for seed in range(60)], part="int64", doc="int64", text="string")
+    blocks = stored(token_blocks(rows.repartition(5)))
+    model = NgramModel.train(blocks, 3, stored)
+    expected = in_any_order(model.score(blocks, stored).collect())
+    monkeypatch.setattr(language_model, "_TOKENS_PER_PASS", 500)
+    monkeypatch.setattr(language_model, "_MIN_SLICES", 3)
+    assert in_any_order(model.score(blocks, stored).collect()) == expected
+
+
+def test_tokens_keep_their_identity_unless_they_stutter():
+    the, cat, dog, shouted, stop, marks, end = ids_of("the cat dog CAT. ###")
+    assert end == END and len({the, cat, dog, shouted, stop, marks}) == 6
+    several = encode(pa.array(["the the the", None, "the the"]))
     assert several.tolist() == [the, the, the, END, END, the, the, END]
-    assert ids_of(vocabulary, "the " * 6).count(the) == 3
+    assert ids_of("the " * 6).count(the) == 3
+
+
+def test_every_word_of_a_large_vocabulary_is_learned(spark):
+    text = " ".join(f"w{number}" for number in range(70_000))
+    blocks = stored(token_blocks(table(spark, [(0, 0, text)], part="int64", doc="int64", text="string")))
+    assert NgramModel.train(blocks, 3, stored).words.count() == len(ids_of(text)) == 70_001
+
+
+def test_random_letters_are_rejected(spark):
+    # Gibberish, made up for this test.
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 8))) for _ in range(450)]
+    junk = [(100 + number, " ".join(words[number::5])) for number in range(5)]
+    docs = documents(spark, [(doc_id, prose(doc_id, 90)) for doc_id in range(80)] + junk)
+    ratings = rate_quality(docs, table(spark, [(doc_id,) for doc_id in range(60)], doc_id="int64"))
+    assert {row.doc_id for row in ratings.collect() if not row.keep} == set(dict(junk))
 
 
 def test_held_out_labels_are_predicted(spark, archives):
