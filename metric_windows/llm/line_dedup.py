@@ -20,10 +20,10 @@ _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 _BLANKS = " \t\r\n"
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20) -> DataFrame:
     """``docs`` without the lines of any run that also starts earlier, in the same document or one before it.
 
-    A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes, so a copied paragraph goes and a lone
+    A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes, so a repeated sentence goes and a lone
     "Thanks!" stays. Lines are compared by length and 64-bit hash, without the white space around them. Blank
     lines don't count, and stay or go with the line above.
 

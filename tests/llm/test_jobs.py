@@ -71,7 +71,7 @@ def test_token_file_round_trip(report, docs):
 
 
 def test_deduplicated_lines(report, docs):
-    expected = [(doc_id, n, len(runs), text) for doc_id, text, runs, n in plain_line_dedup(docs, 3, 200)]
+    expected = [(doc_id, n, len(runs), text) for doc_id, text, runs, n in plain_line_dedup(docs, 3, 20)]
     assert report(jobs.deduplicated_lines) == expected
 
 

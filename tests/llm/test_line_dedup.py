@@ -21,7 +21,7 @@ def brute_force(rows, min_lines, min_bytes):
         yield doc_id, "\n".join(line for line, gone in zip(lines, removed) if not gone), spans_of(removed), sum(removed)
 
 
-@pytest.mark.parametrize("min_lines, min_bytes", [(3, 200), (4, 9), (1, 200)])
+@pytest.mark.parametrize("min_lines, min_bytes", [(3, 20), (3, 200), (4, 9), (1, 200)])
 def test_no_repeated_run_is_missed(spark, min_lines, min_bytes):
     draw = random.Random(min_lines)
     lines = ["a", "b", "c", "dé", "four", "fiver", "a longer line"]
@@ -31,6 +31,13 @@ def test_no_repeated_run_is_missed(spark, min_lines, min_bytes):
     assert sorted(found) == list(brute_force(rows, min_lines, min_bytes))
 
 
+def test_a_single_boilerplate_line_is_kept_only_once(spark):
+    footer = "Subscribe to our newsletter for more."
+    rows = [(doc_id, f"Thanks!\n{prose(doc_id, 20)}\n{footer}\n{prose(100 + doc_id, 20)}") for doc_id in range(50)]
+    texts = dict(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect())
+    assert texts == dict(rows) | {doc_id: text.replace(f"{footer}\n", "") for doc_id, text in rows[1:]}
+
+
 def test_white_space_neither_hides_nor_makes_a_run(spark):
     rows = [(1, "a\nb\nc\n\n\n\n"), (2, "top\n\n a \r\n\nb\n \nc\n\nend\n"), (3, "x\n\n\n\n\ny"), (4, "a\nb\nz")]
     texts = dict(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect())

@@ -46,6 +46,12 @@ def test_each_stage_removes_its_own_kind_of_fault_among_odd_rows(spark, corpus):
     assert ids_of(corpus_pipeline.pack(spark, docs, corpus)) == ids_of(docs)
 
 
+def test_a_shared_sentence_stays_only_in_its_first_document(spark, corpus):
+    rows = [(doc_id, f"{text}\nSubscribe to our newsletter for more.") for doc_id, text in CLEAN]
+    kept = corpus_pipeline.deduplicate_lines(spark, documents(spark, rows), corpus)
+    assert sorted(kept.select("doc_id", "text").collect()) == rows[:1] + CLEAN[1:]
+
+
 def test_a_run_packs_all_that_is_kept(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus)
     assert ids_of(pieces) == {*range(80), 101, 102, 104}
