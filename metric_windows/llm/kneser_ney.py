@@ -6,13 +6,15 @@ the *pivot*. All counts that a prediction needs, other than those of single word
 can be sharded by it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from metric_windows.functions.workers import ship_with_tasks
-from metric_windows.llm.batches import mix, run_starts
-from metric_windows.llm.token_blocks import BEGIN, factorize
+from metric_windows.llm.batches import mix
+from metric_windows.llm.key_arrays import Lookup, distinct, factorize
+from metric_windows.llm.token_blocks import BEGIN
 
 ship_with_tasks(__name__)
 
@@ -31,21 +33,21 @@ def ngrams(ids: np.ndarray, is_end: np.ndarray, order: int, begin: int = BEGIN)
 
 def add_up(parts: list[Counts]) -> Counts:
     """The total count of each n-gram."""
-    grams, counts = (np.concatenate(column, axis=-1) for column in zip(*parts))
-    keys = _keys(grams)
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return grams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
+    grams, counts = _end_to_end(parts)
+    firsts, places = distinct(_keys(grams))
+    totals = np.zeros(len(firsts), np.int64)
+    np.add.at(totals, places, counts)
+    return grams.take(firsts, axis=1), totals
 
 
-def adjusted_counts(top: Counts, order: int) -> list[Counts]:
-    """The counts of all orders from 1 up, given the highest.
+def adjusted_counts(top: Counts, order: int, lowest: int = 1) -> list[Counts]:
+    """The counts of all orders from ``lowest`` up, given the highest.
 
     Below the highest, an n-gram counts the different words seen before it. Nothing comes before the beginning of a
     document, so n-grams that start there keep their plain counts.
     """
     levels = [top]
-    for size in range(order - 1, 0, -1):
+    for size in range(order - 1, lowest - 1, -1):
         grams, counts = levels[0]
         shorter = _shorten(grams, size)
         starts_document = size > 1 and shorter[-2] == BEGIN
@@ -90,35 +92,20 @@ class WordLevel:
 
 
 class ModelShard:
-    """The model for some pivots, from all counts that have them. ``discounts`` has a row per order from 2 up."""
+    """The model for some pivots, from all counts that have them.
+
+    No two of the ``parts`` share a pivot. ``discounts`` has a row per order from 2 up.
+    """
 
     def __init__(self, parts: list[Counts], discounts: np.ndarray):
-        levels = adjusted_counts(add_up(parts), len(discounts) + 1)[1:] if parts else []
+        levels = adjusted_counts(_end_to_end(parts), len(discounts) + 1, lowest=2) if parts else []
         self._levels = [_Level(*level, taken) for level, taken in zip(levels, discounts)]
 
     def probabilities(self, grams: np.ndarray, word_probabilities: np.ndarray) -> np.ndarray:
         """Each n-gram's probability, given that of its predicted word in the lowest order."""
         result = word_probabilities
         for size, level in enumerate(self._levels, start=2):
-            result = level.interpolate(_shorten(grams, size), result)
-        return result
-
-
-class Lookup:
-    """Values by distinct 64-bit keys."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._values = keys[order], values[order]
-
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        result = np.full(len(wanted), default, self._values.dtype)
-        if len(self._keys):
-            # Searching in ascending order keeps to memory that was just read.
-            order = np.argsort(wanted)
-            wanted = wanted[order]
-            places = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
-            result[order] = np.where(self._keys[places] == wanted, self._values[places], default)
+            result = level.interpolate(_keys(grams[: size - 1]), grams[-1], result)
         return result
 
 
@@ -126,13 +113,20 @@ class _Level:
     """One order: each n-gram's discounted share of its context, and what each context leaves to the order below."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts, places = factorize(_keys(grams[:-1]))
-        taken, totals = discounts[counts.clip(max=3)], np.bincount(places, counts)
-        self._shares = Lookup(_keys(grams), (counts - taken) / totals[places])
-        self._left = Lookup(contexts, np.bincount(places, taken) / totals)
+        contexts = _keys(grams[:-1])
+        seen, places = factorize(contexts)
+        classes, totals = counts.clip(max=3), np.bincount(places, counts)
+        # Only whole numbers are added up, so the order of the n-grams can't change a probability.
+        taken = sum(discounts[count] * np.bincount(places, classes == count) for count in (1, 2, 3))
+        self._shares = Lookup(_keys([contexts, grams[-1]]), (counts - discounts[classes]) / totals.take(places), 0.0)
+        self._left = Lookup(seen, taken / totals, 1.0)
+
+    def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        return self._shares.get(_keys([contexts, words])) + self._left.get(contexts) * lower
+
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        return self._shares.get(_keys(grams), 0.0) + self._left.get(_keys(grams[:-1]), 1.0) * lower
+def _end_to_end(parts: list[Counts]) -> Counts:
+    return parts[0] if len(parts) == 1 else tuple(np.concatenate(column, axis=-1) for column in zip(*parts))
 
 
 def _shorten(grams: np.ndarray, size: int) -> np.ndarray:
@@ -140,7 +134,7 @@ def _shorten(grams: np.ndarray, size: int) -> np.ndarray:
     return grams[[*range(size - 1), -1]]
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
+def _keys(grams: np.ndarray | Sequence[np.ndarray]) -> np.ndarray:
     keys = grams[0]
     for ids in grams[1:]:
         keys = mix(~keys) + ids

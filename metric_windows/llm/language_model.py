@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.batches import Batches, bounds_of, map_batches, mix, rows_of, run_starts, runs_of
+from metric_windows.llm.key_arrays import Lookup, factorize, renumber
 from metric_windows.llm.kneser_ney import (
     Counts,
-    Lookup,
     ModelShard,
     WordLevel,
     add_up,
@@ -31,7 +31,7 @@ from metric_windows.llm.kneser_ney import (
     ngrams,
 )
 from metric_windows.llm.tables import Store, workspace
-from metric_windows.llm.token_blocks import BEGIN, END, factorize, pack, pack_pair, read_block, unpack, unpack_pair
+from metric_windows.llm.token_blocks import BEGIN, END, pack, read_block, unpack
 
 ship_with_tasks(__name__)
 
@@ -234,13 +234,15 @@ def _packed_by(slots: np.ndarray, counts: Counts) -> pa.RecordBatch:
 
 def _packed(grams: np.ndarray, numbers: np.ndarray) -> bytes:
     """Sorted by the predicted word, whose place then rises in steps of 0 or 1 and takes next to no room."""
-    by_word = np.argsort(grams[-1])
-    words, (predicted, *context) = factorize(np.roll(grams.take(by_word, axis=1), 1, axis=0))
-    return pack_pair([words], [*context, np.diff(predicted, prepend=np.int32(0)), numbers[by_word]])
+    words, places = factorize(np.roll(grams, 1, axis=0))
+    # In halves, since NumPy sorts 16-bit numbers in linear time.
+    by_word = np.lexsort([places[0].astype(np.uint16), (places[0] >> 16).astype(np.uint16)])
+    predicted, *context = places.take(by_word, axis=1)
+    return pack(words, *context, np.diff(predicted, prepend=np.int32(0)), numbers[by_word])
 
 
 def _unpacked(counts: bytes, order: int) -> Counts:
-    words, *context, steps, numbers = unpack_pair(counts, [np.uint64], [np.int32] * order + [np.int64])
+    words, *context, steps, numbers = unpack(counts, np.uint64, *[np.int32] * order, np.int64)
     return words[np.stack([*context, np.cumsum(steps)])], numbers
 
 
@@ -307,8 +309,8 @@ def _answer_words(batches: Batches) -> Batches:
         if row["block"] == _NO_BLOCK:
             parts.append(unpack(row["payload"], np.uint64, np.int64))
             continue
-        counts = counts or Lookup(*map(np.concatenate, zip(*parts)))
-        yield _messages(row["block"], {row["shard"]: pack(counts.get(*unpack(row["payload"], np.uint64), 0))})
+        counts = counts or Lookup(*map(np.concatenate, zip(*parts)), default=0)
+        yield _messages(row["block"], {row["shard"]: pack(counts.get(*unpack(row["payload"], np.uint64)))})
 
 
 def _deal_counts(batches: Batches, routes: _Routes) -> Batches:
@@ -324,14 +326,14 @@ def _request(batches: Batches, order: int, routes: _Routes, shards: range) -> Ba
         counts = np.zeros(len(words) + 1, np.int64)
         for (_, part), answer in zip(_grouped(routes.word_slices(words)), row["word_counts"], strict=True):
             (counts[part],) = unpack(answer, np.int64)
-        is_end = (words == END)[places]
+        is_end = (words == END).take(places)
         grams, words = ngrams(places, is_end, order, begin=len(words)), np.append(words, np.uint64(BEGIN))
         doc_nos, payloads = np.cumsum(np.roll(is_end, 1), dtype=np.int32) - 1, {}
-        for shard, part in _grouped(routes.for_block(row["block"])[_buckets(words)][grams[0]]):
+        for shard, part in _grouped(routes.for_block(row["block"])[_buckets(words)].take(grams[0])):
             if shard in shards:
-                used, own_places = factorize(grams.take(part, axis=1))
+                used, own_places = renumber(grams.take(part, axis=1), len(words))
                 differences = np.diff(doc_nos[part], prepend=np.int32(0))
-                payloads[shard] = pack_pair([words[used], counts[used]], [*own_places, differences])
+                payloads[shard] = pack(words.take(used), counts.take(used), *own_places, differences)
         if payloads:
             yield _messages(row["block"], payloads)
 
@@ -344,8 +346,8 @@ def _answer(batches: Batches, discounts: np.ndarray, word_level: WordLevel) -> B
             counts.append(_unpacked(row["payload"], order))
             continue
         model, counts = model or ModelShard(counts, discounts), []
-        words, seen, *places, differences = unpack_pair(row["payload"], [np.uint64, np.int64], [np.int32] * (order + 1))
-        probabilities = model.probabilities(words[np.stack(places)], word_level.probabilities(seen)[places[-1]])
+        words, seen, *places, differences = unpack(row["payload"], np.uint64, np.int64, *[np.int32] * (order + 1))
+        probabilities = model.probabilities(words.take(places), word_level.probabilities(seen).take(places[-1]))
         costs = np.rint(-np.log(probabilities) / _COST_UNIT).astype(np.int64)
         firsts = run_starts(np.cumsum(differences))
         answer = pack(differences[firsts], np.diff(firsts, append=len(costs)), np.add.reduceat(costs, firsts))

@@ -6,7 +6,7 @@ a row have each echoed one of the two before it, the next stands for the length
 """
 
 import string
-from collections.abc import Sequence
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from metric_windows.functions.workers import ship_with_tasks
 from metric_windows.llm.batches import Batches, cut_bytes, map_batches, slices_by_size, text_bytes
+from metric_windows.llm.key_arrays import factorize
 
 ship_with_tasks(__name__)
 
@@ -26,15 +27,17 @@ BEGIN, END = 0, 1
 # A streak of echoes has its length as its id.
 _SHORTEST_STREAK, _LONGEST_STREAK = 3, 15
 _BLOCK_BYTES = 1 << 22
-_LENGTH_BYTES = 8
+# Before a packed array: how many bytes its largest number needs, and how many the array takes.
+_HEADER = "<BI"
+_HEADER_BYTES, _HASH_BYTES = struct.calcsize(_HEADER), 8
 
 
-def _byte_classes(*classes: str) -> np.ndarray:
+def _byte_classes(*classes: str) -> bytes:
     """For each byte, which of the sets of characters holds it, counted from 1, or else 0."""
     table = np.zeros(256, np.uint8)
     for number, characters in enumerate(classes, start=1):
         table[list(characters.encode())] = number
-    return table
+    return table.tobytes()
 
 
 _KINDS = _byte_classes(string.whitespace, string.punctuation)
@@ -47,7 +50,7 @@ def encode(texts: pa.Array) -> np.ndarray:
     tokens, starts = _split(data, bounds)
     coded = tokens.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    ids = hashes.clip(min=_LONGEST_STREAK + 1)[coded.indices.to_numpy()]
+    ids = hashes.clip(min=_LONGEST_STREAK + 1).take(coded.indices.to_numpy())
     firsts = np.searchsorted(starts, bounds)
     streaks = _echo_streaks(ids, firsts)
     stutters = np.flatnonzero(streaks >= _SHORTEST_STREAK)
@@ -70,42 +73,49 @@ def read_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return *unpack(block["words"], np.uint64), *unpack(block["places"], np.int32)
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values as they first appear, which gives frequent ones small places, and each value's place."""
-    coded = pa.array(values.ravel()).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(values.shape)
-
-
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays of equal length, one byte position after the other, which suits small numbers."""
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(sum(array.nbytes for array in arrays)), []
+    """Compress integer arrays, one byte position after the other, which suits small numbers.
+
+    Positions that an array's largest number doesn't reach are left out. Hashes don't compress, and stay as they are.
+    """
+    compressor, parts = zstandard.ZstdCompressor(level=1), []
     for array in arrays:
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, compressor.flush()])
+        width = (int(array.view(f"u{array.itemsize}").max(initial=1)).bit_length() + 7) // 8
+        data = array.tobytes() if width == _HASH_BYTES else _compressed(array, width, compressor)
+        parts += [struct.pack(_HEADER, width, len(data)), data]
+    return b"".join(parts)
 
 
 def unpack(packed: bytes, *types: type) -> list[np.ndarray]:
-    widths = [np.dtype(kind).itemsize for kind in types]
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(sum(widths), -1)
-    parts = np.split(planes, np.cumsum(widths)[:-1])
-    return [np.stack(list(part), axis=1).view(kind).ravel() for part, kind in zip(parts, types)]
+    decompressor, rest, arrays = zstandard.ZstdDecompressor(), memoryview(packed), []
+    for kind in types:
+        width, size = struct.unpack_from(_HEADER, rest)
+        data, rest = rest[_HEADER_BYTES : _HEADER_BYTES + size], rest[_HEADER_BYTES + size :]
+        is_plain = width == _HASH_BYTES
+        arrays.append(np.frombuffer(data, kind).copy() if is_plain else _decompressed(data, width, kind, decompressor))
+    return arrays
 
 
-def pack_pair(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> bytes:
-    """``pack`` for two sets of arrays, each with a length of its own."""
-    head = pack(*first)
-    return len(head).to_bytes(_LENGTH_BYTES) + head + pack(*second)
+def _compressed(array: np.ndarray, width: int, compressor: zstandard.ZstdCompressor) -> bytes:
+    stream, parts = compressor.compressobj(width * len(array)), []
+    for position in range(width):
+        plane = (array >> 8 * position).astype(np.uint8)
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
-def unpack_pair(packed: bytes, first: Sequence[type], second: Sequence[type]) -> list[np.ndarray]:
-    cut = _LENGTH_BYTES + int.from_bytes(packed[:_LENGTH_BYTES])
-    return unpack(packed[_LENGTH_BYTES:cut], *first) + unpack(packed[cut:], *second)
+def _decompressed(data: memoryview, width: int, kind: type, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    highest, *lower = np.frombuffer(decompressor.decompress(data), np.uint8).reshape(width, -1)[::-1]
+    array = highest.astype(kind)
+    for plane in lower:
+        array <<= 8
+        array |= plane
+    return array
 
 
 def _split(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The tokens of consecutive texts, with their starts."""
-    kinds = _KINDS[data]
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
     is_edge[bounds] = True

@@ -3,16 +3,18 @@ import random
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from metric_windows.llm import language_model
 from metric_windows.llm.jobs import read_table
+from metric_windows.llm.kneser_ney import ModelShard, add_up, ngrams
 from metric_windows.llm.language_model import NgramModel
 from metric_windows.llm.quality import drop_low_quality, rate_quality, trusted_ids
 from metric_windows.llm.tables import stored
-from metric_windows.llm.token_blocks import BEGIN, END, encode, token_blocks
+from metric_windows.llm.token_blocks import BEGIN, END, encode, pack, token_blocks, unpack
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, table
 
 
@@ -82,6 +84,34 @@ def test_lanes_and_passes_change_no_score(spark, monkeypatch):
     assert in_any_order(model.score(blocks, stored).collect()) == expected
 
 
+def test_counting_and_scoring_sort_no_ngrams(monkeypatch):
+    sentences = [ids_of(prose(seed, 60)) for seed in range(40)]
+    plain = PlainKneserNey(sentences[1:], 3, 10_000)
+    learned, scored = np.array(sum(sentences[1:], []), np.uint64), np.array(sentences[0], np.uint64)
+    lowest = np.array([plain.probability((word,)) for word in sentences[0]])
+    with monkeypatch.context() as patch:
+        for name in ("sort", "argsort", "lexsort", "unique", "searchsorted"):
+            patch.setattr(np, name, lambda *_, **__: pytest.fail("the time per n-gram must not grow with the batch"))
+        counts = add_up([(ngrams(learned, learned == END, 3), np.ones(len(learned), np.int64))])
+        shard = ModelShard([counts], np.array([plain.discounts[2], plain.discounts[3]]))
+        found = shard.probabilities(ngrams(scored, scored == END, 3), lowest)
+    assert found.tolist() == pytest.approx(list(map(plain.probability, plain.grams(sentences[0]))), rel=1e-12)
+
+
+def test_packing_compresses_neither_unused_bytes_nor_hashes():
+    assert pack(np.arange(1000, dtype=np.int64)) == pack(np.arange(1000, dtype=np.int16))
+    hashes = np.array(ids_of(prose(0, 500)), np.uint64)
+    assert hashes.tobytes() in pack(hashes)
+
+
+def test_packed_arrays_of_any_length_and_range_come_back():
+    arrays = [np.array([2**bits - 1, 0, 2**bits // 2], np.uint64) for bits in range(65)]
+    for kind in (np.int32, np.int64):
+        arrays += [np.empty(0, kind), np.zeros(5, kind), np.array([np.iinfo(kind).min, -1, np.iinfo(kind).max], kind)]
+    unpacked = unpack(pack(*arrays), *(array.dtype.type for array in arrays))
+    assert [(array.dtype, array.tolist()) for array in unpacked] == [(array.dtype, array.tolist()) for array in arrays]
+
+
 def test_tokens_keep_their_identity_unless_they_stutter():
     the, cat, dog, shouted, stop, marks, end = ids_of("the cat dog CAT. ###")
     assert end == END and len({the, cat, dog, shouted, stop, marks}) == 6
